@@ -11,7 +11,7 @@ DOUBLE_BITS = 53
 
 
 def shuffle_key(purpose: str, seed: int, *identity: Column | str) -> Column:
-    """A 64-bit number; sorting by it shuffles the rows."""
+    """A 64-bit number; sorting by it shuffles the rows. Distinct 64-bit ids never share one."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity)
 
 

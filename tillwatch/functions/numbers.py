@@ -36,10 +36,15 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def quotient(count: Column, divisor: int) -> Column:
+    """Integer division, exact for any non-negative count."""
+    return F.call_function("div", count, F.lit(divisor))
+
+
 def floor_share(count: Column, share: float | Fraction) -> Column:
     """`floor(count * share)` in integer arithmetic, so that 0.8 means exactly four fifths."""
     exact = Fraction(str(share))
-    return F.call_function("div", count * exact.numerator, F.lit(exact.denominator))
+    return quotient(count * exact.numerator, exact.denominator)
 
 
 def sigmoid(log_odds: Column) -> Column:

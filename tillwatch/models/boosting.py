@@ -5,6 +5,7 @@ level. So the rows are binned and summed into weighted cells first. The trees ar
 rows would give, but the hundreds of passes run over a table whose size the bins bound.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,21 +14,22 @@ from typing import ClassVar, Self
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
 from tillwatch.models.learning import Fit, PreparedFolds
+from tillwatch.operators.balancing import ClassCounts
 from tillwatch.operators.quantiles import even_levels, exact_quantiles
 from tillwatch.policy import SEED
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import sharded
 
 # Each class contributes its own quantiles as edges, so the rare frauds are resolved as well.
-BINS_PER_CLASS = 24
+BINS_PER_CLASS = 16
 
-# Early stopping is skipped if the held-out rows would have fewer than this of either class.
-MIN_HELD_OUT = 5
+# If fewer rows of a class than this are to be held out, chance might pick none, so they are counted off.
+SAFE_BY_CHANCE = 15
 
 ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 512
@@ -45,7 +47,8 @@ class TreeClassifier:
     trees: GBTClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
-        predicted = self.trees.transform(_binned(rows, self.inputs, self.edges).withColumn("_x", array_to_vector("_bins")))
+        binned = _binned(rows, self.inputs, self.edges)
+        predicted = self.trees.transform(binned.withColumn("_x", array_to_vector("_bins")))
         return predicted.select(*rows.columns, vector_to_array("_probability")[1].alias("score"))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
@@ -62,15 +65,17 @@ class BoostedTrees:
     """Settings of the booster.
 
     A random `holdout` share of the training rows, drawn by `seed`, is left out of the fit. Boosting
-    stops when a tree improves their loss by less than the share `tolerance`.
+    stops when a tree improves their loss by less than the share `tolerance`. `max_leaves` is kept by
+    requiring every leaf to hold at least one part in that many of the weight.
     """
 
     max_depth: int = 4
     learning_rate: float = 0.08
     max_rounds: int = 300
+    max_leaves: int | None = 63
     balance: str = "weights"
     holdout: float = 0.1
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
     seed: int = SEED
 
     @classmethod
@@ -102,15 +107,23 @@ class BoostedTrees:
         counts = data.balancer.counts[fold]
         rows = data.train.where(F.col("fold") == fold).withColumn("weight", data.weight(self.balance, self.seed))
         identity = ["_bins", "is_fraud"]
-        if min(counts) * self.holdout >= MIN_HELD_OUT:
-            rows = rows.withColumn("held_out", uniform("holdout", self.seed, "txn_id") < self.holdout)
+        if self.holdout and min(counts) > 1:
+            rows = rows.withColumn("held_out", self._is_held_out(rows, counts))
             identity.append("held_out")
         alike = _binned(rows.where("weight > 0"), data.inputs, edges).groupBy(*identity, "weight").count()
-        n_shards = min(2 + sum(counts) // ROWS_PER_SHARD, MAX_SHARDS)
+        n_shards = min(2 + counts.n // ROWS_PER_SHARD, MAX_SHARDS)
         return sharded(alike, n_shards, *identity, "weight").withColumns(
             {"_x": array_to_vector("_bins"), "weight": F.col("weight") * F.col("count")}
         )
 
+    def _is_held_out(self, rows: DataFrame, counts: ClassCounts) -> Column:
+        draw = uniform("holdout", self.seed, "txn_id")
+        if min(counts) * self.holdout >= SAFE_BY_CHANCE:
+            return draw < self.holdout
+        drawn = rows.where("weight > 0").withColumn("_draw", draw)
+        limits = exact_quantiles(drawn, ["_draw"], [self.holdout], by=["is_fraud"])
+        return draw < F.lit([limits.get((label, "_draw"), [0.0])[0] for label in (0, 1)])[F.col("is_fraud")]
+
     def _boost(self, cells: DataFrame) -> GBTClassificationModel:
         booster = GBTClassifier(
             featuresCol="_x",
@@ -119,6 +132,7 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             maxIter=self.max_rounds,
+            minWeightFractionPerNode=1 / self.max_leaves if self.max_leaves else 0.0,
             maxBins=2 * BINS_PER_CLASS,
             validationTol=self.tolerance,
             seed=self.seed,
@@ -138,7 +152,8 @@ def _fold_edges(data: PreparedFolds) -> list[Edges]:
 
 
 def _binned(rows: DataFrame, inputs: Sequence[str], edges: Edges) -> DataFrame:
+    """Add `_bins`. Bins are closed on the right, which sets a count's many zeros apart from the rest."""
     numbers = [f"_bin_{name}" for name in inputs]
-    splits = [[float("-inf"), *own, float("inf")] for own in edges]
+    splits = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in own), math.inf] for own in edges]
     bucketed = Bucketizer(inputCols=list(inputs), outputCols=numbers, splitsArray=splits).transform(rows)
     return bucketed.select(*rows.columns, F.array(*numbers).alias("_bins"))

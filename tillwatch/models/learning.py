@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import constant, finite
 from tillwatch.models.preprocessing import fit_per_fold, scaled_name, transform_per_fold
-from tillwatch.operators.balancing import Balancer
+from tillwatch.operators.balancing import Balancer, ClassCounts
 from tillwatch.operators.splits import TRAIN, Folds
 from tillwatch.policy import FEATURES
+from tillwatch.session import together
 
 
 class PreparedFolds:
@@ -19,8 +20,11 @@ class PreparedFolds:
     def __init__(self, folds: Folds, features: Sequence[str], imputed: Sequence[str]) -> None:
         self.folds = folds
         self.inputs = [scaled_name(name) for name in features]
-        self.balancer = Balancer.of(folds)
-        self.preprocessors = fit_per_fold(folds.train, folds.count, features, imputed)
+        self.balancer, self.preprocessors = together(
+            folds.rows.sparkSession,
+            lambda: Balancer.of(folds),
+            lambda: fit_per_fold(folds.train, folds.count, features, imputed),
+        )
         scaled = Folds(transform_per_fold(folds.rows, self.preprocessors), folds.count)
         self.train, self.valid = scaled.train, scaled.valid
         self._shared: dict[Hashable, object] = {}
@@ -40,6 +44,17 @@ class PreparedFolds:
         """How much each training row counts under a balancing strategy."""
         return self.shared(("weight", strategy, seed), lambda: self.balancer.weight(strategy, seed))
 
+    def fitted_counts(self, fit: "Fit") -> ClassCounts:
+        """The rows of each class that a fit learns from, after any resampling."""
+        remedy = fit.learner.balance, fit.learner.seed
+        return self.shared(("counts", *remedy), lambda: self.balancer.resampled_counts(*remedy))[fit.fold]
+
+    def add_train_rows(self, rows: DataFrame) -> None:
+        """Extend the folds by standardised rows that name their `fold`, such as synthetic ones."""
+        self.train = self.train.unionByName(rows.withColumn("fold_role", F.lit(TRAIN)), allowMissingColumns=True)
+        self.balancer = Balancer.of(Folds(self.train, self.folds.count))
+        self._shared.clear()
+
     def shared[T](self, key: Hashable, compute: Callable[[], T]) -> T:
         """Compute something from these folds once, however many fits ask for it."""
         if key not in self._shared:
@@ -66,6 +81,9 @@ class Classifier(Protocol):
 class Learner(Protocol):
     """The settings of a model that is still to be fitted. Learners are frozen dataclasses."""
 
+    balance: str
+    seed: int
+
     @classmethod
     def fit_all(cls, data: PreparedFolds, fits: Sequence["Fit"]) -> list[Classifier]:
         """Run fits of this kind of learner together. Every fit's fold holds both classes."""
@@ -84,8 +102,9 @@ class Fit(NamedTuple):
 
 def fit_one(data: PreparedFolds, learner: Learner) -> Classifier:
     """Fit a learner on a single split."""
-    data.balancer.counts[0].require_both(TRAIN)
-    return learner.fit_all(data, [Fit(0, learner)])[0]
+    fit = Fit(0, learner)
+    data.fitted_counts(fit).require_both(TRAIN)
+    return learner.fit_all(data, [fit])[0]
 
 
 def once_per_fit(rows: DataFrame, folds: Sequence[int]) -> DataFrame:

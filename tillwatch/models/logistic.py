@@ -1,12 +1,13 @@
 """Logistic regression by Newton's method, for many folds and settings in the same passes.
 
-With a handful of features, one grouped aggregation yields every fit's exact gradient and curvature.
+With a handful of features, one pass over the rows yields every fit's exact gradient and curvature.
 About ten passes then reach the minimum for all fits, where a quasi-Newton solver would spend dozens
 of passes on each.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 import numpy as np
@@ -15,13 +16,19 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import constant, sigmoid
 from tillwatch.models.learning import Fit, PreparedFolds, once_per_fit
+from tillwatch.models.sums import sum_over_rows
 from tillwatch.policy import SEED
+from tillwatch.sources.workspace import materialise
 
 MAX_PASSES = 1000
 
 # A step this small is taken as the last. Newton's method leaves an error of about its square.
 STEP_TOLERANCE = 1e-5
 
+# From this many rows on, the search first finds its way on a small sample; see `_rehearse`.
+REHEARSAL_FROM_ROWS = 1_500_000
+REHEARSAL_ROWS_PER_CLASS = 30_000
+
 # Losses that differ by less than this share are equal but for the order of summation.
 _LOSS_NOISE = 1e-12
 
@@ -57,32 +64,44 @@ class Logistic:
 
     @classmethod
     def fit_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[LinearClassifier]:
-        remedies = [(fit.learner.balance, fit.learner.seed) for fit in fits]
-        weights = [
-            F.when(F.col("fit").isin([i for i, own in enumerate(remedies) if own == remedy]), data.weight(*remedy))
-            for remedy in dict.fromkeys(remedies)
+        remedies = list(dict.fromkeys((learner.balance, learner.seed) for _, learner in fits))
+        searches = [
+            NewtonSearch(len(data.inputs), learner.penalty, fold, remedies.index((learner.balance, learner.seed)))
+            for fold, learner in fits
         ]
-        rows = once_per_fit(data.train, [fit.fold for fit in fits])
-        penalties = [fit.learner.penalty for fit in fits]
-        solved = minimise_log_loss(rows, data.inputs, F.col("is_fraud"), F.coalesce(*weights), penalties)
-        return [LinearClassifier(data.inputs, search.point.tolist()) for search in solved]
+        weights = [data.weight(*remedy) for remedy in remedies]
+        if sum(counts.n for counts in data.balancer.counts) > REHEARSAL_FROM_ROWS:
+            _rehearse(data, searches, weights)
+        minimise_log_loss(data.train, data.inputs, F.col("is_fraud"), searches, F.col("fold"), weights)
+        return [LinearClassifier(data.inputs, search.point.tolist()) for search in searches]
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[LinearClassifier]) -> DataFrame:
-        coefficients = [classifier.coefficients for classifier in classifiers]
-        scored = _with_log_odds(once_per_fit(rows, folds), classifiers[0].inputs, coefficients)
-        return scored.withColumn("score", sigmoid(F.col("_z"))).drop("_z")
+        coefficients = constant([classifier.coefficients for classifier in classifiers], "array<array<double>>")
+        own = F.col("_coefficients")
+        log_odds = sum((F.col(name) * own[i] for i, name in enumerate(classifiers[0].inputs, 1)), own[0])
+        spread = once_per_fit(rows, folds).withColumn("_coefficients", coefficients[F.col("fit")])
+        return spread.withColumn("score", sigmoid(log_odds)).drop("_coefficients")
 
 
 class NewtonSearch:
-    """One fit's position, and the curvature of its objective at the last accepted position."""
+    """One fit in progress: its coefficients (`point`) and its objective's `curvature` near them.
+
+    `group` and `weighting` say which rows it is fitted on and which of their weights it uses.
+    """
 
-    def __init__(self, size: int, penalty: float) -> None:
+    def __init__(self, n_inputs: int, penalty: float, group: int = 0, weighting: int = 0) -> None:
+        size = n_inputs + 1
+        self.group, self.weighting = group, weighting
         self.point = np.zeros(size)
         self.curvature = np.eye(size)
-        self.finished = False
-        self._ridge = np.array([0.0] + [penalty] * (size - 1))
+        self._ridge = np.array([0.0] + [penalty] * n_inputs)
         self._step = np.zeros(size)
+        self.restart()
+
+    def restart(self) -> None:
+        """Get ready for other rows, starting from the present coefficients."""
+        self.finished = False
         self._loss = np.inf
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
@@ -99,43 +118,57 @@ class NewtonSearch:
 
 
 def minimise_log_loss(
-    rows: DataFrame, inputs: Sequence[str], target: Column, weight: Column, penalties: Sequence[float]
-) -> list[NewtonSearch]:
-    """Solve one problem for each value 0, 1, ... of the column `fit`. Targets lie in [0, 1]."""
-    terms = ["1", *(f"`{name}`" for name in inputs)]
-    size = len(terms)
-    upper = np.triu_indices(size)
-    sums = [
-        "_weight * (greatest(_z, 0) + log1p(_tail) - _target * _z)",
-        *(f"_slope * {term}" for term in terms),
-        *(f"_bend * {terms[i]} * {terms[j]}" for i, j in zip(*upper, strict=True)),
-    ]
-    totals = F.expr(f"array({', '.join(f'sum({value})' for value in sums)})")
-    tail = F.expr("exp(-abs(_z))")
-    derivatives = {
-        "_slope": F.expr("_weight * (if(_z > 0, 1, _tail) / (1 + _tail) - _target)"),
-        "_bend": F.expr("_weight * _tail / ((1 + _tail) * (1 + _tail))"),
-    }
-    problem = rows.select("fit", *inputs, target.alias("_target"), weight.alias("_weight")).where("_weight > 0")
-
-    searches = [NewtonSearch(size, penalty) for penalty in penalties]
+    rows: DataFrame,
+    inputs: Sequence[str],
+    target: Column,
+    searches: Sequence[NewtonSearch],
+    group: Column | None = None,
+    weights: Sequence[Column] = (),
+) -> None:
+    """Advance all searches to their minimum. Targets lie in [0, 1]; by default all rows count, equally."""
+    size = len(inputs) + 1
+    columns = [F.lit(0) if group is None else group, target, *inputs, *(weights or [F.lit(1.0)])]
+    numbers = rows.select(*columns).toDF(*(f"_{i}" for i in range(len(columns))))
     for _ in range(MAX_PASSES):
-        if all(search.finished for search in searches):
-            return searches
-        is_open = constant([not search.finished for search in searches], "array<boolean>")[F.col("fit")]
-        placed = _with_log_odds(problem.where(is_open), inputs, [search.point.tolist() for search in searches])
-        measured = placed.withColumn("_tail", tail).withColumns(derivatives).groupBy("fit").agg(totals).collect()
-        if not measured:
-            raise ValueError("a logistic fit has no rows")
-        for fit, (loss, *values) in measured:
-            curvature = np.zeros((size, size))
-            curvature[upper] = curvature.T[upper] = values[size:]
-            searches[fit].advance(loss, np.array(values[:size]), curvature)
+        running = [search for search in searches if not search.finished]
+        if not running:
+            return
+        sums = sum_over_rows(numbers, (len(running), 1 + size + size**2), partial(_loss_sums, running))
+        for search, own in zip(running, sums, strict=True):
+            search.advance(own[0], own[1 : 1 + size], own[1 + size :].reshape(size, size))
     raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def _with_log_odds(rows: DataFrame, inputs: Sequence[str], coefficients: Sequence[Sequence[float]]) -> DataFrame:
-    """Add `_z`. The coefficients are data to the generated code, so every pass reuses the compiled loop."""
-    log_odds = " + ".join(["_beta[0]", *(f"_beta[{i}] * `{name}`" for i, name in enumerate(inputs, 1))])
-    own = constant(list(coefficients), "array<array<double>>")[F.col("fit")]
-    return rows.withColumn("_beta", own).withColumn("_z", F.expr(log_odds)).drop("_beta")
+def _rehearse(data: PreparedFolds, searches: Sequence[NewtonSearch], weights: Sequence[Column]) -> None:
+    """Move the searches near their minimum on a reweighted sample of each class.
+
+    This only sets the starting point. The result still comes from all rows, in about half the passes.
+    """
+    chances = [[min(1.0, REHEARSAL_ROWS_PER_CLASS / max(n, 1)) for n in counts] for counts in data.balancer.counts]
+    chance = constant(chances, "array<array<double>>")[F.col("fold")][F.col("is_fraud")]
+    sample = materialise(data.train.where(F.rand(SEED) < chance))
+    scaled = [weight / chance for weight in weights]
+    # Targets just inside 0 and 1 keep the minimum finite even if the sample misses a class.
+    target = F.when(F.col("is_fraud") == 1, 1 - 1e-9).otherwise(1e-9)
+    minimise_log_loss(sample, data.inputs, target, searches, F.col("fold"), scaled)
+    for search in searches:
+        search.restart()
+
+
+def _loss_sums(searches: Sequence[NewtonSearch], columns: np.ndarray) -> np.ndarray:
+    """Each search's loss, gradient and curvature on a slice of the rows."""
+    size = len(searches[0].point)
+    groups = {group: columns[1:].compress(columns[0] == group, axis=1) for group in {s.group for s in searches}}
+    terms = {group: np.vstack([np.ones_like(own[0]), own[1:size]]) for group, own in groups.items()}
+
+    def sums(search: NewtonSearch) -> np.ndarray:
+        x, target, weight = terms[search.group], groups[search.group][0], groups[search.group][size + search.weighting]
+        z = search.point @ x
+        tail = np.exp(-np.abs(z))
+        probability = np.where(z > 0, 1, tail) / (1 + tail)
+        loss = weight @ (np.maximum(z, 0) + np.log1p(tail) - target * z)
+        gradient = x @ (weight * (probability - target))
+        curvature = (x * (weight * tail / (1 + tail) ** 2)) @ x.T
+        return np.concatenate([[loss], gradient, curvature.ravel()])
+
+    return np.array([sums(search) for search in searches])

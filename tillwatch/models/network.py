@@ -6,6 +6,7 @@ lost task simply repeats its shard. MLlib's perceptron offers neither row weight
 reconstruction loss, nor a look at the model between epochs.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import count, pairwise
@@ -24,6 +25,9 @@ from tillwatch.sources.workspace import sharded
 MIN_SHARDS = 8
 SHARD_ROWS = 2**18
 
+# Batches grow on large shards, since further steps between two averagings add time but no quality.
+MAX_STEPS_PER_EPOCH = 500
+
 # The slope of the rectifier below zero. It keeps the units of a narrow layer from dying.
 LEAK = 0.01
 
@@ -116,8 +120,9 @@ class Descent:
         network, slopes = replace(start, weights=start.weights.copy()), replace(start, weights=start.weights * 0)
         weights, gradient, layers, layer_slopes = network.weights, slopes.weights, network.layers(), slopes.layers()
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for step, first in enumerate(range(0, len(rows), self.batch_size), 1):
-            self.backpropagate(layers, rows[first : first + self.batch_size], rng, into=layer_slopes)
+        n_steps = min(math.ceil(len(rows) / self.batch_size), MAX_STEPS_PER_EPOCH)
+        for step, batch in enumerate(np.array_split(rows, n_steps), 1):
+            self.backpropagate(layers, batch, rng, into=layer_slopes)
             gradient += self.weight_decay * weights
             mean += (1 - mean_decay) * (gradient - mean)
             square += (1 - square_decay) * (gradient * gradient - square)

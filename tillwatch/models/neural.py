@@ -50,7 +50,7 @@ def fit_neural(
     Returns the best epoch's classifier and every epoch's PR-AUC. The epochs that patience still
     allows will run whatever they score, so they are trained first and then judged together.
     """
-    n_rows = sum(data.balancer.counts[0].require_both(FIT))
+    n_rows = data.balancer.counts[0].require_both(FIT).n
     count_classes(data.folds.valid, 1)[0].require_both(VALID)
     start = Network.random([len(data.inputs), *HIDDEN_WIDTHS, 1], descent.seed)
     epochs = descent.epochs(start, data.train, n_rows, data.inputs, data.weight("weights", descent.seed))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import constant, finite
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.policy import FEATURES
-from tillwatch.sources.workspace import collect_small, small_frame
+from tillwatch.session import together
+from tillwatch.sources.records import collect_small, small_frame
 
-_MAX_FEATURES = 10_000
-_SCALING_SCHEMA = "feature string, n_train bigint, n_missing bigint, fill_value double, center double, spread double"
+_MOMENTS = "struct(count(*) n, count({0}) present, avg({0}) mean, var_pop({0}) variance, min({0}) low, max({0}) high)"
 
 
 def scaled_name(feature: str) -> str:
@@ -51,11 +51,11 @@ class Preprocessor:
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Self:
         """The inverse of `to_frame`."""
-        return cls([Scaling(*row) for row in collect_small(stored, _MAX_FEATURES, "feature scalings")])
+        return cls([Scaling(*row) for row in collect_small(stored, "feature scalings")])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The scalings, one row each."""
-        return small_frame(spark, self.scalings, _SCALING_SCHEMA)
+        return small_frame(spark, self.scalings, Scaling)
 
     @property
     def outputs(self) -> list[str]:
@@ -77,10 +77,12 @@ def fit_per_fold(
 ) -> list[Preprocessor]:
     """One preprocessor per `fold`, all from the same passes. Only the `imputed` features get a median."""
     values = train.select("fold", *(finite(name).cast("double").alias(name) for name in features))
-    medians = exact_quantiles(values, imputed, [0.5], by=["fold"]) if imputed else {}
-    summary = "struct(count(*) n, count({0}) present, avg({0}) mean, var_pop({0}) variance, min({0}) low, max({0}) high)"
-    summaries = values.groupBy("fold").agg(*(F.expr(summary.format(f"`{name}`")).alias(name) for name in features))
-    moments = {row.fold: row for row in summaries.collect()}
+    summaries = values.groupBy("fold").agg(*(F.expr(_MOMENTS.format(f"`{name}`")).alias(name) for name in features))
+    moments, medians = together(
+        train.sparkSession,
+        lambda: {row.fold: row for row in summaries.collect()},
+        lambda: exact_quantiles(train, imputed, [0.5], by=["fold"]) if imputed else {},
+    )
 
     def scaling(fold: int, name: str) -> Scaling:
         if fold not in moments:

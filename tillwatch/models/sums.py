@@ -1,0 +1,28 @@
+"""Summing a matrix computation over all rows, for statistics that are too wide for SQL aggregates."""
+
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_BATCHES_AT_ONCE = 8
+
+
+def sum_over_rows(rows: DataFrame, shape: tuple[int, ...], measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up `measure` over slices of non-null numeric rows, given to it with one matrix row per column.
+
+    Each task streams through its rows and emits one small array, which Spark then sums.
+    """
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for several in batched(batches, _BATCHES_AT_ONCE):
+            total += measure(np.array(pa.Table.from_batches(several).columns, dtype=np.float64))
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    sums = rows.mapInArrow(partial_sum, "cell bigint, part double").groupBy("cell").sum("part").toArrow()
+    result = np.zeros(shape)
+    result.put(*(column.to_numpy() for column in sums.columns))
+    return result

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,18 +19,31 @@ from tillwatch.operators.runs import run_entries
 from tillwatch.operators.splits import TEST, TRAIN, TemporalSplit, describe_split, labelled, split_name
 from tillwatch.operators.thresholds import cheapest_threshold
 from tillwatch.policy import COSTS, Costs
-from tillwatch.session import side_by_side
+from tillwatch.session import side_by_side, together
+from tillwatch.sources.records import small_frame
 from tillwatch.sources.store import Outputs
-from tillwatch.sources.workspace import materialise, small_frame
+from tillwatch.sources.workspace import materialise
 
 LEARNERS = (Logistic(), BoostedTrees())
 BOOTSTRAP = Bootstrap(resamples=1000)
 BASELINE = "baseline_always_negative"
 
-_SUMMARY_SCHEMA = (
-    "model string, n_train bigint, n_test bigint, test_fraud_rate double, pr_auc double, ci_lo double, "
-    "ci_hi double, chosen boolean, threshold double, precision double, recall double, cost double"
-)
+
+class Evaluation(NamedTuple):
+    """How one model did on the test rows. Only the chosen model has an operating point."""
+
+    model: str
+    n_train: int
+    n_test: int
+    test_fraud_rate: float
+    pr_auc: float
+    ci_lo: float | None = None
+    ci_hi: float | None = None
+    chosen: bool = False
+    threshold: float | None = None
+    precision: float | None = None
+    recall: float | None = None
+    cost: float | None = None
 
 
 def audit_split(features: DataFrame, split: TemporalSplit) -> tuple[ClassCounts, ClassCounts]:
@@ -55,12 +68,15 @@ class Contest:
     winner: FraudModel
 
     @classmethod
-    def run(cls, features: DataFrame, outputs: Outputs, learners: Sequence[Learner] = LEARNERS) -> Self:
+    def run(
+        cls, features: DataFrame, split: TemporalSplit, outputs: Outputs, learners: Sequence[Learner] = LEARNERS
+    ) -> Self:
         """Fit the learners and write their `test_scores`. A tie goes to the earlier learner."""
-        split = TemporalSplit.of(features)
-        train, test = audit_split(features, split)
-        data = PreparedFolds.holdout(features, split.is_train)
-        models = side_by_side(features.sparkSession, lambda learner: FraudModel.fit(data, learner), learners)
+        spark = features.sparkSession
+        (train, test), data = together(
+            spark, lambda: audit_split(features, split), lambda: PreparedFolds.holdout(features, split.is_train)
+        )
+        models = side_by_side(spark, lambda learner: FraudModel.fit(data, learner), learners)
         if len({model.kind for model in models}) < len(models):
             raise ValueError("the learners must be of different kinds; compare settings by cross-validation")
 
@@ -100,23 +116,22 @@ class TrainingRun:
     report_path: str
 
     def summary(self) -> DataFrame:
-        """One row per fitted model and one for never flagging. Only the chosen row has a threshold."""
+        """An `Evaluation` of each fitted model, and one of never flagging."""
         contest, point = self.contest, self.operating_point
-        sizes = (sum(contest.train), sum(contest.test), contest.test.fraud_rate)
-        chosen, passed_over = (True, point.threshold, point.precision, point.recall, point.cost), (False, *[None] * 4)
-        records = [
-            (kind, *sizes, area, *self.intervals[kind], *(chosen if kind == contest.winner.kind else passed_over))
-            for kind, area in contest.pr_auc.items()
-        ]
-        records.append((BASELINE, *sizes, contest.test.fraud_rate, None, None, *passed_over))
-        return small_frame(contest.curve.sparkSession, records, _SUMMARY_SCHEMA)
+        sizes = (contest.train.n, contest.test.n, contest.test.fraud_rate)
+        rows = {kind: Evaluation(kind, *sizes, area, *self.intervals[kind]) for kind, area in contest.pr_auc.items()}
+        rows[contest.winner.kind] = rows[contest.winner.kind]._replace(
+            chosen=True, threshold=point.threshold, precision=point.precision, recall=point.recall, cost=point.cost
+        )
+        rows[BASELINE] = Evaluation(BASELINE, *sizes, pr_auc=contest.test.fraud_rate)
+        return small_frame(contest.curve.sparkSession, rows.values(), Evaluation)
 
     def log_entries(self, run_id: str, **more_metrics: float) -> DataFrame:
         """This run's parameters, metrics and artefacts as rows of the run log."""
         return run_entries(
             self.contest.curve.sparkSession,
             run_id,
-            params={"data_source": self.source, "n_train": sum(self.contest.train)},
+            params={"data_source": self.source, "n_train": self.contest.train.n},
             metrics={f"{kind}_pr_auc": area for kind, area in self.contest.pr_auc.items()} | more_metrics,
             artifacts={"model": self.model_path, "report": self.report_path},
         )
@@ -126,10 +141,14 @@ def train(
     features: DataFrame, source: str, outputs: Outputs, learners: Sequence[Learner] = LEARNERS, costs: Costs = COSTS
 ) -> TrainingRun:
     """Train on a stored feature table. Writes `test_scores`, `model`, `evaluation` and `report`."""
-    contest = Contest.run(features, outputs, learners)
-    intervals = {row.model: (row.ci_lo, row.ci_hi) for row in BOOTSTRAP.interval(contest.curve, ["model"]).collect()}
-    point = contest.operating_point(costs)
-    model_path = contest.save_winner(outputs)
+    contest = Contest.run(features, TemporalSplit.of(features), outputs, learners)
+    bootstrapped, point, model_path = together(
+        outputs.spark,
+        lambda: BOOTSTRAP.interval(contest.curve, ["model"]).collect(),
+        lambda: contest.operating_point(costs),
+        lambda: contest.save_winner(outputs),
+    )
+    intervals = {row.model: (row.ci_lo, row.ci_hi) for row in bootstrapped}
     report_path = outputs.write_document("report.md", _report(source, contest, intervals, point, costs))
     run = TrainingRun(source, contest, intervals, point, model_path, report_path)
     outputs.table("evaluation").replace(run.summary())
@@ -138,7 +157,7 @@ def train(
 
 def _report(source: str, contest: Contest, intervals: dict[str, tuple[float, float]], point: Row, costs: Costs) -> str:
     sides = "\n".join(
-        f"| {name} | {sum(counts)} | {counts.fraud} | {counts.fraud_rate:.3%} |"
+        f"| {name} | {counts.n} | {counts.fraud} | {counts.fraud_rate:.3%} |"
         for name, counts in ((TRAIN, contest.train), (TEST, contest.test))
     )
     models = "\n".join(

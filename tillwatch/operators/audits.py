@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import moment
+from tillwatch.functions.numbers import cents
 from tillwatch.operators.joins import lookup_join
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import materialise
@@ -49,18 +50,16 @@ def audit_look_ahead(
 
 
 def compare_features(base: DataFrame, variant: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Match two frames by `txn_id` and report, per feature, the differing rows and both totals.
+    """Match two frames by `txn_id` and report, per feature, the differing rows and both totals in cents.
 
     Equal totals alone prove little, since errors can cancel. A row that one side lacks differs.
     """
 
+    def total(value: Column) -> Column:
+        return F.sum(cents(value).cast("decimal(20,0)")) / 100
+
     def measures(left: Column, right: Column) -> dict[str, Column]:
-        exact_left, exact_right = left.cast("decimal(30,6)"), right.cast("decimal(30,6)")
-        amounts = {
-            "max_abs_diff": F.max(F.abs(left - right)),
-            "base_total": F.sum(exact_left),
-            "variant_total": F.sum(exact_right),
-        }
+        amounts = {"max_abs_diff": F.max(F.abs(left - right)), "base_total": total(left), "variant_total": total(right)}
         rounded = {name: F.round(value, 2).cast("double") for name, value in amounts.items()}
         return {"n_mismatch": F.count_if(~left.eqNullSafe(right)), **rounded}
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import shuffle_key, uniform
 from tillwatch.functions.numbers import constant
-from tillwatch.operators.ordering import Ordering
+from tillwatch.operators.order_statistics import integer_grids, values_at_ranks
 from tillwatch.operators.splits import TRAIN, Folds
 from tillwatch.policy import SEED
-from tillwatch.sources.workspace import small_frame
+from tillwatch.sources.records import small_frame
 
 STRATEGIES = ("none", "weights", "over", "under")
 
@@ -30,6 +30,11 @@ class ClassCounts(NamedTuple):
     legitimate: int
     fraud: int
 
+    @property
+    def n(self) -> int:
+        """The number of rows."""
+        return self.legitimate + self.fraud
+
     @property
     def has_both(self) -> bool:
         """Whether a classifier can be fitted or judged on these rows."""
@@ -38,7 +43,7 @@ class ClassCounts(NamedTuple):
     @property
     def fraud_rate(self) -> float | None:
         """The share of frauds, if there are rows."""
-        return self.fraud / sum(self) if any(self) else None
+        return self.fraud / self.n if self.n else None
 
     @property
     def rarer(self) -> int:
@@ -58,7 +63,7 @@ class ClassCounts(NamedTuple):
 
     def balanced_weight(self, label: int) -> float:
         """The weight that gives every class that occurs the same total, keeping the mean weight at 1."""
-        return sum(self) / (sum(map(bool, self)) * self[label]) if self[label] else 0.0
+        return self.n / (sum(map(bool, self)) * self[label]) if self[label] else 0.0
 
 
 def count_classes(rows: DataFrame, n_folds: int) -> list[ClassCounts]:
@@ -82,7 +87,7 @@ class Balancer:
     def weight_table(self) -> DataFrame:
         """One row per fold and class that occurs among its training rows."""
         records = [
-            (fold, label, sum(counts), n, counts.balanced_weight(label), counts.pos_weight)
+            (fold, label, counts.n, n, counts.balanced_weight(label), counts.pos_weight)
             for fold, counts in enumerate(self.counts)
             for label, n in enumerate(counts)
             if n
@@ -104,6 +109,14 @@ class Balancer:
                 return self.kept(seed).cast("double")
         raise ValueError(f"unknown balancing strategy {strategy!r}; choose from {STRATEGIES}")
 
+    def resampled_counts(self, strategy: str, seed: int = SEED) -> list[ClassCounts]:
+        """Each fold's training rows under a strategy, counting copies and leaving out thinned rows."""
+        if strategy == "under":
+            return count_classes(self.folds.train.where(self.kept(seed)), self.folds.count)
+        if strategy == "over":
+            return [ClassCounts(max(own), max(own)) if own.has_both else own for own in self.counts]
+        return self.counts
+
     def copies(self, seed: int = SEED) -> Column:
         """How often each row occurs once the rarer class is repeated up to the size of the other.
 
@@ -114,11 +127,11 @@ class Balancer:
         is_rare = self._trains & self._is_rarer
         key = shuffle_key("oversample", seed, "fold", "txn_id")
         rare = self.folds.rows.where(is_rare).withColumn("shuffled", key)
-        remainder = _of_fold([extra for _, extra in shares], "bigint")
-        picked = Ordering.plan(rare, ["fold"], "shuffled", "txn_id").pick(rare, lambda _: F.array(remainder))
-        found = {row.fold: {"shuffled": row.shuffled, "txn_id": row.txn_id} for row in picked.collect()}
-        boundary = _of_fold([found.get(fold) for fold in range(len(shares))], "struct<shuffled:bigint, txn_id:bigint>")
-        gets_extra = F.struct(key.alias("shuffled"), "txn_id") < boundary
+        found = values_at_ranks(
+            rare, ["fold"], ["shuffled"], integer_grids(F.col("shuffled")), lambda fold, _: [shares[fold[0]][1]]
+        )
+        boundaries = [found[fold,].at[extra][0] if extra else None for fold, (_, extra) in enumerate(shares)]
+        gets_extra = F.coalesce(key < _of_fold(boundaries, "bigint"), F.lit(False))
         each = _of_fold([whole for whole, _ in shares], "bigint")
         return F.when(is_rare, each + gets_extra.cast("long")).otherwise(1)
 

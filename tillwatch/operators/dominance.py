@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import Ordering
 
-_BEFORE_ALL = -(2**63)
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
 def dominated_sums(points: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -35,8 +35,9 @@ def dominated_sums(points: DataFrame, values: Sequence[str]) -> DataFrame:
     work = placed.select(own_block.alias("task"), *points.columns)
     if by_x.cuts:
         heavy = placed.where(by_x.is_split).withColumn("x", by_x.tier("x_block").cast("long"))
-        heavy = Ordering.plan(points.where(by_x.is_split), ["key"], "y", "id").place(heavy, "y_block")
-        across = heavy.unionByName(_lower_block_totals(heavy, values), allowMissingColumns=True)
+        by_y = Ordering.plan(points.where(by_x.is_split), ["key"], "y", "id")
+        heavy = by_y.place(heavy, "y_block")
+        across = heavy.unionByName(_lower_block_totals(heavy, by_y, values), allowMissingColumns=True)
         work = work.union(across.select(F.xxhash64("key", "y_block", F.lit("y")), *points.columns))
 
     def answer(block: pd.DataFrame) -> pd.DataFrame:
@@ -48,15 +49,15 @@ def dominated_sums(points: DataFrame, values: Sequence[str]) -> DataFrame:
     return totals.where(" OR ".join(f"{name} != 0" for name in values))
 
 
-def _lower_block_totals(heavy: DataFrame, values: Sequence[str]) -> DataFrame:
+def _lower_block_totals(heavy: DataFrame, by_y: Ordering, values: Sequence[str]) -> DataFrame:
     """For each y block, one point per x block that stands for all its rows in lower y blocks."""
     cells = heavy.groupBy("key", "x", "y_block").agg(*(F.sum(name).alias(name) for name in values))
-    tops = heavy.groupBy("key").agg(F.max("y_block").alias("_top"))
+    cells = by_y.place(cells.withColumns({"y": F.lit(_AFTER_ALL), "id": F.lit(_AFTER_ALL)}), "_last_block")
     upward = Window.partitionBy("key", "x").orderBy("y_block")
-    stacked = cells.join(tops, "key").withColumns(
+    stacked = cells.withColumns(
         {
             **{name: F.sum(name).over(upward) for name in values},
-            "_until": F.coalesce(F.lead("y_block").over(upward), "_top"),
+            "_until": F.coalesce(F.lead("y_block").over(upward), "_last_block"),
         }
     )
     return stacked.where("y_block < _until").select(

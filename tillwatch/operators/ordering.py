@@ -1,4 +1,4 @@
-"""Running sums, ranks and order statistics that stay parallel when one key holds most rows.
+"""Running sums and ranks that stay parallel when one key holds most rows.
 
 A plain window sends all rows of a key to one task. Here a small sample finds the heavy keys and
 cuts their rows into consecutive blocks. The window runs per block, and what the key's other blocks
@@ -9,7 +9,7 @@ The input is read more than once, so it should be a stored table or a cheap proj
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -23,8 +23,12 @@ from pyspark.sql.types import IntegralType
 from tillwatch.functions.numbers import constant
 
 BLOCK = "_block"
+
+# A block holds about this many rows at most. Blocks reach tasks by hash, which evens out only if each
+# core gets many, so smaller inputs are cut finer until their blocks become trivial.
 BLOCK_ROWS = 1_000_000
-BLOCKS_PER_CORE = 4
+TRIVIAL_BLOCK_ROWS = 20_000
+BLOCKS_PER_CORE = (4, 32)
 SAMPLES_PER_BLOCK = 16
 
 # Bounds the sample, the cuts and the broadcast table of block totals, whatever the input's size.
@@ -61,7 +65,8 @@ class Ordering:
         """Choose the cuts from a sample of `rows`. They also serve any frame distributed alike."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(BLOCKS_PER_CORE * cores, n_rows // BLOCK_ROWS)
+        few, many = (per_core * cores for per_core in BLOCKS_PER_CORE)
+        wanted = max(few, min(many, n_rows // TRIVIAL_BLOCK_ROWS), n_rows // BLOCK_ROWS)
         n_blocks = max(1, min(wanted, math.isqrt(n_rows), MAX_BLOCKS))
         sample = (
             rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(n_rows, 1)), seed=0)
@@ -71,7 +76,10 @@ class Ordering:
         )
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
         marks = sample[:: max(1, len(sample) // n_blocks)].to_pylist() if len(sample) else []
-        return cls(tuple(keys), order, tie, _cuts_between(marks), n_blocks, n_rows)
+        cuts = _cuts_between(marks)
+        if marks and not keys and not cuts:
+            cuts = (Cut(marks[0]["key"], marks[0]["order"], -1),)
+        return cls(tuple(keys), order, tie, cuts, n_blocks, n_rows)
 
     @cached_property
     def is_split(self) -> Column:
@@ -147,36 +155,6 @@ class Ordering:
         joined = self._join_blocks(inside, blocks, carried)
         return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried", BLOCK)
 
-    def pick(self, rows: DataFrame, ranks: Callable[[Column], Column]) -> DataFrame:
-        """The sort values at chosen places of each key, shuffling only the blocks that hold them.
-
-        `ranks` turns a key's row count into an array of places, counted from 0. The result has the
-        keys, that count as `n`, the place as `rank`, and the order and tie values there.
-        """
-        sort = [self.order, *([self.tie] if self.tie else [])]
-        placed = self.place(rows.select(*self.keys, *sort))
-        across = Window.partitionBy(*self.keys, "_key")
-        blocks = self._per_block(placed, F.count("*").alias("_size")).withColumns(
-            {"_end": F.sum("_size").over(across.orderBy(BLOCK)), "n": F.sum("_size").over(across)}
-        )
-        start, end = F.col("_end") - F.col("_size"), F.col("_end")
-        held = F.filter(F.array_distinct(ranks(F.col("n"))), lambda rank: (rank >= start) & (rank < end))
-        carried = {"_before": start, "_key_rows": F.col("n"), "_wanted": F.size(held) > 0}
-        values = (
-            self._join_blocks(placed, blocks, carried)
-            .where("_wanted IS NOT false")
-            .groupBy(*self.keys, BLOCK, *sort)
-            .agg(F.count("*").alias("_size"), *(F.max(name).alias(name) for name in ("_before", "_key_rows")))
-        )
-        block = Window.partitionBy(*self.keys, BLOCK)
-        ranked = values.withColumns(
-            {
-                "_end": F.coalesce("_before", F.lit(0)) + F.sum("_size").over(block.orderBy(*sort)),
-                "n": F.coalesce("_key_rows", F.sum("_size").over(block)),
-            }
-        )
-        return ranked.select(*self.keys, "n", F.explode(held).alias("rank"), *sort)
-
     def _per_block(self, placed: DataFrame, *aggregates: Column) -> DataFrame:
         return (
             placed.where(self.is_split)

@@ -1,14 +1,15 @@
 """Exact and sketched quantiles of many columns at once."""
 
-from collections import defaultdict
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import constant, finite
-from tillwatch.operators.ordering import Ordering
+from tillwatch.functions.numbers import finite
+from tillwatch.operators.order_statistics import Selection, float_grids, values_at_ranks
+from tillwatch.sources.records import small_frame
 
 # A sketched quantile is off by at most one part in this many of the values' number.
 SKETCH_ACCURACY = 10_000
@@ -32,23 +33,23 @@ def exact_quantiles(
     Spark's own `percentile` gathers a column's distinct values in one task; this does not. Columns
     without a finite value have no entry. `by` is meant for a few groups, such as folds.
     """
-    exact = [Fraction(str(level)) for level in levels]
-    fractions = constant([[level.numerator, level.denominator] for level in exact], "array<array<bigint>>")
 
-    def neighbouring_ranks(n: Column) -> Column:
-        below = F.transform(fractions, lambda level: F.call_function("div", (n - 1) * level[0], level[1]))
-        return F.concat(below, F.transform(below, lambda rank: rank + 1))
+    def places(n: int) -> list[Fraction]:
+        return [(n - 1) * Fraction(str(level)) for level in levels]
 
-    cells = F.array(*(F.col(name).cast("double") for name in columns))
-    values = rows.select(*by, F.posexplode(cells).alias("_column", "value")).where(finite("value").isNotNull())
-    picked = Ordering.plan(values, [*by, "_column"], "value").pick(values, neighbouring_ranks)
+    def neighbouring_ranks(_: tuple, n: int) -> list[int]:
+        return [rank for place in places(n) for rank in (math.floor(place), math.ceil(place))]
 
-    at_rank, sizes = defaultdict(dict), {}
-    for *group, column, n, rank, value in picked.collect():
-        at_rank[*group, columns[column]][rank] = value
-        sizes[*group, columns[column]] = n
+    def value_at(found: Selection, place: Fraction) -> float:
+        (low,), (high,) = found.at[math.floor(place)], found.at[math.ceil(place)]
+        return low + (high - low) * float(place % 1) if interpolate else low
+
+    cells = F.array(*(finite(name).cast("double") for name in columns))
+    values = rows.select(*by, F.posexplode(cells).alias("_column", "value")).where("value IS NOT NULL")
+    selections = values_at_ranks(values, [*by, "_column"], ["value"], float_grids(F.col("value")), neighbouring_ranks)
     return {
-        key: [_value_at(at_rank[key], (n - 1) * level, interpolate) for level in exact] for key, n in sizes.items()
+        (*group, columns[column]): [value_at(found, place) for place in places(found.n)]
+        for (*group, column), found in selections.items()
     }
 
 
@@ -56,10 +57,5 @@ def sketched_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence
     """One pass, one row per column: its name as `feature`, its `n` values and their `estimates`."""
     values = rows.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "feature", "value")
     estimates = F.percentile_approx("value", [float(level) for level in levels], SKETCH_ACCURACY)
-    return values.groupBy("feature").agg(F.count("value").alias("n"), estimates.alias("estimates"))
-
-
-def _value_at(at_rank: dict[int, float], place: Fraction, interpolate: bool) -> float:
-    rank, part = divmod(place, 1)
-    low = at_rank[rank]
-    return low + (at_rank[rank + 1] - low) * float(part) if part and interpolate else low
+    placeholders = small_frame(rows.sparkSession, [(name, None) for name in columns], "feature string, value double")
+    return values.union(placeholders).groupBy("feature").agg(F.count("value").alias("n"), estimates.alias("estimates"))

@@ -40,7 +40,7 @@ def class_counts() -> list[Column]:
 def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score: its `frauds` and `legits`, and `tp`, `fp`, `fn`, `tn` with it as threshold."""
     levels = scored.groupBy(*by, "score").agg(*class_counts())
-    return _confusion_along(levels, Ordering.plan(scored, by, "score"))
+    return _confusion_along(levels, Ordering.plan(_from_the_top(scored), by, "_depth"))
 
 
 def pr_area(method: str = "step") -> Column:
@@ -69,7 +69,8 @@ def pr_area(method: str = "step") -> Column:
 def roc_area() -> Column:
     """An aggregate over a score curve: the chance that a fraud outscores a legitimate row, ties counting half."""
     frauds = F.col("frauds").cast("double")
-    return F.try_divide(F.sum(frauds * (F.col("tn") + F.col("legits") / 2)), F.sum(frauds) * F.sum("legits"))
+    outscored = F.sum(frauds * (F.col("fp") - F.col("legits") / 2))
+    return 1 - F.try_divide(outscored, F.sum(frauds) * F.sum("legits"))
 
 
 def curve_metrics(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +104,7 @@ def summary_metrics(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = summaries.groupBy(*by, F.col("bin").cast("double").alias("score")).agg(
         F.sum("frauds").alias("frauds"), F.sum("legits").alias("legits")
     )
-    return curve_metrics(_confusion_along(levels, Ordering(by, "score")), by).drop("brier")
+    return curve_metrics(_confusion_along(levels, Ordering(by, "_depth")), by).drop("brier")
 
 
 def reliability(scored: DataFrame, by: Sequence[str] = (), bins: int = SCORE_BINS) -> DataFrame:
@@ -115,10 +116,17 @@ def reliability(scored: DataFrame, by: Sequence[str] = (), bins: int = SCORE_BIN
     return binned.select(*by, "bin", *edges, "n", "mean_score", "observed_rate")
 
 
+def _from_the_top(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_depth", -F.col("score"))
+
+
 def _confusion_along(levels: DataFrame, ordering: Ordering) -> DataFrame:
     frauds, legits = F.col("frauds"), F.col("legits")
-    below = ordering.running(
-        levels, preceding={"fn": frauds, "tn": legits}, total={"_frauds": frauds, "_legits": legits}
+    summed = ordering.running(
+        _from_the_top(levels),
+        preceding={"_frauds_above": frauds, "_legits_above": legits},
+        total={"_frauds": frauds, "_legits": legits},
     )
-    flagged = [F.expr("_frauds - fn AS tp"), F.expr("_legits - tn AS fp")]
-    return below.select(*levels.columns, *flagged, "fn", "tn")
+    tp, fp = F.col("_frauds_above") + frauds, F.col("_legits_above") + legits
+    confusion = {"tp": tp, "fp": fp, "fn": F.col("_frauds") - tp, "tn": F.col("_legits") - fp}
+    return summed.withColumns(confusion).select(*levels.columns, *confusion)

@@ -1,7 +1,7 @@
 """Dividing labelled transactions into training and evaluation rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import shuffle_key, uniform
-from tillwatch.functions.clock import moment
-from tillwatch.functions.numbers import constant, is_label
+from tillwatch.functions.clock import moment, to_micros
+from tillwatch.functions.numbers import is_label, quotient
+from tillwatch.operators.order_statistics import integer_grids, values_at_ranks
 from tillwatch.operators.ordering import BLOCK, Ordering, with_row_index
 from tillwatch.policy import FIT_SHARE, SEED, TRAIN_SHARE
 
 TRAIN, VALID, TEST, FIT = "train", "valid", "test", "fit"
 
+_ABOUT_A_DAY_BITS = 36
+
 
 def labelled(txns: DataFrame) -> DataFrame:
     """The rows that are known to be fraud or legitimate."""
@@ -35,36 +38,25 @@ def split_name(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 
 
-class Timeline:
-    """The labelled rows in order of a time column, then of `txn_id`."""
-
-    def __init__(self, txns: DataFrame, time: str = "ts") -> None:
-        self.rows = labelled(txns)
-        self._time = time
-        self._ordering = Ordering.plan(self.rows, [], time, "txn_id")
-        self.size: int = self._ordering.n_rows
-
-    def indexed(self) -> DataFrame:
-        """The rows with their `row_index`, from 0."""
-        return self._ordering.running(self.rows, preceding={"row_index": F.lit(1)}).drop(BLOCK)
-
-    def first(self, counts: Sequence[int]) -> list[Column]:
-        """For each count, a test for being among that many first rows.
+def first_in_time(
+    txns: DataFrame, counts: Callable[[int], Sequence[int]], time: str = "ts"
+) -> tuple[int, list[Column]]:
+    """The number n of labelled rows and, for each of `counts(n)`, a test for being among that many first.
 
-        Only the rows at the boundaries are looked up. The tests compare time and id with them, so
-        they need no sort or join, reach the Parquet scan, and apply to any frame with those columns.
-        """
-        picked = self._ordering.pick(self.rows, lambda _: constant(list(counts), "array<bigint>"))
-        boundaries = {row["rank"]: row for row in picked.collect()}
-        time = F.col(self._time)
+    The order is by time, then `txn_id`. Only the rows at the boundaries are looked up. The tests compare
+    with them, so they need no sort or join, reach the Parquet scan, and fit any frame with those columns.
+    """
+    grids = [*integer_grids(to_micros(time), _ABOUT_A_DAY_BITS), *integer_grids(F.col("txn_id"))]
+    selections = values_at_ranks(labelled(txns), [], [time, "txn_id"], grids, lambda _, n: counts(n))
+    n, boundaries = selections.get((), (0, {}))
 
-        def test(count: int) -> Column:
-            if count >= self.size:
-                return F.lit(True)
-            edge, edge_id = moment(boundaries[count][self._time]), boundaries[count]["txn_id"]
-            return (time < edge) | ((time == edge) & (F.col("txn_id") < edge_id))
+    def before(count: int) -> Column:
+        if count >= n:
+            return F.lit(True)
+        edge, edge_id = boundaries[count]
+        return (F.col(time) < moment(edge)) | ((F.col(time) == moment(edge)) & (F.col("txn_id") < edge_id))
 
-        return [test(count) for count in counts]
+    return n, [before(count) for count in counts(n)]
 
 
 @dataclass(frozen=True)
@@ -82,10 +74,13 @@ class TemporalSplit:
         cls, txns: DataFrame, train_share: float = TRAIN_SHARE, fit_share: float = FIT_SHARE, time: str = "ts"
     ) -> Self:
         """Find the boundaries among the labelled rows of `txns`."""
-        timeline = Timeline(txns, time)
-        n_train = share_of(timeline.size, train_share)
-        n_fit = share_of(n_train, fit_share)
-        return cls(n_fit, n_train, timeline.size - n_train, *timeline.first([n_fit, n_train]))
+
+        def sizes(n: int) -> tuple[int, int]:
+            return share_of(share_of(n, train_share), fit_share), share_of(n, train_share)
+
+        n, tests = first_in_time(txns, sizes, time)
+        n_fit, n_train = sizes(n)
+        return cls(n_fit, n_train, n - n_train, *tests)
 
     def train(self, rows: DataFrame) -> DataFrame:
         """The labelled rows on the earlier side."""
@@ -98,11 +93,13 @@ class TemporalSplit:
 
 def indexed_split(txns: DataFrame, train_share: float = TRAIN_SHARE, fit_share: float = FIT_SHARE) -> DataFrame:
     """The labelled rows with their place in time (`row_index`), their `split` and their `stage`."""
-    timeline = Timeline(txns)
-    n_train = share_of(timeline.size, train_share)
+    rows = labelled(txns)
+    ordering = Ordering.plan(rows, [], "ts", "txn_id")
+    n_train = share_of(ordering.n_rows, train_share)
     index = F.col("row_index")
     stage = F.when(index < share_of(n_train, fit_share), FIT).when(index < n_train, VALID).otherwise(TEST)
-    return timeline.indexed().withColumns({"split": split_name(index < n_train), "stage": stage})
+    indexed = ordering.running(rows, preceding={"row_index": F.lit(1)}).drop(BLOCK)
+    return indexed.withColumns({"split": split_name(index < n_train), "stage": stage})
 
 
 def hashed_split(txns: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -138,10 +135,10 @@ class Folds:
     count: int
 
     @classmethod
-    def from_roles(cls, rows: DataFrame, roles: Sequence[Column]) -> Self:
-        """Build folds from each row's role in each of them; a null role leaves the row out."""
-        spread = rows.select("*", F.posexplode(F.array(*roles)).alias("fold", "fold_role"))
-        return cls(spread.where(F.col("fold_role").isNotNull()), len(roles))
+    def by_role(cls, rows: DataFrame, count: int, role: Column) -> Self:
+        """Build folds from a row's role given the column `fold`; a null role leaves the row out."""
+        spread = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return cls(spread.withColumn("fold_role", role).where(F.col("fold_role").isNotNull()), count)
 
     @classmethod
     def single(cls, rows: DataFrame, is_train: Column) -> Self:
@@ -161,11 +158,12 @@ class Folds:
 
 def walk_forward(txns: DataFrame, n_folds: int = 5) -> Folds:
     """Expanding folds: each validates on the next stretch of time and trains on all before it."""
-    timeline = Timeline(txns)
-    size = timeline.size // (n_folds + 1)
-    before = timeline.first([timeline.size - (n_folds - fold) * size for fold in range(n_folds + 1)])
-    roles = [F.when(before[fold + 1], _role(before[fold])) for fold in range(n_folds)]
-    return Folds.from_roles(timeline.rows.where(F.lit(size > 0)), roles)
+    n, before = first_in_time(txns, lambda n: [n - later * (n // (n_folds + 1)) for later in range(n_folds, -1, -1)])
+    stretch = sum((~earlier).cast("int") for earlier in before)
+    rows = labelled(txns).where(F.lit(n > n_folds)).withColumn("_validates_in", stretch - 1)
+    fold, own = F.col("fold"), F.col("_validates_in")
+    folds = Folds.by_role(rows, n_folds, F.when(fold >= own, _role(fold > own)))
+    return Folds(folds.rows.drop("_validates_in"), n_folds)
 
 
 def shuffle_within_class(txns: DataFrame, seed: int = SEED) -> DataFrame:
@@ -181,7 +179,7 @@ def dealt_fold(n_folds: int) -> Column:
 
 def stratified(shuffled: DataFrame, n_folds: int = 5) -> Folds:
     """Folds of shuffled rows that keep the class balance; each trains on all the others."""
-    return Folds.from_roles(shuffled, [_role(dealt_fold(n_folds) != fold) for fold in range(n_folds)])
+    return Folds.by_role(shuffled, n_folds, _role(dealt_fold(n_folds) != F.col("fold")))
 
 
 def inner_stratified(shuffled: DataFrame, n_outer: int, n_inner: int) -> Folds:
@@ -190,13 +188,9 @@ def inner_stratified(shuffled: DataFrame, n_outer: int, n_inner: int) -> Folds:
     A row's place among an outer fold's training rows is its place in the shuffle less the rows
     dealt to that fold before it, so no second shuffle is needed.
     """
-    place, roles = F.col("deal_order"), []
-    for outer in range(n_outer):
-        dealt_before = F.call_function("div", place + (n_outer - 1 - outer), F.lit(n_outer))
-        inner_fold = (place - dealt_before) % n_inner
-        trains = dealt_fold(n_outer) != outer
-        roles += [F.when(trains, _role(inner_fold != inner)) for inner in range(n_inner)]
-    return Folds.from_roles(shuffled, roles)
+    place, outer, inner = F.col("deal_order"), quotient(F.col("fold"), n_inner), F.col("fold") % n_inner
+    inner_fold = (place - quotient(place + n_outer - 1 - outer, n_outer)) % n_inner
+    return Folds.by_role(shuffled, n_outer * n_inner, F.when(dealt_fold(n_outer) != outer, _role(inner_fold != inner)))
 
 
 def _role(is_train: Column) -> Column:

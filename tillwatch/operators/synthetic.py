@@ -10,7 +10,8 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.neighbours import nearest_points
 from tillwatch.operators.ordering import BLOCK_ROWS, with_row_index
 from tillwatch.policy import SEED
-from tillwatch.sources.workspace import materialise, small_frame
+from tillwatch.sources.records import small_frame
+from tillwatch.sources.workspace import materialise
 
 NEIGHBOURS = 5
 

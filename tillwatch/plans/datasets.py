@@ -9,7 +9,8 @@ from tillwatch.models.preprocessing import Preprocessor
 from tillwatch.operators import splits
 from tillwatch.operators.balancing import Balancer
 from tillwatch.operators.features import engineer
-from tillwatch.operators.splits import Folds, TemporalSplit, Timeline
+from tillwatch.operators.ordering import with_row_index
+from tillwatch.operators.splits import Folds, TemporalSplit
 from tillwatch.operators.synthetic import synthetic_frauds
 from tillwatch.plans.inputs import model_matrix, split_features
 from tillwatch.policy import FEATURES, SEED, TRAIN_SHARE
@@ -26,7 +27,8 @@ _FOLD_COLUMNS = ("fold", "txn_id", "fold_role", "is_fraud")
 
 def temporal_split(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Number the labelled rows in time and divide them into train (fit and valid) and test."""
-    return splits.indexed_split(read_ledger(spark, data_dir), train_share).select("txn_id", "row_index", "split", "stage")
+    indexed = splits.indexed_split(read_ledger(spark, data_dir), train_share)
+    return indexed.select("txn_id", "row_index", "split", "stage")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +87,10 @@ def earliest_train_rows(spark: SparkSession, data_dir: str, max_rows: int = 15_0
     Features never depend on later rows, so they are computed only up to the last row taken.
     """
     txns = read_ledger(spark, data_dir)
-    timeline = Timeline(txns)
-    (is_early,) = timeline.first([min(max_rows, splits.share_of(timeline.size, TRAIN_SHARE))])
-    features = materialise(engineer(txns.where(is_early)))
-    return Timeline(features).indexed().select("txn_id", "row_index", "ts", "is_fraud", *FEATURES)
+    _, (is_early,) = splits.first_in_time(txns, lambda n: [min(max_rows, splits.share_of(n, TRAIN_SHARE))])
+    features = materialise(splits.labelled(engineer(txns.where(is_early))))
+    indexed = with_row_index(features, "row_index", "ts", "txn_id")
+    return indexed.select("txn_id", "row_index", "ts", "is_fraud", *FEATURES)
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ def approx_psi_wide(spark: SparkSession, data_dir: str, baseline_end: datetime =
     """Screen all 29 numeric columns of the card exports for drift at once, on sketched deciles."""
     rows, is_early = read_card_file(spark, data_dir), F.col("ts") < moment(baseline_end)
     baseline = DriftBaseline.fit(rows.where(is_early), ["amount", *(name.lower() for name in MEASURES)], exact=False)
-    return baseline.report(rows.where(~is_early)).select("feature", "n_expected", "n_actual", "edges", "psi", "verdict")
+    edges = F.when(F.col("n_actual") > 0, F.col("edges")).alias("edges")
+    return baseline.report(rows.where(~is_early)).select("feature", "n_expected", "n_actual", edges, "psi", "verdict")
 
 
 def daily_input_drift(

@@ -15,11 +15,12 @@ from tillwatch.operators.splits import TemporalSplit
 from tillwatch.plans.inputs import HOLDOUT_MODELS, holdout_scores
 from tillwatch.policy import COSTS, REVIEW_THRESHOLD, SEED, Costs
 from tillwatch.session import together
+from tillwatch.sources.records import small_frame
 from tillwatch.sources.scores_csv import read_scores, write_scores
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.transactions import read_ledger
-from tillwatch.sources.workspace import materialise, new_folder, small_frame
+from tillwatch.sources.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -117,7 +118,8 @@ def inference_report(
     estimate = ("0 AS bin", "n", "boot_mean AS estimate", "ci_lo", "ci_hi")
 
     def area() -> DataFrame:
-        return require_frauds(bootstrap.interval(ranking.score_curve(scored))).selectExpr("'pr_auc' AS section", *estimate)
+        measured = require_frauds(bootstrap.interval(ranking.score_curve(scored)))
+        return measured.selectExpr("'pr_auc' AS section", *estimate)
 
     def difference() -> DataFrame:
         tested = bootstrap.difference(ranking.usable_pairs(rows, "y")).where("n_fraud > 0")

@@ -51,8 +51,7 @@ def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sql_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ledger as the view `txns` and run the label-free feature SQL on it."""
-    needed = "txn_id bigint, card_id bigint, ts timestamp_ntz, amount double"
-    conform(spark.read.parquet(table_path(data_dir, "txns")), needed, source="txns").createOrReplaceTempView("txns")
+    _payments(spark, data_dir).createOrReplaceTempView("txns")
     return spark.sql(FEATURE_TABLE_SQL)
 
 
@@ -70,10 +69,7 @@ def velocity_windows(
     amount: str = "amount",
 ) -> DataFrame:
     """Sum and count each card's prior payments over several window lengths in one shuffle."""
-    txns = spark.read.parquet(table_path(data_dir, "txns"))
-    needed = "txn_id bigint, card_id bigint, ts timestamp_ntz, amount double"
-    payments = conform(txns.select("txn_id", key, time, amount).toDF("txn_id", "card_id", "ts", "amount"), needed)
-    return with_velocity(payments, windows).drop("card_id", "ts", "amount")
+    return with_velocity(_payments(spark, data_dir, key, time, amount), windows).drop("card_id", "ts", "amount")
 
 
 def rule_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +113,9 @@ def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = {
         "whole_seconds": by_second,
         "count_all_rows": exact.selectExpr("txn_id", "spend_prior", "all_rows AS count_prior"),
-        "includes_current": exact.selectExpr("txn_id", "closed_cents / 100 AS spend_prior", "closed_count AS count_prior"),
+        "includes_current": exact.selectExpr(
+            "txn_id", "closed_cents / 100 AS spend_prior", "closed_count AS count_prior"
+        ),
     }
     reports = (
         compare_features(exact, rows, VELOCITY_FEATURES).select(F.lit(name).alias("variant"), "*")
@@ -131,6 +129,15 @@ def late_arrival_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_skew(read_table(spark, data_dir, "txns"))
 
 
+def _payments(
+    spark: SparkSession, data_dir: str, key: str = "card_id", time: str = "ts", amount: str = "amount"
+) -> DataFrame:
+    """The four columns that velocity needs, so that a ledger without labels serves as well."""
+    txns = spark.read.parquet(table_path(data_dir, "txns"))
+    schema = "txn_id bigint, card_id bigint, ts timestamp_ntz, amount double"
+    return conform(txns, schema, {key: "card_id", time: "ts", amount: "amount"}, source="txns")
+
+
 def _feature_table(outputs: Outputs) -> Table:
     return outputs.table("features", key=["txn_id"], partition_by=["day"])
 

@@ -1,6 +1,7 @@
 """Jobs that fit one model or detector on the train rows."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +19,28 @@ from tillwatch.operators.velocity import with_velocity
 from tillwatch.plans.inputs import legitimate_train_rows, model_matrix
 from tillwatch.policy import FEATURES, SEED
 from tillwatch.session import together
+from tillwatch.sources.records import small_frame
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.transactions import read_ledger
-from tillwatch.sources.workspace import materialise, small_frame
+from tillwatch.sources.workspace import materialise
 
 TERMS = ("intercept", *FEATURES)
 
 # The quick check: how closely the two velocity totals must agree, and its small model.
 TOTALS_TOLERANCE = 1e-5
 QUICK_FEATURES = ("amount", "log_amount", "hour", "spend_prior", "count_prior")
-QUICK_TREES = BoostedTrees(max_depth=3, learning_rate=0.1, max_rounds=8, balance="none", holdout=0.0)
+QUICK_TREES = BoostedTrees(max_depth=3, learning_rate=0.1, max_rounds=8, max_leaves=None, balance="none", holdout=0.0)
+
+
+class Effect(NamedTuple):
+    """The posterior of one coefficient."""
+
+    term: str
+    n_train: int
+    posterior_mean: float
+    credible_lo: float
+    credible_hi: float
+    excludes_zero: bool
 
 
 def logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 1.0) -> DataFrame:
@@ -48,14 +61,13 @@ def boosted_tree_scores(spark: SparkSession, data_dir: str, out_dir: str | None
 def bayesian_logistic_intervals(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Estimate each standardised feature's effect on the log-odds of fraud, with a 95% credible interval."""
     data = model_matrix(spark, data_dir)
-    n_train = sum(data.balancer.counts[0].require_both(TRAIN))
+    n_train = data.balancer.counts[0].require_both(TRAIN).n
     posterior = logistic_posterior(data.train, data.inputs, seed=seed)
-    records = [
-        (term, n_train, mean, low, high, not low <= 0 <= high)
+    effects = [
+        Effect(term, n_train, mean, low, high, excludes_zero=not low <= 0 <= high)
         for term, mean, low, high in zip(TERMS, *posterior, strict=True)
     ]
-    schema = "term string, n_train bigint, posterior_mean double, credible_lo double, credible_hi double, excludes_zero boolean"
-    return small_frame(spark, records, schema)
+    return small_frame(spark, effects, Effect)
 
 
 def principal_components(spark: SparkSession, data_dir: str, n_components: int = COMPONENTS) -> DataFrame:
@@ -119,9 +131,12 @@ def velocity_check_and_quick_model(spark: SparkSession, data_dir: str, seed: int
     seconds_total = features.agg(total).first()[0]
 
     data = PreparedFolds.holdout(hashed_split(features, seed=seed), F.col("split") == TRAIN, QUICK_FEATURES)
-    scored = FraudModel.fit(data, QUICK_TREES).score(data.folds.valid).selectExpr("is_fraud AS label", "score")
+    if data.balancer.counts[0].has_both:
+        scored = FraudModel.fit(data, QUICK_TREES).score(data.folds.valid)
+    else:
+        scored = data.folds.valid.withColumn("score", F.lit(0.0))
     n_test = F.coalesce(F.sum(F.col("frauds") + F.col("legits")), F.lit(0))
-    return score_curve(materialise(scored)).agg(
+    return score_curve(materialise(scored.selectExpr("is_fraud AS label", "score"))).agg(
         F.lit(exact_total).cast("long").alias("exact_total"),
         F.lit(seconds_total).cast("long").alias("seconds_total"),
         F.lit(abs(exact_total - seconds_total) <= TOTALS_TOLERANCE * exact_total).alias("totals_match"),

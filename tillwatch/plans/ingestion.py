@@ -13,7 +13,9 @@ from tillwatch.sources.transactions import choose_source
 from tillwatch.sources.workspace import materialise
 
 
-def load_card_file(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
+def load_card_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Validate card exports and store them as `transactions`, with invalid lines in `quarantine`.
 
     The lines come from the `card_file` table, or from the CSV files at `csv_dir` if that is given.

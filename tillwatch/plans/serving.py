@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.artefact import FraudModel, deployed_model
+from tillwatch.models.artefact import deployed_model
 from tillwatch.models.training import Contest
 from tillwatch.operators.features import engineer
 from tillwatch.operators.health import hourly_health
-from tillwatch.plans.inputs import ledger_features
+from tillwatch.plans.inputs import split_features
 from tillwatch.policy import REVIEW_THRESHOLD
 from tillwatch.sources.requests import distinct_requests, rejected_requests, request_problems, valid_requests
 from tillwatch.sources.store import Outputs
@@ -36,7 +36,8 @@ def batch_score_requests(
     parsed = materialise(distinct_requests(read_table(spark, data_dir, "score_requests")))
     outputs.table("quarantine").replace(rejected_requests(parsed))
     answers = model.decide(valid_requests(parsed), threshold)
-    return outputs.table("responses").replace(answers.select("request_id", "fraud_probability", "decision", "threshold"))
+    responses = answers.select("request_id", "fraud_probability", "decision", "threshold")
+    return outputs.table("responses").replace(responses)
 
 
 def serve_trained_model(
@@ -44,7 +45,7 @@ def serve_trained_model(
 ) -> DataFrame:
     """Train and save the better model, then answer all requests from the saved artefact alone."""
     outputs = Outputs.at(spark, out_dir, "serve_trained_model")
-    contest = Contest.run(ledger_features(spark, data_dir), outputs)
+    contest = Contest.run(*split_features(spark, data_dir), outputs)
     responses = batch_score_requests(spark, data_dir, outputs.path, contest.save_winner(outputs), threshold)
     model = F.lit(contest.winner.kind).alias("model")
     return responses.select("request_id", model, "fraud_probability", "decision", "threshold")

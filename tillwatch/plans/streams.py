@@ -46,7 +46,8 @@ def stream_score_transactions(
 ) -> DataFrame:
     """Decide each payment as it arrives, from what is known by then, and never revise the decision."""
     model = deployed_model(spark, data_dir, model_dir)
-    job = PaymentScorer(*_folders(spark, out_dir, "stream_score_transactions"), model, threshold, max_lateness=max_lateness)
+    landing, outputs = _folders(spark, out_dir, "stream_score_transactions")
+    job = PaymentScorer(landing, outputs, model, threshold, max_lateness=max_lateness)
     return _backfill(job, data_dir, "txns")
 
 

@@ -47,3 +47,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just created removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)

@@ -91,6 +91,9 @@ class Table:
         kind = _addition(batch_id)
         if batch_id is None or all(version.kind != kind for version in self._versions.finished()):
             self._write(rows, kind)
+        else:
+            # A stream commits its state only as the batch is computed, so the rows are computed anyway.
+            rows.write.format("noop").mode("append").save()
 
     def compact(self) -> DataFrame:
         """Fold the additions into one full write, to keep reads short. Stop its writer first."""

@@ -50,6 +50,7 @@ def conform(
 ) -> DataFrame:
     """Select and type the columns of a schema. `mapping` renames the source's columns to it first."""
     if mapping:
+        rows = rows.drop(*(set(mapping.values()) - set(mapping)))
         rows = rows.toDF(*(mapping.get(name, name) for name in rows.columns))
     columns, faults = [], []
     for wanted in T.StructType.fromDDL(schema):

@@ -1,14 +1,13 @@
-"""Where jobs keep their outputs and intermediate results, and how small results move about."""
+"""Where jobs keep their outputs and intermediate results."""
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tillwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,11 +34,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later passes read only the
-    columns they need.
+    columns they need. The folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,18 +63,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A handful of computed values as a DataFrame whose size Catalyst knows."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
-
-
-def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a table that is small by nature, failing instead of cutting it short if it is not."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return fetched

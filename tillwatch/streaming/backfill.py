@@ -49,7 +49,9 @@ def _stretches(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return [rows.where(~earlier & sooner) for earlier, sooner in pairwise([F.lit(False), *inner, F.lit(True)])]
 
 
-def _deliver(job: StreamJob, parts: Mapping[str, list[DataFrame]], write: Callable[[DataFrame, str], None]) -> DataFrame:
+def _deliver(
+    job: StreamJob, parts: Mapping[str, list[DataFrame]], write: Callable[[DataFrame, str], None]
+) -> DataFrame:
     for number, delivery in enumerate(zip(*parts.values(), strict=True)):
         for name, rows in zip(parts, delivery, strict=True):
             folders = Versions(job.spark, f"{job.landing}/{name}")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources import card_csv
-from tillwatch.sources.workspace import materialise, small_frame
+from tillwatch.sources.records import small_frame
+from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
 
@@ -19,7 +20,7 @@ class ExportLoader(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         loads = self.outputs.table("loads")
-        loaded = loads.read_before(batch_id, like=small_frame(self.spark, [], "n_lines bigint"))
+        loaded = loads.read_before(batch_id, like=self._no_loads())
         lines = card_csv.number_lines(batch, first_id=(loaded.agg(F.sum("n_lines")).first()[0] or 0) + 1)
         parsed = materialise(card_csv.parse_lines(lines))
         self.outputs.table("transactions").add(card_csv.transactions(parsed), batch_id)
@@ -28,7 +29,12 @@ class ExportLoader(StreamJob):
 
     def result(self) -> DataFrame:
         """One load record per export, adding up its parts if they landed in different batches."""
-        loads = self.outputs.table("loads").read()
+        table = self.outputs.table("loads")
+        loads = table.read() if table.exists() else self._no_loads()
         counts = [F.sum(name).alias(name) for name in loads.columns if name.startswith("n_")]
         span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
         return loads.groupBy("file_name").agg(*counts, *span)
+
+    def _no_loads(self) -> DataFrame:
+        nothing = small_frame(self.spark, [], "file_name string, status string, is_fraud int, ts timestamp_ntz")
+        return card_csv.load_records(nothing)

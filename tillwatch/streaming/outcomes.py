@@ -36,8 +36,8 @@ class OutcomeMatcher(StreamJob):
         reports.add(standing_reports(batch.select("feedback_id", "txn_id", "reported_at", "is_fraud")), batch_id)
 
         mentioned = batch.select("txn_id").distinct()
-        verdicts = standing_reports(reports.read()).join(mentioned, "txn_id")
-        matched = standing_predictions(predictions.read()).join(verdicts, "txn_id").withColumnRenamed("is_fraud", "label")
+        verdicts = standing_reports(reports.read()).join(mentioned, "txn_id").withColumnRenamed("is_fraud", "label")
+        matched = standing_predictions(predictions.read()).join(verdicts, "txn_id")
         result = outcome(F.col("score"), F.col("label"), self.threshold).alias("outcome")
         self._outcomes.add(matched.select("model_name", "txn_id", "score", "label", "reported_at", result), batch_id)
 
