@@ -1,16 +1,19 @@
 """Running sums, order statistics, salted joins and two-axis sums agree with plain versions, and spread hot keys."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, fetch
+from tests.support import assert_same_rows, at, fetch
 from tillwatch.operators import order_statistics
+from tillwatch.operators.blocks import BLOCK, Cut
 from tillwatch.operators.dominance import dominated_sums
 from tillwatch.operators.joins import broadcast_if_small, lookup_join
-from tillwatch.operators.ordering import BLOCK, Cut, Ordering, with_row_index
+from tillwatch.operators.ordering import Ordering, with_row_index
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.sources.records import small_frame
 
@@ -64,6 +67,27 @@ def test_many_cuts_give_the_same_ranks(skewed):
     assert fine.running(skewed, preceding={"rank": F.lit(1)}).where("rank = id").count() == N_ROWS
 
 
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("bigint", [2**62 + step for step in (-2, -1, 0, 0, 0, 0, 1, 1, 1, 1, 2)] + [-(2**62), 2**63 - 1]),
+        ("double", [-np.inf, -np.inf, -1e-300, -0.0, -0.0, 0.0, 0.0, 5e-324, 1.0, np.inf, np.inf]),
+        ("string", ["", "a", "a", "a", "a ", "ab", "é", "é", "\U0001f4b3"]),
+        ("timestamp_ntz", [datetime.min, at(days=-30000), datetime.max - timedelta.resolution, *[datetime.max] * 3]),
+    ],
+    ids=["neighbours that share a double", "zeros and infinities", "text", "the ends of the calendar"],
+)
+def test_ranks_are_exact_for_values_that_are_hard_to_tell_apart(spark, kind, values):
+    records = [(i % 2, values[i // 2 % len(values)], 2**62 - i * 100) for i in range(N_ROWS)]
+    rows = small_frame(spark, records, f"key int, value {kind}, id bigint")
+    ranked = Ordering.plan(rows, ["key"], "value", "id").running(
+        rows, preceding={"place": F.lit(1)}, earlier={"rank": F.lit(1)}
+    )
+    by_value = Window.partitionBy("key").orderBy("value")
+    plain = {"place": F.row_number().over(by_value.orderBy("value", "id")), "rank": F.rank().over(by_value)}
+    assert_same_rows(ranked.drop(BLOCK), rows.withColumns({name: n.cast("long") - 1 for name, n in plain.items()}))
+
+
 def test_lag_crosses_block_boundaries(skewed):
     lagged = Ordering.plan(skewed, ["key"], "time", "id").lag(skewed, "id", "previous")
     window = Window.partitionBy("key").orderBy("time", "id")

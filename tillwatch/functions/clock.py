@@ -22,7 +22,10 @@ def length_in_micros(length: timedelta) -> int:
 
 def to_micros(time: Column | str) -> Column:
     """Microseconds from 1970 to a zone-less timestamp."""
-    return ((as_column(time) - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    # An interval casts to whole seconds. Scaling up its remainder avoids much slower decimal arithmetic.
+    elapsed = as_column(time) - moment(EPOCH)
+    seconds = elapsed.cast("long")
+    return seconds * 1_000_000 + ((elapsed - seconds.cast("interval second")) * 1_000_000).cast("long")
 
 
 def from_micros(micros: Column) -> Column:

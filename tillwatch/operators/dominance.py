@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import Ordering
+from tillwatch.operators.blocks import Blocks
 
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
@@ -29,13 +29,13 @@ def dominated_sums(points: DataFrame, values: Sequence[str]) -> DataFrame:
     marks the points to answer; their ids are unique. The result has `id` and the sums, and leaves
     out the points whose sums are all 0.
     """
-    by_x = Ordering.plan(points, ["key"], "x", "id")
+    by_x = Blocks.plan(points, ["key"], "x", "id")
     placed = by_x.place(points, "x_block")
     own_block = F.when(by_x.is_split, F.xxhash64("key", "x_block")).otherwise(F.pmod(F.xxhash64("key"), by_x.n_blocks))
     work = placed.select(own_block.alias("task"), *points.columns)
     if by_x.cuts:
         heavy = placed.where(by_x.is_split).withColumn("x", by_x.tier("x_block").cast("long"))
-        by_y = Ordering.plan(points.where(by_x.is_split), ["key"], "y", "id")
+        by_y = Blocks.plan(points.where(by_x.is_split), ["key"], "y", "id")
         heavy = by_y.place(heavy, "y_block")
         across = heavy.unionByName(_lower_block_totals(heavy, by_y, values), allowMissingColumns=True)
         work = work.union(across.select(F.xxhash64("key", "y_block", F.lit("y")), *points.columns))
@@ -49,7 +49,7 @@ def dominated_sums(points: DataFrame, values: Sequence[str]) -> DataFrame:
     return totals.where(" OR ".join(f"{name} != 0" for name in values))
 
 
-def _lower_block_totals(heavy: DataFrame, by_y: Ordering, values: Sequence[str]) -> DataFrame:
+def _lower_block_totals(heavy: DataFrame, by_y: Blocks, values: Sequence[str]) -> DataFrame:
     """For each y block, one point per x block that stands for all its rows in lower y blocks."""
     cells = heavy.groupBy("key", "x", "y_block").agg(*(F.sum(name).alias(name) for name in values))
     cells = by_y.place(cells.withColumns({"y": F.lit(_AFTER_ALL), "id": F.lit(_AFTER_ALL)}), "_last_block")

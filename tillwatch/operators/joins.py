@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import Ordering
+from tillwatch.operators.blocks import Blocks
 
 BROADCAST_ROWS = 10_000
 
@@ -21,7 +21,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     Only the keys that are heavy in `rows` are salted: their rows are scattered by the column
     `spread_by`, and their lookup rows are repeated to match.
     """
-    layout = Ordering.plan(rows, keys, spread_by)
+    layout = Blocks.plan(rows, keys, spread_by)
     salts = F.when(layout.is_split, layout.n_blocks).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}

@@ -1,115 +1,30 @@
 """Running sums and ranks that stay parallel when one key holds most rows.
 
-A plain window sends all rows of a key to one task. Here a small sample finds the heavy keys and
-cuts their rows into consecutive blocks. The window runs per block, and what the key's other blocks
-contribute comes from a table with one row per block. The sample only decides where the work is cut:
-results are exact, and the same for any cuts.
+A plain window sends all rows of a key to one task. Here the window runs per block of a key, and what
+the key's other blocks contribute comes from a table with one row per block.
 
 The input is read more than once, so it should be a stored table or a cheap projection of one.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import cached_property
-from itertools import accumulate, pairwise
-from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillwatch.functions.numbers import constant
-
-BLOCK = "_block"
-
-# A block holds about this many rows at most. Blocks reach tasks by hash, which evens out only if each
-# core gets many, so smaller inputs are cut finer until their blocks become trivial.
-BLOCK_ROWS = 1_000_000
-TRIVIAL_BLOCK_ROWS = 20_000
-BLOCKS_PER_CORE = (4, 32)
-SAMPLES_PER_BLOCK = 16
-
-# Bounds the sample, the cuts and the broadcast table of block totals, whatever the input's size.
-MAX_BLOCKS = 2**17
+from tillwatch.operators.blocks import BLOCK, Blocks, key_hash
 
 Sums = Mapping[str, Column]
 
 
-class Cut(NamedTuple):
-    """A block boundary: before (-1), among (0) or after (1) a key's rows with one order value."""
-
-    key: int
-    order: int | float | str | datetime
-    side: int
-    tie: int | str | None = None
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """Rows sorted within each key by `order`, then `tie`. Neither may be null.
-
-    Make one with `plan`. Without cuts it is a plain window, which suits groups of a known size.
-    """
-
-    keys: Sequence[str]
-    order: str
-    tie: str | None = None
-    cuts: Sequence[Cut] = ()
-    n_blocks: int = 1
-    n_rows: int | None = None
-
-    @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, tie: str | None = None) -> Self:
-        """Choose the cuts from a sample of `rows`. They also serve any frame distributed alike."""
-        n_rows = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        few, many = (per_core * cores for per_core in BLOCKS_PER_CORE)
-        wanted = max(few, min(many, n_rows // TRIVIAL_BLOCK_ROWS), n_rows // BLOCK_ROWS)
-        n_blocks = max(1, min(wanted, math.isqrt(n_rows), MAX_BLOCKS))
-        sample = (
-            rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(n_rows, 1)), seed=0)
-            .select(_key_hash(keys), order, tie or F.lit(0))
-            .toDF("key", "order", "tie")
-            .toArrow()
-        )
-        sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-        marks = sample[:: max(1, len(sample) // n_blocks)].to_pylist() if len(sample) else []
-        cuts = _cuts_between(marks)
-        if marks and not keys and not cuts:
-            cuts = (Cut(marks[0]["key"], marks[0]["order"], -1),)
-        return cls(tuple(keys), order, tie, cuts, n_blocks, n_rows)
-
-    @cached_property
-    def is_split(self) -> Column:
-        """Whether a row's key is spread over several blocks."""
-        heavy = ", ".join(f"{key}L" for key in sorted({cut.key for cut in self.cuts}))
-        return F.expr(f"{_key_hash_sql(self.keys)} IN ({heavy})") if heavy else F.lit(False)
+class Ordering(Blocks):
+    """Window functions over whole keys, computed block by block. Make one with `plan`."""
 
     @property
     def window(self) -> WindowSpec:
         """The window over one block of placed rows: the whole key, unless it is split."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(self.order)
 
-    def place(self, rows: DataFrame, name: str = BLOCK) -> DataFrame:
-        """Add each row's block number, found by a binary search of the cuts, one level per step."""
-        types = dict(rows.dtypes)
-        cut_type = f"struct<key:bigint, order:{types[self.order]}, side:int, tie:{types.get(self.tie, 'int')}>"
-        position = F.struct(_key_hash(self.keys), self.order, F.lit(0), self.tie or F.lit(0)).cast(cut_type)
-        rows = rows.withColumns({"_position": position, name: F.lit(0)})
-        position, left_child = F.col("_position"), F.col(name) * 2
-        for depth in reversed(range(len(self.cuts).bit_length())):
-            level = [cut._asdict() for cut in self.cuts[2**depth - 1 :: 2 ** (depth + 1)]]
-            passed = position >= F.get(constant(level, f"array<{cut_type}>"), name)
-            rows = rows.withColumn(name, left_child + F.when(passed, 1).otherwise(0))
-        return rows.drop("_position")
-
-    def tier(self, block: str = BLOCK) -> Column:
-        """A number that rises with the block number, but is shared by the blocks of one heavy tie."""
-        tiers = list(accumulate((cut.side != 0 for cut in self.cuts), initial=0))
-        return F.get(constant(tiers, "array<int>"), block)
-
     def running(
         self,
         rows: DataFrame,
@@ -118,31 +33,38 @@ class Ordering:
         earlier: Sums | None = None,
         tied: Sums | None = None,
         total: Sums | None = None,
+        in_block: Sums | None = None,
+        summed_from: DataFrame | None = None,
     ) -> DataFrame:
-        """Add sums of whole numbers over other rows of the same key, each 0 if there are none.
+        """Add the block number, and sums of whole numbers over other rows of the same key, 0 if there are none.
 
         Every argument maps new column names to the values to sum: `preceding` over the rows before
         this one by order and tie, `earlier` over those with a strictly lower order, `tied` over
-        those with the same order (this one included) and `total` over all. The result also keeps
-        the block number, for further use of `window`.
+        those with the same order (this one included) and `total` over all. `in_block` holds further
+        expressions over `window`, which are computed in the same pass.
+
+        If `rows` are sums by key, order and tie, `summed_from` can name the frame that they add up.
+        The block totals then come straight from it, which spares a second shuffle.
         """
         frames = {"preceding": preceding, "earlier": earlier, "tied": tied, "total": total}
-        frames = {frame: sums for frame, sums in frames.items() if sums}
-        values = {name: value for sums in frames.values() for name, value in sums.items()}
-        placed = self.place(rows.withColumns(values))
-        inside = _window_sums(placed, [*self.keys, BLOCK], self.order, self.tie, frames)
+        frame_of = {name: frame for frame, sums in frames.items() for name in sums or ()}
+        values = {name: frames[frame][name] for name, frame in frame_of.items()}
+        placed = self.place(rows).withColumns(values)
+        inside = _window_sums(placed, [*self.keys, BLOCK], self.order, self.tie, frame_of, in_block or {})
         if not self.cuts:
             return inside
 
-        blocks = self._per_block(placed, *(F.sum(name).alias(name) for name in values))
+        if summed_from is not None:
+            placed = self.place(summed_from).withColumns(values)
+        blocks = self._per_block(placed, *(F.sum(name).alias(name) for name in frame_of))
         own = {name: F.coalesce(F.col(name), F.lit(0)) for name in [*(tied or ()), *(total or ())]}
         blocks = blocks.withColumns({f"_own_{name}": value for name, value in own.items()})
-        across = _window_sums(blocks, [*self.keys, "_key"], self.order, BLOCK, frames)
+        across = _window_sums(blocks, [*self.keys, "_key"], self.order, BLOCK, frame_of, {})
         carried = {
             f"_carried_{name}": F.col(name) - F.col(f"_own_{name}") if name in own else F.col(name)
-            for name in values
+            for name in frame_of
         }
-        whole = {name: F.expr(f"`{name}` + coalesce(`_carried_{name}`, 0)") for name in values}
+        whole = {name: F.expr(f"`{name}` + coalesce(`_carried_{name}`, 0)") for name in frame_of}
         return self._join_blocks(inside, across, carried).withColumns(whole).drop(*carried)
 
     def lag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -159,7 +81,7 @@ class Ordering:
         return (
             placed.where(self.is_split)
             .groupBy(*self.keys, BLOCK)
-            .agg(F.max(_key_hash(self.keys)).alias("_key"), F.min(self.order).alias(self.order), *aggregates)
+            .agg(F.max(key_hash(self.keys)).alias("_key"), F.min(self.order).alias(self.order), *aggregates)
         )
 
     def _join_blocks(self, placed: DataFrame, blocks: DataFrame, carried: Sums) -> DataFrame:
@@ -180,49 +102,25 @@ def with_row_index(
     return Ordering.plan(rows, keys, order, tie).running(rows, preceding={name: F.lit(1)}).drop(BLOCK)
 
 
-def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.expr(_key_hash_sql(keys))
-
-
-def _cuts_between(marks: list[dict]) -> tuple[Cut, ...]:
-    """Cut wherever two evenly spaced marks of the sorted sample share a key.
-
-    Tied rows stay together, unless two marks share the order value as well. Such a heavy tie is
-    fenced off on both sides and split by `tie`, so that each of its blocks holds nothing else.
-    """
-    cuts = set()
-    for previous, mark in pairwise(marks):
-        key, order = mark["key"], mark["order"]
-        if key == previous["key"]:
-            cuts.add(Cut(key, order, -1))
-            if order == previous["order"]:
-                cuts.update((Cut(key, order, 0, mark["tie"]), Cut(key, order, 1)))
-    return tuple(sorted(cuts))
-
-
 def _window_sums(
-    rows: DataFrame, partition: list[str], order: str, tie: str | None, frames: Mapping[str, Sums]
+    rows: DataFrame, partition: list[str], order: str, tie: str | None, frame_of: Mapping[str, str], others: Sums
 ) -> DataFrame:
-    """Replace each named column by its sum over its frame. All frames share one sort."""
-    group = Window.partitionBy(*partition)
-    in_order = group.orderBy(order)
+    """Replace each named column by its sum over its frame, in one sort and at most two window operators."""
+    in_order = Window.partitionBy(*partition).orderBy(order)
     windows = {
-        "preceding": (group.orderBy(order, tie) if tie else in_order).rowsBetween(Window.unboundedPreceding, -1),
+        "preceding": (in_order.orderBy(order, tie) if tie else in_order).rowsBetween(Window.unboundedPreceding, -1),
         "earlier": in_order.rangeBetween(Window.unboundedPreceding, -1),
-        "tied": Window.partitionBy(*partition, order),
-        "total": group,
+        "tied": in_order.rangeBetween(Window.currentRow, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     has_steps = isinstance(rows.schema[order].dataType, IntegralType)
 
-    def summed(name: str, frame: str) -> Column:
-        if frame == "earlier" and not has_steps:
+    def summed(name: str) -> Column:
+        if frame_of[name] == "earlier" and not has_steps:
             return F.sum(name).over(in_order) - F.coalesce(F.sum(name).over(windows["tied"]), F.lit(0))
-        return F.sum(name).over(windows[frame])
+        return F.sum(name).over(windows[frame_of[name]])
 
-    for frame, sums in frames.items():
-        rows = rows.withColumns({name: F.coalesce(summed(name, frame), F.lit(0)) for name in sums})
-    return rows
+    sums = {name: F.coalesce(summed(name), F.lit(0)) for name in frame_of}
+    # The sums that need the finer sort come first, so that it serves the others as well.
+    by_tie = {name: sums.pop(name) for name, frame in frame_of.items() if tie and frame == "preceding"}
+    return rows.withColumns(by_tie).withColumns({**sums, **others})

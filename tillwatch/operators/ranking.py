@@ -39,8 +39,8 @@ def class_counts() -> list[Column]:
 
 def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score: its `frauds` and `legits`, and `tp`, `fp`, `fn`, `tn` with it as threshold."""
-    levels = scored.groupBy(*by, "score").agg(*class_counts())
-    return _confusion_along(levels, Ordering.plan(_from_the_top(scored), by, "_depth"))
+    counted = scored.select(*by, "score", F.col("label").alias("frauds"), (1 - F.col("label")).alias("legits"))
+    return _confusion_along(counted, Ordering.plan(_from_the_top(counted), by, "_depth"))
 
 
 def pr_area(method: str = "step") -> Column:
@@ -101,10 +101,8 @@ def summarise_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def summary_metrics(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact counts and approximate `pr_auc` and `roc_auc` from any number of stacked summaries."""
-    levels = summaries.groupBy(*by, F.col("bin").cast("double").alias("score")).agg(
-        F.sum("frauds").alias("frauds"), F.sum("legits").alias("legits")
-    )
-    return curve_metrics(_confusion_along(levels, Ordering(by, "_depth")), by).drop("brier")
+    counted = summaries.withColumn("score", F.col("bin").cast("double"))
+    return curve_metrics(_confusion_along(counted, Ordering(by, "_depth")), by).drop("brier")
 
 
 def reliability(scored: DataFrame, by: Sequence[str] = (), bins: int = SCORE_BINS) -> DataFrame:
@@ -120,12 +118,15 @@ def _from_the_top(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_depth", -F.col("score"))
 
 
-def _confusion_along(levels: DataFrame, ordering: Ordering) -> DataFrame:
+def _confusion_along(counted: DataFrame, ordering: Ordering) -> DataFrame:
+    """The score curve of rows that each stand for some `frauds` and `legits` with one `score`."""
     frauds, legits = F.col("frauds"), F.col("legits")
+    levels = counted.groupBy(*ordering.keys, "score").agg(F.sum(frauds).alias("frauds"), F.sum(legits).alias("legits"))
     summed = ordering.running(
         _from_the_top(levels),
         preceding={"_frauds_above": frauds, "_legits_above": legits},
         total={"_frauds": frauds, "_legits": legits},
+        summed_from=_from_the_top(counted),
     )
     tp, fp = F.col("_frauds_above") + frauds, F.col("_legits_above") + legits
     confusion = {"tp": tp, "fp": fp, "fn": F.col("_frauds") - tp, "tn": F.col("_legits") - fp}

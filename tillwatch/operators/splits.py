@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.chance import shuffle_key, uniform
 from tillwatch.functions.clock import moment, to_micros
 from tillwatch.functions.numbers import is_label, quotient
+from tillwatch.operators.blocks import BLOCK
 from tillwatch.operators.order_statistics import integer_grids, values_at_ranks
-from tillwatch.operators.ordering import BLOCK, Ordering, with_row_index
+from tillwatch.operators.ordering import Ordering, with_row_index
 from tillwatch.policy import FIT_SHARE, SEED, TRAIN_SHARE
 
 TRAIN, VALID, TEST, FIT = "train", "valid", "test", "fit"

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
+from tillwatch.operators.blocks import BLOCK_ROWS
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.neighbours import nearest_points
-from tillwatch.operators.ordering import BLOCK_ROWS, with_row_index
+from tillwatch.operators.ordering import with_row_index
 from tillwatch.policy import SEED
 from tillwatch.sources.records import small_frame
 from tillwatch.sources.workspace import materialise

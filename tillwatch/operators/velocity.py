@@ -56,6 +56,11 @@ def trailing_sums(
         .withColumn("_at", F.col("_at") + delay)
     )
     ordering = Ordering.plan(events, [key], "_at", tie)
+
+    def expired(name: str) -> Column:
+        too_old = ordering.window.rangeBetween(Window.unboundedPreceding, -spans[name] - 1)
+        return F.coalesce(F.when(~ordering.is_split, F.sum(f"_entered_{name}").over(too_old)), F.lit(0))
+
     events = ordering.running(
         events.where(is_original | ordering.is_split),
         preceding={row_count: is_original.cast("int")} if row_count else None,
@@ -68,12 +73,11 @@ def trailing_sums(
             for name, trailing in sums.items()
             if trailing.closed
         },
+        in_block={f"_expired_{name}": expired(name) for name in sums},
     )
 
     def in_span(name: str, trailing: Trailing) -> Column:
-        too_old = ordering.window.rangeBetween(Window.unboundedPreceding, -spans[name] - 1)
-        expired = F.coalesce(F.when(~ordering.is_split, F.sum(trailing.value).over(too_old)), F.lit(0))
-        standing = F.col(f"_entered_{name}") - expired
+        standing = F.col(f"_entered_{name}") - F.col(f"_expired_{name}")
         return standing + F.col(f"_tied_{name}") if trailing.closed else standing
 
     results = events.withColumns({name: in_span(name, trailing) for name, trailing in sums.items()})
