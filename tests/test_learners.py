@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.awkward_tables import SAVED_MODEL
 from tests.support import assert_same_rows, fetch, table_frame
-from tillwatch.models import logistic
+from tillwatch.models import boosting, logistic
 from tillwatch.models.anomaly import Autoencoder, PcaDetector
 from tillwatch.models.artefact import FraudModel, MissingModelError, deployed_model
 from tillwatch.models.bayesian import logistic_posterior
@@ -93,6 +93,16 @@ def test_scores_ignore_test_labels_and_layout_and_survive_saving(spark, rows, da
     assert_same_rows(FraudModel.load(spark, out_dir).score(rows), model.score(rows))
 
 
+def test_early_stopping_is_trusted_only_with_enough_held_out_frauds(data, monkeypatch):
+    def n_trees(learner):
+        return FraudModel.fit(data, learner).classifier.trees.getNumTrees
+
+    impatient = BoostedTrees(max_depth=2, tolerance=1.0)
+    assert n_trees(impatient) == boosting.UNJUDGED_ROUNDS
+    monkeypatch.setattr(boosting, "ROWS_TO_JUDGE_BY", 5)
+    assert n_trees(impatient) == 1
+
+
 def test_the_network_keeps_its_best_epoch_and_survives_saving(spark, data, out_dir):
     classifier, history = fit_neural(data, max_epochs=6, patience=2)
     assert len(history) == min(6, np.argmax(history) + 3)

@@ -14,7 +14,7 @@ from typing import ClassVar, Self
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
@@ -28,8 +28,10 @@ from tillwatch.sources.workspace import sharded
 # Each class contributes its own quantiles as edges, so the rare frauds are resolved as well.
 BINS_PER_CLASS = 16
 
-# If fewer rows of a class than this are to be held out, chance might pick none, so they are counted off.
-SAFE_BY_CHANCE = 15
+# MLlib stops at the first tree that doesn't help the held-out rows. With fewer of them than this in a class
+# that happens by chance, often at once. Such small data gets a fixed, small number of trees instead.
+ROWS_TO_JUDGE_BY = 100
+UNJUDGED_ROUNDS = 8
 
 ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 512
@@ -65,8 +67,9 @@ class BoostedTrees:
     """Settings of the booster.
 
     A random `holdout` share of the training rows, drawn by `seed`, is left out of the fit. Boosting
-    stops when a tree improves their loss by less than the share `tolerance`. `max_leaves` is kept by
-    requiring every leaf to hold at least one part in that many of the weight.
+    stops when a tree improves their loss by less than the share `tolerance`; without a holdout it runs
+    for `max_rounds`. `max_leaves` is kept by requiring every leaf to hold at least one part in that many
+    of the weight.
     """
 
     max_depth: int = 4
@@ -87,10 +90,10 @@ class BoostedTrees:
             return "tree cells", fit.fold, fit.learner.balance, fit.learner.holdout, fit.learner.seed
 
         def cells(fit: Fit) -> DataFrame:
-            return data.shared(cells_key(fit), lambda: fit.learner._cells(data, fit.fold, edges[fit.fold]))
+            return data.shared(cells_key(fit), lambda: fit.learner._cells(data, fit, edges[fit.fold]))
 
         def grow(fit: Fit) -> TreeClassifier:
-            return TreeClassifier(data.inputs, edges[fit.fold], fit.learner._boost(cells(fit)))
+            return TreeClassifier(data.inputs, edges[fit.fold], fit.learner._boost(cells(fit), data.fitted_counts(fit)))
 
         side_by_side(spark, cells, {cells_key(fit): fit for fit in fits}.values())
         return side_by_side(spark, grow, fits)
@@ -103,28 +106,23 @@ class BoostedTrees:
         ]
         return reduce(DataFrame.union, parts)
 
-    def _cells(self, data: PreparedFolds, fold: int, edges: Edges) -> DataFrame:
-        counts = data.balancer.counts[fold]
-        rows = data.train.where(F.col("fold") == fold).withColumn("weight", data.weight(self.balance, self.seed))
-        identity = ["_bins", "is_fraud"]
-        if self.holdout and min(counts) > 1:
-            rows = rows.withColumn("held_out", self._is_held_out(rows, counts))
-            identity.append("held_out")
-        alike = _binned(rows.where("weight > 0"), data.inputs, edges).groupBy(*identity, "weight").count()
-        n_shards = min(2 + counts.n // ROWS_PER_SHARD, MAX_SHARDS)
-        return sharded(alike, n_shards, *identity, "weight").withColumns(
+    def _cells(self, data: PreparedFolds, fit: Fit, edges: Edges) -> DataFrame:
+        counts = data.fitted_counts(fit)
+        # A class too small to give up even one row stays whole.
+        shares = F.lit([float(self.holdout) if n * self.holdout >= 1 else 0.0 for n in counts])
+        rows = data.train.where(F.col("fold") == fit.fold).withColumns(
+            {
+                "weight": data.weight(self.balance, self.seed),
+                "held_out": uniform("holdout", self.seed, "txn_id") < shares[F.col("is_fraud")],
+            }
+        )
+        identity = ["_bins", "is_fraud", "held_out", "weight"]
+        alike = _binned(rows.where("weight > 0"), data.inputs, edges).groupBy(*identity).count()
+        return sharded(alike, min(2 + counts.n // ROWS_PER_SHARD, MAX_SHARDS), *identity).withColumns(
             {"_x": array_to_vector("_bins"), "weight": F.col("weight") * F.col("count")}
         )
 
-    def _is_held_out(self, rows: DataFrame, counts: ClassCounts) -> Column:
-        draw = uniform("holdout", self.seed, "txn_id")
-        if min(counts) * self.holdout >= SAFE_BY_CHANCE:
-            return draw < self.holdout
-        drawn = rows.where("weight > 0").withColumn("_draw", draw)
-        limits = exact_quantiles(drawn, ["_draw"], [self.holdout], by=["is_fraud"])
-        return draw < F.lit([limits.get((label, "_draw"), [0.0])[0] for label in (0, 1)])[F.col("is_fraud")]
-
-    def _boost(self, cells: DataFrame) -> GBTClassificationModel:
+    def _boost(self, cells: DataFrame, counts: ClassCounts) -> GBTClassificationModel:
         booster = GBTClassifier(
             featuresCol="_x",
             labelCol="is_fraud",
@@ -137,8 +135,11 @@ class BoostedTrees:
             validationTol=self.tolerance,
             seed=self.seed,
         )
-        if "held_out" in cells.columns:
+        if min(counts) * self.holdout >= ROWS_TO_JUDGE_BY:
             booster.setValidationIndicatorCol("held_out")
+        elif self.holdout:
+            cells = cells.where("NOT held_out")
+            booster.setMaxIter(min(self.max_rounds, UNJUDGED_ROUNDS))
         return booster.fit(cells).setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
