@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tillwatch.session import together
+from tillwatch.sources import files
 from tillwatch.sources.records import collect_small, small_frame
 from tillwatch.sources.store import Table
-from tillwatch.sources.workspace import materialise, shared_folder
+from tillwatch.sources.workspace import materialise, scratch_scope, shared_folder
 
 
 def pairs(spark, *records):
@@ -55,6 +57,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    kept = materialise(spark.range(3))
+    with scratch_scope(spark):
+        made = [materialise(kept), *together(spark, lambda: materialise(kept))]
+    assert not any(files.exists(spark, path) for rows in made for path in rows.inputFiles())
+    assert kept.count() == 3
+
+
+def test_a_folder_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
+    files.remove_now(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ from tillwatch.models.artefact import FraudModel
 from tillwatch.operators.drift import DriftBaseline, Profile
 from tillwatch.plans import streams
 from tillwatch.sources.store import Outputs
+from tillwatch.streaming import payments
 from tillwatch.streaming.exports import ExportLoader
 from tillwatch.streaming.outcomes import OutcomeMatcher
 from tillwatch.streaming.payments import PaymentScorer, VelocityTracker
@@ -66,7 +67,9 @@ def test_velocity_is_corrected_for_a_payment_out_of_order(folders):
     assert job.outputs.table("too_late").read().select("txn_id").collect() == [(4,)]
 
 
-def test_a_decision_uses_what_had_arrived_and_is_never_revised(folders, model):
+@pytest.mark.parametrize("batches_per_compaction", [1, 50])
+def test_a_decision_uses_what_had_arrived_and_is_never_revised(folders, model, monkeypatch, batches_per_compaction):
+    monkeypatch.setattr(payments, "BATCHES_PER_COMPACTION", batches_per_compaction)
     decisions = run_two_deliveries(PaymentScorer(*folders, model), "txns", ON_TIME, LATE)
     known = decisions.select("txn_id", "spend_prior", "txns_prior_lifetime")
     assert sorted(known.collect()) == [(1, 0, 0), (2, 1, 1), (3, 1, 2), (5, 7, 3)]
@@ -94,6 +97,16 @@ def test_a_late_call_updates_its_own_period(folders):
     assert sorted(periods.collect()) == [(at(), 2, 20.0, True), (at(days=9), 1, None, False)]
 
 
+def test_a_flood_of_retries_is_thinned_before_it_reaches_the_stream_state(folders):
+    job = HealthMonitor(*folders)
+    land(job, "service_log", "flood", [(max(call - 4000, 0), at(), "/predict", 200, 1.0) for call in range(4100)])
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (seen_ids,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert seen_ids.customMetrics["numDroppedDuplicateRows"] == 0
+    assert job.result().first().n == 100
+
+
 def test_outcomes_follow_the_latest_score_and_report_whichever_lands_first(folders):
     job = OutcomeMatcher(*folders)
     land(job, "prediction_log", "first", [(1, "m", at(days=2), 0.9)])
@@ -121,3 +134,13 @@ def test_each_export_is_loaded_once_with_unique_ids(folders, tmp_path):
 def test_repeating_a_backfill_changes_nothing(spark, awkward_dir, out_dir):
     first = streams.stream_card_files(spark, awkward_dir, out_dir)
     assert_same_rows(streams.stream_card_files(spark, awkward_dir, out_dir), first)
+
+
+def test_a_drift_stream_on_landed_files_keeps_its_baseline_when_the_ledger_changes(spark, tmp_path, out_dir):
+    data_dir, landing = str(tmp_path / "data"), str(tmp_path / "landing")
+    for run, price in enumerate([1.0, 1000.0]):
+        write_table(data_dir, "txns", [(i, 7, at(hours=i), price * i, 0, at(hours=i)) for i in range(25)])
+        requests = [(20 * run + i, at(), request_body(amount=i)) for i in range(20)]
+        write_table(f"{landing}/score_requests", "score_requests", requests, file_name=f"run{run}")
+        drift = streams.stream_input_drift(spark, data_dir, out_dir, landing).where("feature = 'amount'")
+        assert drift.select("n", "psi").collect() == [(20 * (run + 1), 0.0)]

@@ -1,6 +1,8 @@
-"""Jobs that run stored tables through the streaming jobs and return the tables those end up with.
+"""Jobs that bring a stream's tables up to date, stop, and return its main table.
 
-To follow live files instead, construct the same class on a landing folder and call its `start`.
+With `landing_dir` a job reads the files that have landed in `<landing_dir>/<table name>/` since its last
+run into the same `out_dir`. Without it, the job is backfilled from the stored tables in `data_dir`. To
+follow a landing folder without stopping, construct the job's class and call its `start`.
 """
 
 from datetime import timedelta
@@ -22,75 +24,105 @@ from tillwatch.streaming.payments import PaymentScorer, VelocityTracker
 from tillwatch.streaming.service import HealthMonitor, RequestDriftMonitor, RequestScorer
 
 
-def stream_card_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_card_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Load card exports as they land, each once, and return the load record of every export."""
-    job = ExportLoader(*_folders(spark, out_dir, "stream_card_files"))
-    return backfill_exports(job, read_table(spark, data_dir, "card_file"))
+    job = ExportLoader(*_folders(spark, out_dir, landing_dir, "stream_card_files"))
+    return _caught_up(job) if landing_dir else backfill_exports(job, read_table(spark, data_dir, "card_file"))
 
 
 def stream_velocity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_lateness: timedelta = MAX_LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_lateness: timedelta = MAX_LATENESS,
 ) -> DataFrame:
     """Keep 24-hour card velocity up to date, correcting it for payments that arrive out of order."""
-    job = VelocityTracker(*_folders(spark, out_dir, "stream_velocity"), max_lateness=max_lateness)
-    return _backfill(job, data_dir, "txns")
+    job = VelocityTracker(*_folders(spark, out_dir, landing_dir, "stream_velocity"), max_lateness=max_lateness)
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "txns")
 
 
 def stream_score_transactions(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    landing_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = REVIEW_THRESHOLD,
     max_lateness: timedelta = MAX_LATENESS,
 ) -> DataFrame:
     """Decide each payment as it arrives, from what is known by then, and never revise the decision."""
     model = deployed_model(spark, data_dir, model_dir)
-    landing, outputs = _folders(spark, out_dir, "stream_score_transactions")
+    landing, outputs = _folders(spark, out_dir, landing_dir, "stream_score_transactions")
     job = PaymentScorer(landing, outputs, model, threshold, max_lateness=max_lateness)
-    return _backfill(job, data_dir, "txns")
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "txns")
 
 
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    landing_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Answer a stream of scoring requests exactly once each, however late or often they come."""
     model = deployed_model(spark, data_dir, model_dir)
-    job = RequestScorer(*_folders(spark, out_dir, "stream_score_requests"), model, threshold)
-    return _backfill(job, data_dir, "score_requests")
+    job = RequestScorer(*_folders(spark, out_dir, landing_dir, "stream_score_requests"), model, threshold)
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "score_requests")
+
 
+def stream_input_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Watch live requests for drift against the train rows, per day and feature.
 
-def stream_input_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Watch live requests for drift against the train rows, per day and feature."""
-    features, split = split_features(spark, data_dir)
-    job = RequestDriftMonitor(*_folders(spark, out_dir, "stream_input_drift"), DriftBaseline.fit(split.train(features)))
-    return _backfill(job, data_dir, "score_requests")
+    The first run stores the `baseline`. Later runs keep it, since the stream's counts are by its bins.
+    """
+    landing, outputs = _folders(spark, out_dir, landing_dir, "stream_input_drift")
+    saved = outputs.table("baseline")
+    if not saved.exists():
+        features, split = split_features(spark, data_dir)
+        saved.replace(DriftBaseline.fit(split.train(features)).to_frame(spark))
+    job = RequestDriftMonitor(landing, outputs, DriftBaseline.from_frame(saved.read()))
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "score_requests")
 
 
 def stream_feedback_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = REVIEW_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Match predictions with outcome reports as both arrive, keeping each prediction's current outcome."""
-    job = OutcomeMatcher(*_folders(spark, out_dir, "stream_feedback_join"), threshold)
-    return _backfill(job, data_dir, "prediction_log", "label_feedback")
+    job = OutcomeMatcher(*_folders(spark, out_dir, landing_dir, "stream_feedback_join"), threshold)
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "prediction_log", "label_feedback")
 
 
 def stream_service_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_error_rate: float = MAX_ERROR_RATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    max_error_rate: float = MAX_ERROR_RATE,
 ) -> DataFrame:
     """Track request rate, latency and errors per five minutes, with an alert on the error rate."""
-    job = HealthMonitor(*_folders(spark, out_dir, "stream_service_health"), max_error_rate)
-    return _backfill(job, data_dir, "service_log")
+    job = HealthMonitor(*_folders(spark, out_dir, landing_dir, "stream_service_health"), max_error_rate)
+    return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "service_log")
 
 
-def _folders(spark: SparkSession, out_dir: str | None, job: str) -> tuple[str, Outputs]:
+def _folders(spark: SparkSession, out_dir: str | None, landing_dir: str | None, job: str) -> tuple[str, Outputs]:
     outputs = Outputs.at(spark, out_dir, job)
-    return outputs.under("landing").path, outputs
+    return landing_dir or outputs.under("landing").path, outputs
+
+
+def _caught_up(job: StreamJob) -> DataFrame:
+    job.catch_up()
+    return job.result()
 
 
-def _backfill(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+def _backfilled(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
     return backfill(job, {name: read_table(job.spark, data_dir, name) for name in tables})

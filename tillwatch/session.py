@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply `work`, which runs Spark jobs, to all items at once so that the jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [outcome.result() for outcome in pending]
 
 

@@ -53,3 +53,10 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run has just created removed when the application ends."""
     system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder ahead of time, provided that this run has marked it with `remove_at_exit`."""
+    system, location = _locate(spark, own_folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

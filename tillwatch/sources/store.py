@@ -88,9 +88,8 @@ class Table:
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append or upsert the rows. A stream batch that is already stored is not stored again."""
-        kind = _addition(batch_id)
-        if batch_id is None or all(version.kind != kind for version in self._versions.finished()):
-            self._write(rows, kind)
+        if batch_id is None or not self._holds(batch_id):
+            self._write(rows, _addition(batch_id))
         else:
             # A stream commits its state only as the batch is computed, so the rows are computed anyway.
             rows.write.format("noop").mode("append").save()
@@ -99,6 +98,11 @@ class Table:
         """Fold the additions into one full write, to keep reads short. Stop its writer first."""
         return self.replace(self.read())
 
+    def compact_before(self, batch_id: int) -> None:
+        """Compact from inside a stream. A batch that is being repeated is left apart, for `read_before`."""
+        if self.exists() and not self._holds(batch_id):
+            self.compact()
+
     def read(self) -> DataFrame:
         """The table's present content. Later writes don't change the returned frame."""
         versions = self._versions.finished()
@@ -111,6 +115,9 @@ class Table:
         versions = [version for version in self._versions.finished() if version.kind != _addition(batch_id)]
         return self._combine(versions) if versions else like.limit(0)
 
+    def _holds(self, batch_id: int) -> bool:
+        return any(version.kind == _addition(batch_id) for version in self._versions.finished())
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tillwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a one-machine session may leave it unnamed."""
@@ -34,15 +37,30 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later passes read only the
-    columns they need. The folder made here is removed when the application ends.
+    columns they need. The folder made here is removed when the enclosing `scratch_scope` ends, or
+    else when the application does.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
     files.remove_at_exit(spark, path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block has materialised when it ends, so that an endless job doesn't fill the disk."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.remove_now(spark, path)
+
+
 def sharded(rows: DataFrame, n_shards: int, *identity: Column | str) -> DataFrame:
     """Checkpoint the rows in a layout that follows from their identity alone.
 

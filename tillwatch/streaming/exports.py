@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import together
 from tillwatch.sources import card_csv
 from tillwatch.sources.records import small_frame
 from tillwatch.sources.workspace import materialise
@@ -23,8 +24,11 @@ class ExportLoader(StreamJob):
         loaded = loads.read_before(batch_id, like=self._no_loads())
         lines = card_csv.number_lines(batch, first_id=(loaded.agg(F.sum("n_lines")).first()[0] or 0) + 1)
         parsed = materialise(card_csv.parse_lines(lines))
-        self.outputs.table("transactions").add(card_csv.transactions(parsed), batch_id)
-        self.outputs.table("quarantine").add(card_csv.quarantined(parsed), batch_id)
+        together(
+            self.spark,
+            lambda: self.outputs.table("transactions").add(card_csv.transactions(parsed), batch_id),
+            lambda: self.outputs.table("quarantine").add(card_csv.quarantined(parsed), batch_id),
+        )
         loads.add(card_csv.load_records(parsed), batch_id)
 
     def result(self) -> DataFrame:

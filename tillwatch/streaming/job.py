@@ -1,13 +1,17 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import SCHEMAS
+from tillwatch.sources.workspace import scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +47,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query, with the arguments of `DataStreamWriter.trigger`."""
-        writer = self.source().writeStream.outputMode("update").foreachBatch(self.process)
+        writer = self.source().writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.outputs.path}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
@@ -68,3 +72,21 @@ class StreamJob(ABC):
     def landed(self, name: str) -> DataFrame:
         """The Parquet files of one input table as a stream, under the table's declared schema."""
         return self.reader().schema(SCHEMAS[name]).parquet(f"{self.landing}/{name}")
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)
+
+
+def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each non-null id once, over all batches.
+
+    On a stream, `dropDuplicates` sends every copy of an id to the same task. So each reading task
+    first drops the copies that lie close together, and a flood of retries never reaches the shuffle.
+    """
+
+    def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([id_column])

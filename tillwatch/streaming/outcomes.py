@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.verdicts import outcome
 from tillwatch.operators.labels import standing_predictions, standing_reports
 from tillwatch.policy import REVIEW_THRESHOLD
+from tillwatch.session import together
 from tillwatch.sources.store import Table
+from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
 
@@ -17,8 +19,9 @@ class OutcomeMatcher(StreamJob):
     """Upserts every prediction's current outcome into `outcomes`.
 
     A stream-stream join would pair every retry with every report and could not take a pair back
-    when a verdict is reversed. So both sides are stored, and each batch derives the outcomes of the
-    transactions it mentions afresh.
+    when a verdict is reversed. So both sides are stored, and each batch picks out the transactions it
+    mentions and derives their outcomes afresh. For a small batch that is a filter on the scan, so only
+    those transactions' rows are shuffled.
     """
 
     threshold: float = REVIEW_THRESHOLD
@@ -32,12 +35,17 @@ class OutcomeMatcher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         predictions, reports = self.outputs.table("predictions"), self.outputs.table("reports")
-        predictions.add(standing_predictions(batch.select("model_name", "txn_id", "scored_at", "score")), batch_id)
-        reports.add(standing_reports(batch.select("feedback_id", "txn_id", "reported_at", "is_fraud")), batch_id)
-
-        mentioned = batch.select("txn_id").distinct()
-        verdicts = standing_reports(reports.read()).join(mentioned, "txn_id").withColumnRenamed("is_fraud", "label")
-        matched = standing_predictions(predictions.read()).join(verdicts, "txn_id")
+        new_predictions = standing_predictions(batch.select("model_name", "txn_id", "scored_at", "score"))
+        new_reports = standing_reports(batch.select("feedback_id", "txn_id", "reported_at", "is_fraud"))
+        mentioned, *_ = together(
+            self.spark,
+            lambda: materialise(batch.select("txn_id").distinct()),
+            lambda: predictions.add(new_predictions, batch_id),
+            lambda: reports.add(new_reports, batch_id),
+        )
+        verdicts = materialise(standing_reports(reports.read().join(mentioned, "txn_id", "left_semi")))
+        scores = standing_predictions(predictions.read().join(verdicts, "txn_id", "left_semi"))
+        matched = scores.join(verdicts.withColumnRenamed("is_fraud", "label"), "txn_id")
         result = outcome(F.col("score"), F.col("label"), self.threshold).alias("outcome")
         self._outcomes.add(matched.select("model_name", "txn_id", "score", "label", "reported_at", result), batch_id)
 

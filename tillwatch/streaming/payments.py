@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import EPOCH, moment
+from tillwatch.functions.clock import EPOCH, moment, week_start
 from tillwatch.models.artefact import FraudModel
 from tillwatch.operators.arrivals import is_too_late, with_known_velocity
 from tillwatch.operators.features import with_own_features
@@ -19,14 +19,18 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import Ordering
 from tillwatch.operators.velocity import Trailing, with_velocity
 from tillwatch.policy import MAX_LATENESS, REVIEW_THRESHOLD, VELOCITY_WINDOW
+from tillwatch.session import together
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
+# Every batch reads the lifetime counts, so their upserts are folded together this often.
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass
 class PaymentStream(StreamJob):
-    """Sets payments that come too late aside in `too_late`, and keeps the others in `accepted`."""
+    """Sets payments that come too late aside in `too_late`, and keeps the others in `accepted`, by week."""
 
     max_lateness: timedelta = field(default=MAX_LATENESS, kw_only=True)
 
@@ -35,15 +39,19 @@ class PaymentStream(StreamJob):
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's accepted rows, marked `is_new`, and the earlier ones within a window of their time span."""
-        late, accepted = is_too_late(self.max_lateness), self.outputs.table("accepted")
-        new = batch.where(~late)
-        self.outputs.table("too_late").add(batch.where(late), batch_id)
-        accepted.add(new, batch_id)
-
-        first, last = (edge or EPOCH for edge in new.agg(F.min("ts"), F.max("ts")).first())
-        nearby = F.col("ts").between(moment(first - VELOCITY_WINDOW), moment(last + VELOCITY_WINDOW))
+        late, accepted = is_too_late(self.max_lateness), self.outputs.table("accepted", partition_by=["week"])
+        new = batch.where(~late).withColumn("week", week_start("ts"))
+        span, *_ = together(
+            self.spark,
+            lambda: new.agg(F.min("ts"), F.max("ts")).first(),
+            lambda: accepted.add(new, batch_id),
+            lambda: self.outputs.table("too_late").add(batch.where(late), batch_id),
+        )
+        first, last = (moment(edge or EPOCH) for edge in span)
+        first, last = first - F.lit(VELOCITY_WINDOW), last + F.lit(VELOCITY_WINDOW)
+        nearby = F.col("week").between(week_start(first), week_start(last)) & F.col("ts").between(first, last)
         history = accepted.read_before(batch_id, like=new).where(nearby)
-        return history.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        return history.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True))).drop("week")
 
 
 class VelocityTracker(PaymentStream):
@@ -78,13 +86,19 @@ class PaymentScorer(PaymentStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         nearby, is_new = self.admit(batch, batch_id), F.col("is_new")
         card_counts = self.outputs.table("card_counts", key=["card_id"])
+        if batch_id % BATCHES_PER_COMPACTION == 0:
+            card_counts.compact_before(batch_id)
         arrivals = nearby.where(is_new).groupBy("card_id").agg(F.count("*").alias("n"))
         before = card_counts.read_before(batch_id, like=arrivals).withColumnRenamed("n", "n_before")
         cards = materialise(arrivals.join(before, "card_id", "left").fillna(0, "n_before"))
         context = materialise(lookup_join(nearby, cards.drop("n"), ["card_id"], "txn_id", "inner"))
 
-        by_arrival = Ordering.plan(context.where(is_new), ["card_id"], "arrived_at", "txn_id")
-        counted = by_arrival.running(with_known_velocity(context, is_new), preceding={"n_ahead": F.lit(1)})
+        by_arrival, known = together(
+            self.spark,
+            lambda: Ordering.plan(context.where(is_new), ["card_id"], "arrived_at", "txn_id"),
+            lambda: with_known_velocity(context, is_new),
+        )
+        counted = by_arrival.running(known, preceding={"n_ahead": F.lit(1)})
         features = with_own_features(counted.withColumn("txns_prior_lifetime", F.expr("n_before + n_ahead")))
         decisions = self.model.decide(features, self.threshold).select(
             "txn_id", "spend_prior", "count_prior", "txns_prior_lifetime", "fraud_probability", "decision"

@@ -15,7 +15,7 @@ from tillwatch.policy import REVIEW_THRESHOLD
 from tillwatch.sources.requests import parse_requests, rejected_requests, valid_requests
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import cached
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, first_sightings
 
 
 @dataclass
@@ -26,7 +26,7 @@ class RequestScorer(StreamJob):
     threshold: float = REVIEW_THRESHOLD
 
     def source(self) -> DataFrame:
-        return parse_requests(self.landed("score_requests").dropDuplicates(["request_id"]))
+        return parse_requests(first_sightings(self.landed("score_requests"), "request_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -50,7 +50,7 @@ class RequestDriftMonitor(StreamJob):
         return self.outputs.table("drift", key=["day", "feature"])
 
     def source(self) -> DataFrame:
-        requests = valid_requests(parse_requests(self.landed("score_requests").dropDuplicates(["request_id"])))
+        requests = valid_requests(parse_requests(first_sightings(self.landed("score_requests"), "request_id")))
         drift = self.baseline.compare(requests.withColumn("day", day_of("received_at")), ["day"])
         return drift.select("day", "feature", "n", "psi", "verdict", "alert")
 
@@ -72,7 +72,7 @@ class HealthMonitor(StreamJob):
         return self.outputs.table("health", key=["period_start"])
 
     def source(self) -> DataFrame:
-        calls = self.landed("service_log").drop("route").dropDuplicates(["call_id"])
+        calls = first_sightings(self.landed("service_log").drop("route"), "call_id")
         return period_health(calls, max_error_rate=self.max_error_rate)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
