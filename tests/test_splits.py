@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, fetch, table_frame
+from tests.support import assert_same_rows, at, fetch, table_frame
 from tillwatch.operators import neighbours, order_statistics, splits
 from tillwatch.operators.balancing import Balancer
 from tillwatch.operators.synthetic import synthetic_frauds
@@ -30,6 +30,19 @@ def test_a_boundary_is_found_inside_a_crowd_of_tied_rows(txns, monkeypatch):
     assert set(fetch(splits.labelled(txns).where(is_first)).txn_id) == set(in_order.txn_id[:count])
 
 
+def test_a_split_can_keep_an_instant_on_one_side(spark):
+    rows = table_frame(spark, "txns", [(i, 1, at(hours=min(i, 6)), 1.0, i % 2, at()) for i in range(10)])
+    by_rows, by_instants = (splits.TemporalSplit.of(rows, split_ties=split_ties) for split_ties in (True, False))
+    assert (by_rows.n_train, by_instants.n_train, by_instants.n_test) == (8, 6, 4)
+    assert sorted(fetch(by_instants.test(rows)).txn_id) == [6, 7, 8, 9]
+
+
+def test_inner_folds_in_time_walk_through_the_outer_training_rows(txns):
+    inner = splits.inner_walk_forward(txns, 5, 3).rows.where("fold DIV 3 = 2").withColumn("fold", F.expr("fold % 3"))
+    outer_train = splits.walk_forward(txns, 5).train.where("fold = 2").select(txns.columns)
+    assert_same_rows(inner, splits.walk_forward(outer_train, 3).rows)
+
+
 @pytest.mark.parametrize("size", [0, 5])
 def test_too_few_rows_give_no_walk_forward_folds(spark, size):
     few = table_frame(spark, "txns", [(i, 1, at(hours=i), 1.0, i % 2, at()) for i in range(size)])

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,10 @@ from tillwatch.sources.workspace import materialise
 LEAKY_CONTROLS = ("card_txn_count", "card_fraud_count")
 
 
-def with_leaky_controls(txns: DataFrame) -> DataFrame:
-    """Add two features without a time bound. An audit that doesn't flag them is not working."""
+def with_leaky_controls(features: DataFrame, txns: DataFrame) -> DataFrame:
+    """Add two features of the transactions that have no time bound. An audit that doesn't flag them is not working."""
     totals = txns.groupBy("card_id").agg(F.count("*"), F.count_if(F.col("is_fraud") == 1))
-    return lookup_join(txns, totals.toDF("card_id", *LEAKY_CONTROLS), ["card_id"], "txn_id", "left")
+    return lookup_join(features, totals.toDF("card_id", *LEAKY_CONTROLS), ["card_id"], "txn_id", "left", like=txns)
 
 
 def audit_look_ahead(
@@ -34,51 +33,59 @@ def audit_look_ahead(
     def compute(rows: DataFrame) -> DataFrame:
         return materialise(define(rows).select("txn_id", *features))
 
-    pasts = [txns.where(F.col("ts") < moment(cut)) for cut in cuts]
-    whole, *partial = side_by_side(txns.sparkSession, compute, [txns, *pasts])
-    reports = [
-        _per_feature(
-            past.select("txn_id")
-            .join(_side(early, features, "base"), "txn_id", "left")
-            .join(_side(whole, features, "other"), "txn_id", "left"),
-            features,
-            lambda base, other: {"n_changed": F.count_if(~base.eqNullSafe(other))},
-        ).select(F.lit(cut.date()).alias("cut_day"), "*")
-        for cut, past, early in zip(cuts, pasts, partial, strict=True)
-    ]
-    return reduce(DataFrame.union, reports).withColumn("leaks", F.col("n_changed") > 0)
+    is_past = [F.col("ts") < moment(cut) for cut in cuts]
+    whole, *partial = side_by_side(txns.sparkSession, compute, [txns, *map(txns.where, is_past)])
+    matched = txns.select("txn_id", "ts").join(_side(whole, features, "whole"), "txn_id", "left")
+    for number, early in enumerate(partial):
+        matched = matched.join(_side(early, features, f"cut{number}"), "txn_id", "left")
+
+    def report(number: int, name: str) -> dict[str, Column]:
+        changed = ~F.col(f"cut{number}_{name}").eqNullSafe(F.col(f"whole_{name}"))
+        return {
+            "cut_day": F.lit(cuts[number].date()),
+            "feature": F.lit(name),
+            "n_rows": F.count_if(is_past[number]),
+            "n_changed": F.count_if(is_past[number] & changed),
+        }
+
+    reports = [report(number, name) for number in range(len(cuts)) for name in features]
+    return _one_row_each(matched, reports).withColumn("leaks", F.col("n_changed") > 0)
 
 
 def compare_features(base: DataFrame, variant: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Match two frames by `txn_id` and report, per feature, the differing rows and both totals in cents.
+    """Match two frames by `txn_id` and `compare_columns` of the same name. A row that one side lacks differs."""
+    matched = _side(base, features, "base").join(_side(variant, features, "other"), "txn_id", "full")
+    return compare_columns(matched, {name: (F.col(f"base_{name}"), F.col(f"other_{name}")) for name in features})
+
+
+def compare_columns(rows: DataFrame, features: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Report, per feature, the rows in which its base and its variant differ, and both totals in cents.
 
-    Equal totals alone prove little, since errors can cancel. A row that one side lacks differs.
+    Equal totals alone prove little, since errors can cancel.
     """
 
     def total(value: Column) -> Column:
         return F.sum(cents(value).cast("decimal(20,0)")) / 100
 
-    def measures(left: Column, right: Column) -> dict[str, Column]:
-        amounts = {"max_abs_diff": F.max(F.abs(left - right)), "base_total": total(left), "variant_total": total(right)}
-        rounded = {name: F.round(value, 2).cast("double") for name, value in amounts.items()}
-        return {"n_mismatch": F.count_if(~left.eqNullSafe(right)), **rounded}
+    def report(name: str, base: Column, variant: Column) -> dict[str, Column]:
+        largest = F.max(F.abs(base - variant))
+        amounts = {"max_abs_diff": largest, "base_total": total(base), "variant_total": total(variant)}
+        return {
+            "feature": F.lit(name),
+            "n_rows": F.count("*"),
+            "n_mismatch": F.count_if(~base.eqNullSafe(variant)),
+            **{field: F.round(value, 2).cast("double") for field, value in amounts.items()},
+        }
 
-    matched = _side(base, features, "base").join(_side(variant, features, "other"), "txn_id", "full")
-    return _per_feature(matched, features, measures).withColumn("agrees", F.col("n_mismatch") == 0)
+    reports = [report(name, *sides) for name, sides in features.items()]
+    return _one_row_each(rows, reports).withColumn("agrees", F.col("n_mismatch") == 0)
 
 
 def _side(rows: DataFrame, features: Sequence[str], side: str) -> DataFrame:
     return rows.select("txn_id", *(F.col(name).alias(f"{side}_{name}") for name in features))
 
 
-def _per_feature(
-    matched: DataFrame, features: Sequence[str], measures: Callable[[Column, Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate all features in one pass, then turn them into one row each."""
-
-    def summary(name: str) -> Column:
-        measured = measures(F.col(f"base_{name}"), F.col(f"other_{name}"))
-        fields = {"feature": F.lit(name), "n_rows": F.count("*"), **measured}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    return matched.agg(F.array(*map(summary, features)).alias("_summaries")).select(F.inline("_summaries"))
+def _one_row_each(rows: DataFrame, reports: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Compute the aggregates of all reports in one pass, then turn each report into a row."""
+    structs = (F.struct(*(value.alias(field) for field, value in report.items())) for report in reports)
+    return rows.agg(F.array(*structs).alias("_reports")).select(F.inline("_reports"))

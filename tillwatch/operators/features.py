@@ -1,17 +1,18 @@
 """The model's features, and a rule-based risk score that needs no model."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import period_start
+from tillwatch.functions.clock import moment, period_start
 from tillwatch.functions.numbers import finite
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import with_row_index
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.velocity import with_velocity
-from tillwatch.policy import FEATURES
+from tillwatch.policy import FEATURES, VELOCITY_WINDOW
 
 FEATURE_TABLE_COLUMNS = ("txn_id", "card_id", "ts", "is_fraud", *FEATURES)
 
@@ -35,6 +36,16 @@ def engineer(txns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_own_features(history).select(*FEATURE_TABLE_COLUMNS, *keep)
 
 
+def engineer_since(txns: DataFrame, start: datetime) -> DataFrame:
+    """The rows of `engineer` from a time on. Older payments are only counted by card, not sorted or shuffled."""
+    is_context = F.col("ts") >= moment(start - VELOCITY_WINDOW)
+    context, older = txns.where(is_context), txns.where(~is_context).groupBy("card_id").count()
+    recent = engineer(context).where(F.col("ts") >= moment(start))
+    counted = lookup_join(recent, older, ["card_id"], "txn_id", "left", like=context)
+    lifetime = F.col("txns_prior_lifetime") + F.coalesce("count", F.lit(0))
+    return counted.withColumn("txns_prior_lifetime", lifetime).select(*FEATURE_TABLE_COLUMNS)
+
+
 def with_whole_second_velocity(txns: DataFrame) -> DataFrame:
     """Add velocity as a system sees it that keeps times only to the second."""
     return with_velocity(txns, time=period_start("ts", timedelta(seconds=1)))

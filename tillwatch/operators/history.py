@@ -1,9 +1,11 @@
 """Encodings of a card's fraud history that cannot leak the target."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import to_micros
+from tillwatch.functions.clock import length_in_micros, to_micros
 from tillwatch.functions.numbers import is_label
 from tillwatch.operators.joins import latest, lookup_join
 from tillwatch.operators.labels import usable_reports
@@ -12,15 +14,18 @@ from tillwatch.operators.splits import TemporalSplit
 from tillwatch.sources.workspace import materialise
 
 
-def train_fraud_history(txns: DataFrame, split: TemporalSplit) -> DataFrame:
-    """For every row, the fraud rate among the same card's strictly earlier training rows."""
-    counts = is_label("is_fraud") & split.is_train
-    rows = txns.select("txn_id", "card_id", to_micros("ts").alias("_at"), F.when(counts, F.col("is_fraud")).alias("_y"))
-    history = Ordering.plan(rows, ["card_id"], "_at", "txn_id").running(
-        rows, earlier={"n_prior": F.col("_y").isNotNull().cast("int"), "n_prior_fraud": F.col("_y")}
+def train_fraud_history(txns: DataFrame, split: TemporalSplit, label_lag: timedelta = timedelta(0)) -> DataFrame:
+    """For every row, the fraud rate among the same card's training rows that are more than `label_lag` older."""
+    label = F.when(is_label("is_fraud") & split.is_train, F.col("is_fraud"))
+    events = txns.withColumns({"_at": to_micros("ts"), "_y": label, "_asks": F.lit(True)})
+    if label_lag:
+        matured = {"_at": F.col("_at") + length_in_micros(label_lag), "_asks": F.lit(False)}
+        events = events.dropna(subset="_y").withColumns(matured).union(events.withColumn("_y", F.lit(None)))
+    history = Ordering.plan(events, ["card_id"], "_at", "txn_id").running(
+        events, earlier={"n_prior": F.col("_y").isNotNull().cast("int"), "n_prior_fraud": F.col("_y")}
     )
     rate = F.try_divide("n_prior_fraud", "n_prior")
-    return history.select("txn_id", "n_prior", "n_prior_fraud", rate.alias("prior_fraud_rate"))
+    return history.where("_asks").select("txn_id", "n_prior", "n_prior_fraud", rate.alias("prior_fraud_rate"))
 
 
 def reported_fraud_history(txns: DataFrame, feedback: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways to combine rows that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str, like: DataFrame | None = None
+) -> DataFrame:
     """Join to a table with one row per key, of any size. `how` is an inner or a left kind of join.
 
     Only the keys that are heavy in `rows` are salted: their rows are scattered by the column
-    `spread_by`, and their lookup rows are repeated to match.
+    `spread_by`, and their lookup rows are repeated to match. If `rows` are costly to compute, the heavy
+    keys are looked for in `like`, a stored table with the same keys.
     """
-    layout = Blocks.plan(rows, keys, spread_by)
+    layout = Blocks.plan(rows if like is None else like, keys, spread_by)
     salts = F.when(layout.is_split, layout.n_blocks).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
@@ -34,3 +38,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(rows.columns)
+
+
+def stacked(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """The rows of all frames, with each frame's name in a first column called `tag`."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items()))

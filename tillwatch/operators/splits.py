@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import shuffle_key, uniform
 from tillwatch.functions.clock import moment, to_micros
-from tillwatch.functions.numbers import is_label, quotient
+from tillwatch.functions.numbers import constant, floor_share, is_label, quotient
 from tillwatch.operators.blocks import BLOCK
 from tillwatch.operators.order_statistics import integer_grids, values_at_ranks
 from tillwatch.operators.ordering import Ordering, with_row_index
@@ -40,12 +41,13 @@ def split_name(is_train: Column) -> Column:
 
 
 def first_in_time(
-    txns: DataFrame, counts: Callable[[int], Sequence[int]], time: str = "ts"
+    txns: DataFrame, counts: Callable[[int], Sequence[int]], time: str = "ts", split_ties: bool = True
 ) -> tuple[int, list[Column]]:
     """The number n of labelled rows and, for each of `counts(n)`, a test for being among that many first.
 
     The order is by time, then `txn_id`. Only the rows at the boundaries are looked up. The tests compare
     with them, so they need no sort or join, reach the Parquet scan, and fit any frame with those columns.
+    Without `split_ties`, all rows that share their time with a boundary row come after the boundary.
     """
     grids = [*integer_grids(to_micros(time), _ABOUT_A_DAY_BITS), *integer_grids(F.col("txn_id"))]
     selections = values_at_ranks(labelled(txns), [], [time, "txn_id"], grids, lambda _, n: counts(n))
@@ -55,7 +57,8 @@ def first_in_time(
         if count >= n:
             return F.lit(True)
         edge, edge_id = boundaries[count]
-        return (F.col(time) < moment(edge)) | ((F.col(time) == moment(edge)) & (F.col("txn_id") < edge_id))
+        earlier = F.col(time) < moment(edge)
+        return earlier | ((F.col(time) == moment(edge)) & (F.col("txn_id") < edge_id)) if split_ties else earlier
 
     return n, [before(count) for count in counts(n)]
 
@@ -72,15 +75,20 @@ class TemporalSplit:
 
     @classmethod
     def of(
-        cls, txns: DataFrame, train_share: float = TRAIN_SHARE, fit_share: float = FIT_SHARE, time: str = "ts"
+        cls,
+        txns: DataFrame,
+        train_share: float = TRAIN_SHARE,
+        fit_share: float = FIT_SHARE,
+        time: str = "ts",
+        split_ties: bool = True,
     ) -> Self:
-        """Find the boundaries among the labelled rows of `txns`."""
+        """Find the boundaries among the labelled rows. Without `split_ties`, no instant lies on two sides."""
 
         def sizes(n: int) -> tuple[int, int]:
             return share_of(share_of(n, train_share), fit_share), share_of(n, train_share)
 
-        n, tests = first_in_time(txns, sizes, time)
-        n_fit, n_train = sizes(n)
+        n, tests = first_in_time(txns, sizes, time, split_ties)
+        n_fit, n_train = sizes(n) if split_ties else labelled(txns).agg(*map(F.count_if, tests)).first()
         return cls(n_fit, n_train, n - n_train, *tests)
 
     def train(self, rows: DataFrame) -> DataFrame:
@@ -103,6 +111,14 @@ def indexed_split(txns: DataFrame, train_share: float = TRAIN_SHARE, fit_share:
     return indexed.withColumns({"split": split_name(index < n_train), "stage": stage})
 
 
+def with_earlier_share(rows: DataFrame, name: str, keys: Sequence[str], share: float = TRAIN_SHARE) -> DataFrame:
+    """Add whether a row is among the first `floor(share * n)` of its key's n rows, by time and then `txn_id`."""
+    ranked = Ordering.plan(rows, keys, "ts", "txn_id").running(
+        rows, preceding={"_index": F.lit(1)}, total={"_size": F.lit(1)}
+    )
+    return ranked.select(*rows.columns, (F.col("_index") < floor_share(F.col("_size"), share)).alias(name))
+
+
 def hashed_split(txns: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """The labelled rows with a random `split` that depends only on the row's id and the seed."""
     return labelled(txns).withColumn("split", split_name(uniform("split", seed, "txn_id") < train_share))
@@ -159,12 +175,12 @@ class Folds:
 
 def walk_forward(txns: DataFrame, n_folds: int = 5) -> Folds:
     """Expanding folds: each validates on the next stretch of time and trains on all before it."""
-    n, before = first_in_time(txns, lambda n: [n - later * (n // (n_folds + 1)) for later in range(n_folds, -1, -1)])
-    stretch = sum((~earlier).cast("int") for earlier in before)
-    rows = labelled(txns).where(F.lit(n > n_folds)).withColumn("_validates_in", stretch - 1)
-    fold, own = F.col("fold"), F.col("_validates_in")
-    folds = Folds.by_role(rows, n_folds, F.when(fold >= own, _role(fold > own)))
-    return Folds(folds.rows.drop("_validates_in"), n_folds)
+    return _folds_in_time(txns, lambda n: _walk(n, n_folds))
+
+
+def inner_walk_forward(txns: DataFrame, n_outer: int, n_inner: int) -> Folds:
+    """Expanding folds within each outer expanding fold's training rows, numbered `outer * n_inner + inner`."""
+    return _folds_in_time(txns, lambda n: [span for start, _ in _walk(n, n_outer) for span in _walk(start, n_inner)])
 
 
 def shuffle_within_class(txns: DataFrame, seed: int = SEED) -> DataFrame:
@@ -194,5 +210,24 @@ def inner_stratified(shuffled: DataFrame, n_outer: int, n_inner: int) -> Folds:
     return Folds.by_role(shuffled, n_outer * n_inner, F.when(dealt_fold(n_outer) != outer, _role(inner_fold != inner)))
 
 
+def _walk(n_rows: int, n_folds: int) -> list[tuple[int, int]]:
+    """The places at which each fold's validation starts and ends. Too few rows leave all folds empty."""
+    size = n_rows // (n_folds + 1)
+    return list(pairwise(n_rows - later * size if size else 0 for later in range(n_folds, -1, -1)))
+
+
+def _folds_in_time(txns: DataFrame, spans: Callable[[int], list[tuple[int, int]]]) -> Folds:
+    """One fold for each of `spans(n)`, which validates on those places in time and trains on all before."""
+
+    def edges(n: int) -> list[int]:
+        return sorted({edge for span in spans(n) for edge in span})
+
+    n, before = first_in_time(txns, edges)
+    rows = labelled(txns).withColumn("_passed", sum((~earlier).cast("int") for earlier in before))
+    own = constant([list(map(edges(n).index, span)) for span in spans(n)], "array<array<int>>")[F.col("fold")]
+    folds = Folds.by_role(rows, len(spans(n)), F.when(F.col("_passed") <= own[1], _role(F.col("_passed") <= own[0])))
+    return Folds(folds.rows.drop("_passed"), folds.count)
+
+
 def _role(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(VALID)

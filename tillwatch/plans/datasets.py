@@ -1,14 +1,12 @@
 """Jobs that divide, balance and standardise the labelled transactions for training."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.models.preprocessing import Preprocessor
 from tillwatch.operators import splits
 from tillwatch.operators.balancing import Balancer
 from tillwatch.operators.features import engineer
+from tillwatch.operators.joins import stacked
 from tillwatch.operators.ordering import with_row_index
 from tillwatch.operators.splits import Folds, TemporalSplit
 from tillwatch.operators.synthetic import synthetic_frauds
@@ -35,11 +33,12 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe both sides of a split by payment time and of one by arrival, which lets the sides overlap."""
     txns = splits.labelled(read_table(spark, data_dir, "txns"))
 
-    def describe(scheme: str) -> DataFrame:
-        side = splits.split_name(TemporalSplit.of(txns, time=SPLIT_SCHEMES[scheme]).is_train)
-        return splits.describe_split(txns.withColumn("split", side)).select(F.lit(scheme).alias("scheme"), "*")
+    def describe(time: str) -> DataFrame:
+        side = splits.split_name(TemporalSplit.of(txns, time=time).is_train)
+        return splits.describe_split(txns.withColumn("split", side))
 
-    return reduce(DataFrame.union, side_by_side(spark, describe, SPLIT_SCHEMES))
+    described = side_by_side(spark, describe, SPLIT_SCHEMES.values())
+    return stacked(dict(zip(SPLIT_SCHEMES, described, strict=True)), "scheme")
 
 
 def random_split(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that watch features and scores for drift, which needs no labels."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import day_of, moment, week_start
 from tillwatch.operators import monitors
 from tillwatch.operators.drift import DriftBaseline
-from tillwatch.operators.features import engineer
+from tillwatch.operators.features import engineer, engineer_since
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.quantiles import sketched_quantiles
-from tillwatch.plans.inputs import ledger_features, split_features
+from tillwatch.plans.inputs import split_features
 from tillwatch.plans.releases import weekly_pr_auc
 from tillwatch.policy import DRIFT_BASELINE_END, FEATURES
 from tillwatch.session import together
@@ -21,6 +21,7 @@ from tillwatch.sources.requests import distinct_requests, valid_requests
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.transactions import read_card_file, read_ledger
+from tillwatch.sources.workspace import materialise
 
 PERCENTILES = (10, 20, 30, 40, 50, 60, 70, 80, 90, 95)
 SECOND_EXPORT_DAY = datetime(2026, 1, 2)
@@ -65,19 +66,28 @@ def daily_input_drift(
     """Keep the table `drift`: each day's stability index per feature against a stored `baseline`.
 
     A run adds the days that the table lacks. It also replaces the days named in `redo`, and the
-    table's last day, which may have been unfinished when it was measured.
+    table's last day, which may have been unfinished when it was measured. Only the first run builds
+    the features of the whole ledger; later ones start at the first day that is due.
     """
-    outputs = Outputs.at(spark, out_dir, "daily_input_drift")
-    features, is_early = ledger_features(spark, data_dir), F.col("ts") < moment(baseline_end)
+    outputs, txns = Outputs.at(spark, out_dir, "daily_input_drift"), read_ledger(spark, data_dir)
     saved, table = outputs.table("baseline"), outputs.table("drift", key=["day"])
-    if not saved.exists():
-        saved.replace(DriftBaseline.fit(features.where(is_early)).to_frame(spark))
+    is_early = F.col("ts") < moment(baseline_end)
+
+    def monitored(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_early).withColumn("day", day_of("ts"))
 
-    pending = features.where(~is_early).withColumn("day", day_of("ts"))
     if table.exists():
-        measured = table.read().select("day").distinct()
-        again = [*redo, measured.agg(F.max("day")).first()[0]]
-        pending = pending.join(broadcast_if_small(measured.where(~F.col("day").isin(again))), "day", "left_anti")
+        due = materialise(_days_due(monitored(txns), table.read(), redo))
+        first_day = due.agg(F.min("day")).first()[0]
+        if first_day is None:
+            return table.read()
+        features = engineer_since(txns, datetime.combine(first_day, time()))
+        pending = monitored(features).join(broadcast_if_small(due), "day", "left_semi")
+    else:
+        features = materialise(engineer(txns))
+        if not saved.exists():
+            saved.replace(DriftBaseline.fit(features.where(is_early)).to_frame(spark))
+        pending = monitored(features)
     drift = DriftBaseline.from_frame(saved.read()).compare(pending, ["day"])
     table.add(drift.select("day", "feature", "n", "psi", "verdict", "alert"))
     return table.read()
@@ -110,3 +120,8 @@ def retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | None = N
         spark, lambda: daily_input_drift(spark, data_dir, out_dir), lambda: weekly_pr_auc(spark, data_dir)
     )
     return monitors.retraining_decisions(drift, weekly)
+
+
+def _days_due(monitored: DataFrame, measured: DataFrame, redo: Sequence[date]) -> DataFrame:
+    again = [*redo, measured.agg(F.max("day")).first()[0]]
+    return monitored.select("day").distinct().join(measured.where(~F.col("day").isin(again)), "day", "left_anti")

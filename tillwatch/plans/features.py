@@ -2,18 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_of
 from tillwatch.functions.numbers import cents
 from tillwatch.operators.arrivals import arrival_skew
-from tillwatch.operators.audits import LEAKY_CONTROLS, audit_look_ahead, compare_features, with_leaky_controls
+from tillwatch.operators.audits import (
+    LEAKY_CONTROLS,
+    audit_look_ahead,
+    compare_columns,
+    compare_features,
+    with_leaky_controls,
+)
 from tillwatch.operators.features import engineer, risk_rules, with_whole_second_velocity
 from tillwatch.operators.history import reported_fraud_history, train_fraud_history
+from tillwatch.operators.joins import stacked
 from tillwatch.operators.ledger import feature_changes, winning_deliveries
 from tillwatch.operators.splits import TemporalSplit
 from tillwatch.operators.velocity import Trailing, with_velocity
@@ -77,10 +83,13 @@ def rule_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_rules(read_ledger(spark, data_dir))
 
 
-def prior_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each card by the fraud rate of its strictly earlier training rows."""
+def prior_fraud_rate(spark: SparkSession, data_dir: str, label_lag: timedelta = timedelta(0)) -> DataFrame:
+    """Encode each card by the fraud rate of its strictly earlier training rows.
+
+    With a `label_lag`, a row's label counts only that long after its payment, once it would be mature.
+    """
     txns = read_ledger(spark, data_dir)
-    return train_fraud_history(txns, TemporalSplit.of(txns))
+    return train_fraud_history(txns, TemporalSplit.of(txns), label_lag)
 
 
 def prior_reported_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +101,7 @@ def leakage_check(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] =
     """Check that appending later rows changes no history feature, and that it does change two leaky controls."""
 
     def define(txns: DataFrame) -> DataFrame:
-        return engineer(txns).join(with_leaky_controls(txns).select("txn_id", *LEAKY_CONTROLS), "txn_id")
+        return with_leaky_controls(engineer(txns), txns)
 
     audited = (*VELOCITY_FEATURES, "txns_prior_lifetime", *LEAKY_CONTROLS)
     return audit_look_ahead(read_ledger(spark, data_dir), define, audited, cuts)
@@ -110,18 +119,17 @@ def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     exact, by_second = together(
         spark, lambda: materialise(with_velocity(txns, also=other_sums)), lambda: with_whole_second_velocity(txns)
     )
-    variants = {
-        "whole_seconds": by_second,
-        "count_all_rows": exact.selectExpr("txn_id", "spend_prior", "all_rows AS count_prior"),
-        "includes_current": exact.selectExpr(
-            "txn_id", "closed_cents / 100 AS spend_prior", "closed_count AS count_prior"
-        ),
+
+    def beside(spend: Column, count: Column) -> DataFrame:
+        sides = {"spend_prior": (F.col("spend_prior"), spend), "count_prior": (F.col("count_prior"), count)}
+        return compare_columns(exact, sides)
+
+    reports = {
+        "whole_seconds": compare_features(exact, by_second, VELOCITY_FEATURES),
+        "count_all_rows": beside(F.col("spend_prior"), F.col("all_rows")),
+        "includes_current": beside(F.col("closed_cents") / 100, F.col("closed_count")),
     }
-    reports = (
-        compare_features(exact, rows, VELOCITY_FEATURES).select(F.lit(name).alias("variant"), "*")
-        for name, rows in variants.items()
-    )
-    return reduce(DataFrame.union, reports)
+    return stacked(reports, "variant")
 
 
 def late_arrival_skew(spark: SparkSession, data_dir: str) -> DataFrame:
