@@ -58,6 +58,22 @@ def logistic(matrix: np.ndarray, targets: np.ndarray, weights: np.ndarray, penal
     return coefficients
 
 
+def platt(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Intercept and slope of the sigmoid that best fits targets just inside 0 and 1."""
+    frauds = labels.sum()
+    targets = np.where(labels == 1, (frauds + 1) / (frauds + 2), 1 / (len(labels) - frauds + 2))
+    return logistic(scores[:, None], targets, np.ones(len(labels)), penalty=0)
+
+
+def isotonic(n_fraud: np.ndarray, n: np.ndarray) -> list[float]:
+    """The best non-decreasing rates for counts in order of score, by the max-min formula."""
+    frauds, rows = np.append(0, n_fraud.cumsum()), np.append(0, n.cumsum())
+    return [
+        ((frauds[i + 1 :] - frauds[: i + 1, None]) / (rows[i + 1 :] - rows[: i + 1, None])).min(axis=1).max()
+        for i in range(len(n))
+    ]
+
+
 def validation_area(train: pd.DataFrame, valid: pd.DataFrame, penalty: float = 1.0) -> float:
     """The PR-AUC on some rows of the class-balanced logistic model of others."""
     labels = train.is_fraud.to_numpy(int)

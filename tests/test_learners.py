@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.awkward_tables import SAVED_MODEL
 from tests.support import assert_same_rows, fetch, table_frame
+from tillwatch.functions.clock import from_micros
 from tillwatch.models import boosting, logistic
 from tillwatch.models.anomaly import Autoencoder, PcaDetector
 from tillwatch.models.artefact import FraudModel, MissingModelError, deployed_model
@@ -18,10 +19,10 @@ from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.logistic import Logistic
 from tillwatch.models.network import Descent, Network
-from tillwatch.models.neural import fit_neural
+from tillwatch.models.neural import NeuralNet
 from tillwatch.models.preprocessing import Preprocessor
 from tillwatch.models.tuning import TREE_SPACE, compare_searches
-from tillwatch.models.validation import Candidate, compare_learners
+from tillwatch.models.validation import Candidate, best_candidate, compare_learners
 from tillwatch.operators.balancing import MissingClassError
 from tillwatch.operators.splits import Folds
 from tillwatch.policy import FEATURES
@@ -30,6 +31,7 @@ from tillwatch.sources.workspace import materialise
 
 N_TRAIN = 1500
 FEW_TREES = BoostedTrees(max_rounds=4)
+FEW_EPOCHS = NeuralNet(max_epochs=5)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ def local():
 
 @pytest.fixture(scope="module")
 def rows(spark, local):
-    return materialise(spark.createDataFrame(local))
+    return materialise(spark.createDataFrame(local).withColumn("ts", from_micros(F.col("txn_id"))))
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,7 @@ def test_starting_from_a_sample_leads_to_the_same_minimum(data, monkeypatch, row
     np.testing.assert_allclose(FraudModel.fit(data, Logistic()).classifier.coefficients, direct, atol=1e-8)
 
 
-@pytest.mark.parametrize("learner", [Logistic(), FEW_TREES], ids=["logistic", "trees"])
+@pytest.mark.parametrize("learner", [Logistic(), FEW_TREES, FEW_EPOCHS], ids=["logistic", "trees", "network"])
 def test_scores_ignore_test_labels_and_layout_and_survive_saving(spark, rows, data, learner, out_dir):
     model = FraudModel.fit(data, learner)
     scores = fetch(model.score(data.folds.valid))
@@ -104,7 +106,7 @@ def test_early_stopping_is_trusted_only_with_enough_held_out_frauds(data, monkey
 
 
 def test_the_network_keeps_its_best_epoch_and_survives_saving(spark, data, out_dir):
-    classifier, history = fit_neural(data, max_epochs=6, patience=2)
+    classifier, history = NeuralNet(max_epochs=6, patience=2).train(data.scaled, data.inputs)
     assert len(history) == min(6, np.argmax(history) + 3)
     FraudModel(data.preprocessors[0], classifier).save(spark, out_dir)
     scores = fetch(FraudModel.load(spark, out_dir).score(data.folds.valid))
@@ -159,7 +161,12 @@ def test_the_posterior_equals_integration_on_a_grid(spark, frauds_in_group):
 def test_a_fold_that_lacks_a_class_scores_zero_beside_folds_that_do_not(rows):
     role = F.expr(f"CASE WHEN txn_id >= {N_TRAIN} THEN 'valid' WHEN fold = 0 OR is_fraud = 0 THEN 'train' END")
     candidates = compare_learners(PreparedFolds.for_validation(Folds.by_role(rows, 2, role)), [FEW_TREES, Logistic()])
-    assert [[area > 0 for area in candidate.fold_pr_auc] for candidate in candidates] == [[True, False]] * 2
+    assert [[area > 0 for area in candidate.fold_merits] for candidate in candidates] == [[True, False]] * 2
+
+
+def test_learners_can_be_compared_by_another_merit(data):
+    candidates = compare_learners(data, [Logistic(), Logistic(balance="none")], lambda outcome: -outcome.brier)
+    assert best_candidate(candidates).learner.balance == "none"
 
 
 def test_training_without_a_fraud_is_an_error(rows):
@@ -193,7 +200,7 @@ def test_the_bayesian_search_beats_random_search_on_a_smooth_objective():
         return [Candidate(trees, [-distance(trees)]) for trees in learners]
 
     runs = [compare_searches(evaluate, BoostedTrees(), TREE_SPACE, seed=seed) for seed in range(30)]
-    regret = {search: -np.mean([max(t.mean_pr_auc for t in run[search]) for run in runs]) for search in runs[0]}
+    regret = {search: -np.mean([max(t.merit for t in run[search]) for run in runs]) for search in runs[0]}
     assert regret["bayesian"] < regret["random"] / 2
     assert compare_searches(evaluate, BoostedTrees(), TREE_SPACE, seed=0) == runs[0]
     tried = [trial.learner for run in runs for trials in run.values() for trial in trials]

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, fetch, run_sql, write_table
-from tillwatch.models.recalibration import IsotonicCorrection, apply_platt, fit_platt
+from tests.support import assert_same_rows, at, fetch, run_sql, write_table
+from tillwatch.models.recalibration import IsotonicCorrection, apply_platt, backtest_corrections, fit_platt
 from tillwatch.operators import ranking
 from tillwatch.operators.thresholds import cheapest_threshold
 from tillwatch.plans import evaluation, releases
@@ -71,12 +71,7 @@ def test_summaries_of_parts_merge_to_that_of_the_whole(spark, awkward_dir):
 def test_isotonic_fit_equals_the_max_min_formula_and_is_saved(spark, awkward_dir, out_dir):
     result = evaluation.isotonic_recalibration(spark, awkward_dir, out_dir)
     fitted = fetch(result, "score")
-    frauds, rows = (np.append(0, fitted[name].cumsum()) for name in ("n_fraud", "n"))
-    expected = [
-        ((frauds[i + 1 :] - frauds[: i + 1, None]) / (rows[i + 1 :] - rows[: i + 1, None])).min(axis=1).max()
-        for i in range(len(fitted))
-    ]
-    np.testing.assert_allclose(fitted.calibrated, expected, atol=1e-12)
+    np.testing.assert_allclose(fitted.calibrated, by_hand.isotonic(fitted.n_fraud, fitted.n), atol=1e-12)
     assert_same_rows(IsotonicCorrection.load(spark, f"{out_dir}/correction").apply(result.drop("calibrated")), result)
 
 
@@ -84,8 +79,7 @@ def test_platt_fit_equals_a_local_fit_per_model(spark, awkward_dir):
     fitted = fetch(releases.platt_recalibration(spark, awkward_dir)).set_index("model_name")
     for name, rows in run_sql(JUDGED_PREDICTIONS, awkward_dir).to_pandas().groupby("model_name"):
         frauds, scores = rows.label.sum(), rows[["score"]].to_numpy()
-        targets = np.where(rows.label == 1, (frauds + 1) / (frauds + 2), 1 / (len(rows) - frauds + 2))
-        intercept, slope = line = by_hand.logistic(scores, targets, np.ones(len(rows)), penalty=0)
+        intercept, slope = line = by_hand.platt(rows.score.to_numpy(), rows.label)
         briers = [((rows.label - p) ** 2).mean() for p in (rows.score, by_hand.probabilities(scores, line))]
         assert list(fitted.loc[name]) == pytest.approx([len(rows), frauds, slope, intercept, *briers], rel=1e-7)
 
@@ -96,3 +90,30 @@ def test_platt_fit_skips_degenerate_models_and_survives_separation(spark):
     judged = small_frame(spark, records, "model_name string, label int, score double")
     calibrated = fetch(apply_platt(judged, fit_platt(judged)), "model_name", "score").calibrated
     np.testing.assert_allclose(calibrated, [np.nan] * 4 + [1 / 3, 2 / 3], rtol=1e-6)
+
+
+def test_corrections_are_fitted_on_earlier_rows_and_judged_on_later_ones(spark, awkward_dir):
+    table = fetch(releases.recalibration_backtest(spark, awkward_dir)).set_index("model_name")
+    judged = run_sql(JUDGED_PREDICTIONS, awkward_dir).to_pandas().sort_values(["ts", "txn_id"])
+    for name, rows in judged.groupby("model_name"):
+        earlier, later = rows[: len(rows) * 4 // 5], rows[len(rows) * 4 // 5 :]
+        levels = earlier.groupby("score").label.agg(["sum", "size"])
+        line = by_hand.platt(earlier.score.to_numpy(), earlier.label)
+        corrected = {
+            "none": later.score,
+            "platt": by_hand.probabilities(later[["score"]].to_numpy(), line),
+            "isotonic": np.interp(later.score, levels.index, by_hand.isotonic(levels["sum"], levels["size"])),
+        }
+        briers = {remedy: ((later.label - scores) ** 2).mean() for remedy, scores in corrected.items()}
+        *numbers, best = table.loc[name]
+        assert numbers == pytest.approx([len(earlier), len(later), *briers.values()], rel=1e-7)
+        assert best == min(briers, key=briers.get)
+
+
+def test_a_model_that_cannot_be_corrected_keeps_its_scores_in_the_backtest(spark):
+    records = [("one row", 1, at(), 0.5, 1), *(("one class", i, at(), i / 10, 0) for i in range(5))]
+    judged = small_frame(spark, records, "model_name string, txn_id bigint, ts timestamp_ntz, score double, label int")
+    assert sorted(backtest_corrections(judged).collect()) == [
+        ("one class", 4, 1, pytest.approx(0.16), None, None, "none"),
+        ("one row", 0, 1, 0.25, None, None, "none"),
+    ]

@@ -81,10 +81,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
-    is_list = get_origin(kind) is Sequence
-    if reader := _READERS.get(get_args(kind)[0] if is_list else kind):
+    flag, is_list = f"--{parameter.name.replace('_', '-')}", get_origin(kind) is Sequence
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif reader := _READERS.get(get_args(kind)[0] if is_list else kind):
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=reader[0],
             metavar=reader[1],
             nargs="+" if is_list else None,

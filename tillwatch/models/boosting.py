@@ -8,7 +8,6 @@ rows would give, but the hundreds of passes run over a table whose size the bins
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
-from tillwatch.models.learning import Fit, PreparedFolds
+from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
 from tillwatch.operators.balancing import ClassCounts
 from tillwatch.operators.quantiles import even_levels, exact_quantiles
 from tillwatch.policy import SEED
@@ -100,11 +99,7 @@ class BoostedTrees:
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[TreeClassifier]) -> DataFrame:
-        parts = [
-            classifier.score(rows.where(F.col("fold") == fold)).withColumn("fit", F.lit(fit))
-            for fit, (fold, classifier) in enumerate(zip(folds, classifiers, strict=True))
-        ]
-        return reduce(DataFrame.union, parts)
+        return score_one_by_one(rows, folds, classifiers)
 
     def _cells(self, data: PreparedFolds, fit: Fit, edges: Edges) -> DataFrame:
         counts = data.fitted_counts(fit)

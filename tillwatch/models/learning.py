@@ -1,6 +1,7 @@
 """What all learners share: prepared folds, and the interface for fitting many models in one go."""
 
 from collections.abc import Callable, Hashable, Sequence
+from functools import reduce
 from typing import ClassVar, NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,7 @@ class PreparedFolds:
             lambda: Balancer.of(folds),
             lambda: fit_per_fold(folds.train, folds.count, features, imputed),
         )
-        scaled = Folds(transform_per_fold(folds.rows, self.preprocessors), folds.count)
-        self.train, self.valid = scaled.train, scaled.valid
+        self.scaled = Folds(transform_per_fold(folds.rows, self.preprocessors), folds.count)
         self._shared: dict[Hashable, object] = {}
 
     @classmethod
@@ -40,6 +40,16 @@ class PreparedFolds:
         """Prepare one split of the labelled rows, for a model that will also score other data."""
         return cls(Folds.single(rows, is_train), features, features)
 
+    @property
+    def train(self) -> DataFrame:
+        """The standardised training rows of all folds."""
+        return self.scaled.train
+
+    @property
+    def valid(self) -> DataFrame:
+        """The standardised validation rows of all folds."""
+        return self.scaled.valid
+
     def weight(self, strategy: str, seed: int) -> Column:
         """How much each training row counts under a balancing strategy."""
         return self.shared(("weight", strategy, seed), lambda: self.balancer.weight(strategy, seed))
@@ -51,8 +61,9 @@ class PreparedFolds:
 
     def add_train_rows(self, rows: DataFrame) -> None:
         """Extend the folds by standardised rows that name their `fold`, such as synthetic ones."""
-        self.train = self.train.unionByName(rows.withColumn("fold_role", F.lit(TRAIN)), allowMissingColumns=True)
-        self.balancer = Balancer.of(Folds(self.train, self.folds.count))
+        extended = self.scaled.rows.unionByName(rows.withColumn("fold_role", F.lit(TRAIN)), allowMissingColumns=True)
+        self.scaled = Folds(extended, self.folds.count)
+        self.balancer = Balancer.of(self.scaled)
         self._shared.clear()
 
     def shared[T](self, key: Hashable, compute: Callable[[], T]) -> T:
@@ -111,3 +122,12 @@ def once_per_fit(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Repeat each row for every fit on its fold, with the fit's position as `fit`. Nothing is shuffled."""
     fits_of_fold = [[fit for fit, own in enumerate(folds) if own == fold] for fold in range(max(folds, default=0) + 1)]
     return rows.withColumn("fit", F.explode(F.get(constant(fits_of_fold, "array<array<int>>"), "fold")))
+
+
+def score_one_by_one(rows: DataFrame, folds: Sequence[int], classifiers: Sequence[Classifier]) -> DataFrame:
+    """`Learner.score_all` for classifiers that can't share one expression."""
+    parts = [
+        classifier.score(rows.where(F.col("fold") == fold)).withColumn("fit", F.lit(fit))
+        for fit, (fold, classifier) in enumerate(zip(folds, classifiers, strict=True))
+    ]
+    return reduce(DataFrame.union, parts)

@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sigmoid
-from tillwatch.models.learning import PreparedFolds
+from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
 from tillwatch.models.network import Descent, Network, apply_networks
-from tillwatch.operators.balancing import count_classes
+from tillwatch.operators.balancing import Balancer, count_classes
 from tillwatch.operators.ranking import ranking_metrics
-from tillwatch.operators.splits import FIT, VALID
+from tillwatch.operators.splits import FIT, VALID, Folds, TemporalSplit
+from tillwatch.policy import FIT_SHARE, SEED
+from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import materialise
 
-HIDDEN_WIDTHS = (128, 64)
-DESCENT = Descent(batch_size=64, weight_decay=1e-4, dropout=0.3)
-MAX_EPOCHS = 40
-PATIENCE = 5
+BATCH_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -42,29 +41,56 @@ class NeuralClassifier:
         return cls(values["inputs"], Network(values["widths"], np.array(values["weights"], np.float32)))
 
 
-def fit_neural(
-    data: PreparedFolds, max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE, descent: Descent = DESCENT
-) -> tuple[NeuralClassifier, list[float]]:
-    """Train with balanced classes until `patience` epochs bring no higher validation PR-AUC.
+@dataclass(frozen=True)
+class NeuralNet:
+    """Settings of a dense network that trains until `patience` epochs bring no higher validation PR-AUC."""
+
+    hidden_widths: tuple[int, ...] = (128, 64)
+    learning_rate: float = 1e-3
+    weight_decay: float = 1e-4
+    dropout: float = 0.3
+    max_epochs: int = 40
+    patience: int = 5
+    balance: str = "weights"
+    seed: int = SEED
 
-    Returns the best epoch's classifier and every epoch's PR-AUC. The epochs that patience still
-    allows will run whatever they score, so they are trained first and then judged together.
-    """
-    n_rows = data.balancer.counts[0].require_both(FIT).n
-    count_classes(data.folds.valid, 1)[0].require_both(VALID)
-    start = Network.random([len(data.inputs), *HIDDEN_WIDTHS, 1], descent.seed)
-    epochs = descent.epochs(start, data.train, n_rows, data.inputs, data.weight("weights", descent.seed))
+    @classmethod
+    def fit_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[NeuralClassifier]:
+        """Each fit stops early on the latest of its own training rows, never on its fold's validation rows."""
 
-    networks, history, best_epoch = [], [], 1
-    while due := min(max_epochs, best_epoch + patience) - len(history):
-        networks += islice(epochs, due)
-        history += _validation_areas(networks[-due:], data)
-        best_epoch = history.index(max(history)) + 1
-    return NeuralClassifier(data.inputs, networks[best_epoch - 1]), history
+        def fit_fold(fit: Fit) -> NeuralClassifier:
+            rows = data.train.where(F.col("fold") == fit.fold)
+            return fit.learner.train(Folds.single(rows, TemporalSplit.of(rows, FIT_SHARE).is_train), data.inputs)[0]
 
+        return side_by_side(data.train.sparkSession, fit_fold, fits)
 
-def _validation_areas(networks: Sequence[Network], data: PreparedFolds) -> list[float]:
-    outputs = F.posexplode(apply_networks(networks, data.inputs)).alias("network", "_z")
-    scored = data.valid.select(F.col("is_fraud").alias("label"), outputs).withColumn("score", sigmoid(F.col("_z")))
+    @classmethod
+    def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[NeuralClassifier]) -> DataFrame:
+        return score_one_by_one(rows, folds, classifiers)
+
+    def train(self, stages: Folds, inputs: Sequence[str]) -> tuple[NeuralClassifier, list[float]]:
+        """The best epoch's classifier and every epoch's PR-AUC, for a single fold of standardised rows.
+
+        The epochs that patience still allows will run whatever they score, so they are trained first
+        and then judged together.
+        """
+        balancer = Balancer.of(stages)
+        n_rows = balancer.counts[0].require_both(FIT).n
+        count_classes(stages.valid, 1)[0].require_both(VALID)
+        descent = Descent(BATCH_SIZE, self.learning_rate, self.weight_decay, self.dropout, self.seed)
+        start = Network.random([len(inputs), *self.hidden_widths, 1], self.seed)
+        epochs = descent.epochs(start, stages.train, n_rows, inputs, balancer.weight(self.balance, self.seed))
+
+        networks, history, best_epoch = [], [], 1
+        while due := min(self.max_epochs, best_epoch + self.patience) - len(history):
+            networks += islice(epochs, due)
+            history += _validation_areas(networks[-due:], stages.valid, inputs)
+            best_epoch = history.index(max(history)) + 1
+        return NeuralClassifier(inputs, networks[best_epoch - 1]), history
+
+
+def _validation_areas(networks: Sequence[Network], rows: DataFrame, inputs: Sequence[str]) -> list[float]:
+    outputs = F.posexplode(apply_networks(networks, inputs)).alias("network", "_z")
+    scored = rows.select(F.col("is_fraud").alias("label"), outputs).withColumn("score", sigmoid(F.col("_z")))
     areas = {row.network: row.pr_auc for row in ranking_metrics(materialise(scored.drop("_z")), ["network"]).collect()}
     return [areas[i] for i in range(len(networks))]

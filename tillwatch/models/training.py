@@ -1,8 +1,7 @@
-"""The training procedure: split by time, fit, evaluate, choose a threshold, save and report."""
+"""The training procedure: build features, split by time, fit, evaluate, choose a threshold, save and report."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +13,8 @@ from tillwatch.models.learning import Learner, PreparedFolds
 from tillwatch.models.logistic import Logistic
 from tillwatch.operators.balancing import ClassCounts
 from tillwatch.operators.bootstrap import Bootstrap
+from tillwatch.operators.features import engineer
+from tillwatch.operators.joins import stacked
 from tillwatch.operators.ranking import curve_metrics, score_curve
 from tillwatch.operators.runs import run_entries
 from tillwatch.operators.splits import TEST, TRAIN, TemporalSplit, describe_split, labelled, split_name
@@ -46,6 +47,12 @@ class Evaluation(NamedTuple):
     cost: float | None = None
 
 
+def features_and_split(txns: DataFrame) -> tuple[DataFrame, TemporalSplit]:
+    """The features of stored transactions, computed once for repeated reading, and their division in time."""
+    features, split = together(txns.sparkSession, lambda: materialise(engineer(txns)), lambda: TemporalSplit.of(txns))
+    return features, split
+
+
 def audit_split(features: DataFrame, split: TemporalSplit) -> tuple[ClassCounts, ClassCounts]:
     """Both sides' class counts. Fails if training follows testing or if a side lacks a class."""
     sides = describe_split(labelled(features).withColumn("split", split_name(split.is_train))).collect()
@@ -81,11 +88,8 @@ class Contest:
             raise ValueError("the learners must be of different kinds; compare settings by cross-validation")
 
         test_rows = split.test(features)
-        scored = (
-            model.score(test_rows).select(F.lit(model.kind).alias("model"), "txn_id", "is_fraud", "score")
-            for model in models
-        )
-        scores = outputs.table("test_scores").replace(reduce(DataFrame.union, scored))
+        scored = stacked({model.kind: model.score(test_rows) for model in models}, "model")
+        scores = outputs.table("test_scores").replace(scored.select("model", "txn_id", "is_fraud", "score"))
         curve = materialise(score_curve(scores.withColumnRenamed("is_fraud", "label"), ["model"]))
         areas = {row.model: row.pr_auc for row in curve_metrics(curve, ["model"]).collect()}
         winner = max(models, key=lambda model: round(areas[model.kind], 12))
@@ -138,10 +142,10 @@ class TrainingRun:
 
 
 def train(
-    features: DataFrame, source: str, outputs: Outputs, learners: Sequence[Learner] = LEARNERS, costs: Costs = COSTS
+    txns: DataFrame, source: str, outputs: Outputs, learners: Sequence[Learner] = LEARNERS, costs: Costs = COSTS
 ) -> TrainingRun:
-    """Train on a stored feature table. Writes `test_scores`, `model`, `evaluation` and `report`."""
-    contest = Contest.run(features, TemporalSplit.of(features), outputs, learners)
+    """Train on stored transactions. Writes `test_scores`, `model`, `evaluation` and `report`."""
+    contest = Contest.run(*features_and_split(txns), outputs, learners)
     bootstrapped, point, model_path = together(
         outputs.spark,
         lambda: BOOTSTRAP.interval(contest.curve, ["model"]).collect(),

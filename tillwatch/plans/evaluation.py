@@ -17,10 +17,10 @@ from tillwatch.policy import COSTS, REVIEW_THRESHOLD, SEED, Costs
 from tillwatch.session import together
 from tillwatch.sources.records import small_frame
 from tillwatch.sources.scores_csv import read_scores, write_scores
-from tillwatch.sources.store import Outputs
+from tillwatch.sources.store import Outputs, Versions
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.transactions import read_ledger
-from tillwatch.sources.workspace import materialise, new_folder
+from tillwatch.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -101,18 +101,20 @@ def inference_report(
 ) -> DataFrame:
     """Report interpolated PR-AUC with its interval, the paired comparison and calibration from a scores CSV.
 
-    Without `csv_path` the labelled test set is exported to that format first. The comparison is left
-    out if there is no second score. `input_rows` records how many rows were unusable.
+    Without `csv_path` the labelled test set is first exported in that format as `scores`, so that other
+    tools can check the report against the same files. The comparison is left out if there is no second
+    score. `input_rows` records how many rows were unusable.
     """
+    outputs = Outputs.at(spark, out_dir, "inference_report")
     if csv_path is None:
-        csv_path = new_folder(spark, "scores")
-        write_scores(read_table(spark, data_dir, "holdout_scores"), csv_path)
+        with Versions(spark, f"{outputs.path}/scores").write() as csv_path:
+            write_scores(read_table(spark, data_dir, "holdout_scores"), csv_path)
     rows = materialise(read_scores(spark, csv_path))
     scored = ranking.usable_scores(rows, "y", ["score_a"])
     n_rows, n_usable = rows.count(), scored.count()
     log.info("%d of %d rows lack a usable label or first score", n_rows - n_usable, n_rows)
     counts = small_frame(spark, [(n_rows, n_rows - n_usable)], "n_rows bigint, n_unusable bigint")
-    Outputs.at(spark, out_dir, "inference_report").table("input_rows").replace(counts)
+    outputs.table("input_rows").replace(counts)
 
     bootstrap = Bootstrap(seed=seed, method="interpolated")
     estimate = ("0 AS bin", "n", "boot_mean AS estimate", "ci_lo", "ci_hi")

@@ -1,6 +1,5 @@
 """Jobs that fit one model or detector on the train rows."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.logistic import Logistic
 from tillwatch.operators.features import with_own_features, with_whole_second_velocity
+from tillwatch.operators.joins import stacked
 from tillwatch.operators.ranking import pr_area, ranking_metrics, score_curve
 from tillwatch.operators.splits import TRAIN, hashed_split
 from tillwatch.operators.velocity import with_velocity
@@ -96,18 +96,17 @@ def autoencoder_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoencoder.score(data.valid).select("txn_id", "is_fraud", "reconstruction", "anomaly_score")
 
 
-def anomaly_detector_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def anomaly_detector_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_file: bool = False
+) -> DataFrame:
     """Compare both detectors with a constant score as fraud rankers, and store their `test_scores`."""
-    data = model_matrix(spark, data_dir)
+    data = model_matrix(spark, data_dir, prefer_file)
     legitimate = legitimate_train_rows(data)
     pca = PcaDetector.fit(legitimate, data.inputs)
     detectors = {"pca": pca, "autoencoder": Autoencoder.fit(legitimate, data.inputs)}
-    scored = (
-        detector.score(data.valid).select(F.lit(name).alias("detector"), "txn_id", "is_fraud", "anomaly_score")
-        for name, detector in detectors.items()
-    )
+    scored = stacked({name: detector.score(data.valid) for name, detector in detectors.items()}, "detector")
     table = Outputs.at(spark, out_dir, "anomaly_detector_report").table("test_scores")
-    scores = table.replace(reduce(DataFrame.union, scored)).drop("txn_id")
+    scores = table.replace(scored.select("detector", "txn_id", "is_fraud", "anomaly_score")).drop("txn_id")
     constant = data.valid.select(F.lit("baseline"), "is_fraud", F.lit(0.0))
     return ranking_metrics(scores.union(constant).toDF("detector", "label", "score"), ["detector"]).select(
         "detector",

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.learning import PreparedFolds
+from tillwatch.models.training import features_and_split
 from tillwatch.operators.features import engineer
 from tillwatch.operators.labels import current_labels, label_predictions
 from tillwatch.operators.ranking import usable_scores
 from tillwatch.operators.splits import TemporalSplit
 from tillwatch.policy import LABELS_AS_OF, MATURITY_LAG
-from tillwatch.session import together
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.transactions import read_ledger
+from tillwatch.sources.transactions import choose_source, read_ledger
 from tillwatch.sources.workspace import materialise
 
 HOLDOUT_MODELS = ("score_a", "score_b")
@@ -24,16 +24,14 @@ def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(engineer(read_ledger(spark, data_dir)))
 
 
-def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TemporalSplit]:
-    """The ledger's features and its division in time."""
-    txns = read_ledger(spark, data_dir)
-    features, split = together(spark, lambda: materialise(engineer(txns)), lambda: TemporalSplit.of(txns))
-    return features, split
+def split_features(spark: SparkSession, data_dir: str, prefer_file: bool = False) -> tuple[DataFrame, TemporalSplit]:
+    """The features and the division in time of the ledger, or of the card exports if preferred and present."""
+    return features_and_split(choose_source(spark, data_dir, prefer_file)[0])
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> PreparedFolds:
+def model_matrix(spark: SparkSession, data_dir: str, prefer_file: bool = False) -> PreparedFolds:
     """The standardised train rows, with the test rows as the rows to validate on."""
-    features, split = split_features(spark, data_dir)
+    features, split = split_features(spark, data_dir, prefer_file)
     return PreparedFolds.holdout(features, split.is_train)
 
 

@@ -5,12 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.promotion import gate_releases
-from tillwatch.models.recalibration import apply_platt, fit_platt
+from tillwatch.models.promotion import gate_releases, rank_models
+from tillwatch.models.recalibration import apply_platt, backtest_corrections, fit_platt
 from tillwatch.operators import monitors
 from tillwatch.operators.bootstrap import Bootstrap
 from tillwatch.operators.labels import current_labels, report_delays, unusable_reports
-from tillwatch.operators.ranking import score_curve
 from tillwatch.operators.thresholds import backtest_thresholds
 from tillwatch.plans.inputs import judged_predictions
 from tillwatch.policy import COSTS, LABELS_AS_OF, MATURITY_LAG, SEED, Costs
@@ -56,12 +55,7 @@ def labelled_predictions(
 
 def compare_models(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = SEED) -> DataFrame:
     """List every released model's PR-AUC with its interval and base rate, and mark the best."""
-    curve = score_curve(_judged(spark, data_dir), ["model_name"])
-    measured = materialise(Bootstrap(resamples, seed=seed).interval(curve, ["model_name"]))
-    best = measured.dropna(subset="pr_auc").orderBy(F.round("pr_auc", 12).desc(), "model_name").first()
-    is_best = F.col("model_name").eqNullSafe(best and best.model_name).alias("is_best")
-    base_rate = (F.col("n_fraud") / F.col("n")).alias("base_rate")
-    return measured.select("model_name", "n", "n_fraud", base_rate, "pr_auc", "ci_lo", "ci_hi", is_best)
+    return rank_models(_judged(spark, data_dir), "model_name", Bootstrap(resamples, seed=seed))
 
 
 def promotion_gate(spark: SparkSession, data_dir: str, resamples: int = 2000, seed: int = SEED) -> DataFrame:
@@ -107,6 +101,14 @@ def platt_recalibration(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def recalibration_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether a sigmoid, an isotonic or no correction suits each release, judged on later transactions.
+
+    On the rows it was fitted to, the isotonic correction always looks best, so those can't decide.
+    """
+    return backtest_corrections(_judged(spark, data_dir))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(judged_predictions(spark, data_dir))
 
