@@ -5,16 +5,16 @@ few frauds it can be skewed; then importance sampling corrects the normal guess.
 weighed in the same pass over the rows, where a Markov chain would need one pass per draw.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.logistic import NewtonSearch, minimise_log_loss
-from tillwatch.models.sums import sum_over_rows
 from tillwatch.policy import SEED
 
 # The normal guess stands if its log density misses the true one by less than this at the probes.
@@ -41,7 +41,7 @@ class Posterior(NamedTuple):
 def logistic_posterior(train: DataFrame, inputs: Sequence[str], alpha: float = 0.05, seed: int = SEED) -> Posterior:
     """Summarise the posterior given unweighted rows of both classes."""
     peak = NewtonSearch(len(inputs), penalty=1.0)
-    minimise_log_loss(train, inputs, F.col("is_fraud"), [peak])
+    minimise_log_loss(train.selectExpr(*inputs, "is_fraud AS target", "1 AS weight", "0 AS fit"), inputs, [peak])
     center, covariance = peak.point, np.linalg.inv(peak.curvature)
     rng, size = np.random.default_rng(seed), len(center)
 
@@ -72,12 +72,18 @@ def logistic_posterior(train: DataFrame, inputs: Sequence[str], alpha: float = 0
 
 
 def _log_likelihoods(train: DataFrame, inputs: Sequence[str], draws: np.ndarray) -> np.ndarray:
-    def measure(columns: np.ndarray) -> np.ndarray:
-        signed = np.vstack([np.ones_like(columns[0]), columns[1:]]) * (2 * columns[0] - 1)
-        total = np.zeros(len(draws))
-        for part in np.array_split(signed.T, signed.shape[1] * len(draws) // _PRODUCTS_AT_ONCE + 1):
-            margins = part @ draws.T
-            total += (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))).sum(axis=0)
-        return total
+    """Each draw's log-likelihood. A task streams its rows past all draws and emits one sum per draw."""
+    rows_at_once = _PRODUCTS_AT_ONCE // len(draws)
 
-    return sum_over_rows(train.select("is_fraud", *inputs), (len(draws),), measure)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(draws))
+        for batch in batches:
+            for part in np.array_split(np.column_stack(batch.columns), len(batch) // rows_at_once + 1):
+                margins = part @ draws.T
+                total += (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))).sum(axis=0)
+        yield pa.record_batch({"draw": np.arange(len(draws)), "part": total})
+
+    sign = 2.0 * F.col("is_fraud") - 1
+    signed = train.select(sign.alias("_intercept"), *((sign * F.col(name)).alias(name) for name in inputs))
+    sums = signed.mapInArrow(partial_sums, "draw bigint, part double").groupBy("draw").sum("part")
+    return sums.toArrow().sort_by("draw").column(1).to_numpy()

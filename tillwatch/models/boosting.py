@@ -13,26 +13,29 @@ from typing import ClassVar, Self
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
 from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
 from tillwatch.operators.balancing import ClassCounts
-from tillwatch.operators.quantiles import even_levels, exact_quantiles
+from tillwatch.operators.quantiles import even_levels
 from tillwatch.policy import SEED
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import sharded
 
-# Each class contributes its own quantiles as edges, so the rare frauds are resolved as well.
+# Each class contributes its own quantiles as edges, so the rare frauds are resolved as well. They are
+# taken from about this many of its rows; the trees then learn from all rows.
 BINS_PER_CLASS = 16
+EDGE_ROWS_PER_CLASS = 10_000
 
 # MLlib stops at the first tree that doesn't help the held-out rows. With fewer of them than this in a class
 # that happens by chance, often at once. Such small data gets a fixed, small number of trees instead.
 ROWS_TO_JUDGE_BY = 100
 UNJUDGED_ROUNDS = 8
 
-ROWS_PER_SHARD = 100_000
+# Cells grow far more slowly than rows, so the tasks that hold them follow the root of the rows in this unit.
+SHARDING_UNIT_ROWS = 50_000
 MAX_SHARDS = 512
 
 Edges = Sequence[Sequence[float]]
@@ -49,7 +52,7 @@ class TreeClassifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         binned = _binned(rows, self.inputs, self.edges)
-        predicted = self.trees.transform(binned.withColumn("_x", array_to_vector("_bins")))
+        predicted = self.trees.transform(binned.withColumn("_x", _bin_vector(self.inputs)))
         return predicted.select(*rows.columns, vector_to_array("_probability")[1].alias("score"))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
@@ -111,10 +114,11 @@ class BoostedTrees:
                 "held_out": uniform("holdout", self.seed, "txn_id") < shares[F.col("is_fraud")],
             }
         )
-        identity = ["_bins", "is_fraud", "held_out", "weight"]
+        identity = [*_bin_names(data.inputs), "is_fraud", "held_out", "weight"]
         alike = _binned(rows.where("weight > 0"), data.inputs, edges).groupBy(*identity).count()
-        return sharded(alike, min(2 + counts.n // ROWS_PER_SHARD, MAX_SHARDS), *identity).withColumns(
-            {"_x": array_to_vector("_bins"), "weight": F.col("weight") * F.col("count")}
+        n_shards = min(2 + math.isqrt(counts.n // SHARDING_UNIT_ROWS), MAX_SHARDS)
+        return sharded(alike, n_shards, *identity).withColumns(
+            {"_x": _bin_vector(data.inputs), "weight": F.col("weight") * F.col("count")}
         )
 
     def _boost(self, cells: DataFrame, counts: ClassCounts) -> GBTClassificationModel:
@@ -139,17 +143,26 @@ class BoostedTrees:
 
 
 def _fold_edges(data: PreparedFolds) -> list[Edges]:
-    levels = even_levels(BINS_PER_CLASS)
-    found = exact_quantiles(data.train, data.inputs, levels, by=["fold", "is_fraud"], interpolate=False)
+    sample = data.train.where(uniform("edges", 0, "txn_id") < data.balancer.sampling_chance(EDGE_ROWS_PER_CLASS))
+    levels = [float(level) for level in even_levels(BINS_PER_CLASS)]
+    # At this accuracy the sketch holds the whole sample, so the edges don't depend on the rows' order.
+    quantiles = (F.percentile_approx(name, levels, 100 * EDGE_ROWS_PER_CLASS).alias(name) for name in data.inputs)
+    classes = sample.groupBy("fold", "is_fraud").agg(*quantiles).collect()
     return [
-        [sorted({edge for label in (0, 1) for edge in found.get((fold, label, name), ())}) for name in data.inputs]
+        [sorted({edge for own in classes if own.fold == fold for edge in own[name]}) for name in data.inputs]
         for fold in range(data.folds.count)
     ]
 
 
 def _binned(rows: DataFrame, inputs: Sequence[str], edges: Edges) -> DataFrame:
-    """Add `_bins`. Bins are closed on the right, which sets a count's many zeros apart from the rest."""
-    numbers = [f"_bin_{name}" for name in inputs]
+    """Add each input's bin. Bins are closed on the right, which sets a count's many zeros apart from the rest."""
     splits = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in own), math.inf] for own in edges]
-    bucketed = Bucketizer(inputCols=list(inputs), outputCols=numbers, splitsArray=splits).transform(rows)
-    return bucketed.select(*rows.columns, F.array(*numbers).alias("_bins"))
+    return Bucketizer(inputCols=list(inputs), outputCols=_bin_names(inputs), splitsArray=splits).transform(rows)
+
+
+def _bin_names(inputs: Sequence[str]) -> list[str]:
+    return [f"_bin_{name}" for name in inputs]
+
+
+def _bin_vector(inputs: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*_bin_names(inputs)))

@@ -1,13 +1,13 @@
 """Logistic regression by Newton's method, for many folds and settings in the same passes.
 
-With a handful of features, one pass over the rows yields every fit's exact gradient and curvature.
-About ten passes then reach the minimum for all fits, where a quasi-Newton solver would spend dozens
-of passes on each.
+With a handful of features, one SQL aggregation yields every fit's exact gradient and curvature. About
+ten passes then reach the minimum for all fits, where MLlib's quasi-Newton solver would spend dozens of
+passes on each. The tests check that both find the same coefficients.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from itertools import combinations_with_replacement
 from typing import ClassVar, Self
 
 import numpy as np
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import constant, sigmoid
 from tillwatch.models.learning import Fit, PreparedFolds, once_per_fit
-from tillwatch.models.sums import sum_over_rows
 from tillwatch.policy import SEED
 from tillwatch.sources.workspace import materialise
 
@@ -25,13 +24,21 @@ MAX_PASSES = 1000
 # A step this small is taken as the last. Newton's method leaves an error of about its square.
 STEP_TOLERANCE = 1e-5
 
-# From this many rows on, the search first finds its way on a small sample; see `_rehearse`.
-REHEARSAL_FROM_ROWS = 1_500_000
+# Once the fits have this many rows between them, they first find their way on a small sample; see `_rehearse`.
+REHEARSAL_FROM_ROWS = 10_000_000
 REHEARSAL_ROWS_PER_CLASS = 30_000
 
 # Losses that differ by less than this share are equal but for the order of summation.
 _LOSS_NOISE = 1e-12
 
+# A row's weighted log loss and its two derivatives by the log-odds `_z`, in forms that can't overflow.
+_ROW_TERMS = (
+    "exp(-abs(_z)) AS _tail",
+    "weight * (greatest(_z, 0) + log1p(_tail) - target * _z) AS _loss",
+    "weight * (if(_z > 0, 1, _tail) / (1 + _tail) - target) AS _slope",
+    "weight * _tail / ((1 + _tail) * (1 + _tail)) AS _bend",
+)
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -64,35 +71,24 @@ class Logistic:
 
     @classmethod
     def fit_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[LinearClassifier]:
-        remedies = list(dict.fromkeys((learner.balance, learner.seed) for _, learner in fits))
-        searches = [
-            NewtonSearch(len(data.inputs), learner.penalty, fold, remedies.index((learner.balance, learner.seed)))
-            for fold, learner in fits
-        ]
-        weights = [data.weight(*remedy) for remedy in remedies]
-        if sum(counts.n for counts in data.balancer.counts) > REHEARSAL_FROM_ROWS:
-            _rehearse(data, searches, weights)
-        minimise_log_loss(data.train, data.inputs, F.col("is_fraud"), searches, F.col("fold"), weights)
+        searches = [NewtonSearch(len(data.inputs), fit.learner.penalty) for fit in fits]
+        if sum(data.balancer.counts[fit.fold].n for fit in fits) > REHEARSAL_FROM_ROWS:
+            _rehearse(data, fits, searches)
+        minimise_log_loss(_weighted_per_fit(data.train, data, fits), data.inputs, searches)
         return [LinearClassifier(data.inputs, search.point.tolist()) for search in searches]
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[LinearClassifier]) -> DataFrame:
-        coefficients = constant([classifier.coefficients for classifier in classifiers], "array<array<double>>")
-        own = F.col("_coefficients")
-        log_odds = sum((F.col(name) * own[i] for i, name in enumerate(classifiers[0].inputs, 1)), own[0])
-        spread = once_per_fit(rows, folds).withColumn("_coefficients", coefficients[F.col("fit")])
-        return spread.withColumn("score", sigmoid(log_odds)).drop("_coefficients")
+        coefficients = [classifier.coefficients for classifier in classifiers]
+        spread = _with_log_odds(once_per_fit(rows, folds), classifiers[0].inputs, coefficients)
+        return spread.select(*rows.columns, "fit", sigmoid(F.col("_z")).alias("score"))
 
 
 class NewtonSearch:
-    """One fit in progress: its coefficients (`point`) and its objective's `curvature` near them.
-
-    `group` and `weighting` say which rows it is fitted on and which of their weights it uses.
-    """
+    """One fit in progress: its coefficients (`point`) and its objective's `curvature` near them."""
 
-    def __init__(self, n_inputs: int, penalty: float, group: int = 0, weighting: int = 0) -> None:
+    def __init__(self, n_inputs: int, penalty: float) -> None:
         size = n_inputs + 1
-        self.group, self.weighting = group, weighting
         self.point = np.zeros(size)
         self.curvature = np.eye(size)
         self._ridge = np.array([0.0] + [penalty] * n_inputs)
@@ -117,58 +113,64 @@ class NewtonSearch:
         self.finished = bool(np.all(np.abs(self._step) <= STEP_TOLERANCE * (1 + np.abs(self.point))))
 
 
-def minimise_log_loss(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    target: Column,
-    searches: Sequence[NewtonSearch],
-    group: Column | None = None,
-    weights: Sequence[Column] = (),
-) -> None:
-    """Advance all searches to their minimum. Targets lie in [0, 1]; by default all rows count, equally."""
-    size = len(inputs) + 1
-    columns = [F.lit(0) if group is None else group, target, *inputs, *(weights or [F.lit(1.0)])]
-    numbers = rows.select(*columns).toDF(*(f"_{i}" for i in range(len(columns))))
+def minimise_log_loss(rows: DataFrame, inputs: Sequence[str], searches: Sequence[NewtonSearch]) -> None:
+    """Advance all searches to their minimum.
+
+    Each row has the inputs, a `target` in [0, 1], a `weight`, and `fit`, the position of its search.
+    """
+    terms = ["1", *(f"`{name}`" for name in inputs)]
+    gradient = ", ".join(f"sum(_slope * {term})" for term in terms)
+    triangle = ", ".join(f"sum(_bend * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
+    sums = [F.expr(total) for total in ("sum(_loss)", f"array({gradient})", f"array({triangle})")]
+    numbers = rows.select("fit", "target", "weight", *inputs)
     for _ in range(MAX_PASSES):
-        running = [search for search in searches if not search.finished]
-        if not running:
+        points = [None if search.finished else search.point.tolist() for search in searches]
+        if not any(points):
             return
-        sums = sum_over_rows(numbers, (len(running), 1 + size + size**2), partial(_loss_sums, running))
-        for search, own in zip(running, sums, strict=True):
-            search.advance(own[0], own[1 : 1 + size], own[1 + size :].reshape(size, size))
+        running = _with_log_odds(numbers, inputs, points).selectExpr("*", *_ROW_TERMS)
+        for fit, loss, slopes, bends in running.groupBy("fit").agg(*sums).collect():
+            searches[fit].advance(loss, np.array(slopes), _symmetric(bends, len(terms)))
     raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def _rehearse(data: PreparedFolds, searches: Sequence[NewtonSearch], weights: Sequence[Column]) -> None:
+def _weighted_per_fit(rows: DataFrame, data: PreparedFolds, fits: Sequence[Fit]) -> DataFrame:
+    remedies = [(learner.balance, learner.seed) for _, learner in fits]
+
+    def weight_under(remedy: tuple[str, int]) -> Column:
+        applies = constant([own == remedy for own in remedies], "array<boolean>")[F.col("fit")]
+        return F.when(applies, data.weight(*remedy))
+
+    spread = once_per_fit(rows, [fit.fold for fit in fits])
+    weight = F.coalesce(*map(weight_under, dict.fromkeys(remedies)))
+    return spread.withColumns({"target": F.col("is_fraud"), "weight": weight})
+
+
+def _rehearse(data: PreparedFolds, fits: Sequence[Fit], searches: Sequence[NewtonSearch]) -> None:
     """Move the searches near their minimum on a reweighted sample of each class.
 
     This only sets the starting point. The result still comes from all rows, in about half the passes.
     """
-    chances = [[min(1.0, REHEARSAL_ROWS_PER_CLASS / max(n, 1)) for n in counts] for counts in data.balancer.counts]
-    chance = constant(chances, "array<array<double>>")[F.col("fold")][F.col("is_fraud")]
-    sample = materialise(data.train.where(F.rand(SEED) < chance))
-    scaled = [weight / chance for weight in weights]
+    chance = data.balancer.sampling_chance(REHEARSAL_ROWS_PER_CLASS)
+    sample = _weighted_per_fit(materialise(data.train.where(F.rand(SEED) < chance)), data, fits)
     # Targets just inside 0 and 1 keep the minimum finite even if the sample misses a class.
     target = F.when(F.col("is_fraud") == 1, 1 - 1e-9).otherwise(1e-9)
-    minimise_log_loss(sample, data.inputs, target, searches, F.col("fold"), scaled)
+    minimise_log_loss(sample.withColumns({"target": target, "weight": F.col("weight") / chance}), data.inputs, searches)
     for search in searches:
         search.restart()
 
 
-def _loss_sums(searches: Sequence[NewtonSearch], columns: np.ndarray) -> np.ndarray:
-    """Each search's loss, gradient and curvature on a slice of the rows."""
-    size = len(searches[0].point)
-    groups = {group: columns[1:].compress(columns[0] == group, axis=1) for group in {s.group for s in searches}}
-    terms = {group: np.vstack([np.ones_like(own[0]), own[1:size]]) for group, own in groups.items()}
+def _with_log_odds(rows: DataFrame, inputs: Sequence[str], coefficients: Sequence[Sequence[float] | None]) -> DataFrame:
+    """Add the log-odds `_z` under each row's `fit`, leaving out the fits that have no coefficients.
+
+    The coefficients are one array literal, which Spark keeps out of the generated code. So every pass
+    runs the same, already compiled code.
+    """
+    own = constant(coefficients, "array<array<double>>")[F.col("fit")]
+    log_odds = " + ".join(["_own[0]", *(f"_own[{i}] * `{name}`" for i, name in enumerate(inputs, 1))])
+    return rows.withColumn("_own", own).where("_own IS NOT NULL").withColumn("_z", F.expr(log_odds))
 
-    def sums(search: NewtonSearch) -> np.ndarray:
-        x, target, weight = terms[search.group], groups[search.group][0], groups[search.group][size + search.weighting]
-        z = search.point @ x
-        tail = np.exp(-np.abs(z))
-        probability = np.where(z > 0, 1, tail) / (1 + tail)
-        loss = weight @ (np.maximum(z, 0) + np.log1p(tail) - target * z)
-        gradient = x @ (weight * (probability - target))
-        curvature = (x * (weight * tail / (1 + tail) ** 2)) @ x.T
-        return np.concatenate([[loss], gradient, curvature.ravel()])
 
-    return np.array([sums(search) for search in searches])
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix, (rows, columns) = np.empty((size, size)), np.triu_indices(size)
+    matrix[rows, columns] = matrix[columns, rows] = upper_triangle
+    return matrix

@@ -140,6 +140,11 @@ class Balancer:
         chance = _of_fold([min(counts) / max(counts) if counts.has_both else 1.0 for counts in self.counts], "double")
         return ~self._trains | self._is_rarer | (uniform("undersample", seed, "fold", "txn_id") < chance)
 
+    def sampling_chance(self, rows_per_class: int) -> Column:
+        """The chance with which to draw a training row for about that many of each class in each fold."""
+        chances = [[min(1.0, rows_per_class / max(n, 1)) for n in counts] for counts in self.counts]
+        return _of_fold(chances, "array<double>")[F.col("is_fraud")]
+
     @property
     def _trains(self) -> Column:
         return F.col("fold_role") == TRAIN

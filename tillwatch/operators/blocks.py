@@ -6,7 +6,7 @@ only decides how work is shared out: operators that use blocks give the same exa
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -61,19 +61,26 @@ class Blocks:
     n_rows: int | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, tie: str | None = None) -> Self:
-        """Choose the cuts from a sample of `rows`. They also serve any frame distributed alike."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        tie: str | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Self:
+        """Choose the cuts from a sample of `rows`. They also serve any frame distributed alike.
+
+        If the cuts are meant for rows that are made from these one by one, `derive` makes them from the sample.
+        """
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         few, many = (per_core * cores for per_core in BLOCKS_PER_CORE)
         wanted = max(few, min(many, n_rows // TRIVIAL_BLOCK_ROWS), n_rows // BLOCK_ROWS)
         n_blocks = max(1, min(wanted, math.isqrt(n_rows), MAX_BLOCKS))
-        sample = (
-            rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(n_rows, 1)), seed=0)
-            .select(key_hash(keys), _comparable(rows, order), _comparable(rows, tie))
-            .toDF("key", "order", "tie")
-            .toArrow()
-        )
+        drawn = derive(rows.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(n_rows, 1)), seed=0))
+        places = drawn.select(key_hash(keys), _comparable(drawn, order), _comparable(drawn, tie))
+        sample = places.toDF("key", "order", "tie").toArrow()
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
         marks = sample[:: max(1, len(sample) // n_blocks)].to_pylist() if len(sample) else []
         cuts = _cuts_between(marks, split_ties=tie is not None)

@@ -21,15 +21,10 @@ def even_levels(parts: int) -> list[Fraction]:
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    levels: Sequence[float | Fraction],
-    by: Sequence[str] = (),
-    interpolate: bool = True,
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction], by: Sequence[str] = ()
 ) -> dict[tuple, list[float]]:
-    """Quantiles of each column's finite values, keyed by `(*by, column)`.
+    """Linearly interpolated quantiles of each column's finite values, keyed by `(*by, column)`.
 
-    A level that falls between two values is interpolated linearly, or else takes the lower one.
     Spark's own `percentile` gathers a column's distinct values in one task; this does not. Columns
     without a finite value have no entry. `by` is meant for a few groups, such as folds.
     """
@@ -42,7 +37,7 @@ def exact_quantiles(
 
     def value_at(found: Selection, place: Fraction) -> float:
         (low,), (high,) = found.at[math.floor(place)], found.at[math.ceil(place)]
-        return low + (high - low) * float(place % 1) if interpolate else low
+        return low + (high - low) * float(place % 1)
 
     cells = F.array(*(finite(name).cast("double") for name in columns))
     values = rows.select(*by, F.posexplode(cells).alias("_column", "value")).where("value IS NOT NULL")

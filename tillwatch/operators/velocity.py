@@ -50,19 +50,19 @@ def trailing_sums(
     delay = F.col("_delay")
     is_original = delay == 0
     delays = F.array(*(F.lit(span).cast("long") for span in sorted({0, *spans.values()})))
-    events = (
-        rows.withColumn("_at", to_micros(time))
-        .withColumn("_delay", F.explode(delays))
-        .withColumn("_at", F.col("_at") + delay)
-    )
-    ordering = Ordering.plan(events, [key], "_at", tie)
+
+    def with_copies(originals: DataFrame) -> DataFrame:
+        copies = originals.withColumn("_at", to_micros(time)).withColumn("_delay", F.explode(delays))
+        return copies.withColumn("_at", F.col("_at") + delay)
+
+    ordering = Ordering.plan(rows, [key], "_at", tie, derive=with_copies)
 
     def expired(name: str) -> Column:
         too_old = ordering.window.rangeBetween(Window.unboundedPreceding, -spans[name] - 1)
         return F.coalesce(F.when(~ordering.is_split, F.sum(f"_entered_{name}").over(too_old)), F.lit(0))
 
     events = ordering.running(
-        events.where(is_original | ordering.is_split),
+        with_copies(rows).where(is_original | ordering.is_split),
         preceding={row_count: is_original.cast("int")} if row_count else None,
         earlier={
             f"_entered_{name}": F.when(is_original, trailing.value).when(delay == spans[name], -trailing.value)
