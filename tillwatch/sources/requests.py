@@ -8,33 +8,37 @@ from tillwatch.policy import FEATURES
 
 WHOLE_FIELDS = ("hour", "txns_prior_lifetime")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RAW_FIELDS = f"array<struct<{', '.join(f'{name}: string' for name in FEATURES)}, _seal: string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_ENVELOPE = f"items array<struct<{', '.join(f'{name}: string' for name in FEATURES)}, _seal: string>>, broken string"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace `body` by the six values as sent and `problems`, an array of (field, problem).
 
-    Works on batches and streams. The body is kept, as `rejected_body`, only where it has problems.
+    Works on batches and streams. The body is kept, as `rejected_body`, only where it has problems. One
+    beyond the JSON reader's limits, such as a thousand levels of nesting, counts as malformed.
     """
-    # Spark's JSON reader stops after the first value and would overlook trailing text. So the body
-    # is read as the first of two array items; the second is a seal that the body cannot contain.
+    # Spark's JSON reader stops after the first value and would overlook trailing text. So the body is
+    # read as the middle one of three array items; the others are a seal that the body cannot contain.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    items = F.col("_items")
-    is_object = (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["_seal"] == seal)
-    sent = {name: F.get(items, 0)[name] for name in FEATURES}
+    guard = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), guard, F.lit(","), "body", F.lit(","), guard, F.lit("]}"))
+    items = F.col("_envelope.items")
+    opening, request, closing = (F.get(items, i) for i in range(3))
+    is_sealed = (F.size(items) == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    is_object = is_sealed & request.isNotNull() & F.col("_envelope.broken").isNull()
+    sent = {name: request[name] for name in FEATURES}
 
     field_problems = F.array(*(_problem(name, _field_fault(name, sent[name])) for name in FEATURES))
     problems = F.when(is_object, F.array_compact(field_problems)).otherwise(
         F.array(_problem("body", F.lit("malformed")))
     )
     return (
-        requests.withColumn("_items", _once(F.from_json(sealed, _RAW_FIELDS, _STRICT_JSON)))
+        requests.withColumn("_envelope", _once(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)))
         .withColumns({name: _number(text) for name, text in sent.items()})
         .withColumn("problems", _once(problems))
         .withColumn("rejected_body", F.when(~is_valid(), F.col("body")))
-        .drop("_items", "body")
+        .drop("_envelope", "body")
     )
 
 
