@@ -1,6 +1,6 @@
 """The training procedure: build features, split by time, fit, evaluate, choose a threshold, save and report."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -107,6 +107,14 @@ class Contest:
             raise RuntimeError(f"the model saved at {path} scores {n_changed} test rows differently")
         return path
 
+    def log_entries(
+        self, run_id: str, source: str, artifacts: Mapping[str, str], more_metrics: Mapping[str, float]
+    ) -> DataFrame:
+        """The parameters and metrics of this contest, and its artefacts, as rows of the run log."""
+        params = {"data_source": source, "n_train": self.train.n}
+        metrics = {f"{kind}_pr_auc": area for kind, area in self.pr_auc.items()}
+        return run_entries(self.curve.sparkSession, run_id, params, {**metrics, **more_metrics}, artifacts)
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -131,14 +139,9 @@ class TrainingRun:
         return small_frame(contest.curve.sparkSession, rows.values(), Evaluation)
 
     def log_entries(self, run_id: str, **more_metrics: float) -> DataFrame:
-        """This run's parameters, metrics and artefacts as rows of the run log."""
-        return run_entries(
-            self.contest.curve.sparkSession,
-            run_id,
-            params={"data_source": self.source, "n_train": self.contest.train.n},
-            metrics={f"{kind}_pr_auc": area for kind, area in self.contest.pr_auc.items()} | more_metrics,
-            artifacts={"model": self.model_path, "report": self.report_path},
-        )
+        """This run as rows of the run log."""
+        artifacts = {"model": self.model_path, "report": self.report_path}
+        return self.contest.log_entries(run_id, self.source, artifacts, more_metrics)
 
 
 def train(
