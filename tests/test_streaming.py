@@ -1,5 +1,7 @@
 """Streams give the batch answer across batch boundaries, repeats, late rows and crashes."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -107,6 +109,18 @@ def test_a_flood_of_retries_is_thinned_before_it_reaches_the_stream_state(folder
     assert job.result().first().n == 100
 
 
+def test_a_watermark_bounds_the_remembered_ids(folders):
+    job = HealthMonitor(*folders, forget_after=timedelta(days=2))
+    calls = [(day, at(days=day), "/predict", 200, 1.0) for day in range(20)]
+    for delivery, records in {"first": calls[:10], "second": calls[9:]}.items():
+        land(job, "service_log", delivery, records)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    (seen_ids,) = (state for state in query.lastProgress.stateOperators if state.operatorName.startswith("dedupe"))
+    assert seen_ids.numRowsTotal <= 5
+    assert [row.n for row in job.result().collect()] == [1] * 20
+
+
 def test_outcomes_follow_the_latest_score_and_report_whichever_lands_first(folders):
     job = OutcomeMatcher(*folders)
     land(job, "prediction_log", "first", [(1, "m", at(days=2), 0.9)])

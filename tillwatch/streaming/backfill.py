@@ -4,13 +4,16 @@ The rows land unchanged in a few deliveries. The job catches up and stops after
 from its checkpoint for the next. Deliveries that an earlier run has made are not made again.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import EPOCH, moment
+from tillwatch.functions.clock import day_of
+from tillwatch.operators.quantiles import even_levels, exact_quantiles
+from tillwatch.session import side_by_side
 from tillwatch.sources import card_csv
 from tillwatch.sources.store import Versions
 from tillwatch.streaming.job import StreamJob
@@ -28,25 +31,27 @@ ARRIVAL_TIME = {
 
 
 def backfill(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver each named table in equal stretches of its arrival time, and return the job's result."""
-    parts = {name: _stretches(rows, ARRIVAL_TIME[name], deliveries) for name, rows in tables.items()}
+    """Deliver each named table in order of arrival, a run of days at a time, and return the job's result."""
+
+    def stretches(name: str) -> list[DataFrame]:
+        day = F.unix_date(day_of(ARRIVAL_TIME[name]))
+        return _divide(tables[name], day, tables[name].select(day), deliveries)
+
+    parts = dict(zip(tables, side_by_side(job.spark, stretches, tables), strict=True))
     return _deliver(job, parts, lambda rows, folder: rows.write.parquet(folder))
 
 
 def backfill_exports(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver stored card lines as the exports they came from, each one whole, and return the job's result."""
     turn = F.hash("file_name")
-    shares = [k / deliveries for k in range(1, deliveries + 1)]
-    limits = lines.select(turn.alias("turn")).distinct().agg(F.percentile_approx("turn", shares)).first()[0]
-    bounds = pairwise([float("-inf"), *sorted(set(limits or [0]))])
-    parts = [lines.where((turn > low) & (turn <= high)) for low, high in bounds]
+    parts = _divide(lines, turn, lines.select(turn).distinct(), deliveries)
     return _deliver(job, {"card_file": parts}, card_csv.write_exports)
 
 
-def _stretches(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    first, last = (edge or EPOCH for edge in rows.agg(F.min(time), F.max(time)).first())
-    inner = [F.col(time) < moment(first + (last - first) * k / count) for k in range(1, count)]
-    return [rows.where(~earlier & sooner) for earlier, sooner in pairwise([F.lit(False), *inner, F.lit(True)])]
+def _divide(rows: DataFrame, turn: Column, turns: DataFrame, count: int) -> list[DataFrame]:
+    """Cut the rows by `turn` at quantiles of `turns`. They are exact, so a resumed run cuts at the same places."""
+    limits = exact_quantiles(turns.toDF("turn"), ["turn"], even_levels(count)).get(("turn",), [0] * (count - 1))
+    return [rows.where((turn > low) & (turn <= high)) for low, high in pairwise([-math.inf, *limits, math.inf])]
 
 
 def _deliver(

@@ -1,11 +1,8 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -13,8 +10,13 @@ from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import SCHEMAS
 from tillwatch.sources.workspace import scratch_scope
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Seen ids may be kept for good, so state lives on disk and each batch uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass
@@ -51,14 +53,15 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.outputs.path}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # Repeats may come any time later, so seen ids are kept for good: on disk, not on the heap.
-        self.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+        # A query copies the session's settings as it starts, so the defaults are needed only for that moment.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
             return writer.start()
         finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""
@@ -76,17 +79,3 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(batch, batch_id)
-
-
-def first_sightings(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each non-null id once, over all batches.
-
-    On a stream, `dropDuplicates` sends every copy of an id to the same task. So each reading task
-    first drops the copies that lie close together, and a flood of retries never reaches the shuffle.
-    """
-
-    def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([id_column])

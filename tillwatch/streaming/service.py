@@ -1,13 +1,15 @@
-"""Streams around the scoring service: answering requests, watching their values, watching its health.
+"""Streams around the scoring service: answering requests, watching their values, watching its health."""
 
-None has a watermark, because a late row must still count and a repeat may come any time later.
-"""
-
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import day_of
+from tillwatch.functions.clock import day_of, length_in_micros, to_micros
 from tillwatch.models.artefact import FraudModel
 from tillwatch.operators.drift import DriftBaseline
 from tillwatch.operators.health import MAX_ERROR_RATE, period_health
@@ -15,18 +17,54 @@ from tillwatch.policy import REVIEW_THRESHOLD
 from tillwatch.sources.requests import parse_requests, rejected_requests, valid_requests
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import cached
-from tillwatch.streaming.job import StreamJob, first_sightings
+from tillwatch.streaming.job import StreamJob
+
+
+@dataclass
+class ServiceStream(StreamJob):
+    """A stream whose rows may be late or repeated.
+
+    By default a row counts however late it is, and its id is remembered for good. `forget_after` sets
+    a watermark that bounds that memory, at the price of ignoring rows that come later still.
+    """
+
+    forget_after: timedelta | None = field(default=None, kw_only=True)
+
+    def first_sightings(self, rows: DataFrame, id_column: str, time: str) -> DataFrame:
+        """Each non-null id once, over all batches.
+
+        On a stream, `dropDuplicates` sends every copy of an id to the same task. So each reading task
+        first drops the copies that lie close together, and a flood of retries never reaches the shuffle.
+        """
+
+        def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                yield chunk.take(np.unique(chunk[id_column], return_index=True)[1])
+
+        thinned = rows.mapInArrow(without_local_copies, rows.schema)
+        if self.forget_after is None:
+            return thinned.dropDuplicates([id_column])
+        return (
+            thinned.withColumn("_instant", F.timestamp_micros(to_micros(time)))
+            .withWatermark("_instant", f"{length_in_micros(self.forget_after)} microseconds")
+            .dropDuplicatesWithinWatermark([id_column])
+            .drop("_instant")
+        )
+
+    def requests(self) -> DataFrame:
+        """Each scoring request once, parsed."""
+        return parse_requests(self.first_sightings(self.landed("score_requests"), "request_id", "received_at"))
 
 
 @dataclass
-class RequestScorer(StreamJob):
+class RequestScorer(ServiceStream):
     """Answers each request once into `responses`; invalid ones go to `quarantine`."""
 
     model: FraudModel
     threshold: float = REVIEW_THRESHOLD
 
     def source(self) -> DataFrame:
-        return parse_requests(first_sightings(self.landed("score_requests"), "request_id"))
+        return self.requests()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -40,7 +78,7 @@ class RequestScorer(StreamJob):
 
 
 @dataclass
-class RequestDriftMonitor(StreamJob):
+class RequestDriftMonitor(ServiceStream):
     """Keeps each day's histogram of every feature as state, and upserts its stability index into `drift`."""
 
     baseline: DriftBaseline
@@ -50,7 +88,7 @@ class RequestDriftMonitor(StreamJob):
         return self.outputs.table("drift", key=["day", "feature"])
 
     def source(self) -> DataFrame:
-        requests = valid_requests(parse_requests(first_sightings(self.landed("score_requests"), "request_id")))
+        requests = valid_requests(self.requests())
         drift = self.baseline.compare(requests.withColumn("day", day_of("received_at")), ["day"])
         return drift.select("day", "feature", "n", "psi", "verdict", "alert")
 
@@ -62,7 +100,7 @@ class RequestDriftMonitor(StreamJob):
 
 
 @dataclass
-class HealthMonitor(StreamJob):
+class HealthMonitor(ServiceStream):
     """Upserts each five-minute period's rate, errors and latency into `health`."""
 
     max_error_rate: float = MAX_ERROR_RATE
@@ -72,7 +110,7 @@ class HealthMonitor(StreamJob):
         return self.outputs.table("health", key=["period_start"])
 
     def source(self) -> DataFrame:
-        calls = first_sightings(self.landed("service_log").drop("route"), "call_id")
+        calls = self.first_sightings(self.landed("service_log").drop("route"), "call_id", "called_at")
         return period_health(calls, max_error_rate=self.max_error_rate)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
