@@ -1,7 +1,8 @@
-"""Every job whose result SQL can state returns exactly that, on ordinary and on awkward tables."""
+"""Every job whose result SQL can state returns exactly that, on ordinary, awkward and bare tables."""
 
 import pytest
 
+from tests.bare_tables import KINDS, write_bare_tables
 from tests.support import assert_same_rows, in_background, run_sql
 from tillwatch.plans import (
     datasets,
@@ -82,9 +83,18 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "tiny_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["awkward_dir", "tiny_dir", *KINDS])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def data_dir(request, tables, tmp_path_factory):
+    if tables not in KINDS:
+        return request.getfixturevalue(tables)
+    folder = tmp_path_factory.mktemp("bare")
+    write_bare_tables(folder, tables)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +106,7 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_sql(job, data_dir, results):
+def test_job_matches_sql(job, tables, data_dir, results):
     expected = run_sql(STATED_IN_SQL[job], data_dir)
-    assert len(expected)
+    assert len(expected) or tables in KINDS
     assert_same_rows(results[job].result(), expected)

@@ -1,6 +1,6 @@
 """What the splitting and preprocessing jobs return, in DuckDB SQL."""
 
-from tillwatch.plans.inputs_sql import SPLIT_FEATURES, TIMELINE, feature_values
+from tillwatch.plans.inputs_sql import FEATURE_NAMES, SPLIT_FEATURES, TIMELINE, feature_values
 from tillwatch.policy import FEATURES
 
 INDEXED_SPLIT = f"""
@@ -57,9 +57,10 @@ WITH filled AS (
         coalesce(value, fill_value) AS used
     FROM ({feature_values(SPLIT_FEATURES)}) WHERE split = 'train'
 )
-SELECT feature, count(*) AS n_train, count(*) - count(value) AS n_missing, fill_value, favg(used) AS center,
-    if(min(used) = max(used), 1, stddev_pop(used)) AS spread
-FROM filled GROUP BY feature, fill_value
+SELECT feature, count(used) AS n_train, count(used) - count(value) AS n_missing,
+    coalesce(max(fill_value), 0) AS fill_value, coalesce(favg(used), 0) AS center,
+    if(min(used) < max(used), stddev_pop(used), 1) AS spread
+FROM ({FEATURE_NAMES}) LEFT JOIN filled USING (feature) GROUP BY feature
 """
 
 STANDARDISED_VALUES = f"""

@@ -1,7 +1,7 @@
 """What the exact drift jobs return, in DuckDB SQL."""
 
 from tillwatch.plans.evaluation_sql import SCORE_BIN
-from tillwatch.plans.inputs_sql import LEDGER_FEATURES, SPLIT_FEATURES, feature_values
+from tillwatch.plans.inputs_sql import FEATURE_NAMES, LEDGER_FEATURES, SPLIT_FEATURES, feature_values
 from tillwatch.plans.releases_sql import WEEKLY_RANKING
 from tillwatch.plans.serving_sql import VALID_REQUEST_VALUES
 
@@ -57,7 +57,8 @@ def stability_of(expected: str, actual: str) -> str:
 
 
 TRAIN_TEST_STABILITY = f"""
-SELECT feature, n_expected, n AS n_actual, psi, verdict FROM ({stability_of(TRAIN_VALUES, _TEST_VALUES)})
+SELECT feature, coalesce(n_expected, 0) AS n_expected, coalesce(n, 0) AS n_actual, psi, verdict
+FROM ({FEATURE_NAMES}) LEFT JOIN ({stability_of(TRAIN_VALUES, _TEST_VALUES)}) USING (feature)
 """
 
 TRAIN_TEST_HISTOGRAMS = f"""

@@ -120,9 +120,9 @@ WITH forms AS (
         ('count_all_rows', 'count_prior', count_base, all_rows),
         ('includes_current', 'spend_prior', spend_base, spend_closed),
         ('includes_current', 'count_prior', count_base, count_closed)
-    ], recursive := true) FROM forms
+    ], recursive := true) FROM (SELECT 1) LEFT JOIN forms ON true
 )
-SELECT variant, feature, count(*) AS n_rows, count(*) FILTER (base != other) AS n_mismatch,
+SELECT variant, feature, count(base) AS n_rows, count(*) FILTER (base != other) AS n_mismatch,
     round(max(abs(base - other)), 2) AS max_abs_diff, round(fsum(base), 2) AS base_total,
     round(fsum(other), 2) AS variant_total, n_mismatch = 0 AS agrees
 FROM compared GROUP BY variant, feature

@@ -1,5 +1,9 @@
 """The inputs that many jobs start from, in DuckDB SQL. History is found by plain self-joins."""
 
+from tillwatch.policy import FEATURES
+
+FEATURE_NAMES = f"SELECT unnest({list(FEATURES)}) AS feature"
+
 
 def _finite_payments(source: str) -> str:
     return f"""
@@ -28,9 +32,7 @@ def features_of(source: str) -> str:
 def feature_values(source: str) -> str:
     """One row per row of a query and feature, with the columns `feature` and `value`."""
     return f"""
-    SELECT *,
-        unnest(['amount', 'log_amount', 'hour', 'spend_prior', 'count_prior', 'txns_prior_lifetime']) AS feature,
-        unnest([amount, log_amount, hour, spend_prior, count_prior, txns_prior_lifetime]::DOUBLE[]) AS value
+    SELECT *, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS value
     FROM ({source})
     """
 
