@@ -6,6 +6,7 @@ only decides how work is shared out: operators that use blocks give the same exa
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -124,6 +125,16 @@ class Blocks:
         block = F.when(F.col("_is_split"), F.col("_passed").cast("int")).otherwise(0)
         return passed.withColumn(name, block).select(*dict.fromkeys([*rows.columns, name]))
 
+    def with_block_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of blocks that each row's key is cut into. The rows need only the key columns."""
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(1))
+        keys, *_ = self._scales
+        n_cuts = Counter(keys.rank(cut.key) for cut in self.cuts)
+        counts = constant([n_cuts[rank] + 1 for rank in range(keys.n_ranks)], "array<int>")
+        count = F.when(self.is_split, counts[F.col("_key_rank").cast("int")]).otherwise(1)
+        return _with_ranks(rows, {"_key_rank": (key_hash(self.keys), keys)}).select(*rows.columns, count.alias(name))
+
     def tier(self, block: str = BLOCK) -> Column:
         """A number that rises with the block number, but is shared by the blocks of one heavy tie."""
         *_, ties = self._scales

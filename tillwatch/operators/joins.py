@@ -21,15 +21,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a table with one row per key, of any size. `how` is an inner or a left kind of join.
 
-    Only the keys that are heavy in `rows` are salted: their rows are scattered by the column
-    `spread_by`, and their lookup rows are repeated to match. If `rows` are costly to compute, the heavy
-    keys are looked for in `like`, a stored table with the same keys.
+    Only the keys that are heavy in `rows` are salted, each in proportion to its size: their rows are
+    scattered by the column `spread_by`, and their lookup rows are repeated to match. If `rows` are costly
+    to compute, the heavy keys are looked for in `like`, a stored table with the same keys.
     """
     layout = Blocks.plan(rows if like is None else like, keys, spread_by)
-    salts = F.when(layout.is_split, layout.n_blocks).otherwise(1)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    scattered = layout.with_block_count(rows, "_salt").withColumn("_salt", F.pmod(F.hash(spread_by), "_salt"))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    repeated = lookup.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    repeated = layout.with_block_count(lookup.withColumns(same_types), "_salt").withColumn("_salt", every_salt)
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

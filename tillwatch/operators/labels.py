@@ -26,10 +26,10 @@ def standing_reports(feedback: DataFrame) -> DataFrame:
 def unusable_reports(feedback: DataFrame, txns: DataFrame) -> DataFrame:
     """Each report without a verdict or without a known transaction, once, with the reason."""
     known = txns.select("txn_id", F.lit(True).alias("_known"))
-    matched = lookup_join(feedback, known, ["txn_id"], "feedback_id", "left")
+    matched = lookup_join(feedback.distinct(), known, ["txn_id"], "feedback_id", "left", like=feedback)
     has_verdict = F.coalesce(is_label("is_fraud"), F.lit(False))
     reason = F.when(~has_verdict, "no verdict").when(F.col("_known").isNull(), "unknown transaction")
-    return matched.select(*feedback.columns, reason.alias("reason")).dropna(subset="reason").distinct()
+    return matched.select(*feedback.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def current_labels(

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows here are narrow and compress well, so even a small shuffle partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A training run cycles through several hundred generated classes; the default keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "1000",
