@@ -26,11 +26,6 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) <= sys.float_info.max, as_column(value))
 
 
-def cents(amount: Column | str) -> Column:
-    """A finite amount as whole cents, so that sums are exact in any order."""
-    return F.rint(finite(amount) * 100).cast("long")
-
-
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, taking a share of nothing as 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import length_in_micros, to_micros
-from tillwatch.functions.numbers import cents
 from tillwatch.operators.dominance import dominated_sums
-from tillwatch.operators.velocity import with_velocity
+from tillwatch.operators.money import Money
+from tillwatch.operators.velocity import Trailing, trailing_sums, velocity_terms
 from tillwatch.policy import MAX_LATENESS, VELOCITY_WINDOW
+from tillwatch.session import together
 
 
 def is_too_late(max_lateness: timedelta = MAX_LATENESS) -> Column:
@@ -19,27 +20,35 @@ def is_too_late(max_lateness: timedelta = MAX_LATENESS) -> Column:
 
 def with_known_velocity(txns: DataFrame, wanted: Column, window: timedelta = VELOCITY_WINDOW) -> DataFrame:
     """The `wanted` rows with `spend_prior` and `count_prior` over the payments that had arrived before them."""
-    known = _window_totals(txns, wanted, window, arrived_first=True)
-    velocity = {"spend_prior": F.coalesce("_cents", F.lit(0)) / 100, "count_prior": F.coalesce("_count", F.lit(0))}
-    return txns.where(wanted).join(known, "txn_id", "left").withColumns(velocity).drop("_cents", "_count")
+    money = Money.sized_for(txns)
+    terms = velocity_terms(money, "amount", "prior")
+    known = _window_totals(txns, terms, wanted, window, arrived_first=True)
+    matched = txns.where(wanted).join(known, "txn_id", "left").fillna(0, list(terms))
+    return matched.select(*txns.columns, money.joined("spend_prior").alias("spend_prior"), "count_prior")
 
 
 def arrival_skew(txns: DataFrame, window: timedelta = VELOCITY_WINDOW) -> DataFrame:
     """The rows whose window held payments that arrived after them, with the full and the known velocity."""
-    missed = _window_totals(txns, F.lit(True), window, arrived_first=False)
-    full = with_velocity(txns.select("txn_id", "card_id", "ts", "amount"), {"prior": window})
-    return full.join(missed, "txn_id").select(
-        "txn_id",
-        "card_id",
-        "count_prior",
-        "spend_prior",
-        (F.col("count_prior") - F.col("_count")).alias("count_known"),
-        ((cents("spend_prior") - F.col("_cents")) / 100).alias("spend_known"),
+    money = Money.sized_for(txns)
+    prior, missed, known = (velocity_terms(money, "amount", name) for name in ("prior", "missed", "known"))
+    full, late = together(
+        txns.sparkSession,
+        lambda: trailing_sums(txns, {name: Trailing(term, window) for name, term in prior.items()}),
+        lambda: _window_totals(txns, missed, F.lit(True), window, arrived_first=False),
+    )
+    rest = {name: F.col(whole) - F.col(part) for name, whole, part in zip(known, prior, missed, strict=True)}
+    return (
+        full.join(late, "txn_id")
+        .withColumns(rest)
+        .withColumns({name: money.joined(name) for name in ("spend_prior", "spend_known")})
+        .select("txn_id", "card_id", "count_prior", "spend_prior", "count_known", "spend_known")
     )
 
 
-def _window_totals(txns: DataFrame, wanted: Column, window: timedelta, arrived_first: bool) -> DataFrame:
-    """Cents and count of the payments in a row's window that arrived before it, or else after it.
+def _window_totals(
+    txns: DataFrame, terms: dict[str, Column], wanted: Column, window: timedelta, arrived_first: bool
+) -> DataFrame:
+    """Sum the terms of the payments in a row's window that arrived before it, or else after it.
 
     Each payment is a positive point at its time and a negative one a window later. Flipping the
     bits of the arrival axis reverses its order.
@@ -55,15 +64,14 @@ def _window_totals(txns: DataFrame, wanted: Column, window: timedelta, arrived_f
         directed(to_micros("arrived_at")).alias("y"),
         directed(F.col("txn_id")).alias("id"),
         wanted.alias("wanted"),
-        cents("amount").alias("_cents"),
+        *(F.coalesce(term, F.lit(0)).alias(name) for name, term in terms.items()),
     )
     points = payments.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumns(
         {
             "x": F.when(sign > 0, F.col("x")).otherwise(F.col("x") + length_in_micros(window)),
             "wanted": F.col("wanted") & (sign > 0),
-            "_cents": sign * F.coalesce("_cents", F.lit(0)),
-            "_count": sign * F.col("_cents").isNotNull().cast("long"),
+            **{name: sign * F.col(name) for name in terms},
         }
     )
-    totals = dominated_sums(points.drop("_sign"), ["_cents", "_count"])
-    return totals.select(directed(F.col("id")).alias("txn_id"), "_cents", "_count")
+    totals = dominated_sums(points.drop("_sign"), list(terms))
+    return totals.select(directed(F.col("id")).alias("txn_id"), *terms)

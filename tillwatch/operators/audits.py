@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import moment
-from tillwatch.functions.numbers import cents
 from tillwatch.operators.joins import lookup_join
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import materialise
@@ -55,17 +54,20 @@ def audit_look_ahead(
 def compare_features(base: DataFrame, variant: DataFrame, features: Sequence[str]) -> DataFrame:
     """Match two frames by `txn_id` and `compare_columns` of the same name. A row that one side lacks differs."""
     matched = _side(base, features, "base").join(_side(variant, features, "other"), "txn_id", "full")
-    return compare_columns(matched, {name: (F.col(f"base_{name}"), F.col(f"other_{name}")) for name in features})
+    return compare_columns(matched, {name: (f"base_{name}", f"other_{name}") for name in features})
 
 
-def compare_columns(rows: DataFrame, features: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """Report, per feature, the rows in which its base and its variant differ, and both totals in cents.
+def compare_columns(rows: DataFrame, features: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Report, per feature, the rows in which its base and its variant column differ, and both totals in cents.
 
     Equal totals alone prove little, since errors can cancel.
     """
 
     def total(value: Column) -> Column:
-        return F.sum(cents(value).cast("decimal(20,0)")) / 100
+        # Whole cents add up the same in any order. Only absurd values, which they can't hold, stay doubles.
+        cents = F.rint(value * 100).try_cast("long")
+        exact = F.zeroifnull(F.sum(cents.cast("decimal(20,0)")) / 100).cast("double")
+        return exact + F.sum(F.when(cents.isNull(), value).otherwise(0))
 
     def report(name: str, base: Column, variant: Column) -> dict[str, Column]:
         largest = F.max(F.abs(base - variant))
@@ -77,7 +79,7 @@ def compare_columns(rows: DataFrame, features: Mapping[str, tuple[Column, Column
             **{field: F.round(value, 2).cast("double") for field, value in amounts.items()},
         }
 
-    reports = [report(name, *sides) for name, sides in features.items()]
+    reports = [report(name, *map(F.col, sides)) for name, sides in features.items()]
     return _one_row_each(rows, reports).withColumn("agrees", F.col("n_mismatch") == 0)
 
 

@@ -6,7 +6,7 @@ rows are split into blocks, a payment leaves the span through a negative copy of
 span later, so no block ever needs another block's rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import length_in_micros, to_micros
-from tillwatch.functions.numbers import cents
+from tillwatch.functions.numbers import finite
+from tillwatch.operators.money import Money
 from tillwatch.operators.ordering import Ordering
 from tillwatch.policy import VELOCITY_WINDOW
 
@@ -85,6 +86,11 @@ def trailing_sums(
     return results.where(is_original).select(*columns)
 
 
+def velocity_terms(money: Money, amount: str, name: str) -> dict[str, Column]:
+    """The whole numbers that a payment adds to `spend_<name>` and `count_<name>`."""
+    return {**money.split(amount, f"spend_{name}"), f"count_{name}": finite(amount).isNotNull().cast("int")}
+
+
 def with_velocity(
     rows: DataFrame,
     windows: Mapping[str, timedelta] | None = None,
@@ -93,20 +99,23 @@ def with_velocity(
     time: Column | str = "ts",
     amount: str = "amount",
     tie: str | None = "txn_id",
+    closed: Collection[str] = (),
     row_count: str | None = None,
     also: Mapping[str, Trailing] | None = None,
 ) -> DataFrame:
     """Add `spend_<name>` and `count_<name>` of the key's finite amounts for each named window.
 
     The default is one window of 24 hours named "prior". A payment exactly one window earlier
-    counts; the row itself and rows with the same time don't. `row_count` and the further sums in
-    `also` come from the same shuffle; see `trailing_sums`.
+    counts; the row itself and rows with the same time don't, except in the windows named as `closed`.
+    `row_count` and the further sums in `also` come from the same shuffle; see `trailing_sums`.
     """
-    windows = windows or {"prior": VELOCITY_WINDOW}
-    spent = cents(amount)
-    sums = dict(also or {})
-    for name, length in windows.items():
-        sums[f"spend_{name}"] = Trailing(spent, length)
-        sums[f"count_{name}"] = Trailing(spent.isNotNull().cast("int"), length)
-    summed = trailing_sums(rows, sums, key=key, time=time, tie=tie, row_count=row_count)
-    return summed.withColumns({f"spend_{name}": F.col(f"spend_{name}") / 100 for name in windows})
+    windows, money = windows or {"prior": VELOCITY_WINDOW}, Money.sized_for(rows, amount)
+    sums = {
+        column: Trailing(term, length, name in closed)
+        for name, length in windows.items()
+        for column, term in velocity_terms(money, amount, name).items()
+    }
+    summed = trailing_sums(rows, {**sums, **(also or {})}, key=key, time=time, tie=tie, row_count=row_count)
+    spent = summed.withColumns({f"spend_{name}": money.joined(f"spend_{name}") for name in windows})
+    velocity = [f"{measure}_{name}" for name in windows for measure in ("spend", "count")]
+    return spent.select(*(column for column in summed.columns if column not in {*sums, *velocity}), *velocity)

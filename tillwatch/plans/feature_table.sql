@@ -29,7 +29,9 @@ moves AS (
         hour,
         amount,
         direction,
-        direction * CAST(rint(amount * 100) AS BIGINT) AS cents,
+        -- Whole cents add up exactly. The bulk of an absurd amount is kept apart, lest it overflow them.
+        IF(abs(amount) < 4294967296, 0, direction * (amount - amount % 4294967296)) AS bulk,
+        CAST(rint((direction * amount - bulk) * 100) AS BIGINT) AS cents,
         greatest(direction, 0) AS entries,
         paid_at + IF(direction = 1, 0, 86400000000) AS moved_at,
         IF(is_busy, moved_at DIV 60000000, 0) AS minute,
@@ -41,6 +43,7 @@ earlier_minutes AS (
     SELECT
         card_id,
         minute,
+        sum(sum(bulk)) OVER before AS carried_bulk,
         sum(sum(cents)) OVER before AS carried_cents,
         sum(sum(direction)) OVER before AS carried_count,
         sum(sum(entries)) OVER before AS carried_entries
@@ -57,6 +60,7 @@ running AS (
         hour,
         direction,
         coalesce(carried_entries, 0) + coalesce(sum(entries) OVER in_turn, 0) AS txns_prior_lifetime,
+        coalesce(carried_bulk, 0) + coalesce(sum(bulk) OVER strictly_before, 0) AS bulk_prior,
         coalesce(carried_cents, 0) + coalesce(sum(cents) OVER strictly_before, 0) AS cents_prior,
         coalesce(carried_count, 0) + coalesce(sum(direction) OVER strictly_before, 0) AS count_prior_24h
     FROM moves
@@ -77,7 +81,7 @@ SELECT
     amount,
     log1p(amount) AS log_amount,
     hour,
-    cents_prior / 100 AS spend_prior_24h,
+    bulk_prior + cents_prior / 100 AS spend_prior_24h,
     count_prior_24h,
     txns_prior_lifetime
 FROM running

@@ -4,11 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_of
-from tillwatch.functions.numbers import cents
 from tillwatch.operators.arrivals import arrival_skew
 from tillwatch.operators.audits import (
     LEAKY_CONTROLS,
@@ -23,6 +22,7 @@ from tillwatch.operators.joins import stacked
 from tillwatch.operators.ledger import feature_changes, winning_deliveries
 from tillwatch.operators.splits import TemporalSplit
 from tillwatch.operators.velocity import Trailing, with_velocity
+from tillwatch.policy import VELOCITY_WINDOW
 from tillwatch.session import together
 from tillwatch.sources.store import Outputs, Table
 from tillwatch.sources.tables import conform, read_table, table_path
@@ -110,24 +110,20 @@ def leakage_check(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] =
 def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how three common ways to get velocity slightly wrong differ from the standard form."""
     txns = read_ledger(spark, data_dir).drop("is_fraud")
-    spent = cents("amount")
-    other_sums = {
-        "all_rows": Trailing(F.lit(1)),
-        "closed_cents": Trailing(spent, closed=True),
-        "closed_count": Trailing(spent.isNotNull().cast("int"), closed=True),
-    }
+    windows = dict.fromkeys(["prior", "closed"], VELOCITY_WINDOW)
     exact, by_second = together(
-        spark, lambda: materialise(with_velocity(txns, also=other_sums)), lambda: with_whole_second_velocity(txns)
+        spark,
+        lambda: materialise(with_velocity(txns, windows, closed=["closed"], also={"all_rows": Trailing(F.lit(1))})),
+        lambda: with_whole_second_velocity(txns),
     )
 
-    def beside(spend: Column, count: Column) -> DataFrame:
-        sides = {"spend_prior": (F.col("spend_prior"), spend), "count_prior": (F.col("count_prior"), count)}
-        return compare_columns(exact, sides)
+    def beside(spend: str, count: str) -> DataFrame:
+        return compare_columns(exact, {"spend_prior": ("spend_prior", spend), "count_prior": ("count_prior", count)})
 
     reports = {
         "whole_seconds": compare_features(exact, by_second, VELOCITY_FEATURES),
-        "count_all_rows": beside(F.col("spend_prior"), F.col("all_rows")),
-        "includes_current": beside(F.col("closed_cents") / 100, F.col("closed_count")),
+        "count_all_rows": beside("spend_prior", "all_rows"),
+        "includes_current": beside("spend_closed", "count_closed"),
     }
     return stacked(reports, "variant")
 
