@@ -42,6 +42,13 @@ def test_the_ledger_stands_in_only_for_an_absent_or_empty_card_file(spark, tiny_
     assert (rows.count(), source) == (0, "card_file")
 
 
+def test_an_export_that_is_dropped_into_the_data_folder_is_used(spark, tmp_path):
+    (tmp_path / "card_file").mkdir()
+    (tmp_path / "card_file" / "export.csv").write_text(f"Time,V1\n{card_line()}\n")
+    rows, source = choose_source(spark, str(tmp_path))
+    assert (rows.collect(), source) == ([(2, 0, at(seconds=10), 12.5, 0)], "card_file")
+
+
 def test_invalid_lines_get_their_reason(spark):
     reasons = {
         "1,2,3": "wrong_field_count",

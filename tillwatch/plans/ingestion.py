@@ -9,7 +9,7 @@ from tillwatch.operators.ledger import merge_ledger, rejected_deliveries, winnin
 from tillwatch.sources import card_csv
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.transactions import choose_source
+from tillwatch.sources.transactions import choose_source, read_card_lines
 from tillwatch.sources.workspace import materialise
 
 
@@ -18,10 +18,10 @@ def load_card_file(
 ) -> DataFrame:
     """Validate card exports and store them as `transactions`, with invalid lines in `quarantine`.
 
-    The lines come from the `card_file` table, or from the CSV files at `csv_dir` if that is given.
+    The lines come from the data folder's `card_file`, or from the CSV files at `csv_dir` if that is given.
     """
     outputs = Outputs.at(spark, out_dir, "load_card_file")
-    lines = card_csv.read_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "card_file")
+    lines = card_csv.read_lines(spark, csv_dir) if csv_dir else read_card_lines(spark, data_dir)
     parsed = materialise(card_csv.parse_lines(lines))
     outputs.table("quarantine").replace(card_csv.quarantined(parsed))
     return outputs.table("transactions").replace(card_csv.transactions(parsed))

@@ -16,16 +16,29 @@ def read_ledger(spark: SparkSession, data_dir: str, mapping: Mapping[str, str] |
     return conform(spark.read.parquet(table_path(data_dir, "txns")), TRANSACTION_SCHEMA, mapping, "txns")
 
 
+def read_card_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the card exports: the table `card_file`, or else the CSV files in a folder of that name."""
+    if files.exists(spark, table_path(data_dir, CARD_FILE)):
+        return read_table(spark, data_dir, CARD_FILE)
+    return card_csv.read_lines(spark, f"{data_dir}/{CARD_FILE}")
+
+
 def read_card_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the card exports, parsed once."""
-    return card_csv.transactions(materialise(card_csv.parse_lines(read_table(spark, data_dir, "card_file"))))
+    return _valid_rows(read_card_lines(spark, data_dir))
 
 
 def choose_source(
     spark: SparkSession, data_dir: str, prefer_file: bool = True, mapping: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, str]:
     """Transactions and their source's name: the card exports if preferred and present, else the ledger."""
-    has_table = prefer_file and files.exists(spark, table_path(data_dir, "card_file"))
-    if has_table and not read_table(spark, data_dir, "card_file").isEmpty():
-        return conform(read_card_file(spark, data_dir), TRANSACTION_SCHEMA), CARD_FILE
+    places = (table_path(data_dir, CARD_FILE), f"{data_dir}/{CARD_FILE}")
+    if prefer_file and any(files.exists(spark, place) for place in places):
+        lines = read_card_lines(spark, data_dir)
+        if not lines.isEmpty():
+            return conform(_valid_rows(lines), TRANSACTION_SCHEMA), CARD_FILE
     return read_ledger(spark, data_dir, mapping), LEDGER
+
+
+def _valid_rows(lines: DataFrame) -> DataFrame:
+    return card_csv.transactions(materialise(card_csv.parse_lines(lines)))
