@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from tillwatch.models.anomaly import Autoencoder, PcaDetector
 from tillwatch.models.artefact import FraudModel, MissingModelError, deployed_model
 from tillwatch.models.bayesian import logistic_posterior
 from tillwatch.models.boosting import BoostedTrees
+from tillwatch.models.estimators import Mllib
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.logistic import Logistic
 from tillwatch.models.network import Descent, Network
@@ -95,6 +96,14 @@ def test_scores_ignore_test_labels_and_layout_and_survive_saving(spark, rows, da
     assert_same_rows(FraudModel.load(spark, out_dir).score(rows), model.score(rows))
 
 
+def test_an_mllib_classifier_is_validated_and_saved_like_any_learner(spark, rows, data, out_dir):
+    twin = Mllib(LogisticRegression(regParam=1 / N_TRAIN, standardization=False, tol=1e-12))
+    wrapped, own = compare_learners(data, [twin, Logistic()])
+    assert wrapped.merit == pytest.approx(own.merit, abs=1e-3)
+    forest = FraudModel.fit(data, Mllib(RandomForestClassifier(numTrees=3), balance="under"))
+    assert_same_rows(FraudModel.load(spark, forest.save(spark, out_dir)).score(rows), forest.score(rows))
+
+
 def test_early_stopping_is_trusted_only_with_enough_held_out_frauds(data, monkeypatch):
     def n_trees(learner):
         return FraudModel.fit(data, learner).classifier.trees.getNumTrees

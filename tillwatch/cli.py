@@ -5,28 +5,30 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tillwatch.plans import (
-    datasets,
-    drift,
-    evaluation,
-    features,
-    fitting,
-    ingestion,
-    releases,
-    selection,
-    serving,
-    streams,
-    training,
-)
 from tillwatch.policy import Costs
 from tillwatch.session import build_session
 
-_AREAS = (ingestion, features, datasets, fitting, training, selection, evaluation, releases, drift, serving, streams)
+# The modules of `tillwatch.plans` whose public functions are jobs, in the order in which the help lists them.
+_AREAS = (
+    "ingestion",
+    "features",
+    "datasets",
+    "fitting",
+    "training",
+    "cross_validation",
+    "selection",
+    "evaluation",
+    "releases",
+    "drift",
+    "serving",
+    "streams",
+)
 
 # How an option of each type is read, and its placeholder in the help.
 _READERS = {
@@ -44,7 +46,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: job
-        for area in _AREAS
+        for area in (import_module(f"tillwatch.plans.{name}") for name in _AREAS)
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }

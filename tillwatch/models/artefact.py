@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.verdicts import decision
 from tillwatch.models.boosting import TreeClassifier
+from tillwatch.models.estimators import MllibClassifier
 from tillwatch.models.learning import Classifier, Learner, PreparedFolds, fit_one
 from tillwatch.models.logistic import LinearClassifier
 from tillwatch.models.neural import NeuralClassifier
@@ -21,7 +22,7 @@ from tillwatch.sources.tables import read_table, table_path
 
 MANIFEST = "model.json"
 
-_CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, TreeClassifier, NeuralClassifier)}
+_CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, TreeClassifier, NeuralClassifier, MllibClassifier)}
 
 
 class MissingModelError(RuntimeError):

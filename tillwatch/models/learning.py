@@ -11,8 +11,10 @@ from tillwatch.functions.numbers import constant, finite
 from tillwatch.models.preprocessing import fit_per_fold, scaled_name, transform_per_fold
 from tillwatch.operators.balancing import Balancer, ClassCounts
 from tillwatch.operators.splits import TRAIN, Folds
+from tillwatch.operators.synthetic import synthetic_frauds
 from tillwatch.policy import FEATURES
-from tillwatch.session import together
+from tillwatch.session import side_by_side, together
+from tillwatch.sources.workspace import materialise
 
 
 class PreparedFolds:
@@ -59,8 +61,16 @@ class PreparedFolds:
         remedy = fit.learner.balance, fit.learner.seed
         return self.shared(("counts", *remedy), lambda: self.balancer.resampled_counts(*remedy))[fit.fold]
 
-    def add_train_rows(self, rows: DataFrame) -> None:
-        """Extend the folds by standardised rows that name their `fold`, such as synthetic ones."""
+    def add_synthetic_frauds(self, seed: int) -> None:
+        """Balance each fold by SMOTE on its own training rows. A synthetic row carries the id of its base."""
+
+        def synthesise(fold: int) -> DataFrame:
+            made = synthetic_frauds(self.train.where(F.col("fold") == fold), self.inputs, seed=seed)
+            values = (f"features[{i}] AS `{name}`" for i, name in enumerate(self.inputs))
+            return made.selectExpr(f"{fold} AS fold", "base_txn_id AS txn_id", "1 AS is_fraud", *values)
+
+        parts = side_by_side(self.train.sparkSession, synthesise, range(self.folds.count))
+        rows = materialise(reduce(DataFrame.union, parts))
         extended = self.scaled.rows.unionByName(rows.withColumn("fold_role", F.lit(TRAIN)), allowMissingColumns=True)
         self.scaled = Folds(extended, self.folds.count)
         self.balancer = Balancer.of(self.scaled)
