@@ -122,6 +122,15 @@ def test_the_network_keeps_its_best_epoch_and_survives_saving(spark, data, out_d
     assert by_hand.average_precision(scores.is_fraud, scores.score) == pytest.approx(max(history))
 
 
+def test_very_rare_frauds_weigh_as_much_on_the_network_as_all_other_rows(spark):
+    rng, labels = np.random.default_rng(12), (np.arange(12_000) % 300 == 0).astype("int32")
+    local = pd.DataFrame({"txn_id": range(12_000), "is_fraud": labels, "x": rng.normal(2 * labels)})
+    stages = Folds.single(spark.createDataFrame(local), F.col("txn_id") < 9000)
+    classifier, _ = NeuralNet(max_epochs=1).train(stages, ["x"])
+    legitimate, fraud = fetch(classifier.score(stages.train)).groupby("is_fraud").score.mean()
+    assert (legitimate + fraud) / 2 == pytest.approx(0.5, abs=0.05) and fraud - legitimate > 0.4
+
+
 @pytest.mark.parametrize("supervised", [True, False])
 def test_backpropagation_equals_numerical_differentiation(supervised):
     rng = np.random.default_rng(7)

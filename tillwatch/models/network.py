@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.chance import shuffle_key
 from tillwatch.policy import SEED
 from tillwatch.sources.workspace import sharded
 
@@ -28,6 +29,11 @@ SHARD_ROWS = 2**18
 # Batches grow on large shards, since further steps between two averagings add time but no quality.
 MAX_STEPS_PER_EPOCH = 500
 
+# With a few very heavy rows, most batches hold none of them, and Adam scales those one-sided gradients up
+# to full steps. So a heavy row is dealt out as lighter copies, which leaves the loss as it is.
+WEIGHT_PER_COPY = 2.0
+MAX_COPIES = 1000
+
 # The slope of the rectifier below zero. It keeps the units of a narrow layer from dying.
 LEAK = 0.01
 
@@ -94,10 +100,16 @@ class Descent:
         With a row `weight` the network learns the log-odds of `is_fraud`. Without one it learns to
         reproduce its inputs under squared error.
         """
-        supervision = [] if weight is None else [F.col("is_fraud"), weight]
-        values = [column.cast("float") for column in (*map(F.col, inputs), *supervision)]
-        narrow = rows.select("txn_id", *(value.alias(f"_{i}") for i, value in enumerate(values)))
-        shards = sharded(narrow, max(MIN_SHARDS, n_rows // SHARD_ROWS), "txn_id")
+        values = list(map(F.col, inputs))
+        if weight is None:
+            rows = rows.withColumn("_copy", F.lit(1))
+        else:
+            copies = F.least(F.ceil(weight / WEIGHT_PER_COPY), F.lit(MAX_COPIES))
+            rows = rows.where(weight > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+            values += [F.col("is_fraud"), weight / copies]
+        floats = (value.cast("float").alias(f"_{i}") for i, value in enumerate(values))
+        narrow = rows.select(shuffle_key("shards", self.seed, "txn_id", "_copy").alias("_id"), *floats)
+        shards = sharded(narrow, max(MIN_SHARDS, n_rows // SHARD_ROWS), "_id")
         for epoch in count():
             network = self._epoch(network, shards, epoch)
             yield network

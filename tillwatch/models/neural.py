@@ -19,7 +19,7 @@ from tillwatch.policy import FIT_SHARE, SEED
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import materialise
 
-BATCH_SIZE = 64
+BATCH_SIZE = 128
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class NeuralNet:
     """Settings of a dense network that trains until `patience` epochs bring no higher validation PR-AUC."""
 
     hidden_widths: tuple[int, ...] = (128, 64)
-    learning_rate: float = 1e-3
+    learning_rate: float = 3e-3
     weight_decay: float = 1e-4
     dropout: float = 0.3
     max_epochs: int = 40
