@@ -23,9 +23,9 @@ from tillwatch.models.network import Descent, Network
 from tillwatch.models.neural import NeuralNet
 from tillwatch.models.preprocessing import Preprocessor
 from tillwatch.models.tuning import TREE_SPACE, compare_searches
-from tillwatch.models.validation import Candidate, best_candidate, compare_learners
+from tillwatch.models.validation import Candidate, best_candidate, compare_learners, in_every_fold
 from tillwatch.operators.balancing import MissingClassError
-from tillwatch.operators.splits import Folds
+from tillwatch.operators.splits import Folds, walk_forward
 from tillwatch.policy import FEATURES
 from tillwatch.sources.records import small_frame
 from tillwatch.sources.workspace import materialise
@@ -182,6 +182,16 @@ def test_a_fold_that_lacks_a_class_scores_zero_beside_folds_that_do_not(rows):
     assert [[area > 0 for area in candidate.fold_merits] for candidate in candidates] == [[True, False]] * 2
 
 
+def test_trees_that_are_scored_together_score_as_each_does_alone(rows):
+    data = PreparedFolds.for_validation(walk_forward(rows, 2))
+    fits = in_every_fold(data, [BoostedTrees(max_depth=depth, max_rounds=2) for depth in (1, 3)])
+    classifiers = BoostedTrees.fit_all(data, fits)
+    scored = BoostedTrees.score_all(data.valid, [fit.fold for fit in fits], classifiers)
+    for position, (fit, classifier) in enumerate(zip(fits, classifiers, strict=True)):
+        alone = classifier.score(data.valid.where(F.col("fold") == fit.fold))
+        assert_same_rows(scored.where(F.col("fit") == position).drop("fit"), alone)
+
+
 def test_learners_can_be_compared_by_another_merit(data):
     candidates = compare_learners(data, [Logistic(), Logistic(balance="none")], lambda outcome: -outcome.brier)
     assert best_candidate(candidates).learner.balance == "none"

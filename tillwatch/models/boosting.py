@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
-from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
+from tillwatch.models.learning import Fit, PreparedFolds, score_fold_by_fold
 from tillwatch.operators.balancing import ClassCounts
 from tillwatch.operators.quantiles import even_levels
 from tillwatch.policy import SEED
@@ -51,9 +51,15 @@ class TreeClassifier:
     trees: GBTClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
-        binned = _binned(rows, self.inputs, self.edges)
-        predicted = self.trees.transform(binned.withColumn("_x", _bin_vector(self.inputs)))
-        return predicted.select(*rows.columns, vector_to_array("_probability")[1].alias("score"))
+        return self.score_bins(self.with_bins(rows)).select(*rows.columns, "score")
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add the vector of bin numbers that the trees read."""
+        return _binned(rows, self.inputs, self.edges).select(*rows.columns, _bin_vector(self.inputs).alias("_x"))
+
+    def score_bins(self, binned: DataFrame) -> DataFrame:
+        """Add `score` to rows from `with_bins`."""
+        return self.trees.transform(binned).withColumn("score", vector_to_array("_probability")[1]).drop("_probability")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.trees.write().session(spark).save(f"{folder}/trees")
@@ -102,7 +108,9 @@ class BoostedTrees:
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[TreeClassifier]) -> DataFrame:
-        return score_one_by_one(rows, folds, classifiers)
+        """All fits on a fold have the same edges, so its rows are binned once."""
+        by_fold, scorers = dict(zip(folds, classifiers, strict=True)), [each.score_bins for each in classifiers]
+        return score_fold_by_fold(rows, folds, scorers, lambda own, fold: by_fold[fold].with_bins(own))
 
     def _cells(self, data: PreparedFolds, fit: Fit, edges: Edges) -> DataFrame:
         counts = data.fitted_counts(fit)

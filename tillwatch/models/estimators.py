@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
+from tillwatch.models.learning import Fit, PreparedFolds, score_fold_by_fold
 from tillwatch.policy import SEED
 from tillwatch.session import side_by_side
 
@@ -58,4 +58,4 @@ class Mllib:
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[MllibClassifier]) -> DataFrame:
-        return score_one_by_one(rows, folds, classifiers)
+        return score_fold_by_fold(rows, folds, [classifier.score for classifier in classifiers])

@@ -134,10 +134,20 @@ def once_per_fit(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
     return rows.withColumn("fit", F.explode(F.get(constant(fits_of_fold, "array<array<int>>"), "fold")))
 
 
-def score_one_by_one(rows: DataFrame, folds: Sequence[int], classifiers: Sequence[Classifier]) -> DataFrame:
-    """`Learner.score_all` for classifiers that can't share one expression."""
-    parts = [
-        classifier.score(rows.where(F.col("fold") == fold)).withColumn("fit", F.lit(fit))
-        for fit, (fold, classifier) in enumerate(zip(folds, classifiers, strict=True))
-    ]
-    return reduce(DataFrame.union, parts)
+def score_fold_by_fold(
+    rows: DataFrame,
+    folds: Sequence[int],
+    scorers: Sequence[Callable[[DataFrame], DataFrame]],
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, fold: rows,
+) -> DataFrame:
+    """`Learner.score_all` for models that each add their own `score`. Each fold is read and prepared only once."""
+
+    def scores_of(fold: int) -> DataFrame:
+        own_fits = [fit for fit, own in enumerate(folds) if own == fold]
+        scored = prepare(rows.where(F.col("fold") == fold), fold)
+        for fit in own_fits:
+            scored = scorers[fit](scored).withColumnRenamed("score", f"_score_{fit}")
+        pairs = ", ".join(f"struct({fit} AS fit, _score_{fit} AS score)" for fit in own_fits)
+        return scored.select(*rows.columns, F.expr(f"inline(array({pairs}))"))
+
+    return reduce(DataFrame.union, map(scores_of, sorted(set(folds))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sigmoid
-from tillwatch.models.learning import Fit, PreparedFolds, score_one_by_one
+from tillwatch.models.learning import Fit, PreparedFolds, score_fold_by_fold
 from tillwatch.models.network import Descent, Network, apply_networks
 from tillwatch.operators.balancing import Balancer, count_classes
 from tillwatch.operators.ranking import ranking_metrics
@@ -66,7 +66,7 @@ class NeuralNet:
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[NeuralClassifier]) -> DataFrame:
-        return score_one_by_one(rows, folds, classifiers)
+        return score_fold_by_fold(rows, folds, [classifier.score for classifier in classifiers])
 
     def train(self, stages: Folds, inputs: Sequence[str]) -> tuple[NeuralClassifier, list[float]]:
         """The best epoch's classifier and every epoch's PR-AUC, for a single fold of standardised rows.
