@@ -10,14 +10,16 @@ from tillwatch.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving, which must not affect any result."""
+    """A local session that retries failed tasks. Its time zone has daylight saving, which must change no result."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, on which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
