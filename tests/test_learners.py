@@ -66,6 +66,11 @@ def test_preprocessing_uses_the_exact_median_and_the_population_deviation(spark)
     ]
 
 
+def test_a_feature_whose_variance_overflows_is_named(spark):
+    with pytest.raises(ValueError, match="amount can't be scaled"):
+        Preprocessor.fit(small_frame(spark, [(1.0,), (1e300,)], "amount double"), ["amount"])
+
+
 @pytest.mark.parametrize("penalty", [1, 10_000])
 def test_logistic_fit_is_the_minimum_that_mllib_finds(data, penalty):
     weighted = VectorAssembler(inputCols=data.inputs, outputCol="features").transform(data.train)

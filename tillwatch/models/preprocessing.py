@@ -109,6 +109,8 @@ def _filled_scaling(feature: str, moments: Row, fill: float) -> Scaling:
         return Scaling(feature, n, missing, fill, fill)
     if moments.low == moments.high:
         return Scaling(feature, n, missing, moments.low, moments.low)
+    if not math.isfinite(moments.variance):
+        raise ValueError(f"{feature} can't be scaled: its values run from {moments.low:g} to {moments.high:g}")
     center = moments.mean + (fill - moments.mean) * missing / n
     squares = moments.present * (moments.variance + (moments.mean - center) ** 2) + missing * (fill - center) ** 2
     return Scaling(feature, n, missing, fill, center, math.sqrt(squares / n))
