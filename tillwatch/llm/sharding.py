@@ -4,6 +4,9 @@ This is vector bin packing by the dot-product rule: largest first, each group go
 remaining capacity has the highest dot product with the group's own demand. That rule is sequential, so
 it is applied in levels. Tasks pack their own groups into parcels, those are packed into larger parcels
 until a bounded number is left, and only the totals of these last ones are packed into the shards.
+
+The rule can only balance items that differ. So a parcel holds items that are largest in the same
+dimension, and parcels come in all sizes, of which the smallest fill the last gaps.
 """
 
 import numpy as np
@@ -18,7 +21,7 @@ from tillwatch.sources.workspace import materialise
 RECORD_OVERHEAD = 16
 DIMENSIONS = ("bytes", "tokens", "rows")
 
-# One task fills this many parcels, with about FAN_IN items each at most.
+# One task fills this many parcels. A level has at most FAN_IN items for each of its parcels.
 PARCELS_PER_LANE = 128
 FAN_IN = 256
 
@@ -61,7 +64,7 @@ def assign_shards(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).alias("number"),
     )
     tokens = word_count(whole_text()) if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
-    sized = docs.select(part.alias("part"), record_size().alias("bytes"), tokens.alias("tokens"), F.lit(1).alias("rows"))
+    sized = docs.select(part, record_size(), tokens, F.lit(1)).toDF("part", *DIMENSIONS)
     parts = materialise(sized.groupBy("part").agg(*_sums()))
     n_items, *totals = (total or 0 for total in parts.agg(F.count("*"), *_sums()).first())
 
@@ -92,16 +95,16 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def pack(sizes: np.ndarray, scale: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+def pack(sizes: np.ndarray, scale: np.ndarray, capacities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item, and the number of rows that its bin held before it.
 
-    `sizes` has one column for each of the `DIMENSIONS`, which `scale` makes comparable. All bins have the
-    same capacity, and together just hold the items. Bins without room for an item's bytes are passed
-    over; if that leaves none, the item goes where the most bytes are free.
+    `sizes` has one column for each of the `DIMENSIONS`, which `scale` makes comparable. The bins'
+    `capacities` are relative; together they just hold the items. Bins without room for an item's bytes
+    are passed over; if that leaves none, the item goes where the most bytes are free.
     """
     demands = sizes / scale
-    room = np.tile(demands.sum(axis=0) / n_bins, (n_bins, 1))
-    free_bytes, n_rows = room[:, 0], [0] * n_bins
+    room = np.outer(capacities / capacities.sum(), demands.sum(axis=0))
+    free_bytes, n_rows = room[:, 0], [0] * len(capacities)
     bins, offsets = np.zeros((2, len(sizes)), np.int64)
     for item in np.argsort(-demands.sum(axis=1), kind="stable").tolist():
         demand = demands[item]
@@ -118,29 +121,32 @@ def pack(sizes: np.ndarray, scale: np.ndarray, n_bins: int) -> tuple[np.ndarray,
 def _place(items: DataFrame, n_items: int, scale: np.ndarray, n_shards: int, last_parcels: int) -> DataFrame:
     """The `shard` and first `slot` of each `item`. There are at most `n_items`."""
     is_last = n_items <= FAN_IN * last_parcels
-    n_lanes = (last_parcels if is_last else n_items // FAN_IN) // PARCELS_PER_LANE + 1
-    lanes = items.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(n_lanes))).groupBy("lane")
+    n_kinds = len(DIMENSIONS)
+    n_lanes = (last_parcels if is_last else n_items // FAN_IN) // (n_kinds * PARCELS_PER_LANE) + 1
+    demand = F.array(*(F.col(name) / total for name, total in zip(DIMENSIONS, scale.tolist(), strict=True)))
+    kind = F.array_position(demand, F.array_max(demand)) - 1
+    lanes = items.withColumn("lane", kind * n_lanes + F.pmod(F.xxhash64("item"), F.lit(n_lanes))).groupBy("lane")
     schema = ", ".join(f"{name} bigint" for name in ("item", *DIMENSIONS, "parcel", "offset"))
     packed = materialise(lanes.applyInArrow(lambda lane: _pack_lane(lane, scale), schema))
     parcels = packed.groupBy(F.col("parcel").alias("item")).agg(*_sums())
     if is_last:
         placed = F.broadcast(_pack_shards(parcels, scale, n_shards))
     else:
-        placed = _place(parcels, n_lanes * PARCELS_PER_LANE, scale, n_shards, last_parcels)
+        placed = _place(parcels, n_kinds * n_lanes * PARCELS_PER_LANE, scale, n_shards, last_parcels)
     joined = packed.join(placed.withColumnRenamed("item", "parcel"), "parcel")
     return joined.select("item", "shard", (F.col("slot") + F.col("offset")).alias("slot"))
 
 
 def _pack_lane(lane: pa.Table, scale: np.ndarray) -> pa.Table:
     items = lane.sort_by("item")
-    bins, offsets = pack(_sizes(items), scale, PARCELS_PER_LANE)
+    bins, offsets = pack(_sizes(items), scale, np.arange(PARCELS_PER_LANE, 0, -1))
     parcels = items["lane"].to_numpy() * PARCELS_PER_LANE + bins
     return items.drop_columns("lane").append_column("parcel", [parcels]).append_column("offset", [offsets])
 
 
 def _pack_shards(parcels: DataFrame, scale: np.ndarray, n_shards: int) -> DataFrame:
     totals = parcels.toArrow().sort_by("item")
-    shards, slots = pack(_sizes(totals), scale, n_shards)
+    shards, slots = pack(_sizes(totals), scale, np.ones(n_shards))
     plan = pa.table({"item": totals["item"], "shard": shards.astype(np.int32), "slot": slots})
     return parcels.sparkSession.createDataFrame(plan)
 
