@@ -60,10 +60,11 @@ def test_ownership_separates_examples_from_live_keys(spark):
         "password = changeme1": [("owner1", "repo0")],
     }
     rows = [(text, *holder) for text, holders in holdings.items() for holder in holders]
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, who string, repo string")
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "text", "who", "repo"])
     scanned = scan_secrets(docs, repository="repo", owner="who").select("text", F.inline("secrets"))
     verdicts = {row.text: (row.n_repositories, row.n_owners, row.verdict) for row in scanned.collect()}
-    assert [verdicts[text] for text in holdings] == [(6, 4, "example"), (7, 1, "live"), (2, 2, "shared"), (1, 1, "placeholder")]
+    expected = [(6, 4, "example"), (7, 1, "live"), (2, 2, "shared"), (1, 1, "placeholder")]
+    assert [verdicts[text] for text in holdings] == expected
 
 
 def test_further_kinds_are_found(spark):

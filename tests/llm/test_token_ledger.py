@@ -25,7 +25,8 @@ OTHER_LIBRARY = tokenizers.Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 def fresh_count(docs) -> dict:
     sums = [Counter(), Counter(), Counter()]
     for _, text, source, lang in docs:
-        for total, amount in zip(sums, (1, len((text or "").encode()), len(OTHER_LIBRARY.encode(text or ""))), strict=True):
+        amounts = (1, len((text or "").encode()), len(OTHER_LIBRARY.encode(text or "")))
+        for total, amount in zip(sums, amounts, strict=True):
             total[source, lang] += amount
     return {group: tuple(total[group] for total in sums) for group in sums[0]}
 

@@ -5,7 +5,7 @@ task pairs these with the right halves, so the shuffle grows with the square roo
 Pairs whose parity bitmaps prove them too far apart never leave the task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -155,9 +155,10 @@ class _Tiles:
         apart = np.abs(self.size[a] - self.size[b])
         shapes = self.width[a] << 32 | self.width[b]
         for shape in np.unique(shapes).tolist():
-            alike, widths = np.flatnonzero(shapes == shape), divmod(shape, 2**32)
-            ours, theirs = (self._folded(rows[alike], own, min(widths)) for rows, own in zip((a, b), widths, strict=True))
-            apart[alike] = np.maximum(apart[alike], np.bitwise_count(ours ^ theirs).sum(axis=1, dtype=np.int64))
+            alike, (width_a, width_b) = np.flatnonzero(shapes == shape), divmod(shape, 2**32)
+            width = min(width_a, width_b)
+            differing = self._folded(a[alike], width_a, width) ^ self._folded(b[alike], width_b, width)
+            apart[alike] = np.maximum(apart[alike], np.bitwise_count(differing).sum(axis=1, dtype=np.int64))
         shared, whole = self.similarity.ratio
         is_close = apart * (whole + shared) <= (self.size[a] + self.size[b]) * (whole - shared)
         return a[is_close], b[is_close]
@@ -167,7 +168,7 @@ class _Tiles:
         return bitmaps if own_width == width else np.bitwise_xor.reduce(bitmaps.reshape(len(rows), -1, width), axis=1)
 
 
-def _in_tiles(rows: DataFrame, find, similarity: Similarity) -> DataFrame:
+def _in_tiles(rows: DataFrame, find: Callable[[_Tiles], Iterator[tuple]], similarity: Similarity) -> DataFrame:
     """The pairs that a method of `_Tiles` finds. Many small tiles are handled in one call."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ Every node joins its neighbour of lowest hash, which merges a steady share of th
 even along a chain. Levels repeat until what is left of the graph has a bounded size.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,7 +42,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
     return materialise(joined.select("node", F.coalesce("component", "cluster").alias("component")))
 
 
-def _label(batches):
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hang the higher root of every link under the lower one and shorten the paths, until no link joins two trees."""
     ends = np.hstack([np.empty((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)])
     nodes, numbered = np.unique(ends, return_inverse=True)

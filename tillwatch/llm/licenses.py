@@ -29,7 +29,13 @@ SLACK_SHARE = 1 / 8
 MAX_TEMPLATE_WORDS = 2_000_000
 
 _MATCH = pa.struct(
-    {"label": pa.string(), "template": pa.int32(), "first_word": pa.int64(), "end_word": pa.int64(), "score": pa.float64()}
+    {
+        "label": pa.string(),
+        "template": pa.int32(),
+        "first_word": pa.int64(),
+        "end_word": pa.int64(),
+        "score": pa.float64(),
+    }
 )
 _SCAN = (
     "n_words bigint, licenses array<string>, "
@@ -130,14 +136,15 @@ class LicenseIndex:
         phrase_places = [nearest(*phrase) for phrase in key_phrases]
         if None in phrase_places:
             return None
-        found = [(place, word) for offset, word in enumerate(expected) if (place := nearest(offset, [word])) is not None]
+        found = [(place, word) for n, word in enumerate(expected) if (place := nearest(n, [word])) is not None]
         score = sum(self.idf[word] for _, word in found) / sum(self.idf[word] for word in expected)
         match = Match(label, template, min(found)[0], max(found)[0] + 1, score)
         return (phrase_places[0], match) if score >= self.min_score else None
 
 
 def _wording(template: Template) -> _Wording:
-    words, *phrases = (text.encode().translate(BY_PUNCTUATION).split() for text in (template.text, *template.key_phrases))
+    texts = (template.text, *template.key_phrases)
+    words, *phrases = (text.encode().translate(BY_PUNCTUATION).split() for text in texts)
     located = [(next(_offsets(phrase, words), None), phrase) for phrase in phrases or [words]]
     if any(offset is None or not phrase for offset, phrase in located):
         raise ValueError(f"a template of {template.label} is empty or lacks one of its own key phrases")

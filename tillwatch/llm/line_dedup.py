@@ -40,7 +40,8 @@ def drop_repeated_lines(
     if min_docs < 2:
         raise ValueError("a line repeats only if at least 2 documents hold it")
     keyed = map_texts(partial(_line_digests, min_chars), "array<struct<line int, digest binary>>", whole_text())
-    lines = materialise(docs.select("doc_id", row_key(), keyed.alias("keyed")).select("*", F.inline("keyed")).drop("keyed"))
+    by_document = docs.select("doc_id", row_key(), keyed.alias("lines"))
+    lines = materialise(by_document.select("doc_id", ROW_KEY, F.inline("lines")))
     suspects = materialise(RepeatFilter.sized_for(lines).suspects(lines, F.xxhash64("digest"), max_broadcast_bytes))
     repeated = (
         suspects.groupBy("digest")

@@ -161,7 +161,7 @@ def period_slots(spark: SparkSession, quotas: list[int]) -> list[list[int]]:
             return F.when(owed[stream] > 0, F.when(_release(block, owed[stream], period) <= slot, offer))
 
         def award(winner: Column) -> Column:
-            return F.transform(taken, lambda slots, n: F.when(n == winner, F.array_append(slots, slot)).otherwise(slots))
+            return F.transform(taken, lambda own, n: F.when(n == winner, F.array_append(own, slot)).otherwise(own))
 
         return let(F.array_min(F.transform(taken, bid))["stream"], award)
 

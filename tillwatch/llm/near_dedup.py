@@ -63,8 +63,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFra
     if not more_links.isEmpty():
         components = connected_components(links.union(more_links))
 
-    component = F.coalesce("component", "node").alias("component")
-    labelled = materialise(sets.join(components, "node", "left").select("digest", "node", "first_id", "n_rows", component))
+    labelled = sets.select("digest", "node", "first_id", "n_rows").join(components, "node", "left")
+    labelled = materialise(labelled.withColumn("component", F.coalesce("component", "node")))
     totals = labelled.groupBy("component").agg(F.min("first_id").alias("lowest"), F.sum("n_rows").alias("size"))
     by_set = lookup_join(labelled.select("digest", "node", "component"), totals, ["component"], "node", "inner")
     rows = signed.select("doc_id", ROW_KEY, "digest", "n_shingles", F.xxhash64(ROW_KEY).alias("scatter"))
