@@ -39,8 +39,9 @@ def _repeat_words(words: Column) -> Column:
         new_words = F.transform(places, lambda place, n: F.least(place - F.get(places, n - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    starts = F.sequence(F.lit(1), F.size(words) - PHRASE_WORDS + 1)
-    phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, PHRASE_WORDS)))
+    # Words are picked one by one because `slice` copies the whole array at every call.
+    starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
+    phrases = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + n] for n in range(PHRASE_WORDS))))
     return F.when(F.size(words) > PHRASE_WORDS, let(phrases, covered)).otherwise(0).cast("long")
 
 
