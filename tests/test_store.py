@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.session import together
-from tillwatch.sources import files
+from tillwatch.sources import files, store
 from tillwatch.sources.records import collect_small, small_frame
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import materialise, scratch_scope, shared_folder
@@ -44,6 +44,20 @@ def test_a_repeated_batch_is_stored_once_and_hidden_from_itself(spark, out_dir):
     assert (table.read().count(), table.read_before(1, like=rows).count()) == (2, 1)
 
 
+@pytest.mark.parametrize("key", [(), ["key"]])
+def test_a_table_keeps_few_folders_and_is_not_listed_as_batches_accumulate(spark, out_dir, monkeypatch, key):
+    monkeypatch.setattr(store, "PARTS_PER_TIER", 3)
+    table, find, patterns = Table(spark, out_dir, key), files.find, []
+    table.replace(pairs(spark, (-1, "base")))
+    monkeypatch.setattr(files, "find", lambda *arguments: patterns.append(arguments[-1]) or find(*arguments))
+    for batch_id in range(13):
+        table.add(pairs(spark, (batch_id % 5, str(batch_id))), batch_id)
+    standing = range(8, 13) if key else range(13)
+    assert sorted(table.read().collect()) == sorted([(-1, "base"), *((n % 5, str(n)) for n in standing)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    assert set(patterns) == {f"{store.MARKER}*"}
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, out_dir):
     assert Table(spark, out_dir, partition_by=["key"]).replace(pairs(spark)).dtypes == pairs(spark).dtypes
 

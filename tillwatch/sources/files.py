@@ -1,6 +1,7 @@
 """Small files (manifests, markers, reports) on whatever file system Spark is set up for."""
 
 import re
+import time
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, own_folder: str, target: str) -> None:
+    """Move a folder that this run has just written to an unused path, so that its files appear together."""
+    (system, source), (_, location) = _locate(spark, own_folder), _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(source, location):
+        raise OSError(f"could not move {own_folder} to {target}")
+
+
+def stamp_in_order(spark: SparkSession, own_files: list[str]) -> None:
+    """Give files that this run has just written modification times that rise in the order of the list."""
+    for millis, path in enumerate(own_files, time.time_ns() // 10**6):
+        system, location = _locate(spark, path)
+        system.setTimes(location, millis, -1)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run has just created removed when the application ends."""
     system, location = _locate(spark, own_folder)

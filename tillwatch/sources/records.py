@@ -1,7 +1,7 @@
 """Results that are small by nature, such as coefficients or one line per fold, to and from DataFrames."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Annotated, get_args
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ _SQL_TYPES = {
     bool: "boolean",
     str: "string",
     date: "date",
+    datetime: "timestamp_ntz",
     list[int]: "array<bigint>",
     list[float]: "array<double>",
 }

@@ -1,7 +1,8 @@
 """Job outputs that are safe to rerun: every write is a new folder, made visible by a marker file.
 
 Nothing is overwritten or deleted. A write that stops half-way has no marker, so readers keep seeing
-the state before it. Each output expects one writer at a time.
+the state before it. A table's marker lists the folders that make up its content, so neither readers
+nor writers go through its history. Each output expects one writer at a time.
 """
 
 import json
@@ -25,6 +26,13 @@ VERSION = "stored_version"
 MARKER = "_DONE-"
 FULL = "full"
 
+# This many additions are merged into one, this many of those into one, and so on. So a table has few folders
+# however many batches it has taken in, and a row is rewritten only once for each tier.
+PARTS_PER_TIER = 8
+
+# The highest version number that this process has seen under each path.
+_last_numbers: dict[str, int] = {}
+
 
 class Version(NamedTuple):
     """One finished write."""
@@ -47,11 +55,20 @@ class Versions:
         found = (re.fullmatch(rf"(.*/{VERSION}=(\d+))/{MARKER}(.*)", marker) for marker in markers)
         return sorted(Version(int(match[2]), match[1], match[3]) for match in found)
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished writes, looked up one at a time."""
+        for number in range(self._last_number(), 0, -1):
+            for marker in files.find(self.spark, self.folder(number), f"{MARKER}*"):
+                yield Version(number, self.folder(number), marker.rpartition(f"/{MARKER}")[2])
+
+    def folder(self, number: int) -> str:
+        """The folder of a version."""
+        return f"{self.path}/{VERSION}={number}"
+
     @contextmanager
     def write(self, kind: str = FULL, note: str = "") -> Iterator[str]:
         """Yield an unused folder, and mark it finished if the block succeeds."""
-        taken = [int(path.rpartition("=")[2]) for path in files.find(self.spark, self.path, f"{VERSION}=*")]
-        folder = f"{self.path}/{VERSION}={max(taken, default=0) + 1}"
+        folder = self.folder(self._last_number() + 1)
         yield folder
         files.write_text(self.spark, f"{folder}/{MARKER}{kind}", note)
 
@@ -59,6 +76,28 @@ class Versions:
         """The text that was stored with a version's marker."""
         return files.read_text(self.spark, f"{version.folder}/{MARKER}{version.kind}")
 
+    def _last_number(self) -> int:
+        """The highest number in use. The path is listed once; after that, only the next numbers are tried."""
+        number = _last_numbers.get(self.path, 0)
+        if not (number and files.exists(self.spark, self.folder(number))):
+            folders = files.find(self.spark, self.path, f"{VERSION}=*")
+            number = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+        while files.exists(self.spark, self.folder(number + 1)):
+            number += 1
+        _last_numbers[self.path] = number
+        return number
+
+
+class _State(NamedTuple):
+    """A table after one write: its schema, the version and tier of each of its parts, and the last stream batch.
+
+    A full write has no tier and is never merged.
+    """
+
+    schema: StructType | None = None
+    parts: Sequence[Sequence[int | None]] = ()
+    last_batch: int | None = None
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,55 +118,60 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions.finished())
+        return bool(self._state().parts)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
-        self._write(rows, FULL)
-        return self.read()
+        return self._combine(self._write(rows, self._state()._replace(parts=()), tier=None))
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Append or upsert the rows. A stream batch that is already stored is not stored again."""
-        if batch_id is None or not self._holds(batch_id):
-            self._write(rows, _addition(batch_id))
-        else:
+        """Append or upsert the rows. A stream batch that is being repeated is not stored again."""
+        state = self._state()
+        if batch_id is not None and batch_id == state.last_batch:
             # A stream commits its state only as the batch is computed, so the rows are computed anyway.
             rows.write.format("noop").mode("append").save()
+            return
+        while len(newest := state.parts[-PARTS_PER_TIER:]) == PARTS_PER_TIER and newest[0][1] == newest[-1][1]:
+            merged = self._combine(state._replace(parts=newest))
+            state = self._write(merged, state._replace(parts=state.parts[:-PARTS_PER_TIER]), tier=newest[0][1] + 1)
+        self._write(rows, state if batch_id is None else state._replace(last_batch=batch_id), tier=0)
 
     def compact(self) -> DataFrame:
-        """Fold the additions into one full write, to keep reads short. Stop its writer first."""
+        """Fold the additions into one full write, for the quickest reads. Stop its writer first."""
         return self.replace(self.read())
 
-    def compact_before(self, batch_id: int) -> None:
-        """Compact from inside a stream. A batch that is being repeated is left apart, for `read_before`."""
-        if self.exists() and not self._holds(batch_id):
-            self.compact()
-
     def read(self) -> DataFrame:
         """The table's present content. Later writes don't change the returned frame."""
-        versions = self._versions.finished()
-        if not versions:
+        state = self._state()
+        if not state.parts:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._combine(versions)
+        return self._combine(state)
 
     def read_before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The content as a stream batch first saw it, even on a retry; empty `like` at the start."""
-        versions = [version for version in self._versions.finished() if version.kind != _addition(batch_id)]
-        return self._combine(versions) if versions else like.limit(0)
+        state = next((state for state in self._states() if state.last_batch != batch_id), None)
+        return self._combine(state) if state else like.limit(0)
 
-    def _holds(self, batch_id: int) -> bool:
-        return any(version.kind == _addition(batch_id) for version in self._versions.finished())
+    def _state(self) -> _State:
+        return next(self._states(), _State())
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _states(self) -> Iterator[_State]:
+        for version in self._versions.newest_first():
+            note = json.loads(self._versions.note(version))
+            parts = [*note["earlier_parts"], [version.number, note["tier"]]]
+            yield _State(StructType.fromJson(note["schema"]), parts, note["last_batch"])
+
+    def _write(self, rows: DataFrame, onto: _State, tier: int | None) -> _State:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        with self._versions.write(kind, note=rows.schema.json()) as folder:
+        schema, kind = rows.schema.jsonValue(), FULL if tier is None else "addition"
+        note = {"schema": schema, "earlier_parts": onto.parts, "tier": tier, "last_batch": onto.last_batch}
+        with self._versions.write(kind, json.dumps(note)) as folder:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
+        return self._state()
 
-    def _combine(self, versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._versions.note(versions[-1])))
-        last_full = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        base, *additions = versions[last_full:]
+    def _combine(self, state: _State) -> DataFrame:
+        schema, (base, *additions) = state.schema, (number for number, _ in state.parts)
         if not (self.key and additions):
             return self._scan([base, *additions], schema).select(schema.names)
         changes = self._scan(additions, schema)
@@ -136,9 +180,9 @@ class Table:
         untouched = self._scan([base], schema).join(changes, list(self.key), "left_anti")
         return untouched.select(schema.names).union(standing.select(schema.names))
 
-    def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+    def _scan(self, numbers: list[int], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add(VERSION, "long"))
-        return reader.option("basePath", self.path).parquet(*(version.folder for version in versions))
+        return reader.option("basePath", self.path).parquet(*map(self._versions.folder, numbers))
 
 
 @dataclass(frozen=True)
@@ -168,7 +212,3 @@ class Outputs:
         with Versions(self.spark, f"{self.path}/{name.partition('.')[0]}").write() as folder:
             files.write_text(self.spark, f"{folder}/{name}", text)
         return f"{folder}/{name}"
-
-
-def _addition(batch_id: int | None) -> str:
-    return "addition" if batch_id is None else f"batch-{batch_id}"

@@ -61,15 +61,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_now(spark, path)
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Make sure that Spark writes checkpoints to the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def sharded(rows: DataFrame, n_shards: int, *identity: Column | str) -> DataFrame:
     """Checkpoint the rows in a layout that follows from their identity alone.
 
     Iterative learners read this layout many times, and their results repeat because it does.
     """
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    prepare_checkpoints(rows.sparkSession)
     return rows.repartition(n_shards, *identity).sortWithinPartitions(*identity).checkpoint()
 
 
