@@ -2,16 +2,20 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import SAVED_MODEL, card_line, request_body
-from tests.support import assert_same_rows, at, table_frame, write_table
+from tests.support import assert_same_rows, at, in_background, run_sql, table_frame, write_table
+from tests.test_jobs_match_sql import STATED_IN_SQL
 from tillwatch.models.artefact import FraudModel
 from tillwatch.operators.drift import DriftBaseline, Profile
 from tillwatch.plans import streams
+from tillwatch.sources import store
 from tillwatch.sources.store import Outputs
-from tillwatch.streaming import payments
+from tillwatch.sources.tables import SCHEMAS, read_table
+from tillwatch.streaming.backfill import backfill
 from tillwatch.streaming.exports import ExportLoader
 from tillwatch.streaming.outcomes import OutcomeMatcher
 from tillwatch.streaming.payments import PaymentScorer, VelocityTracker
@@ -69,14 +73,37 @@ def test_velocity_is_corrected_for_a_payment_out_of_order(folders):
     assert job.outputs.table("too_late").read().select("txn_id").collect() == [(4,)]
 
 
-@pytest.mark.parametrize("batches_per_compaction", [1, 50])
-def test_a_decision_uses_what_had_arrived_and_is_never_revised(folders, model, monkeypatch, batches_per_compaction):
-    monkeypatch.setattr(payments, "BATCHES_PER_COMPACTION", batches_per_compaction)
-    decisions = run_two_deliveries(PaymentScorer(*folders, model), "txns", ON_TIME, LATE)
+@pytest.mark.parametrize("parts_per_tier", [2, 8])
+def test_a_decision_uses_what_had_arrived_and_is_never_revised(folders, model, monkeypatch, parts_per_tier):
+    monkeypatch.setattr(store, "PARTS_PER_TIER", parts_per_tier)
+    job = PaymentScorer(*folders, model)
+    land(job, "txns", "earliest", ON_TIME[:1])
+    job.catch_up()
+    decisions = run_two_deliveries(job, "txns", ON_TIME[1:], LATE)
     known = decisions.select("txn_id", "spend_prior", "txns_prior_lifetime")
     assert sorted(known.collect()) == [(1, 0, 0), (2, 1, 1), (3, 1, 2), (5, 7, 3)]
 
 
+def test_a_batch_that_goes_back_in_time_is_refused(folders, model):
+    job = PaymentScorer(*folders, model)
+    land(job, "txns", "first", ON_TIME[1:])
+    job.catch_up()
+    land(job, "txns", "second", ON_TIME[:1])
+    with pytest.raises(StreamingQueryException, match="payment 1 arrived at 2026-01-01 01:00:00, before"):
+        job.catch_up()
+
+
+def test_a_backfill_of_one_file_a_batch_decides_the_same(spark, tiny_dir, tmp_path):
+    session = spark.newSession()
+    for name, value in {"adaptive.coalescePartitions.enabled": False, "shuffle.partitions": 3}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    saved = FraudModel.from_terms(read_table(session, tiny_dir, "saved_model"))
+    job = PaymentScorer(f"{tmp_path}/landing", Outputs(session, f"{tmp_path}/out"), saved, max_files_per_batch=1)
+    decisions = backfill(job, {"txns": read_table(session, tiny_dir, "txns")}, deliveries=1)
+    assert len(list(tmp_path.glob("out/decisions/*"))) == 3
+    assert_same_rows(decisions, run_sql(STATED_IN_SQL[streams.stream_score_transactions], tiny_dir))
+
+
 def test_a_request_is_answered_once_however_late_or_often_it_comes(folders, model):
     job = RequestScorer(*folders, model, threshold=1.0)
     first = [(1, at(days=90), request_body()), (2, at(days=90), "{")]
@@ -99,13 +126,10 @@ def test_a_late_call_updates_its_own_period(folders):
     assert sorted(periods.collect()) == [(at(), 2, 20.0, True), (at(days=9), 1, None, False)]
 
 
-def test_a_flood_of_retries_is_thinned_before_it_reaches_the_stream_state(folders):
+def test_a_flood_of_retries_counts_once(folders):
     job = HealthMonitor(*folders)
     land(job, "service_log", "flood", [(max(call - 4000, 0), at(), "/predict", 200, 1.0) for call in range(4100)])
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    (seen_ids,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
-    assert seen_ids.customMetrics["numDroppedDuplicateRows"] == 0
+    job.catch_up()
     assert job.result().first().n == 100
 
 
@@ -150,6 +174,53 @@ def test_repeating_a_backfill_changes_nothing(spark, awkward_dir, out_dir):
     assert_same_rows(streams.stream_card_files(spark, awkward_dir, out_dir), first)
 
 
+STREAMED_TABLES = {
+    streams.stream_score_transactions: ["txns"],
+    streams.stream_velocity: ["txns"],
+    streams.stream_card_files: ["card_file"],
+    streams.stream_score_requests: ["score_requests"],
+    streams.stream_input_drift: ["score_requests"],
+    streams.stream_feedback_join: ["prediction_log", "label_feedback"],
+    streams.stream_service_health: ["service_log"],
+}
+
+
+@pytest.fixture(scope="module")
+def regrown(spark, tiny_dir, tmp_path_factory):
+    """Each stream's result after a run on every other row, or on the first half of the payments, and then on all."""
+    folders = {job: tmp_path_factory.mktemp("half") for job in STREAMED_TABLES}
+
+    def run(job):
+        for name in SCHEMAS:
+            table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+            if name in STREAMED_TABLES[job]:
+                in_order = job is streams.stream_score_transactions
+                table = table.sort_by("arrived_at")[: len(table) // 2] if in_order else table[::2]
+            pq.write_table(table, folders[job] / f"{name}.parquet")
+        job(spark, str(folders[job]), f"{folders[job]}/out")
+        return job(spark, tiny_dir, f"{folders[job]}/out").toArrow()
+
+    with in_background(STREAMED_TABLES, run) as pending:
+        yield pending
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_a_rerun_on_a_grown_table_equals_a_fresh_run(regrown, tiny_dir, job):
+    assert_same_rows(regrown[job].result(), run_sql(STATED_IN_SQL[job], tiny_dir))
+
+
+def test_a_batch_of_outcomes_touches_only_its_own_transactions(folders):
+    job = OutcomeMatcher(*folders)
+    land(job, "prediction_log", "first", [(n, "m", at(), 0.9) for n in range(500)])
+    land(job, "label_feedback", "first", [])
+    job.catch_up()
+    land(job, "label_feedback", "second", [(1, 77, at(days=5), 1)])
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert job.result().select("txn_id", "outcome").collect() == [(77, "caught")]
+
+
 def test_a_drift_stream_on_landed_files_keeps_its_baseline_when_the_ledger_changes(spark, tmp_path, out_dir):
     data_dir, landing = str(tmp_path / "data"), str(tmp_path / "landing")
     for run, price in enumerate([1.0, 1000.0]):

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.models.artefact import deployed_model
+from tillwatch.models.registry import scorer_in_service
 from tillwatch.operators.drift import DriftBaseline
 from tillwatch.operators.health import MAX_ERROR_RATE
 from tillwatch.plans.inputs import split_features
@@ -50,11 +50,15 @@ def stream_score_transactions(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     model_dir: str | None = None,
-    threshold: float = REVIEW_THRESHOLD,
+    threshold: float | None = None,
     max_lateness: timedelta = MAX_LATENESS,
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """Decide each payment as it arrives, from what is known by then, and never revise the decision."""
-    model = deployed_model(spark, data_dir, model_dir)
+    """Decide each payment as it arrives, from what is known by then, and never revise the decision.
+
+    With `registry_dir`, a payment gets the release that was in service when it arrived.
+    """
+    model = scorer_in_service(spark, data_dir, model_dir, registry_dir, "arrived_at")
     landing, outputs = _folders(spark, out_dir, landing_dir, "stream_score_transactions")
     job = PaymentScorer(landing, outputs, model, threshold, max_lateness=max_lateness)
     return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "txns")
@@ -66,10 +70,14 @@ def stream_score_requests(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     model_dir: str | None = None,
-    threshold: float = REVIEW_THRESHOLD,
+    threshold: float | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """Answer a stream of scoring requests exactly once each, however late or often they come."""
-    model = deployed_model(spark, data_dir, model_dir)
+    """Answer a stream of scoring requests exactly once each, however late or often they come.
+
+    With `registry_dir`, a request gets the release that was in service when it was received.
+    """
+    model = scorer_in_service(spark, data_dir, model_dir, registry_dir, "received_at")
     job = RequestScorer(*_folders(spark, out_dir, landing_dir, "stream_score_requests"), model, threshold)
     return _caught_up(job) if landing_dir else _backfilled(job, data_dir, "score_requests")
 

@@ -1,7 +1,7 @@
 """Running stored history through a streaming job, to fill its tables or to reproduce its decisions.
 
 The rows land unchanged in a few deliveries. The job catches up and stops after each one, resuming
-from its checkpoint for the next. Deliveries that an earlier run has made are not made again.
+from its checkpoint for the next. A later run delivers exactly the rows that have not landed yet.
 """
 
 import math
@@ -14,54 +14,76 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import day_of
 from tillwatch.operators.quantiles import even_levels, exact_quantiles
 from tillwatch.session import side_by_side
-from tillwatch.sources import card_csv
+from tillwatch.sources import card_csv, files
 from tillwatch.sources.store import Versions
+from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-# The column that says when a row of each table became available.
-ARRIVAL_TIME = {
-    "txns": "arrived_at",
-    "score_requests": "received_at",
-    "service_log": "called_at",
-    "prediction_log": "scored_at",
-    "label_feedback": "reported_at",
+# The order in which the rows of each table became available.
+ARRIVAL_ORDER = {
+    "txns": ("arrived_at", "txn_id"),
+    "score_requests": ("received_at", "request_id"),
+    "service_log": ("called_at", "call_id"),
+    "prediction_log": ("scored_at", "txn_id"),
+    "label_feedback": ("reported_at", "feedback_id"),
 }
 
 
 def backfill(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver each named table in order of arrival, a run of days at a time, and return the job's result."""
+    """Deliver each table's new rows in order of arrival, a run of days at a time, and return the job's result."""
 
     def stretches(name: str) -> list[DataFrame]:
-        day = F.unix_date(day_of(ARRIVAL_TIME[name]))
-        return _divide(tables[name], day, tables[name].select(day), deliveries)
+        rows, day = tables[name], F.unix_date(day_of(ARRIVAL_ORDER[name][0]))
+        if files.exists(job.spark, f"{job.landing}/{name}"):
+            reader = job.spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+            rows = materialise(rows.exceptAll(reader.parquet(f"{job.landing}/{name}")))
+        return _divide(rows, day, rows.select(day), deliveries)
 
-    parts = dict(zip(tables, side_by_side(job.spark, stretches, tables), strict=True))
-    return _deliver(job, parts, lambda rows, folder: rows.write.parquet(folder))
+    def land(name: str, rows: DataFrame) -> None:
+        with Versions(job.spark, f"{job.landing}/{name}").write() as folder:
+            if not job.max_files_per_batch:
+                rows.write.parquet(folder)
+                return
+            # Batches then take the files one after the other by age, so the files must follow each other in time.
+            rows.repartitionByRange(*ARRIVAL_ORDER[name]).write.parquet(folder)
+            files.stamp_in_order(job.spark, sorted(files.find(job.spark, folder, "part-*")))
+
+    return _deliver(job, dict(zip(tables, side_by_side(job.spark, stretches, tables), strict=True)), land)
 
 
 def backfill_exports(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver stored card lines as the exports they came from, each one whole, and return the job's result."""
+    """Deliver the new card lines as the exports they came from, each in one go, and return the job's result.
+
+    Exports don't hold the lines' ids. So each delivery has them in a folder that the stream overlooks,
+    and appears together with them in one move.
+    """
+    landed, drafts = (Versions(job.spark, f"{job.landing}/{name}") for name in ("card_file", "card_file_drafts"))
+    if records := files.find(job.spark, landed.path, "*/_delivered/line_ids"):
+        known = job.spark.read.schema("line_id bigint").option("recursiveFileLookup", "true").parquet(*records)
+        lines = materialise(lines.join(known, "line_id", "left_anti"))
+
+    def land(_: str, rows: DataFrame) -> None:
+        with drafts.write() as draft:
+            card_csv.write_exports(rows, f"{draft}/exports")
+            rows.select("line_id").write.parquet(f"{draft}/exports/_delivered/line_ids")
+        with landed.write() as folder:
+            files.move(job.spark, f"{draft}/exports", folder)
+
     turn = F.hash("file_name")
-    parts = _divide(lines, turn, lines.select(turn).distinct(), deliveries)
-    return _deliver(job, {"card_file": parts}, card_csv.write_exports)
+    return _deliver(job, {"card_file": _divide(lines, turn, lines.select(turn).distinct(), deliveries)}, land)
 
 
 def _divide(rows: DataFrame, turn: Column, turns: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the rows by `turn` at quantiles of `turns`. They are exact, so a resumed run cuts at the same places."""
+    """Cut the rows by `turn` at quantiles of `turns`."""
     limits = exact_quantiles(turns.toDF("turn"), ["turn"], even_levels(count)).get(("turn",), [0] * (count - 1))
     return [rows.where((turn > low) & (turn <= high)) for low, high in pairwise([-math.inf, *limits, math.inf])]
 
 
-def _deliver(
-    job: StreamJob, parts: Mapping[str, list[DataFrame]], write: Callable[[DataFrame, str], None]
-) -> DataFrame:
-    for number, delivery in enumerate(zip(*parts.values(), strict=True)):
+def _deliver(job: StreamJob, parts: Mapping[str, list[DataFrame]], land: Callable[[str, DataFrame], None]) -> DataFrame:
+    for delivery in zip(*parts.values(), strict=True):
         for name, rows in zip(parts, delivery, strict=True):
-            folders = Versions(job.spark, f"{job.landing}/{name}")
-            if len(folders.finished()) <= number:
-                with folders.write() as folder:
-                    write(rows, folder)
+            land(name, rows)
         job.catch_up()
     return job.result()

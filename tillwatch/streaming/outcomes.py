@@ -2,15 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import is_label, is_probability
 from tillwatch.functions.verdicts import outcome
-from tillwatch.operators.labels import standing_predictions, standing_reports
 from tillwatch.policy import REVIEW_THRESHOLD
-from tillwatch.session import together
 from tillwatch.sources.store import Table
-from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
 
@@ -19,9 +17,8 @@ class OutcomeMatcher(StreamJob):
     """Upserts every prediction's current outcome into `outcomes`.
 
     A stream-stream join would pair every retry with every report and could not take a pair back
-    when a verdict is reversed. So both sides are stored, and each batch picks out the transactions it
-    mentions and derives their outcomes afresh. For a small batch that is a filter on the scan, so only
-    those transactions' rows are shuffled.
+    when a verdict is reversed. So the stream keeps each transaction's standing report and its distinct
+    predictions as state. A batch touches only the transactions that it mentions, however long the history.
     """
 
     threshold: float = REVIEW_THRESHOLD
@@ -31,21 +28,18 @@ class OutcomeMatcher(StreamJob):
         return self.outputs.table("outcomes", key=["model_name", "txn_id"])
 
     def source(self) -> DataFrame:
-        return self.landed("prediction_log").unionByName(self.landed("label_feedback"), allowMissingColumns=True)
+        events = self.landed("prediction_log").unionByName(self.landed("label_feedback"), allowMissingColumns=True)
+        report = F.when(is_label("is_fraud"), F.struct("reported_at", "feedback_id", F.col("is_fraud").alias("label")))
+        prediction = F.when(is_probability("score"), F.struct("model_name", "scored_at", "score"))
+        state = (F.max(report).alias("report"), F.sort_array(F.collect_set(prediction)).alias("predictions"))
+        return events.dropna(subset="txn_id").groupBy("txn_id").agg(*state)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        predictions, reports = self.outputs.table("predictions"), self.outputs.table("reports")
-        new_predictions = standing_predictions(batch.select("model_name", "txn_id", "scored_at", "score"))
-        new_reports = standing_reports(batch.select("feedback_id", "txn_id", "reported_at", "is_fraud"))
-        mentioned, *_ = together(
-            self.spark,
-            lambda: materialise(batch.select("txn_id").distinct()),
-            lambda: predictions.add(new_predictions, batch_id),
-            lambda: reports.add(new_reports, batch_id),
-        )
-        verdicts = materialise(standing_reports(reports.read().join(mentioned, "txn_id", "left_semi")))
-        scores = standing_predictions(predictions.read().join(verdicts, "txn_id", "left_semi"))
-        matched = scores.join(verdicts.withColumnRenamed("is_fraud", "label"), "txn_id")
+        def is_models_last(prediction: Column, index: Column) -> Column:
+            return ~prediction["model_name"].eqNullSafe(F.get("predictions", index + 1)["model_name"])
+
+        standing = F.inline(F.filter("predictions", is_models_last))
+        matched = batch.where("report IS NOT NULL").select("txn_id", "report.*", standing)
         result = outcome(F.col("score"), F.col("label"), self.threshold).alias("outcome")
         self._outcomes.add(matched.select("model_name", "txn_id", "score", "label", "reported_at", result), batch_id)
 

@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import EPOCH, moment, week_start
 from tillwatch.models.artefact import FraudModel
+from tillwatch.models.registry import Registry, with_release
 from tillwatch.operators.arrivals import is_too_late, with_known_velocity
 from tillwatch.operators.features import with_own_features
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import Ordering
 from tillwatch.operators.velocity import Trailing, with_velocity
-from tillwatch.policy import MAX_LATENESS, REVIEW_THRESHOLD, VELOCITY_WINDOW
+from tillwatch.policy import MAX_LATENESS, VELOCITY_WINDOW
 from tillwatch.session import together
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import materialise
 from tillwatch.streaming.job import StreamJob
 
-# Every batch reads the lifetime counts, so their upserts are folded together this often.
-BATCHES_PER_COMPACTION = 50
+
+class OutOfOrderError(RuntimeError):
+    """A payment has landed after one of its card that arrived later has already been decided."""
 
 
 @dataclass
@@ -77,21 +79,25 @@ class VelocityTracker(PaymentStream):
 class PaymentScorer(PaymentStream):
     """Appends one final decision per payment to `decisions`, from the payments that arrived before it.
 
-    Batches are expected in order of arrival. `card_counts` holds each card's lifetime count.
+    `card_counts` holds each card's lifetime count and its last arrival. A batch that goes back before that
+    would make stored decisions wrong, so it stops the stream.
     """
 
-    model: FraudModel
-    threshold: float = REVIEW_THRESHOLD
+    model: FraudModel | Registry
+    threshold: float | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         nearby, is_new = self.admit(batch, batch_id), F.col("is_new")
         card_counts = self.outputs.table("card_counts", key=["card_id"])
-        if batch_id % BATCHES_PER_COMPACTION == 0:
-            card_counts.compact_before(batch_id)
-        arrivals = nearby.where(is_new).groupBy("card_id").agg(F.count("*").alias("n"))
-        before = card_counts.read_before(batch_id, like=arrivals).withColumnRenamed("n", "n_before")
+        arrival = F.struct("arrived_at", "txn_id")
+        arrivals = nearby.where(is_new).groupBy("card_id").agg(
+            F.count("*").alias("n"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
+        before = card_counts.read_before(batch_id, like=arrivals.drop("first")).toDF("card_id", "n_before", "decided")
         cards = materialise(arrivals.join(before, "card_id", "left").fillna(0, "n_before"))
-        context = materialise(lookup_join(nearby, cards.drop("n"), ["card_id"], "txn_id", "inner"))
+        if early := cards.where("first <= decided").select("first.*").first():
+            raise OutOfOrderError(f"payment {early.txn_id} arrived at {early.arrived_at}, before one already decided")
+        context = materialise(lookup_join(nearby, cards.select("card_id", "n_before"), ["card_id"], "txn_id", "inner"))
 
         by_arrival, known = together(
             self.spark,
@@ -100,11 +106,10 @@ class PaymentScorer(PaymentStream):
         )
         counted = by_arrival.running(known, preceding={"n_ahead": F.lit(1)})
         features = with_own_features(counted.withColumn("txns_prior_lifetime", F.expr("n_before + n_ahead")))
-        decisions = self.model.decide(features, self.threshold).select(
-            "txn_id", "spend_prior", "count_prior", "txns_prior_lifetime", "fraud_probability", "decision"
-        )
+        columns = ("txn_id", "spend_prior", "count_prior", "txns_prior_lifetime", "fraud_probability", "decision")
+        decisions = with_release(self.model.decide(features, self.threshold), *columns)
         self.outputs.table("decisions").add(decisions, batch_id)
-        card_counts.add(cards.selectExpr("card_id", "n_before + n AS n"), batch_id)
+        card_counts.add(cards.selectExpr("card_id", "n_before + n AS n", "last"), batch_id)
 
     def result(self) -> DataFrame:
         return self.outputs.table("decisions").read()

@@ -1,19 +1,16 @@
 """Streams around the scoring service: answering requests, watching their values, watching its health."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_of, length_in_micros, to_micros
 from tillwatch.models.artefact import FraudModel
+from tillwatch.models.registry import Registry, with_release
 from tillwatch.operators.drift import DriftBaseline
 from tillwatch.operators.health import MAX_ERROR_RATE, period_health
-from tillwatch.policy import REVIEW_THRESHOLD
 from tillwatch.sources.requests import parse_requests, rejected_requests, valid_requests
 from tillwatch.sources.store import Table
 from tillwatch.sources.workspace import cached
@@ -31,21 +28,11 @@ class ServiceStream(StreamJob):
     forget_after: timedelta | None = field(default=None, kw_only=True)
 
     def first_sightings(self, rows: DataFrame, id_column: str, time: str) -> DataFrame:
-        """Each non-null id once, over all batches.
-
-        On a stream, `dropDuplicates` sends every copy of an id to the same task. So each reading task
-        first drops the copies that lie close together, and a flood of retries never reaches the shuffle.
-        """
-
-        def without_local_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks:
-                yield chunk.take(np.unique(chunk[id_column], return_index=True)[1])
-
-        thinned = rows.mapInArrow(without_local_copies, rows.schema)
+        """Each id once, over all batches."""
         if self.forget_after is None:
-            return thinned.dropDuplicates([id_column])
+            return rows.dropDuplicates([id_column])
         return (
-            thinned.withColumn("_instant", F.timestamp_micros(to_micros(time)))
+            rows.withColumn("_instant", F.timestamp_micros(to_micros(time)))
             .withWatermark("_instant", f"{length_in_micros(self.forget_after)} microseconds")
             .dropDuplicatesWithinWatermark([id_column])
             .drop("_instant")
@@ -60,8 +47,8 @@ class ServiceStream(StreamJob):
 class RequestScorer(ServiceStream):
     """Answers each request once into `responses`; invalid ones go to `quarantine`."""
 
-    model: FraudModel
-    threshold: float = REVIEW_THRESHOLD
+    model: FraudModel | Registry
+    threshold: float | None = None
 
     def source(self) -> DataFrame:
         return self.requests()
@@ -69,7 +56,7 @@ class RequestScorer(ServiceStream):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             answers = self.model.decide(valid_requests(batch), self.threshold)
-            responses = answers.select("request_id", "received_at", "fraud_probability", "decision", "threshold")
+            responses = with_release(answers, "request_id", "received_at", "fraud_probability", "decision", "threshold")
             self.outputs.table("responses").add(responses, batch_id)
             self.outputs.table("quarantine").add(rejected_requests(batch), batch_id)
 
