@@ -1,176 +1,196 @@
-"""Gradient-boosted trees, fitted by MLlib on pre-aggregated rows.
+"""Gradient-boosted trees with a leaf penalty, a leaf cap and early stopping, none of which MLlib's offer.
 
-A tree only asks which bin a feature falls in, and boosting passes over its input once per tree
-level. So the rows are binned and summed into weighted cells first. The trees are those that the
-rows would give, but the hundreds of passes run over a table whose size the bins bound.
+A tree only asks which bin a feature falls in. So the rows are binned and summed into weighted cells
+first, and the hundreds of passes of `tree_growth` run over those.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from functools import reduce
+from typing import ClassVar, NamedTuple, Self
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import uniform
+from tillwatch.functions.numbers import sigmoid
 from tillwatch.models.learning import Fit, PreparedFolds, score_fold_by_fold
-from tillwatch.operators.balancing import ClassCounts
-from tillwatch.operators.quantiles import even_levels
+from tillwatch.models.tree_growth import N_BINS, Grown, Limits, Order, grow
+from tillwatch.models.trees import NODE, Explainer, Tree, base_value, with_trees
+from tillwatch.operators.quantiles import even_levels, exact_quantiles
+from tillwatch.operators.splits import first_in_time, share_of
 from tillwatch.policy import SEED
-from tillwatch.session import side_by_side
-from tillwatch.sources.workspace import sharded
+from tillwatch.sources.records import Int32
+from tillwatch.sources.workspace import materialise
 
-# Each class contributes its own quantiles as edges, so the rare frauds are resolved as well. They are
-# taken from about this many of its rows; the trees then learn from all rows.
-BINS_PER_CLASS = 16
-EDGE_ROWS_PER_CLASS = 10_000
+Edges = Sequence[Sequence[float]]
 
-# MLlib stops at the first tree that doesn't help the held-out rows. With fewer of them than this in a class
-# that happens by chance, often at once. Such small data gets a fixed, small number of trees instead.
-ROWS_TO_JUDGE_BY = 100
-UNJUDGED_ROUNDS = 8
 
-# Cells grow far more slowly than rows, so the tasks that hold them follow the root of the rows in this unit.
-SHARDING_UNIT_ROWS = 50_000
-MAX_SHARDS = 512
+class TreeNode(NamedTuple):
+    """One node of one round's tree. Node k sends values up to `split_value` to 2k, and others to 2k + 1."""
 
-Edges = Sequence[Sequence[float]]
+    round: Int32
+    node: Int32
+    feature: str | None
+    split_value: float | None
+    n_rows: int
+    leaf_value: float | None
 
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """The bin edges of each input, and the trees over the bin numbers."""
+    """Trees whose leaf values add up to the log-odds of fraud."""
 
     kind: ClassVar[str] = "gbm"
     inputs: Sequence[str]
-    edges: Edges
-    trees: GBTClassificationModel
+    trees: Sequence[Tree]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return self.score_bins(self.with_bins(rows)).select(*rows.columns, "score")
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def log_odds(*columns: pa.Array) -> pa.Array:
+            return pa.array(with_trees(np.zeros(len(columns[0])), trees, np.vstack(columns)))
+
+        return rows.withColumn("score", sigmoid(log_odds(*self.inputs)))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add `base_value` and each input's Shapley value as `contributions`. Together they make up the log-odds."""
+        explainer = Explainer(self.trees)
+
+        @F.arrow_udf("array<double>")
+        def contributions(*columns: pa.Array) -> pa.Array:
+            values = explainer.contributions(np.vstack(columns)).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
 
-    def with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add the vector of bin numbers that the trees read."""
-        return _binned(rows, self.inputs, self.edges).select(*rows.columns, _bin_vector(self.inputs).alias("_x"))
+        explained = {"base_value": F.lit(base_value(self.trees)), "contributions": contributions(*self.inputs)}
+        return rows.withColumns(explained)
 
-    def score_bins(self, binned: DataFrame) -> DataFrame:
-        """Add `score` to rows from `with_bins`."""
-        return self.trees.transform(binned).withColumn("score", vector_to_array("_probability")[1]).drop("_probability")
+    def nodes(self, names: Sequence[str]) -> list[TreeNode]:
+        """All nodes of all rounds, with the inputs under the given names."""
+        return [
+            TreeNode(number, node, None, None, n_rows, value)
+            if math.isnan(split)
+            else TreeNode(number, node, names[feature], split, n_rows, None)
+            for number, tree in enumerate(self.trees, 1)
+            for node, feature, split, _, n_rows, value in tree.tolist()
+        ]
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        self.trees.write().session(spark).save(f"{folder}/trees")
-        return {"inputs": self.inputs, "edges": self.edges}
+        trees = [[[None if math.isnan(part) else part for part in node] for node in one.tolist()] for one in self.trees]
+        return {"inputs": self.inputs, "trees": trees}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, values: dict) -> Self:
-        return cls(**values, trees=GBTClassificationModel.read().session(spark).load(f"{folder}/trees"))
+        return cls(values["inputs"], [np.array(list(map(tuple, tree)), NODE) for tree in values["trees"]])
+
+
+class _CellSet(NamedTuple):
+    """What decides a fit's cells. Fits that differ only in their limits share them."""
+
+    fold: int
+    balance: str
+    holdout: float
+    hold_out_latest: bool
+    seed: int
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Settings of the booster.
 
-    A random `holdout` share of the training rows, drawn by `seed`, is left out of the fit. Boosting
-    stops when a tree improves their loss by less than the share `tolerance`; without a holdout it runs
-    for `max_rounds`. `max_leaves` is kept by requiring every leaf to hold at least one part in that many
-    of the weight.
+    A `holdout` share of the training rows is left out of the fit: the latest ones, or else a random draw
+    by `seed`. Boosting stops at `max_rounds`, or after `patience` rounds without a new lowest loss on
+    those rows, and keeps the rounds up to the lowest. If no row is held out, all `max_rounds` are kept.
     """
 
     max_depth: int = 4
     learning_rate: float = 0.08
     max_rounds: int = 300
-    max_leaves: int | None = 63
+    l2_penalty: float = 1.0
+    max_leaves: int | None = None
+    min_leaf_rows: int = 20
+    patience: int = 10
     balance: str = "weights"
     holdout: float = 0.1
-    tolerance: float = 1e-3
+    hold_out_latest: bool = False
     seed: int = SEED
 
-    @classmethod
-    def fit_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[TreeClassifier]:
-        spark = data.train.sparkSession
-        edges = data.shared("tree edges", lambda: _fold_edges(data))
+    def __post_init__(self) -> None:
+        if not (all(limit is None or limit > 0 for limit in self._limits) and self.max_depth <= 30):
+            raise ValueError("the booster's limits must be positive, and its depth at most 30")
 
-        def cells_key(fit: Fit) -> tuple:
-            return "tree cells", fit.fold, fit.learner.balance, fit.learner.holdout, fit.learner.seed
+    @property
+    def _limits(self) -> Limits:
+        return Limits(*(getattr(self, name) for name in Limits._fields))
 
-        def cells(fit: Fit) -> DataFrame:
-            return data.shared(cells_key(fit), lambda: fit.learner._cells(data, fit, edges[fit.fold]))
-
-        def grow(fit: Fit) -> TreeClassifier:
-            return TreeClassifier(data.inputs, edges[fit.fold], fit.learner._boost(cells(fit), data.fitted_counts(fit)))
-
-        side_by_side(spark, cells, {cells_key(fit): fit for fit in fits}.values())
-        return side_by_side(spark, grow, fits)
+    @classmethod
+    def fit_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[TreeClassifier]:
+        return [TreeClassifier(data.inputs, grown.trees[: grown.n_kept]) for grown in cls.grow_all(data, fits)]
 
     @classmethod
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[TreeClassifier]) -> DataFrame:
-        """All fits on a fold have the same edges, so its rows are binned once."""
-        by_fold, scorers = dict(zip(folds, classifiers, strict=True)), [each.score_bins for each in classifiers]
-        return score_fold_by_fold(rows, folds, scorers, lambda own, fold: by_fold[fold].with_bins(own))
-
-    def _cells(self, data: PreparedFolds, fit: Fit, edges: Edges) -> DataFrame:
-        counts = data.fitted_counts(fit)
-        # A class too small to give up even one row stays whole.
-        shares = F.lit([float(self.holdout) if n * self.holdout >= 1 else 0.0 for n in counts])
-        rows = data.train.where(F.col("fold") == fit.fold).withColumns(
-            {
-                "weight": data.weight(self.balance, self.seed),
-                "held_out": uniform("holdout", self.seed, "txn_id") < shares[F.col("is_fraud")],
-            }
-        )
-        identity = [*_bin_names(data.inputs), "is_fraud", "held_out", "weight"]
-        alike = _binned(rows.where("weight > 0"), data.inputs, edges).groupBy(*identity).count()
-        n_shards = min(2 + math.isqrt(counts.n // SHARDING_UNIT_ROWS), MAX_SHARDS)
-        return sharded(alike, n_shards, *identity).withColumns(
-            {"_x": _bin_vector(data.inputs), "weight": F.col("weight") * F.col("count")}
-        )
-
-    def _boost(self, cells: DataFrame, counts: ClassCounts) -> GBTClassificationModel:
-        booster = GBTClassifier(
-            featuresCol="_x",
-            labelCol="is_fraud",
-            weightCol="weight",
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            maxIter=self.max_rounds,
-            minWeightFractionPerNode=1 / self.max_leaves if self.max_leaves else 0.0,
-            maxBins=2 * BINS_PER_CLASS,
-            validationTol=self.tolerance,
-            seed=self.seed,
-        )
-        if min(counts) * self.holdout >= ROWS_TO_JUDGE_BY:
-            booster.setValidationIndicatorCol("held_out")
-        elif self.holdout:
-            cells = cells.where("NOT held_out")
-            booster.setMaxIter(min(self.max_rounds, UNJUDGED_ROUNDS))
-        return booster.fit(cells).setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+        return score_fold_by_fold(rows, folds, [classifier.score for classifier in classifiers])
+
+    @classmethod
+    def grow_all(cls, data: PreparedFolds, fits: Sequence[Fit]) -> list[Grown]:
+        """Every round of each fit, kept or not, with its held-out loss. The trees split on the inputs' values."""
+        edges = data.shared("tree edges", lambda: _fold_edges(data))
+        wanted = [_CellSet(fold, own.balance, own.holdout, own.hold_out_latest, own.seed) for fold, own in fits]
+        sets = tuple(sorted(set(wanted)))
+        cells, totals = data.shared(("tree cells", sets), lambda: _cells(data, sets, edges))
+        orders = [Order(fit.learner._limits, *totals[sets.index(own)]) for fit, own in zip(fits, wanted, strict=True)]
+        return [_on_values(grown, edges[fit.fold]) for fit, grown in zip(fits, grow(cells, orders), strict=True)]
 
 
 def _fold_edges(data: PreparedFolds) -> list[Edges]:
-    sample = data.train.where(uniform("edges", 0, "txn_id") < data.balancer.sampling_chance(EDGE_ROWS_PER_CLASS))
-    levels = [float(level) for level in even_levels(BINS_PER_CLASS)]
-    # At this accuracy the sketch holds the whole sample, so the edges don't depend on the rows' order.
-    quantiles = (F.percentile_approx(name, levels, 100 * EDGE_ROWS_PER_CLASS).alias(name) for name in data.inputs)
-    classes = sample.groupBy("fold", "is_fraud").agg(*quantiles).collect()
+    """Exact quantiles of all training rows. Each class gives half of them, so the rare frauds are resolved as well."""
+    found = exact_quantiles(data.train, data.inputs, even_levels((N_BINS + 1) // 2), by=["fold", "is_fraud"])
     return [
-        [sorted({edge for own in classes if own.fold == fold for edge in own[name]}) for name in data.inputs]
+        [sorted({*found.get((fold, 0, name), ()), *found.get((fold, 1, name), ())}) for name in data.inputs]
         for fold in range(data.folds.count)
     ]
 
 
-def _binned(rows: DataFrame, inputs: Sequence[str], edges: Edges) -> DataFrame:
-    """Add each input's bin. Bins are closed on the right, which sets a count's many zeros apart from the rest."""
-    splits = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in own), math.inf] for own in edges]
-    return Bucketizer(inputCols=list(inputs), outputCols=_bin_names(inputs), splitsArray=splits).transform(rows)
-
-
-def _bin_names(inputs: Sequence[str]) -> list[str]:
-    return [f"_bin_{name}" for name in inputs]
-
-
-def _bin_vector(inputs: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*_bin_names(inputs)))
+def _cells(data: PreparedFolds, sets: Sequence[_CellSet], edges: Sequence[Edges]) -> tuple[DataFrame, list[tuple]]:
+    """The stored cells of all sets, and each set's number, cells, weight and held-out weight."""
+
+    def binned(fold: int) -> DataFrame:
+        rows = data.train.where(F.col("fold") == fold)
+        uses = [
+            F.struct(F.lit(n).alias("cell_set"), data.weight(own.balance, own.seed).alias("each"), _held_out(rows, own))
+            for n, own in enumerate(sets)
+            if own.fold == fold
+        ]
+        # Bins are closed on the right, which sets a count's many zeros apart from the rest.
+        splits = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in own), math.inf] for own in edges[fold]]
+        names = [f"_bin_{name}" for name in data.inputs]
+        placed = Bucketizer(inputCols=list(data.inputs), outputCols=names, splitsArray=splits).transform(rows)
+        return placed.select(F.array(*names).cast("array<short>").alias("bins"), "is_fraud", F.inline(F.array(*uses)))
+
+    rows = reduce(DataFrame.union, map(binned, sorted({own.fold for own in sets})))
+    alike = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("n_rows"))
+    cells = materialise(alike.withColumns({"label": F.col("is_fraud") == 1, "weight": F.expr("each * n_rows")}))
+    held_out_weight = F.sum(F.col("weight") * F.col("held_out").cast("int"))
+    totals = cells.groupBy("cell_set").agg(F.count("*"), F.sum("weight"), held_out_weight)
+    return cells.drop("is_fraud", "each"), sorted(totals.collect())
+
+
+def _held_out(rows: DataFrame, own: _CellSet) -> Column:
+    if not own.hold_out_latest:
+        return (uniform("holdout", own.seed, "txn_id") < own.holdout).alias("held_out")
+    _, (is_fitted,) = first_in_time(rows, lambda n: [n - share_of(n, own.holdout)])
+    return (~is_fitted).alias("held_out")
+
+
+def _on_values(grown: Grown, edges: Edges) -> Grown:
+    """Replace each split's last bin by that bin's upper edge."""
+    upper = np.array([[*own, *[math.inf] * (N_BINS - len(own))] for own in edges])
+    for tree in grown.trees:
+        inner = ~np.isnan(tree["split"])
+        tree["split"][inner] = upper[tree["feature"][inner], tree["split"][inner].astype(int)]
+    return grown

@@ -1,6 +1,7 @@
 """What all learners share: prepared folds, and the interface for fitting many models in one go."""
 
 from collections.abc import Callable, Hashable, Sequence
+from copy import copy
 from functools import reduce
 from typing import ClassVar, NamedTuple, Protocol, Self
 
@@ -8,14 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import constant, finite
-from tillwatch.models.preprocessing import fit_per_fold, scaled_name, transform_per_fold
+from tillwatch.models.preprocessing import Preprocessor, fit_per_fold, scaled_name, transform_per_fold
 from tillwatch.operators.balancing import Balancer, ClassCounts
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.splits import TRAIN, Folds
 from tillwatch.operators.synthetic import synthetic_frauds
 from tillwatch.policy import FEATURES
 from tillwatch.session import side_by_side, together
 from tillwatch.sources.workspace import materialise
 
+# One more remedy for imbalance besides the weightings of `Balancer`. It adds rows, which then all count once.
+SMOTE = "smote"
+
 
 class PreparedFolds:
     """Folds whose rows are standardised, and can be weighted, from their own training rows alone."""
@@ -54,27 +59,52 @@ class PreparedFolds:
 
     def weight(self, strategy: str, seed: int) -> Column:
         """How much each training row counts under a balancing strategy."""
+        strategy = _weighting(strategy)
         return self.shared(("weight", strategy, seed), lambda: self.balancer.weight(strategy, seed))
 
     def fitted_counts(self, fit: "Fit") -> ClassCounts:
         """The rows of each class that a fit learns from, after any resampling."""
-        remedy = fit.learner.balance, fit.learner.seed
+        remedy = _weighting(fit.learner.balance), fit.learner.seed
         return self.shared(("counts", *remedy), lambda: self.balancer.resampled_counts(*remedy))[fit.fold]
 
-    def add_synthetic_frauds(self, seed: int) -> None:
-        """Balance each fold by SMOTE on its own training rows. A synthetic row carries the id of its base."""
+    def unscaled(self) -> Self:
+        """The same folds with their gaps filled, but with the inputs in the features' own units."""
+        other = self._variant()
+        other.preprocessors = [
+            Preprocessor([scaling._replace(center=0.0, spread=1.0) for scaling in preprocessor.scalings])
+            for preprocessor in self.preprocessors
+        ]
+        other.scaled = Folds(transform_per_fold(self.folds.rows, other.preprocessors), self.folds.count)
+        return other
+
+    def sampled_for(self, learner: "Learner") -> Self:
+        """The folds that a learner is fitted on: these, or under SMOTE these with their synthetic frauds."""
+        if learner.balance != SMOTE:
+            return self
+        return self.shared((SMOTE, learner.seed), lambda: self._with_synthetic_frauds(learner.seed))
+
+    def _with_synthetic_frauds(self, seed: int) -> Self:
+        """Balance each fold from its own training rows. A synthetic row carries the id and the time of its base."""
 
         def synthesise(fold: int) -> DataFrame:
             made = synthetic_frauds(self.train.where(F.col("fold") == fold), self.inputs, seed=seed)
             values = (f"features[{i}] AS `{name}`" for i, name in enumerate(self.inputs))
-            return made.selectExpr(f"{fold} AS fold", "base_txn_id AS txn_id", "1 AS is_fraud", *values)
+            return made.selectExpr(f"{fold} AS fold", "base_txn_id AS txn_id", "sample_no", "1 AS is_fraud", *values)
 
         parts = side_by_side(self.train.sparkSession, synthesise, range(self.folds.count))
-        rows = materialise(reduce(DataFrame.union, parts))
-        extended = self.scaled.rows.unionByName(rows.withColumn("fold_role", F.lit(TRAIN)), allowMissingColumns=True)
-        self.scaled = Folds(extended, self.folds.count)
-        self.balancer = Balancer.of(self.scaled)
-        self._shared.clear()
+        times = self.train.where(F.col("is_fraud") == 1).select("fold", "txn_id", "ts")
+        made = materialise(reduce(DataFrame.union, parts))
+        timed = lookup_join(made, times, ["fold", "txn_id"], "sample_no", "inner")
+        rows = materialise(timed.drop("sample_no")).withColumn("fold_role", F.lit(TRAIN))
+        other = self._variant()
+        other.scaled = Folds(self.scaled.rows.unionByName(rows, allowMissingColumns=True), self.folds.count)
+        other.balancer = Balancer.of(other.scaled)
+        return other
+
+    def _variant(self) -> Self:
+        other = copy(self)
+        other._shared = {}
+        return other
 
     def shared[T](self, key: Hashable, compute: Callable[[], T]) -> T:
         """Compute something from these folds once, however many fits ask for it."""
@@ -123,7 +153,7 @@ class Fit(NamedTuple):
 
 def fit_one(data: PreparedFolds, learner: Learner) -> Classifier:
     """Fit a learner on a single split."""
-    fit = Fit(0, learner)
+    data, fit = data.sampled_for(learner), Fit(0, learner)
     data.fitted_counts(fit).require_both(TRAIN)
     return learner.fit_all(data, [fit])[0]
 
@@ -135,19 +165,20 @@ def once_per_fit(rows: DataFrame, folds: Sequence[int]) -> DataFrame:
 
 
 def score_fold_by_fold(
-    rows: DataFrame,
-    folds: Sequence[int],
-    scorers: Sequence[Callable[[DataFrame], DataFrame]],
-    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, fold: rows,
+    rows: DataFrame, folds: Sequence[int], scorers: Sequence[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
-    """`Learner.score_all` for models that each add their own `score`. Each fold is read and prepared only once."""
+    """`Learner.score_all` for models that each add their own `score`. Each fold is read only once."""
 
     def scores_of(fold: int) -> DataFrame:
         own_fits = [fit for fit, own in enumerate(folds) if own == fold]
-        scored = prepare(rows.where(F.col("fold") == fold), fold)
+        scored = rows.where(F.col("fold") == fold)
         for fit in own_fits:
             scored = scorers[fit](scored).withColumnRenamed("score", f"_score_{fit}")
         pairs = ", ".join(f"struct({fit} AS fit, _score_{fit} AS score)" for fit in own_fits)
         return scored.select(*rows.columns, F.expr(f"inline(array({pairs}))"))
 
     return reduce(DataFrame.union, map(scores_of, sorted(set(folds))))
+
+
+def _weighting(strategy: str) -> str:
+    return "none" if strategy == SMOTE else strategy

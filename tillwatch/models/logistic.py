@@ -48,10 +48,14 @@ class LinearClassifier:
     inputs: Sequence[str]
     coefficients: Sequence[float]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    @property
+    def log_odds(self) -> Column:
+        """The weighted sum, which still tells rows apart where their probabilities round to 0 or 1."""
         intercept, *slopes = self.coefficients
-        terms = (F.col(name) * slope for name, slope in zip(self.inputs, slopes, strict=True))
-        return rows.withColumn("score", sigmoid(sum(terms, F.lit(intercept))))
+        return sum((F.col(name) * slope for name, slope in zip(self.inputs, slopes, strict=True)), F.lit(intercept))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("score", sigmoid(self.log_odds))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         return asdict(self)
