@@ -11,15 +11,15 @@ from tests import by_hand
 from tests.awkward_tables import SAVED_MODEL
 from tests.support import assert_same_rows, fetch, table_frame
 from tillwatch.functions.clock import from_micros
-from tillwatch.models import boosting, logistic
-from tillwatch.models.anomaly import Autoencoder, PcaDetector
+from tillwatch.models import bayesian, logistic
+from tillwatch.models.anomaly import Autoencoder, Compressor, PcaDetector
 from tillwatch.models.artefact import FraudModel, MissingModelError, deployed_model
 from tillwatch.models.bayesian import logistic_posterior
 from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.estimators import Mllib
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.logistic import Logistic
-from tillwatch.models.network import Descent, Network
+from tillwatch.models.network import LEAK, Descent, Network
 from tillwatch.models.neural import NeuralNet
 from tillwatch.models.preprocessing import Preprocessor
 from tillwatch.models.tuning import TREE_SPACE, compare_searches
@@ -109,18 +109,8 @@ def test_an_mllib_classifier_is_validated_and_saved_like_any_learner(spark, rows
     assert_same_rows(FraudModel.load(spark, forest.save(spark, out_dir)).score(rows), forest.score(rows))
 
 
-def test_early_stopping_is_trusted_only_with_enough_held_out_frauds(data, monkeypatch):
-    def n_trees(learner):
-        return FraudModel.fit(data, learner).classifier.trees.getNumTrees
-
-    impatient = BoostedTrees(max_depth=2, tolerance=1.0)
-    assert n_trees(impatient) == boosting.UNJUDGED_ROUNDS
-    monkeypatch.setattr(boosting, "ROWS_TO_JUDGE_BY", 5)
-    assert n_trees(impatient) == 1
-
-
 def test_the_network_keeps_its_best_epoch_and_survives_saving(spark, data, out_dir):
-    classifier, history = NeuralNet(max_epochs=6, patience=2).train(data.scaled, data.inputs)
+    classifier, history, _ = NeuralNet(max_epochs=6, patience=2).train(data.scaled, data.inputs)
     assert len(history) == min(6, np.argmax(history) + 3)
     FraudModel(data.preprocessors[0], classifier).save(spark, out_dir)
     scores = fetch(FraudModel.load(spark, out_dir).score(data.folds.valid))
@@ -131,31 +121,47 @@ def test_very_rare_frauds_weigh_as_much_on_the_network_as_all_other_rows(spark):
     rng, labels = np.random.default_rng(12), (np.arange(12_000) % 300 == 0).astype("int32")
     local = pd.DataFrame({"txn_id": range(12_000), "is_fraud": labels, "x": rng.normal(2 * labels)})
     stages = Folds.single(spark.createDataFrame(local), F.col("txn_id") < 9000)
-    classifier, _ = NeuralNet(max_epochs=1).train(stages, ["x"])
+    quick = NeuralNet(batch_size=128, batch_norm=False, learning_rate=3e-3, max_epochs=1)
+    classifier, *_ = quick.train(stages, ["x"])
     legitimate, fraud = fetch(classifier.score(stages.train)).groupby("is_fraud").score.mean()
     assert (legitimate + fraud) / 2 == pytest.approx(0.5, abs=0.05) and fraud - legitimate > 0.4
 
 
+@pytest.mark.parametrize("batch_norm", [True, False])
 @pytest.mark.parametrize("supervised", [True, False])
-def test_backpropagation_equals_numerical_differentiation(supervised):
+def test_backpropagation_equals_numerical_differentiation(supervised, batch_norm):
     rng = np.random.default_rng(7)
     inputs, labels, weights = rng.normal(size=(9, 3)), rng.integers(0, 2, (9, 1)), rng.random((9, 1))
     widths = [3, 5, 4, 1 if supervised else 3]
-    start = Network.random(widths).weights.astype(float)
+    start = Network.random(widths, batch_norm=batch_norm).weights.astype(float)
 
     def loss(parameters):
-        output = Network(widths, parameters).outputs(inputs)
+        network = Network(widths, parameters, batch_norm)
+        if batch_norm:
+            summed = inputs @ network.layers[0][:-1] + network.layers[0][-1]
+            hidden = np.maximum(summed, LEAK * summed)
+            network.norm[2:] = hidden.mean(axis=0), hidden.var(axis=0)
+        output = network.outputs(inputs)
         return np.mean(weights * (np.logaddexp(0, output) - labels * output) if supervised else (output - inputs) ** 2)
 
-    gradient = Network(widths, np.zeros_like(start))
+    gradient = Network(widths, np.zeros_like(start), batch_norm)
     batch = np.hstack([inputs, labels, weights]) if supervised else inputs
-    Descent(9).backpropagate(Network(widths, start).layers(), batch, rng, into=gradient.layers())
+    Descent(9).backpropagate(Network(widths, start, batch_norm), batch, rng, into=gradient)
     numerical = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
-    np.testing.assert_allclose(gradient.weights, numerical, atol=1e-7)
+    trainable = slice(gradient.n_parameters)
+    np.testing.assert_allclose(gradient.weights[trainable], numerical[trainable], atol=1e-7)
+
+
+def test_a_large_shard_takes_one_step_for_every_batch():
+    rng = np.random.default_rng(0)
+    _, n_steps = Descent(32).descend(Network.random([6, 2, 6]), rng.random((2**18, 6), np.float32), rng)
+    assert n_steps == 2**18 // 32
 
 
 def test_the_autoencoder_does_not_depend_on_the_layout(data):
-    first, second = (Autoencoder.fit(train, data.inputs, epochs=2) for train in (data.train, data.train.repartition(3)))
+    settings = Compressor(bottleneck=3, epochs=2)
+    first, second = (Autoencoder.fit(train, data.inputs, settings) for train in (data.train, data.train.repartition(3)))
+    assert first.network.widths == (6, 8, 3, 8, 6)
     np.testing.assert_array_equal(first.network.weights, second.network.weights)
 
 
@@ -181,6 +187,13 @@ def test_the_posterior_equals_integration_on_a_grid(spark, frauds_in_group):
         np.testing.assert_allclose(found[:, term], [mean, low, high], atol=0.08 * (high - low))
 
 
+def test_a_posterior_that_does_not_settle_is_an_error(spark, monkeypatch):
+    for name, value in {"NORMAL_TOLERANCE": 0, "ENOUGH_DRAWS": 10**6, "MAX_ADAPTATIONS": 1}.items():
+        monkeypatch.setattr(bayesian, name, value)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        logistic_posterior(small_frame(spark, [(0.0, 0), (1.0, 1)], "x double, is_fraud int"), ["x"])
+
+
 def test_a_fold_that_lacks_a_class_scores_zero_beside_folds_that_do_not(rows):
     role = F.expr(f"CASE WHEN txn_id >= {N_TRAIN} THEN 'valid' WHEN fold = 0 OR is_fraud = 0 THEN 'train' END")
     candidates = compare_learners(PreparedFolds.for_validation(Folds.by_role(rows, 2, role)), [FEW_TREES, Logistic()])

@@ -51,8 +51,9 @@ class FraudModel:
         scored = self.classifier.score(self.preprocessor.transform(rows))
         return scored.select(*rows.columns, F.col("score").alias(name))
 
-    def decide(self, rows: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-        """Add `fraud_probability`, the `decision` and the `threshold` behind it."""
+    def decide(self, rows: DataFrame, threshold: float | None = None) -> DataFrame:
+        """Add `fraud_probability`, the `decision` and the `threshold` behind it, by default the policy's."""
+        threshold = REVIEW_THRESHOLD if threshold is None else threshold
         verdict = decision(F.col("fraud_probability"), threshold)
         return self.score(rows, "fraud_probability").withColumns(
             {"decision": verdict, "threshold": F.lit(float(threshold))}
@@ -72,11 +73,7 @@ class FraudModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Load one version's folder, or the newest finished version under a path."""
-        versions = Versions(spark, path).finished()
-        folder = versions[-1].folder if versions else path
-        if not files.exists(spark, f"{folder}/{MANIFEST}"):
-            raise MissingModelError(f"no model is saved at {path}; train one first")
-        manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
+        folder, manifest = read_manifest(spark, path)
         preprocessor = Preprocessor([Scaling(**scaling) for scaling in manifest["preprocessing"]])
         return cls(preprocessor, _CLASSIFIERS[manifest["kind"]].load(spark, folder, manifest["classifier"]))
 
@@ -107,6 +104,15 @@ class FraudModel:
         return cls(preprocessor, LinearClassifier(preprocessor.outputs, coefficients))
 
 
+def read_manifest(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """The folder and the description of one saved version, or of the newest finished version under a path."""
+    newest = next(Versions(spark, path).newest_first(), None)
+    folder = newest.folder if newest else path
+    if not files.exists(spark, f"{folder}/{MANIFEST}"):
+        raise MissingModelError(f"no model is saved at {path}; train one first")
+    return folder, json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
+
+
 def deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FraudModel:
     """The artefact at `model_dir` if one is named, else the model in the `saved_model` table."""
     if model_dir:

@@ -67,6 +67,8 @@ def logistic_posterior(train: DataFrame, inputs: Sequence[str], alpha: float = 0
         offsets = draws - center
         center = center + trust * weights @ offsets
         covariance = (1 - trust) * covariance + trust * (weights * offsets.T) @ offsets
+    else:
+        raise RuntimeError(f"the posterior did not settle: {effective:.0f} effective draws of {ENOUGH_DRAWS} needed")
     bounds = np.quantile(draws, [alpha / 2, 1 - alpha / 2], axis=0, weights=weights, method="inverted_cdf")
     return Posterior(weights @ draws, *bounds)
 

@@ -9,8 +9,9 @@ reconstruction loss, nor a look at the model between epochs.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,6 @@ from tillwatch.sources.workspace import sharded
 MIN_SHARDS = 8
 SHARD_ROWS = 2**18
 
-# Batches grow on large shards, since further steps between two averagings add time but no quality.
-MAX_STEPS_PER_EPOCH = 500
-
 # With a few very heavy rows, most batches hold none of them, and Adam scales those one-sided gradients up
 # to full steps. So a heavy row is dealt out as lighter copies, which leaves the loss as it is.
 WEIGHT_PER_COPY = 2.0
@@ -40,36 +38,77 @@ LEAK = 0.01
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by 0.
 _ADAM = (0.9, 0.999, 1e-8)
 
+# Batch normalisation: the guard added to a variance, and the least weight of a batch in the running moments.
+_VARIANCE_GUARD = 1e-5
+_MOMENTUM = 0.1
+
 
 @dataclass(frozen=True)
 class Network:
-    """Layer widths and all weights in one vector. Hidden layers are rectified; the last is linear."""
+    """Layer widths and all weights in one vector. Hidden layers are rectified; the last is linear.
+
+    With `batch_norm`, the outputs of the first hidden layer are normalised, scaled and shifted.
+    """
 
     widths: Sequence[int]
     weights: np.ndarray
+    batch_norm: bool = False
 
     @classmethod
-    def random(cls, widths: Sequence[int], seed: int = SEED) -> Self:
+    def random(cls, widths: Sequence[int], seed: int = SEED, batch_norm: bool = False) -> Self:
         """Small random weights, scaled to each layer's number of inputs."""
         rng = np.random.default_rng(seed)
         parts = [rng.uniform(-1, 1, (n_in + 1) * n_out) / np.sqrt(n_in) for n_in, n_out in pairwise(widths)]
-        return cls(tuple(widths), np.concatenate(parts).astype(np.float32))
+        neutral_norm = np.repeat([1, 0, 0, 1], widths[1] * batch_norm)
+        return cls(tuple(widths), np.concatenate([*parts, neutral_norm]).astype(np.float32), batch_norm)
+
+    @classmethod
+    def from_values(cls, values: dict) -> Self:
+        """The inverse of `to_values`."""
+        return cls(values["widths"], np.array(values["weights"], np.float32), values.get("batch_norm", False))
+
+    def to_values(self) -> dict:
+        """The network as JSON-ready values."""
+        return {"widths": self.widths, "weights": self.weights.tolist(), "batch_norm": self.batch_norm}
 
+    @cached_property
     def layers(self) -> list[np.ndarray]:
         """Views of the weights, one matrix per layer with the biases as its last row."""
         shapes = [(n_in + 1, n_out) for n_in, n_out in pairwise(self.widths)]
-        parts = np.split(self.weights, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
+        *parts, _ = np.split(self.weights, np.cumsum([rows * columns for rows, columns in shapes]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
+    @cached_property
+    def norm(self) -> np.ndarray:
+        """A view of the normalised units' scales, shifts, running means and running variances, one row each."""
+        return self.weights[sum(layer.size for layer in self.layers) :].reshape(4, -1)
+
+    @property
+    def n_parameters(self) -> int:
+        """The number of trainable weights. They come first in the vector; the running moments follow."""
+        return len(self.weights) - self.norm[2:].size
+
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """The last layer's values for a matrix of rows."""
-        *hidden, last = self.layers()
-        for layer in hidden:
+        *hidden, last = self.layers
+        for depth, layer in enumerate(hidden):
             summed = inputs @ layer[:-1] + layer[-1]
             inputs = np.maximum(summed, LEAK * summed)
+            if self.batch_norm and depth == 0:
+                scale, shift, mean, variance = self.norm
+                inputs = (inputs - mean) / np.sqrt(variance + _VARIANCE_GUARD) * scale + shift
         return inputs @ last[:-1] + last[-1]
 
 
+class Epoch(NamedTuple):
+    """The network after an epoch, and what all shards went through in it. A heavy row is several examples."""
+
+    network: Network
+    n_rows: int
+    n_examples: int
+    n_batches: int
+
+
 def apply_networks(networks: Sequence[Network], inputs: Sequence[str]) -> Column:
     """The outputs of all networks for each row, one after the other in one array."""
 
@@ -94,8 +133,8 @@ class Descent:
 
     def epochs(
         self, network: Network, rows: DataFrame, n_rows: int, inputs: Sequence[str], weight: Column | None = None
-    ) -> Iterator[Network]:
-        """Yield the network after each further epoch, for as long as the caller asks.
+    ) -> Iterator[Epoch]:
+        """Yield each further epoch, for as long as the caller asks.
 
         With a row `weight` the network learns the log-odds of `is_fraud`. Without one it learns to
         reproduce its inputs under squared error.
@@ -108,54 +147,66 @@ class Descent:
             rows = rows.where(weight > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             values += [F.col("is_fraud"), weight / copies]
         floats = (value.cast("float").alias(f"_{i}") for i, value in enumerate(values))
-        narrow = rows.select(shuffle_key("shards", self.seed, "txn_id", "_copy").alias("_id"), *floats)
+        identity = shuffle_key("shards", self.seed, "txn_id", "_copy").alias("_id")
+        narrow = rows.select(identity, (F.col("_copy") == 1).alias("_is_first"), *floats)
         shards = sharded(narrow, max(MIN_SHARDS, n_rows // SHARD_ROWS), "_id")
-        for epoch in count():
-            network = self._epoch(network, shards, epoch)
-            yield network
+        for number in count():
+            epoch = self._epoch(network, shards, number)
+            network = epoch.network
+            yield epoch
 
-    def _epoch(self, start: Network, shards: DataFrame, epoch: int) -> Network:
+    def _epoch(self, start: Network, shards: DataFrame, epoch: int) -> Epoch:
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := list(batches):
-                ids, *values = pa.Table.from_batches(held).columns
+                ids, is_first, *values = pa.Table.from_batches(held).columns
                 rng = np.random.default_rng([self.seed, epoch, ids[0].as_py() % 2**63])
-                trained = self.descend(start, rng.permutation(np.column_stack(values)), rng)
-                yield pa.record_batch({"weights": [trained.weights], "n": [float(len(ids))]})
+                trained, n_steps = self.descend(start, rng.permutation(np.column_stack(values)), rng)
+                sizes = {"n_rows": [np.count_nonzero(is_first)], "n_examples": [len(ids)], "n_batches": [n_steps]}
+                yield pa.record_batch({"weights": [trained.weights], **sizes})
 
-        results = shards.mapInArrow(train_shard, "weights array<float>, n double")
-        mean = results.agg(Summarizer.mean(array_to_vector("weights"), F.col("n"))).collect()[0][0]
-        return replace(start, weights=mean.toArray().astype(np.float32))
+        results = shards.mapInArrow(train_shard, "weights array<float>, n_rows long, n_examples long, n_batches long")
+        averaged = Summarizer.mean(array_to_vector("weights"), F.col("n_examples").cast("double"))
+        mean, *sizes = results.agg(averaged, *map(F.sum, Epoch._fields[1:])).collect()[0]
+        return Epoch(replace(start, weights=mean.toArray().astype(np.float32)), *sizes)
 
-    def descend(self, start: Network, rows: np.ndarray, rng: np.random.Generator) -> Network:
-        """One pass of Adam over a shard's rows, in their given order."""
+    def descend(self, start: Network, rows: np.ndarray, rng: np.random.Generator) -> tuple[Network, int]:
+        """One pass of Adam over all of a shard's rows, in their given order, and the number of its steps."""
         mean_decay, square_decay, guard = _ADAM
         network, slopes = replace(start, weights=start.weights.copy()), replace(start, weights=start.weights * 0)
-        weights, gradient, layers, layer_slopes = network.weights, slopes.weights, network.layers(), slopes.layers()
+        weights, gradient = network.weights[: start.n_parameters], slopes.weights[: start.n_parameters]
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        n_steps = min(math.ceil(len(rows) / self.batch_size), MAX_STEPS_PER_EPOCH)
-        for step, batch in enumerate(np.array_split(rows, n_steps), 1):
-            self.backpropagate(layers, batch, rng, into=layer_slopes)
+        batches = np.array_split(rows, math.ceil(len(rows) / self.batch_size))
+        for step, batch in enumerate(batches, 1):
+            self.backpropagate(network, batch, rng, into=slopes)
             gradient += self.weight_decay * weights
             mean += (1 - mean_decay) * (gradient - mean)
             square += (1 - square_decay) * (gradient * gradient - square)
             rate = self.learning_rate * (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
             weights -= rate * mean / (np.sqrt(square) + guard)
-        return network
-
-    def backpropagate(
-        self, layers: list[np.ndarray], batch: np.ndarray, rng: np.random.Generator, into: list[np.ndarray]
-    ) -> None:
-        """Write the gradient of the batch's mean loss. A row is its inputs, then any label and weight."""
-        n_inputs = len(layers[0]) - 1
-        signals, gates = [batch[:, :n_inputs]], []
-        for layer in layers[:-1]:
+            if network.batch_norm:
+                network.norm[2:] += max(1 / step, _MOMENTUM) * (slopes.norm[2:] - network.norm[2:])
+        return network, len(batches)
+
+    def backpropagate(self, network: Network, batch: np.ndarray, rng: np.random.Generator, into: Network) -> None:
+        """Write the gradient of the batch's mean loss, and its moments in place of the running ones.
+
+        A row of the batch is its inputs, then any label and weight.
+        """
+        layers, n_inputs = network.layers, network.widths[0]
+        signals, gates, masks = [batch[:, :n_inputs]], [], []
+        for depth, layer in enumerate(layers[:-1]):
             summed = signals[-1] @ layer[:-1] + layer[-1]
-            gate = np.maximum(np.sign(summed), LEAK)
+            gates.append(np.maximum(np.sign(summed), LEAK))
+            signal = summed * gates[-1]
+            if network.batch_norm and depth == 0:
+                into.norm[2:] = signal.mean(axis=0), signal.var(axis=0)
+                spread = np.sqrt(into.norm[3] + _VARIANCE_GUARD)
+                normalised = (signal - into.norm[2]) / spread
+                signal = normalised * network.norm[0] + network.norm[1]
             if self.dropout:
-                gate *= rng.random(gate.shape, np.float32) >= self.dropout
-                gate /= 1 - self.dropout
-            gates.append(gate)
-            signals.append(summed * gate)
+                masks.append((rng.random(signal.shape, np.float32) >= self.dropout) / np.float32(1 - self.dropout))
+                signal = signal * masks[-1]
+            signals.append(signal)
 
         output = signals[-1] @ layers[-1][:-1] + layers[-1][-1]
         if batch.shape[1] == n_inputs:
@@ -165,6 +216,13 @@ class Descent:
             error = batch[:, -1:] * (probability - batch[:, -2:-1]) / len(batch)
 
         for depth in reversed(range(len(layers))):
-            into[depth][:-1], into[depth][-1] = signals[depth].T @ error, error.sum(axis=0)
-            if depth:
-                error = error @ layers[depth][:-1].T * gates[depth - 1]
+            into.layers[depth][:-1], into.layers[depth][-1] = signals[depth].T @ error, error.sum(axis=0)
+            if not depth:
+                break
+            error = error @ layers[depth][:-1].T
+            if self.dropout:
+                error *= masks[depth - 1]
+            if network.batch_norm and depth == 1:
+                into.norm[:2] = (error * normalised).sum(axis=0), error.sum(axis=0)
+                error = (error - (into.norm[1] + normalised * into.norm[0]) / len(batch)) * (network.norm[0] / spread)
+            error *= gates[depth - 1]

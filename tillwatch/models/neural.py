@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from itertools import islice
 from typing import ClassVar, Self
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sigmoid
 from tillwatch.models.learning import Fit, PreparedFolds, score_fold_by_fold
-from tillwatch.models.network import Descent, Network, apply_networks
+from tillwatch.models.network import Descent, Epoch, Network, apply_networks
 from tillwatch.operators.balancing import Balancer, count_classes
 from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.splits import FIT, VALID, Folds, TemporalSplit
@@ -19,8 +18,6 @@ from tillwatch.policy import FIT_SHARE, SEED
 from tillwatch.session import side_by_side
 from tillwatch.sources.workspace import materialise
 
-BATCH_SIZE = 128
-
 
 @dataclass(frozen=True)
 class NeuralClassifier:
@@ -34,11 +31,11 @@ class NeuralClassifier:
         return rows.withColumn("score", sigmoid(apply_networks([self.network], self.inputs)[0]))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        return {"inputs": self.inputs, "widths": self.network.widths, "weights": self.network.weights.tolist()}
+        return {"inputs": self.inputs, **self.network.to_values()}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, values: dict) -> Self:
-        return cls(values["inputs"], Network(values["widths"], np.array(values["weights"], np.float32)))
+        return cls(values["inputs"], Network.from_values(values))
 
 
 @dataclass(frozen=True)
@@ -46,7 +43,9 @@ class NeuralNet:
     """Settings of a dense network that trains until `patience` epochs bring no higher validation PR-AUC."""
 
     hidden_widths: tuple[int, ...] = (128, 64)
-    learning_rate: float = 3e-3
+    batch_size: int = 512
+    batch_norm: bool = True
+    learning_rate: float = 1e-3
     weight_decay: float = 1e-4
     dropout: float = 0.3
     max_epochs: int = 40
@@ -68,8 +67,8 @@ class NeuralNet:
     def score_all(cls, rows: DataFrame, folds: Sequence[int], classifiers: Sequence[NeuralClassifier]) -> DataFrame:
         return score_fold_by_fold(rows, folds, [classifier.score for classifier in classifiers])
 
-    def train(self, stages: Folds, inputs: Sequence[str]) -> tuple[NeuralClassifier, list[float]]:
-        """The best epoch's classifier and every epoch's PR-AUC, for a single fold of standardised rows.
+    def train(self, stages: Folds, inputs: Sequence[str]) -> tuple[NeuralClassifier, list[float], list[Epoch]]:
+        """The best epoch's classifier, every epoch's PR-AUC and the epochs, for one fold of standardised rows.
 
         The epochs that patience still allows will run whatever they score, so they are trained first
         and then judged together.
@@ -77,16 +76,16 @@ class NeuralNet:
         balancer = Balancer.of(stages)
         n_rows = balancer.counts[0].require_both(FIT).n
         count_classes(stages.valid, 1)[0].require_both(VALID)
-        descent = Descent(BATCH_SIZE, self.learning_rate, self.weight_decay, self.dropout, self.seed)
-        start = Network.random([len(inputs), *self.hidden_widths, 1], self.seed)
+        descent = Descent(self.batch_size, self.learning_rate, self.weight_decay, self.dropout, self.seed)
+        start = Network.random([len(inputs), *self.hidden_widths, 1], self.seed, self.batch_norm)
         epochs = descent.epochs(start, stages.train, n_rows, inputs, balancer.weight(self.balance, self.seed))
 
-        networks, history, best_epoch = [], [], 1
+        done, history, best_epoch = [], [], 1
         while due := min(self.max_epochs, best_epoch + self.patience) - len(history):
-            networks += islice(epochs, due)
-            history += _validation_areas(networks[-due:], stages.valid, inputs)
+            done += islice(epochs, due)
+            history += _validation_areas([epoch.network for epoch in done[-due:]], stages.valid, inputs)
             best_epoch = history.index(max(history)) + 1
-        return NeuralClassifier(inputs, networks[best_epoch - 1]), history
+        return NeuralClassifier(inputs, done[best_epoch - 1].network), history, done
 
 
 def _validation_areas(networks: Sequence[Network], rows: DataFrame, inputs: Sequence[str]) -> list[float]:

@@ -40,6 +40,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_winner.*").select(rows.columns)
 
 
-def stacked(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def stacked(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """The rows of all frames, with each frame's name in a first column called `tag`."""
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items()))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.anomaly import COMPONENTS, Autoencoder, PcaDetector
+from tillwatch.models.anomaly import COMPONENTS, Autoencoder, Compressor, PcaDetector
 from tillwatch.models.artefact import FraudModel
 from tillwatch.models.bayesian import logistic_posterior
 from tillwatch.models.boosting import BoostedTrees
@@ -29,7 +29,7 @@ TERMS = ("intercept", *FEATURES)
 # The quick check: how closely the two velocity totals must agree, and its small model.
 TOTALS_TOLERANCE = 1e-5
 QUICK_FEATURES = ("amount", "log_amount", "hour", "spend_prior", "count_prior")
-QUICK_TREES = BoostedTrees(max_depth=3, learning_rate=0.1, max_rounds=8, max_leaves=None, balance="none", holdout=0.0)
+QUICK_TREES = BoostedTrees(max_depth=3, learning_rate=0.1, max_rounds=8, balance="none", holdout=0.0)
 
 
 class Effect(NamedTuple):
@@ -89,10 +89,15 @@ def pca_anomaly_scores(spark: SparkSession, data_dir: str, n_components: int = C
     return pca.score(data.valid).select("txn_id", "is_fraud", "anomaly_score")
 
 
-def autoencoder_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def autoencoder_anomaly_scores(
+    spark: SparkSession,
+    data_dir: str,
+    bottleneck: int = Compressor.bottleneck,
+    batch_size: int = Compressor.batch_size,
+) -> DataFrame:
     """Score the test rows by how badly an autoencoder of legitimate behaviour rebuilds them."""
     data = model_matrix(spark, data_dir)
-    autoencoder = Autoencoder.fit(legitimate_train_rows(data), data.inputs)
+    autoencoder = Autoencoder.fit(legitimate_train_rows(data), data.inputs, Compressor(bottleneck, batch_size))
     return autoencoder.score(data.valid).select("txn_id", "is_fraud", "reconstruction", "anomaly_score")
 
 
