@@ -19,7 +19,7 @@ from tillwatch.operators.ranking import curve_metrics, score_curve
 from tillwatch.operators.runs import run_entries
 from tillwatch.operators.splits import TEST, TRAIN, TemporalSplit, describe_split, labelled, split_name
 from tillwatch.operators.thresholds import cheapest_threshold
-from tillwatch.policy import COSTS, Costs
+from tillwatch.policy import COSTS, FEATURES, Costs
 from tillwatch.session import side_by_side, together
 from tillwatch.sources.records import small_frame
 from tillwatch.sources.store import Outputs
@@ -48,7 +48,12 @@ class Evaluation(NamedTuple):
 
 
 def features_and_split(txns: DataFrame) -> tuple[DataFrame, TemporalSplit]:
-    """The features of stored transactions, computed once for repeated reading, and their division in time."""
+    """The features of stored transactions, computed once for repeated reading, and their division in time.
+
+    Rows of a stored feature table are taken as they are.
+    """
+    if set(FEATURES) <= set(txns.columns):
+        return txns, TemporalSplit.of(txns)
     features, split = together(txns.sparkSession, lambda: materialise(engineer(txns)), lambda: TemporalSplit.of(txns))
     return features, split
 
@@ -76,9 +81,14 @@ class Contest:
 
     @classmethod
     def run(
-        cls, features: DataFrame, split: TemporalSplit, outputs: Outputs, learners: Sequence[Learner] = LEARNERS
+        cls,
+        features: DataFrame,
+        split: TemporalSplit,
+        outputs: Outputs,
+        learners: Sequence[Learner] = LEARNERS,
+        scores_table: str = "test_scores",
     ) -> Self:
-        """Fit the learners and write their `test_scores`. A tie goes to the earlier learner."""
+        """Fit the learners and write their scores of the later rows. A tie goes to the earlier learner."""
         spark = features.sparkSession
         (train, test), data = together(
             spark, lambda: audit_split(features, split), lambda: PreparedFolds.holdout(features, split.is_train)
@@ -89,7 +99,7 @@ class Contest:
 
         test_rows = split.test(features)
         scored = stacked({model.kind: model.score(test_rows) for model in models}, "model")
-        scores = outputs.table("test_scores").replace(scored.select("model", "txn_id", "is_fraud", "score"))
+        scores = outputs.table(scores_table).replace(scored.select("model", "txn_id", "is_fraud", "score"))
         curve = materialise(score_curve(scores.withColumnRenamed("is_fraud", "label"), ["model"]))
         areas = {row.model: row.pr_auc for row in curve_metrics(curve, ["model"]).collect()}
         winner = max(models, key=lambda model: round(areas[model.kind], 12))

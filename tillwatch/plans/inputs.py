@@ -7,26 +7,42 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.training import features_and_split
-from tillwatch.operators.features import engineer
+from tillwatch.operators.features import FEATURE_TABLE_COLUMNS, engineer
 from tillwatch.operators.labels import current_labels, label_predictions
 from tillwatch.operators.ranking import usable_scores
 from tillwatch.operators.splits import TemporalSplit
 from tillwatch.policy import LABELS_AS_OF, MATURITY_LAG
+from tillwatch.sources.store import Table
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.transactions import choose_source, read_ledger
+from tillwatch.sources.transactions import LEDGER, choose_source, read_ledger
 from tillwatch.sources.workspace import materialise
 
 HOLDOUT_MODELS = ("score_a", "score_b")
 
+# Names the table that `point_in_time_features` stores. Model and drift jobs then read it and don't rebuild it.
+FEATURE_TABLE_SETTING = "spark.tillwatch.featureTable"
+
+
+def stored_features(spark: SparkSession) -> DataFrame | None:
+    """The ledger's feature table, if the session names one."""
+    path = spark.conf.get(FEATURE_TABLE_SETTING, None)
+    return Table(spark, path, key=["txn_id"]).read().select(*FEATURE_TABLE_COLUMNS) if path else None
+
+
+def training_source(spark: SparkSession, data_dir: str, prefer_file: bool) -> tuple[DataFrame, str]:
+    """Like `choose_source`, but with the stored feature table in place of the ledger if there is one."""
+    txns, source = choose_source(spark, data_dir, prefer_file)
+    return (stored_features(spark) or txns) if source == LEDGER else txns, source
+
 
 def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the whole ledger, computed once for jobs that read them repeatedly."""
-    return materialise(engineer(read_ledger(spark, data_dir)))
+    return stored_features(spark) or materialise(engineer(read_ledger(spark, data_dir)))
 
 
 def split_features(spark: SparkSession, data_dir: str, prefer_file: bool = False) -> tuple[DataFrame, TemporalSplit]:
     """The features and the division in time of the ledger, or of the card exports if preferred and present."""
-    return features_and_split(choose_source(spark, data_dir, prefer_file)[0])
+    return features_and_split(training_source(spark, data_dir, prefer_file)[0])
 
 
 def model_matrix(spark: SparkSession, data_dir: str, prefer_file: bool = False) -> PreparedFolds:

@@ -1,20 +1,31 @@
 """Jobs that score requests and transactions in batches, and report on the scoring service."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.artefact import deployed_model
-from tillwatch.models.training import Contest
+from tillwatch.functions.clock import EPOCH, moment
+from tillwatch.models.artefact import FraudModel, deployed_model
+from tillwatch.models.learning import PreparedFolds
+from tillwatch.models.logistic import Logistic
+from tillwatch.models.recalibration import Sigmoid
+from tillwatch.models.registry import Registry, scorer_in_service, with_release
+from tillwatch.models.training import Contest, features_and_split
 from tillwatch.operators.features import engineer
 from tillwatch.operators.health import hourly_health
+from tillwatch.operators.ranking import score_curve
+from tillwatch.operators.thresholds import cheapest_threshold
 from tillwatch.plans.inputs import split_features
-from tillwatch.policy import REVIEW_THRESHOLD
+from tillwatch.policy import MATURITY_LAG, REVIEW_THRESHOLD
 from tillwatch.sources.requests import distinct_requests, rejected_requests, request_problems, valid_requests
 from tillwatch.sources.store import Outputs
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.transactions import read_ledger
 from tillwatch.sources.workspace import materialise
 
+SECOND_RELEASE_FROM = datetime(2026, 4, 1)
+
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which scoring requests break the request schema."""
@@ -26,17 +37,21 @@ def batch_score_requests(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    threshold: float = REVIEW_THRESHOLD,
+    threshold: float | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Answer every valid request once into `responses`, and put the others into `quarantine`.
 
-    The model is the artefact at `model_dir`, or else the `saved_model` table.
+    A request gets the release of `registry_dir` that was in service when it came. Without a registry, the
+    model is the artefact at `model_dir`, or else the `saved_model` table. `threshold` overrides that of
+    the release or the policy.
     """
-    model, outputs = deployed_model(spark, data_dir, model_dir), Outputs.at(spark, out_dir, "batch_score_requests")
+    model = scorer_in_service(spark, data_dir, model_dir, registry_dir, "received_at")
+    outputs = Outputs.at(spark, out_dir, "batch_score_requests")
     parsed = materialise(distinct_requests(read_table(spark, data_dir, "score_requests")))
     outputs.table("quarantine").replace(rejected_requests(parsed))
     answers = model.decide(valid_requests(parsed), threshold)
-    responses = answers.select("request_id", "fraud_probability", "decision", "threshold")
+    responses = with_release(answers, "request_id", "fraud_probability", "decision", "threshold")
     return outputs.table("responses").replace(responses)
 
 
@@ -51,19 +66,58 @@ def serve_trained_model(
     return responses.select("request_id", model, "fraud_probability", "decision", "threshold")
 
 
+def serve_published_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry_dir: str | None = None,
+    threshold: float | None = None,
+    second_from: datetime = SECOND_RELEASE_FROM,
+) -> DataFrame:
+    """Answer each request with the model, correction and threshold that were in service when it came.
+
+    `registry_dir` names a registry, such as the one that `retrain_and_gate` publishes to. Without it, the
+    job's own `registry` gets two releases: the `saved_model` table, and from `second_from` a corrected logistic
+    model that is built from the payments that were known and mature by then.
+    """
+    outputs = Outputs.at(spark, out_dir, "serve_published_release")
+    registry = Registry(spark, registry_dir or f"{outputs.path}/registry")
+    if registry_dir is None:
+        n_published = len(registry.releases())
+        if n_published < 1:
+            first = deployed_model(spark, data_dir).save(spark, f"{outputs.path}/model")
+            registry.publish(first, REVIEW_THRESHOLD, since=EPOCH)
+        if n_published < 2:
+            _publish_refitted(read_table(spark, data_dir, "txns"), second_from, registry, outputs)
+    responses = batch_score_requests(spark, data_dir, outputs.path, threshold=threshold, registry_dir=registry.path)
+    return responses.select("request_id", "release_no", "raw_score", "fraud_probability", "threshold", "decision")
+
+
 def score_transactions(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    threshold: float = REVIEW_THRESHOLD,
+    threshold: float | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Go from the raw ledger to stored `decisions`, with the same model and arithmetic as for requests."""
-    decided = deployed_model(spark, data_dir, model_dir).decide(engineer(read_ledger(spark, data_dir)), threshold)
+    model = scorer_in_service(spark, data_dir, model_dir, registry_dir, "ts")
+    decided = model.decide(engineer(read_ledger(spark, data_dir)), threshold)
     table = Outputs.at(spark, out_dir, "score_transactions").table("decisions")
-    return table.replace(decided.select("txn_id", "card_id", "ts", "fraud_probability", "decision"))
+    return table.replace(with_release(decided, "txn_id", "card_id", "ts", "fraud_probability", "decision"))
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the scoring service's volume, errors and latency percentiles per endpoint and hour."""
     return hourly_health(read_table(spark, data_dir, "service_log").distinct())
+
+
+def _publish_refitted(txns: DataFrame, since: datetime, registry: Registry, outputs: Outputs) -> None:
+    known = txns.where((F.col("arrived_at") < moment(since)) & (F.col("ts") <= moment(since - MATURITY_LAG)))
+    features, split = features_and_split(known)
+    model = FraudModel.fit(PreparedFolds.holdout(features, split.is_train), Logistic())
+    scored = materialise(model.score(split.test(features)).selectExpr("is_fraud AS label", "score"))
+    correction = Sigmoid.fit(scored)
+    point = cheapest_threshold(score_curve(scored.withColumn("score", correction.of(F.col("score"))))).first()
+    registry.publish(model.save(outputs.spark, f"{outputs.path}/model"), point.threshold, correction, since)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import DECIMAL_PATTERN, finite
 from tillwatch.policy import FEATURES
+from tillwatch.sources.oversized_json import within_reader_limits
 
 WHOLE_FIELDS = ("hour", "txns_prior_lifetime")
 
@@ -15,14 +16,13 @@ _ENVELOPE = f"items array<struct<{', '.join(f'{name}: string' for name in FEATUR
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace `body` by the six values as sent and `problems`, an array of (field, problem).
 
-    Works on batches and streams. The body is kept, as `rejected_body`, only where it has problems. One
-    beyond the JSON reader's limits, such as a thousand levels of nesting, counts as malformed.
+    Works on batches and streams. The body is kept, as `rejected_body`, only where it has problems.
     """
     # Spark's JSON reader stops after the first value and would overlook trailing text. So the body is
     # read as the middle one of three array items; the others are a seal that the body cannot contain.
     seal = F.xxhash64("body").cast("string")
     guard = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), guard, F.lit(","), "body", F.lit(","), guard, F.lit("]}"))
+    sealed = F.concat(F.lit('{"items":['), guard, F.lit(","), "_readable", F.lit(","), guard, F.lit("]}"))
     items = F.col("_envelope.items")
     opening, request, closing = (F.get(items, i) for i in range(3))
     is_sealed = (F.size(items) == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
@@ -34,11 +34,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.array(_problem("body", F.lit("malformed")))
     )
     return (
-        requests.withColumn("_envelope", _once(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)))
+        requests.withColumn("_readable", within_reader_limits(F.col("body")))
+        .withColumn("_envelope", _once(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)))
         .withColumns({name: _number(text) for name, text in sent.items()})
         .withColumn("problems", _once(problems))
         .withColumn("rejected_body", F.when(~is_valid(), F.col("body")))
-        .drop("_envelope", "body")
+        .drop("_readable", "_envelope", "body")
     )
 
 
