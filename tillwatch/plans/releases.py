@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.live_calibration import LiveCalibration
 from tillwatch.models.promotion import gate_releases, rank_models
 from tillwatch.models.recalibration import apply_platt, backtest_corrections, fit_platt
 from tillwatch.operators import monitors
@@ -75,7 +76,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str, costs: Costs = COSTS)
 
 def weekly_pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect concept drift: flag the weeks in which a release's rolling PR-AUC has fallen by over a fifth."""
-    return monitors.weekly_ranking(_judged(spark, data_dir), _releases(spark, data_dir))
+    return monitors.weekly_ranking(judged_predictions(spark, data_dir), _releases(spark, data_dir))
 
 
 def weekly_calibration(spark: SparkSession, data_dir: str, tolerance: float = monitors.BRIER_TOLERANCE) -> DataFrame:
@@ -109,6 +110,26 @@ def recalibration_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_corrections(_judged(spark, data_dir))
 
 
+def recalibrate_live_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    maturity_lag: timedelta = MATURITY_LAG,
+    brier_factor: float = monitors.BRIER_TOLERANCE,
+) -> DataFrame:
+    """Check each release every Monday, refit its correction when due, and correct the scores that came after.
+
+    A check knows only what had been scored, had arrived and had been reported by then. It refits if the
+    Brier score of the rows that have just matured exceeds `brier_factor` times the baseline, or if the
+    mean score had a sustained shift in the last week. Missing `checks` are added with their
+    corrections, and the `scores` are made from that table.
+    """
+    outputs = Outputs.at(spark, out_dir, "recalibrate_live_scores")
+    names = ("prediction_log", "model_releases", "txns", "label_feedback")
+    calibration = LiveCalibration(*(read_table(spark, data_dir, name) for name in names), maturity_lag, brier_factor)
+    return outputs.table("scores").replace(calibration.corrected(calibration.catch_up(outputs.table("checks"))))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(judged_predictions(spark, data_dir))
 
