@@ -1,7 +1,7 @@
 """Jobs that watch features and scores for drift, which needs no labels."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from tillwatch.functions.clock import day_of, moment, week_start
 from tillwatch.operators import monitors
 from tillwatch.operators.drift import DriftBaseline
 from tillwatch.operators.features import engineer, engineer_since
-from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.health import ALERT_PERIOD, period_health
+from tillwatch.operators.incidents import Signal, incidents
 from tillwatch.operators.quantiles import sketched_quantiles
-from tillwatch.plans.inputs import split_features
+from tillwatch.plans.inputs import judged_predictions, ledger_features, split_features, stored_features
 from tillwatch.plans.releases import weekly_pr_auc
-from tillwatch.policy import DRIFT_BASELINE_END, FEATURES
+from tillwatch.policy import CORE_FEATURES, DRIFT_BASELINE_END, FEATURES
 from tillwatch.session import together
 from tillwatch.sources.card_csv import MEASURES
 from tillwatch.sources.requests import distinct_requests, valid_requests
@@ -43,7 +44,8 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sketch percentiles of every feature in one pass."""
-    sketches = sketched_quantiles(engineer(read_ledger(spark, data_dir)), FEATURES, [pct / 100 for pct in percentiles])
+    features = stored_features(spark) or engineer(read_ledger(spark, data_dir))
+    sketches = sketched_quantiles(features, FEATURES, [pct / 100 for pct in percentiles])
     listed = sketches.select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "pct"))
     return listed.select("feature", "pct", "n", F.get("estimates", "index").alias("estimate"))
 
@@ -65,9 +67,9 @@ def daily_input_drift(
 ) -> DataFrame:
     """Keep the table `drift`: each day's stability index per feature against a stored `baseline`.
 
-    A run adds the days that the table lacks. It also replaces the days named in `redo`, and the
-    table's last day, which may have been unfinished when it was measured. Only the first run builds
-    the features of the whole ledger; later ones start at the first day that is due.
+    A run starts at the first day that the table lacks, that has gained or lost payments since it was
+    measured, or that `redo` names. It measures all days from there on, because a late payment changes the
+    history of its card's later ones. Only the first run builds the features of the whole ledger.
     """
     outputs, txns = Outputs.at(spark, out_dir, "daily_input_drift"), read_ledger(spark, data_dir)
     saved, table = outputs.table("baseline"), outputs.table("drift", key=["day"])
@@ -77,14 +79,12 @@ def daily_input_drift(
         return rows.where(~is_early).withColumn("day", day_of("ts"))
 
     if table.exists():
-        due = materialise(_days_due(monitored(txns), table.read(), redo))
-        first_day = due.agg(F.min("day")).first()[0]
+        first_day = _first_day_due(monitored(txns), table.read(), redo)
         if first_day is None:
             return table.read()
-        features = engineer_since(txns, datetime.combine(first_day, time()))
-        pending = monitored(features).join(broadcast_if_small(due), "day", "left_semi")
+        pending = monitored(engineer_since(txns, datetime.combine(first_day, time())))
     else:
-        features = materialise(engineer(txns))
+        features = ledger_features(spark, data_dir)
         if not saved.exists():
             saved.replace(DriftBaseline.fit(features.where(is_early)).to_frame(spark))
         pending = monitored(features)
@@ -122,6 +122,33 @@ def retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return monitors.retraining_decisions(drift, weekly)
 
 
-def _days_due(monitored: DataFrame, measured: DataFrame, redo: Sequence[date]) -> DataFrame:
-    again = [*redo, measured.agg(F.max("day")).first()[0]]
-    return monitored.select("day").distinct().join(measured.where(~F.col("day").isin(again)), "day", "left_anti")
+def monitoring_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all five monitors and store their alerts as `incidents`, each with its span, worst value and action.
+
+    Late rows can join, split or end past incidents, so every run measures afresh and replaces the table.
+    """
+    releases, calls = (read_table(spark, data_dir, name) for name in ("model_releases", "service_log"))
+    inputs, judged = together(
+        spark, lambda: daily_input_drift(spark, data_dir), lambda: materialise(judged_predictions(spark, data_dir))
+    )
+    inputs = inputs.where(F.col("feature").isin(*CORE_FEATURES))
+    scores, health = prediction_drift(spark, data_dir), period_health(calls.drop("route").distinct())
+    ranking, reliability = monitors.weekly_ranking(judged, releases), monitors.weekly_reliability(judged, releases)
+
+    model, day, week = F.col("model_name"), ("day", timedelta(days=1)), ("week_start", timedelta(days=7))
+    shift, decay = F.expr("abs(mean_score - baseline_mean)"), F.expr("baseline_pr_auc - rolling_pr_auc")
+    period = ("period_start", ALERT_PERIOD)
+    signals = [
+        Signal("input_drift", "investigate", inputs, F.col("feature"), *day, "alert", F.col("psi")),
+        Signal("prediction_drift", "investigate", scores, model, *day, "sustained", shift),
+        Signal("concept_drift", "retrain", ranking, model, *week, "retrain", decay),
+        Signal("calibration", "recalibrate", reliability, model, *week, "recalibrate", F.col("brier")),
+        Signal("service_health", "investigate", health, F.lit("service"), *period, "alert", F.col("error_rate")),
+    ]
+    return Outputs.at(spark, out_dir, "monitoring_incidents").table("incidents").replace(incidents(signals))
+
+
+def _first_day_due(monitored: DataFrame, measured: DataFrame, redo: Sequence[date]) -> date | None:
+    counts = monitored.groupBy("day").agg(F.count("*").alias("n"))
+    changed = counts.join(measured, ["day", "n"], "left_anti").agg(F.min("day")).first()[0]
+    return min(filter(None, [changed, *redo]), default=None)
