@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
 from tillwatch.functions.clock import from_micros
 from tillwatch.operators.features import engineer
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import score_curve
 from tillwatch.operators.splits import TemporalSplit, indexed_split, shuffle_within_class
 from tillwatch.plans import datasets, drift, evaluation, features, releases, serving
+from tillwatch.plans.inputs import FEATURE_TABLE_SETTING, split_features
 from tillwatch.sources.store import Table
 from tillwatch.sources.transactions import read_ledger
 
@@ -67,10 +69,30 @@ def feature_sql(txns):
     return txns.sparkSession.sql(features.FEATURE_TABLE_SQL)
 
 
+def test_the_feature_sql_is_right_for_busy_cards_with_crowded_instants(spark):
+    txns = spark.range(9000).selectExpr(
+        "xxhash64(id) AS txn_id", "least(id % 7, 2) + id DIV 8000 AS card_id", "id / 100 AS amount", "0 AS is_fraud"
+    )
+    hours = F.pmod(F.xxhash64("txn_id"), F.lit(100)) - 30
+    txns = txns.withColumn("ts", from_micros(hours * 3600 * 10**6 + F.col("txn_id") % 2))
+    by_sql = feature_sql(txns).selectExpr("txn_id", "spend_prior_24h", "count_prior_24h", "txns_prior_lifetime")
+    expected = engineer(txns).select("txn_id", "spend_prior", "count_prior", "txns_prior_lifetime")
+    assert_same_rows(by_sql.toDF(*expected.columns), expected)
+
+
+def test_jobs_read_the_stored_feature_table_if_the_session_names_it(spark, tiny_dir, out_dir):
+    features.point_in_time_features(spark, tiny_dir, out_dir)
+    session = spark.newSession()
+    session.conf.set(FEATURE_TABLE_SETTING, f"{out_dir}/features")
+    assert all(out_dir in path for path in split_features(session, tiny_dir)[0].inputFiles())
+    assert_same_rows(drift.psi_by_feature(session, tiny_dir), drift.psi_by_feature(spark, tiny_dir))
+
+
 ON_ONE_KEY = {
     "features": engineer,
     "features of one instant": lambda txns: engineer(txns.withColumn("ts", from_micros(F.col("card_id")))),
     "feature SQL": feature_sql,
+    "feature SQL of one instant": lambda txns: feature_sql(txns.withColumn("ts", from_micros(F.col("card_id")))),
     "split": indexed_split,
     "folds": shuffle_within_class,
     "score curve": lambda txns: score_curve(txns.selectExpr("is_fraud AS label", "amount AS score")),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import length_in_micros, to_micros
 from tillwatch.operators.dominance import dominated_sums
 from tillwatch.operators.money import Money
+from tillwatch.operators.ordering import Ordering
 from tillwatch.operators.velocity import Trailing, trailing_sums, velocity_terms
 from tillwatch.policy import MAX_LATENESS, VELOCITY_WINDOW
 from tillwatch.session import together
+from tillwatch.sources.workspace import materialise
 
 
 def is_too_late(max_lateness: timedelta = MAX_LATENESS) -> Column:
@@ -22,20 +24,22 @@ def with_known_velocity(txns: DataFrame, wanted: Column, window: timedelta = VEL
     """The `wanted` rows with `spend_prior` and `count_prior` over the payments that had arrived before them."""
     money = Money.sized_for(txns)
     terms = velocity_terms(money, "amount", "prior")
-    known = _window_totals(txns, terms, wanted, window, arrived_first=True)
+    known = _window_totals(txns, terms, wanted, window, arrived_first=True, counts=F.lit(True))
     matched = txns.where(wanted).join(known, "txn_id", "left").fillna(0, list(terms))
     return matched.select(*txns.columns, money.joined("spend_prior").alias("spend_prior"), "count_prior")
 
 
 def arrival_skew(txns: DataFrame, window: timedelta = VELOCITY_WINDOW) -> DataFrame:
-    """The rows whose window held payments that arrived after them, with the full and the known velocity."""
-    money = Money.sized_for(txns)
+    """The rows whose window held payments that arrived after them, with the full and the known velocity.
+
+    Only the payments that may have been overtaken, and the rows with one of them in their window, are compared.
+    """
+    money, marked = together(txns.sparkSession, lambda: Money.sized_for(txns), lambda: materialise(_with_slow(txns)))
     prior, missed, known = (velocity_terms(money, "amount", name) for name in ("prior", "missed", "known"))
-    full, late = together(
-        txns.sparkSession,
-        lambda: trailing_sums(txns, {name: Trailing(term, window) for name, term in prior.items()}),
-        lambda: _window_totals(txns, missed, F.lit(True), window, arrived_first=False),
-    )
+    terms = {**prior, "_n_slow": F.col("_is_slow").cast("int")}
+    summed = trailing_sums(marked, {name: Trailing(term, window) for name, term in terms.items()})
+    full = materialise(summed.where("_is_slow OR _n_slow > 0"))
+    late = _window_totals(full, missed, F.col("_n_slow") > 0, window, arrived_first=False, counts=F.col("_is_slow"))
     rest = {name: F.col(whole) - F.col(part) for name, whole, part in zip(known, prior, missed, strict=True)}
     return (
         full.join(late, "txn_id")
@@ -45,13 +49,25 @@ def arrival_skew(txns: DataFrame, window: timedelta = VELOCITY_WINDOW) -> DataFr
     )
 
 
+def _with_slow(txns: DataFrame) -> DataFrame:
+    """Mark the payments that their card's next one would overtake or tie if it came as fast as any payment does."""
+    timed = txns.withColumn("_back", -to_micros("ts"))
+    least_delay, backwards = together(
+        txns.sparkSession,
+        lambda: timed.agg(F.min(to_micros("arrived_at") + F.col("_back"))).first()[0] or 0,
+        lambda: Ordering.plan(timed, ["card_id"], "_back", "txn_id"),
+    )
+    is_slow = F.coalesce(to_micros("arrived_at") + F.col("_next_back") >= least_delay, F.lit(False))
+    return backwards.lag(timed, "_back", "_next_back").select(*txns.columns, is_slow.alias("_is_slow"))
+
+
 def _window_totals(
-    txns: DataFrame, terms: dict[str, Column], wanted: Column, window: timedelta, arrived_first: bool
+    txns: DataFrame, terms: dict[str, Column], wanted: Column, window: timedelta, arrived_first: bool, counts: Column
 ) -> DataFrame:
     """Sum the terms of the payments in a row's window that arrived before it, or else after it.
 
-    Each payment is a positive point at its time and a negative one a window later. Flipping the
-    bits of the arrival axis reverses its order.
+    Each payment that `counts` is a positive point at its time and a negative one a window later. Flipping
+    the bits of the arrival axis reverses its order.
     """
 
     def directed(value: Column) -> Column:
@@ -64,9 +80,10 @@ def _window_totals(
         directed(to_micros("arrived_at")).alias("y"),
         directed(F.col("txn_id")).alias("id"),
         wanted.alias("wanted"),
-        *(F.coalesce(term, F.lit(0)).alias(name) for name, term in terms.items()),
+        F.explode(F.when(counts, F.lit([1, -1])).otherwise(F.lit([1]))).alias("_sign"),
+        *(F.coalesce(F.when(counts, term), F.lit(0)).alias(name) for name, term in terms.items()),
     )
-    points = payments.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumns(
+    points = payments.withColumns(
         {
             "x": F.when(sign > 0, F.col("x")).otherwise(F.col("x") + length_in_micros(window)),
             "wanted": F.col("wanted") & (sign > 0),

@@ -40,6 +40,11 @@ def class_counts() -> list[Column]:
 def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score: its `frauds` and `legits`, and `tp`, `fp`, `fn`, `tn` with it as threshold."""
     counted = scored.select(*by, "score", F.col("label").alias("frauds"), (1 - F.col("label")).alias("legits"))
+    return counted_curve(counted, by)
+
+
+def counted_curve(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `score_curve` of rows that each stand for some `frauds` and `legits` with one `score`."""
     return _confusion_along(counted, Ordering.plan(_from_the_top(counted), by, "_depth"))
 
 
