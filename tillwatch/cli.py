@@ -23,6 +23,7 @@ _AREAS = (
     "training",
     "cross_validation",
     "selection",
+    "explanation",
     "evaluation",
     "releases",
     "drift",
