@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
-from tillwatch.llm import near_dedup
+from tillwatch.llm import banding, near_dedup
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.jobs import near_duplicates
 from tillwatch.llm.jobs_sql import SIMILARITY_GROUPS
@@ -48,7 +48,9 @@ def test_the_job_matches_its_sql(spark, small_dir):
     assert_same_rows(near_duplicates(spark, small_dir), expected)
 
 
-def test_groups_equal_those_of_all_pairs_in_a_crowd_near_the_threshold(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_blocks", [1, 100])
+def test_groups_equal_those_of_all_pairs_in_a_crowd_near_the_threshold(spark, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(banding, "CROWDED_BLOCKS", crowded_blocks)
     monkeypatch.setattr(near_dedup, "MAX_BROADCAST_KEYS", 0)
     chance, passage = random.Random(0), prose("passage", 90)
     crowd = [edited(prose("crowd", 150), n, chance.randint(1, 5)) for n in range(250)]
@@ -69,19 +71,36 @@ def test_groups_equal_those_of_all_pairs_in_a_crowd_near_the_threshold(spark, mo
 
 
 def test_a_large_group_of_near_copies_needs_only_a_few_pairs_for_each(spark, monkeypatch):
-    n_pairs, confirmed = [], near_dedup._confirmed
+    n_pairs, confirmed = [], near_dedup._WholeSets.confirmed
 
-    def counting(candidates, *rest):
+    def counting(whole_sets, candidates):
         n_pairs.append(candidates.count())
-        return confirmed(candidates, *rest)
+        return confirmed(whole_sets, candidates)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup._WholeSets, "confirmed", counting)
     base = prose("base", 200)
     groups = near_duplicate_groups(documents(spark, [edited(base, n, 1) for n in range(3000)]), block_sets=100)
     assert Counter((row.component_id, row.group_size) for row in groups.collect()) == {(0, 3000): 3000}
     assert sum(n_pairs) <= 3 * 3000
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_block_against_block(spark, monkeypatch):
+    largest_bucket, in_tiles = [], banding._in_tiles
+
+    def measuring(rows, *rest):
+        if "bucket" in rows.columns:
+            largest_bucket.append(rows.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        return in_tiles(rows, *rest)
+
+    monkeypatch.setattr(banding, "_in_tiles", measuring)
+    monkeypatch.setattr(banding, "CROWDED_BLOCKS", 1)
+    passage = prose("passage", 100)
+    texts = [f"{passage} {prose(n // 2, 40 + n % 2)}" for n in range(2000)]
+    groups = by_id(near_duplicate_groups(documents(spark, texts), block_sets=10))
+    assert {n: row.component_id for n, row in groups.items()} == {n: n - n % 2 for n in range(2000)}
+    assert largest_bucket[0] <= 2 * 10 + 2
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     long_text = prose("long", 150_000)
     cases = [

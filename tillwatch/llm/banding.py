@@ -6,7 +6,7 @@ Pairs whose parity bitmaps prove them too far apart never leave the task.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -23,6 +23,9 @@ from tillwatch.sources.workspace import materialise
 # A bucket is cut into blocks of about this many sets, and no task compares more than two blocks at a time.
 BLOCK_SETS = 512
 
+# With more blocks than this outside its largest component, a bucket is thinned before its blocks meet.
+CROWDED_BLOCKS = 8
+
 # Three random partners for each set are enough to connect a dense group of any size.
 FIRST_PARTNERS = 3
 
@@ -58,27 +61,40 @@ class Buckets:
         few = found.groupBy("a").agg(F.explode(F.slice(drawn, 1, FIRST_PARTNERS)).alias("b"))
         return few.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def open_pairs(self, components: DataFrame) -> DataFrame:
+    def open_pairs(self, components: DataFrame, may_link: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Every candidate `a` < `b` whose sets are not yet in one `component`, once.
 
         In each bucket, the sets outside its largest component are compared with all the others, block
         against block. The sets inside it, however many, are not compared with each other.
+
+        A passage that many unrelated texts quote crowds a bucket with sets of many components. `may_link`
+        gets the `node` and `side` (component) of these, and returns the nodes that are worth comparing.
         """
         side = F.coalesce("component", "node").alias("side")
-        labelled = self.members.join(components, "node", "left").select("node", "bucket", "size", side)
-        by_side = labelled.groupBy("bucket", "size", "side").count()
-        mixed = (
-            by_side.groupBy("bucket", "size")
-            .agg(F.max(F.struct("count", "side")).alias("largest"))
-            .where("largest.count < size")
+        labelled = self.members.join(components, "node", "left").select("node", "bucket", side)
+        n_outside = F.col("size") - F.col("largest.count")
+        mixed = materialise(
+            labelled.groupBy("bucket", "side")
+            .count()
+            .groupBy("bucket")
+            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "side")).alias("largest"))
+            .where(n_outside > 0)
             .select(
                 "bucket",
                 F.col("largest.side").alias("largest"),
-                self._n_blocks(F.col("size") - F.col("largest.count")).alias("n_outer"),
+                self._n_blocks(n_outside).alias("n_outer"),
                 self._n_blocks(F.col("largest.count")).alias("n_inner"),
             )
         )
         rows = lookup_join(labelled, mixed, ["bucket"], "node", "inner", like=self.members)
+        is_crowded = F.col("n_outer") > CROWDED_BLOCKS
+        if may_link and not mixed.where(is_crowded).isEmpty():
+            rows = materialise(rows)
+            crowd = rows.where(is_crowded)
+            hopeful = crowd.join(may_link(crowd.select("node", "side").distinct()), "node", "left_semi")
+            thinned = rows.where(~is_crowded).unionByName(hopeful).select("node", "bucket")
+            return replace(self, members=materialise(thinned)).open_pairs(components)
+
         n_outer, n_inner, is_inner = F.col("n_outer"), F.col("n_inner"), F.col("side") == F.col("largest")
         block = F.when(is_inner, n_outer + self._block_among(n_inner)).otherwise(self._block_among(n_outer))
         n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)

@@ -5,6 +5,8 @@ pass tries all candidates that are still in different groups. So the groups are
 every candidate would give, but a large group of copies never has all its pairs listed.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +57,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFra
     signatures = docs.select("doc_id", row_key(), similarity.signature(whole_text()).alias("signature"))
     signed = materialise(signatures.select("doc_id", ROW_KEY, "signature.*"))
     sets = materialise(_distinct_sets(signed))
-    buckets = Buckets.of(sets, similarity, block_sets)
+    buckets, whole_sets = Buckets.of(sets, similarity, block_sets), _WholeSets(docs, sets, similarity)
 
-    links = _confirmed(buckets.first_pairs(), sets, docs, similarity)
+    links = whole_sets.confirmed(buckets.first_pairs())
     components = connected_components(links)
-    more_links = _confirmed(buckets.open_pairs(components), sets, docs, similarity)
+    more_links = whole_sets.confirmed(buckets.open_pairs(components, whole_sets.may_link))
     if not more_links.isEmpty():
         components = connected_components(links.union(more_links))
 
@@ -81,20 +83,41 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates whose whole sets are similar. Sets outweigh their texts, so only these are made again."""
-    candidates = materialise(candidates)
-    n_candidates = candidates.count()
-    if not n_candidates:
-        return candidates
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = sets.select("node", ROW_KEY).join(involved, "node")
-    if 2 * n_candidates <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(row_key(), "text").join(wanted, ROW_KEY)
-    shingles = materialise(texts.select("node", similarity.shingles(whole_text()).alias("shingles")))
-    both = candidates.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
-    shared, whole = similarity.ratio
-    n_common, n_total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    is_similar = n_common.cast("long") * (whole + shared) >= n_total.cast("long") * shared
-    return materialise(both.where(is_similar).select("a", "b"))
+@dataclass(frozen=True)
+class _WholeSets:
+    """Exact tests on whole shingle sets. Sets outweigh their texts, so they are made again only for those tested."""
+
+    docs: DataFrame
+    sets: DataFrame
+    similarity: Similarity
+
+    def confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The pairs of nodes `a` and `b` that are similar, stored."""
+        candidates = materialise(candidates)
+        n_candidates = candidates.count()
+        if not n_candidates:
+            return candidates
+        shingles = self._of(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 2 * n_candidates)
+        both = candidates.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
+        shared, whole = self.similarity.ratio
+        n_common, n_total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
+        is_similar = n_common.cast("long") * (whole + shared) >= n_total.cast("long") * shared
+        return materialise(both.where(is_similar).select("a", "b"))
+
+    def may_link(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share enough with all other sides together to be similar to a node of one of them."""
+        nodes = materialise(nodes)
+        held = self._of(nodes, nodes.count()).select(
+            "node", "side", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+        )
+        common = held.groupBy("shingle").agg((F.min("side") < F.max("side")).alias("is_common")).where("is_common")
+        n_common = lookup_join(held, common, ["shingle"], "node", "left_semi").groupBy("node", "size").count()
+        shared, whole = self.similarity.ratio
+        return n_common.where(F.col("count") * whole >= F.col("size") * shared)
+
+    def _of(self, nodes: DataFrame, most_nodes: int) -> DataFrame:
+        wanted = self.sets.select("node", ROW_KEY).join(nodes, "node")
+        if most_nodes <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        texts = self.docs.select(row_key(), "text").join(wanted, ROW_KEY)
+        return materialise(texts.select(*nodes.columns, self.similarity.shingles(whole_text()).alias("shingles")))
