@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -42,22 +42,29 @@ _READERS = {
     Costs: (lambda pair: Costs(*map(float, pair.split(","))), "MISSED_FRAUD,FALSE_BLOCK"),
 }
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: job
-        for area in (import_module(f"tillwatch.plans.{name}") for name in _AREAS)
-        for name, job in vars(area).items()
-        if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All fraud jobs by name."""
+    return jobs_in(*(import_module(f"tillwatch.plans.{name}") for name in _AREAS))
+
+
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter that can be written as text."""
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -67,12 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the job, and save its result or else show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    job, target = jobs()[options.pop("job")], options.pop("save")
+    job, target = (offered or jobs())[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if target:
         result.write.parquet(target)
