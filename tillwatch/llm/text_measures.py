@@ -22,27 +22,39 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words inside a phrase of five that the text holds more than once."""
+    """The number of words inside a phrase of five that the text holds more than once.
 
-    def covered(phrases: Column) -> Column:
-        placed = F.transform(phrases, lambda phrase, place: F.struct(phrase.alias("phrase"), place.alias("place")))
-        is_repetitive = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(is_repetitive, let(let(F.sort_array(placed), repeated_places), covered_from)).otherwise(0)
+    Phrases are first sorted as numbers, with a hash in the upper half and their place in the lower. Only
+    the few that share a hash are then spelt out and sorted as text.
+    """
 
-    def repeated_places(by_phrase: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            return entry["phrase"].isin(F.get(by_phrase, n - 1)["phrase"], F.get(by_phrase, n + 1)["phrase"])
+    def phrase(place: Column) -> list[Column]:
+        # Words are picked one by one because `slice` copies the whole array at every call.
+        return [words[place + n] for n in range(PHRASE_WORDS)]
 
-        return F.sort_array(F.filter(by_phrase, has_twin)["place"])
+    def spelt(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(place)).alias("text"), place.alias("place"))
 
-    def covered_from(places: Column) -> Column:
+    def covered(places: Column) -> Column:
         new_words = F.transform(places, lambda place, n: F.least(place - F.get(places, n - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    # Words are picked one by one because `slice` copies the whole array at every call.
     starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
-    phrases = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + n] for n in range(PHRASE_WORDS))))
-    return F.when(F.size(words) > PHRASE_WORDS, let(phrases, covered)).otherwise(0).cast("long")
+    hashes = F.transform(starts, lambda place: F.shiftleft(F.xxhash64(*phrase(place)), 32) + place)
+    suspects = _with_twins(hashes, lambda hashed: F.shiftright(hashed, 32))
+    repeated = _with_twins(F.transform(suspects, spelt), lambda entry: entry["text"])
+    n_covered = let(F.sort_array(repeated["place"]), covered)
+    return F.when(F.size(words) > PHRASE_WORDS, n_covered).otherwise(0).cast("long")
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. Sorting the entries must bring equal keys together."""
+
+    def beside_a_twin(in_order: Column) -> Column:
+        return F.filter(in_order, lambda entry, n: key(entry).isin(*(key(F.get(in_order, n + d)) for d in (-1, 1))))
+
+    return let(F.sort_array(entries), beside_a_twin)
 
 
 def _n_matches(pattern: str) -> Callable[[], Column]:
