@@ -35,13 +35,16 @@ class UrlClassifier:
     blocked_share: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, n_features: int = 2**18, penalty: float = 1e-3, max_steps: int = 40) -> Self:
-        """Learn from all rows of `url` and `blocked` (true or 1). Rows with a null in either are ignored."""
+    def fit(cls, labelled: DataFrame, n_features: int = 2**18, penalty: float = 1.0, max_steps: int = 40) -> Self:
+        """Learn from all rows of `url` and `blocked` (true or 1). Rows with a null in either are ignored.
+
+        The penalty is set against the summed loss, so more examples of one kind don't weaken those of another.
+        """
         usable = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
-        share = usable.agg(F.avg("label")).first()[0] or 0.0
+        n_rows, share = usable.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
         if share in (0.0, 1.0):
             return cls(None, share)
-        learner = LogisticRegression(regParam=penalty, maxIter=max_steps, tol=1e-4, standardization=False)
+        learner = LogisticRegression(regParam=penalty / n_rows, maxIter=max_steps, tol=1e-4, standardization=False)
         return cls(learner.fit(_with_features(with_host_and_path(usable), "features", n_features)), share)
 
     def score(self, pages: DataFrame) -> DataFrame:
