@@ -38,14 +38,18 @@ class UrlClassifier:
     def fit(cls, labelled: DataFrame, n_features: int = 2**18, penalty: float = 1.0, max_steps: int = 40) -> Self:
         """Learn from all rows of `url` and `blocked` (true or 1). Rows with a null in either are ignored.
 
-        The penalty is set against the summed loss, so more examples of one kind don't weaken those of another.
+        Both classes carry the same total weight, since their shares in a hand-made table say nothing about
+        the web. The penalty is set against the summed loss.
         """
         usable = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
         n_rows, share = usable.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
         if share in (0.0, 1.0):
             return cls(None, share)
-        learner = LogisticRegression(regParam=penalty / n_rows, maxIter=max_steps, tol=1e-4, standardization=False)
-        return cls(learner.fit(_with_features(with_host_and_path(usable), "features", n_features)), share)
+        weighted = usable.withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+        learner = LogisticRegression(
+            weightCol="weight", regParam=penalty / n_rows, maxIter=max_steps, tol=1e-4, standardization=False
+        )
+        return cls(learner.fit(_with_features(with_host_and_path(weighted), "features", n_features)), share)
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add `block_probability` to rows that have `host` and `path`."""
