@@ -78,6 +78,13 @@ def test_tempered_weights_damp_a_hot_source_and_survive_a_tiny_one(spark):
     assert chosen.total() == pytest.approx(4903 / 1.25, abs=10) and chosen["a"] >= 898 and chosen["b"] >= 398
 
 
+def test_a_source_finer_than_the_period_does_not_end_the_mixture_early(spark):
+    source = "CASE WHEN id < 5 THEN NULL WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 19) END AS source"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", source)
+    assert mix_sources(docs, Weights.tempered(docs)).where("selected").count() > 79_500
+    assert Weights({"a": 0.50002, "b": 0.49992}, others=0.00006).quotas == [5000, 4999, 0]
+
+
 def test_odd_rows(spark):
     texts, ids = [None, "", "x" * 2_000_000, "a", "a", "b", "c"], [0, None, 2, 3, 3, 5, 6]
     docs = with_clashing_columns(documents(spark, texts, ids, ["a", "a", "a", None, None, "unnamed", "unwanted"]))

@@ -77,16 +77,14 @@ class Weights:
     def quotas(self) -> list[int]:
         """The slots in a period for each named source, by name, and last for the others.
 
-        Weights that need a period above `MAX_PERIOD` are rounded to it by their largest remainders.
+        Weights that need a period above `MAX_PERIOD` are rounded down to whole parts of it, the very smallest
+        to none. Rounding up would use up a tiny source too soon, and end the whole mixture with it.
         """
         exact = [Fraction(str(value)) for value in (*(self.named[name] for name in sorted(self.named)), self.others)]
         total = sum(exact)
         shares = [value / total for value in exact]
         period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-        quotas = [math.floor(share * period) for share in shares]
-        for stream in sorted(range(len(shares)), key=lambda n: -(shares[n] * period % 1))[: period - sum(quotas)]:
-            quotas[stream] += 1
-        return quotas
+        return [math.floor(share * period) for share in shares]
 
     @property
     def stream(self) -> Column:
