@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import at, write_table
 from tillwatch.models import tree_growth
 from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.learning import Fit, PreparedFolds
 from tillwatch.models.trees import Explainer, base_value
+from tillwatch.plans.explanation import boosted_tree_nodes
 from tillwatch.sources.workspace import materialise
 
 INPUTS = ("a", "b", "c", "flat")
@@ -63,6 +65,13 @@ def test_many_shards_give_exactly_the_trees_of_one(data, monkeypatch):
         assert [tree.tobytes() for tree in sharded.trees] == [tree.tobytes() for tree in expected.trees]
 
 
+@pytest.mark.parametrize(("n_rows", "fraud", "message"), [(10, 0, "too few to hold"), (25, 19, "fit rows lack")])
+def test_the_node_table_needs_both_classes_and_rows_to_hold_out(spark, tmp_path, n_rows, fraud, message):
+    write_table(tmp_path, "txns", [(n, n, at(hours=n), 1.0, int(n == fraud), at(hours=n)) for n in range(n_rows)])
+    with pytest.raises(ValueError, match=message):
+        boosted_tree_nodes(spark, str(tmp_path))
+
+
 def test_contributions_are_the_mean_gains_over_all_orders_of_the_features(data):
     (grown,) = grow(data, BoostedTrees(max_depth=5, max_rounds=3))
 
