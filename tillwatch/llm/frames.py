@@ -21,6 +21,11 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(whole_text()).alias("text")).alias(ROW_KEY)
 
 
+def row_salt() -> Column:
+    """A number that scatters even equal rows. A retried task may draw another, so store the rows before using it."""
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it, and only if this is reached."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

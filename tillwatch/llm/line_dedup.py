@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.bloom import MAX_BROADCAST_BYTES, RepeatFilter
-from tillwatch.llm.frames import ROW_KEY, let, row_key, whole_text, with_notes
+from tillwatch.llm.frames import ROW_KEY, let, row_key, row_salt, whole_text, with_notes
 from tillwatch.llm.words import map_texts
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.workspace import materialise
@@ -42,14 +42,15 @@ def drop_repeated_lines(
     keyed = map_texts(partial(_line_digests, min_chars), "array<struct<line int, digest binary>>", whole_text())
     by_document = docs.select("doc_id", row_key(), keyed.alias("lines"))
     lines = materialise(by_document.select("doc_id", ROW_KEY, F.inline("lines")))
-    suspects = materialise(RepeatFilter.sized_for(lines).suspects(lines, F.xxhash64("digest"), max_broadcast_bytes))
+    suspects = RepeatFilter.sized_for(lines).suspects(lines, F.xxhash64("digest"), max_broadcast_bytes)
+    suspects = materialise(suspects.withColumn("scatter", row_salt()))
     repeated = (
         suspects.groupBy("digest")
         .agg(F.count_distinct("doc_id").alias("n_docs"), _KEEPERS[keep]("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
     dropped = (
-        lookup_join(suspects, repeated, ["digest"], "line", "inner")
+        lookup_join(suspects, repeated, ["digest"], "scatter", "inner")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(ROW_KEY)
         .agg(F.collect_set("line").alias("lines"))
