@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.banding import BLOCK_SETS, Buckets
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.frames import ROW_KEY, row_key, spare_name, whole_text, with_notes
+from tillwatch.llm.frames import ROW_KEY, row_key, row_salt, spare_name, whole_text, with_notes
 from tillwatch.llm.minhash import Similarity
 from tillwatch.operators.joins import broadcast_if_small, lookup_join
 from tillwatch.sources.workspace import materialise
@@ -55,8 +55,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     signatures = docs.select("doc_id", row_key(), similarity.signature(whole_text()).alias("signature"))
-    signed = materialise(signatures.select("doc_id", ROW_KEY, "signature.*"))
-    sets = materialise(_distinct_sets(signed))
+    signed = materialise(signatures.select("doc_id", ROW_KEY, "signature.*", row_salt().alias("scatter")))
+    sets = materialise(_distinct_sets(signed.drop("scatter")))
     buckets, whole_sets = Buckets.of(sets, similarity, block_sets), _WholeSets(docs, sets, similarity)
 
     links = whole_sets.confirmed(buckets.first_pairs())
@@ -69,7 +69,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFra
     labelled = materialise(labelled.withColumn("component", F.coalesce("component", "node")))
     totals = labelled.groupBy("component").agg(F.min("first_id").alias("lowest"), F.sum("n_rows").alias("size"))
     by_set = lookup_join(labelled.select("digest", "node", "component"), totals, ["component"], "node", "inner")
-    rows = signed.select("doc_id", ROW_KEY, "digest", "n_shingles", F.xxhash64(ROW_KEY).alias("scatter"))
+    rows = signed.select("doc_id", ROW_KEY, "digest", "n_shingles", "scatter")
     return lookup_join(rows, by_set, ["digest"], "scatter", "left").withColumns(
         {"component_id": F.coalesce("lowest", "doc_id"), "group_size": F.coalesce("size", F.lit(1))}
     )
@@ -116,8 +116,11 @@ class _WholeSets:
         return n_common.where(F.col("count") * whole >= F.col("size") * shared)
 
     def _of(self, nodes: DataFrame, most_nodes: int) -> DataFrame:
-        wanted = self.sets.select("node", ROW_KEY).join(nodes, "node")
+        """The nodes with their `shingles`, each once however often its row is repeated."""
+        wanted = self.sets.select("node", ROW_KEY, "n_rows").join(nodes, "node")
         if most_nodes <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
         texts = self.docs.select(row_key(), "text").join(wanted, ROW_KEY)
-        return materialise(texts.select(*nodes.columns, self.similarity.shingles(whole_text()).alias("shingles")))
+        shingles = self.similarity.shingles(whole_text()).alias("shingles")
+        made = materialise(texts.select(*nodes.columns, shingles, "n_rows"))
+        return made.where("n_rows = 1").union(made.where("n_rows > 1").dropDuplicates(["node"])).drop("n_rows")
