@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import spare_name, whole_text
+from tillwatch.llm.frames import row_salt, spare_name, whole_text
 from tillwatch.llm.words import word_count
 from tillwatch.sources.workspace import materialise
 
@@ -49,11 +49,14 @@ def assign_shards(
 
     Documents with the same `group`, by default the same text, share a shard. Only a group with more
     bytes than a whole shard is split. `tokens` counts a document's tokens, by default its words. Where
-    the three sizes can't all be balanced, bytes come first. The result doesn't depend on partitioning.
+    the three sizes can't all be balanced, bytes come first.
+
+    Groups are cut into parts by id, so the result doesn't depend on partitioning. The exception is a row
+    so often repeated that it overfills a shard or a task: the table is then stored, and cut by position.
 
     A null text is an empty one, a null group is one more group, and null tokens are 0. Ties go to the
     lowest shard. Every row gets a slot of its own; those of one group with the same id, null included,
-    get neighbouring ones in no set order. With fewer groups than shards, some shards may stay empty.
+    get theirs in no set order. With fewer groups than shards, some shards may stay empty.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -64,9 +67,13 @@ def assign_shards(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).alias("number"),
     )
     tokens = word_count(whole_text()) if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
-    sized = docs.select(part, record_size(), tokens, F.lit(1)).toDF("part", *DIMENSIONS)
-    parts = materialise(sized.groupBy("part").agg(*_sums()))
-    n_items, *totals = (total or 0 for total in parts.agg(F.count("*"), *_sums()).first())
+    key, n_tokens, start = (spare_name(docs, stem) for stem in ("part", "tokens", "start"))
+    keyed = docs.withColumns({key: part, n_tokens: tokens})
+    parts, n_items, totals = _parts(keyed, key, n_tokens)
+    overfills_shard = (F.col("rows") > 1) & (F.col("bytes") * n_shards > totals[0])
+    if not parts.where(overfills_shard | (F.col("rows") > 2 * PART_ROWS)).isEmpty():
+        keyed = materialise(keyed.withColumn(key, F.col(key).withField("number", F.pmod(row_salt(), F.lit(n_parts)))))
+        parts, n_items, totals = _parts(keyed, key, n_tokens)
 
     in_group = Window.partitionBy("part.group").orderBy("part.number")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -81,9 +88,8 @@ def assign_shards(
     last_parcels = max(last_parcels, LAST_PARCELS_PER_SHARD * n_shards)
     placed = parts.join(_place(items, n_items, np.maximum(totals, 1), n_shards, last_parcels), "item")
 
-    key, start = spare_name(docs, "part"), spare_name(docs, "start")
     first = F.struct("shard", (F.col("slot") + F.col("offset")).alias("slot"))
-    joined = docs.withColumn(key, part).join(placed.select(F.col("part").alias(key), first.alias(start)), key)
+    joined = keyed.drop(n_tokens).join(placed.select(F.col("part").alias(key), first.alias(start)), key)
     in_part = F.row_number().over(Window.partitionBy(key).orderBy("doc_id")) - 1
     return joined.withColumns({"shard": F.col(start)["shard"], "slot": F.col(start)["slot"] + in_part}).drop(key, start)
 
@@ -118,6 +124,14 @@ def pack(sizes: np.ndarray, scale: np.ndarray, capacities: np.ndarray) -> tuple[
     return bins, offsets
 
 
+def _parts(keyed: DataFrame, key: str, n_tokens: str) -> tuple[DataFrame, int, list[int]]:
+    """The sizes of each `part`, stored, with the number of parts and their total sizes."""
+    sized = keyed.select(key, record_size(), n_tokens, F.lit(1)).toDF("part", *DIMENSIONS)
+    parts = materialise(sized.groupBy("part").agg(*_sums()))
+    n_parts, *totals = (total or 0 for total in parts.agg(F.count("*"), *_sums()).first())
+    return parts, n_parts, totals
+
+
 def _place(items: DataFrame, n_items: int, scale: np.ndarray, n_shards: int, last_parcels: int) -> DataFrame:
     """The `shard` and first `slot` of each `item`. There are at most `n_items`."""
     is_last = n_items <= FAN_IN * last_parcels
