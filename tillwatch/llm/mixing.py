@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import shuffle_key
 from tillwatch.functions.numbers import constant
-from tillwatch.llm.frames import fields, let, spare_name, with_results
+from tillwatch.llm.frames import fields, let, row_salt, spare_name, with_results
+from tillwatch.sources.workspace import materialise
 
 MAX_PERIOD = 10_000
 MAX_NAMED_SOURCES = 1000
@@ -30,6 +31,9 @@ MAX_NAMED_SOURCES = 1000
 MAX_STRETCHES = 2**17
 LEAST_STRETCH_ROWS = 64
 
+# Rows with one id share a stretch. One that they swell to this many rows, and far beyond its share, is cut into pieces.
+CROWDED_STRETCH_ROWS = 100_000
+
 _RESULTS = ("epoch", "weight", "block", "release", "deadline", "slot", "position", "selected")
 
 
@@ -174,16 +178,28 @@ def _with_size_before(
     """Add the size of the rows that precede each in its stream, which is ordered by stretch and then by `draw`."""
     stretch_rows = max(LEAST_STRETCH_ROWS, sum(n_rows) // MAX_STRETCHES + 1)
     n_stretches = constant([n // stretch_rows + 1 for n in n_rows], "array<bigint>")
-    stretch, start = spare_name(docs, "stretch"), spare_name(docs, "start")
-    placed = docs.withColumn(stretch, stream.cast("long") * (2 * MAX_STRETCHES) + F.pmod(draw, n_stretches[stream]))
+    stretch, own, start = (spare_name(docs, stem) for stem in ("stretch", "size", "start"))
+    # The digits of a stretch's number are its stream, its place in the stream and its piece.
+    base = 2 * MAX_STRETCHES
+    number = (stream.cast("long") * base + F.pmod(draw, n_stretches[stream])) * base
+    placed = docs.withColumns({stretch: number, own: size})
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return materialise(rows.groupBy(stretch).agg(F.sum(own).alias(start), F.count("*").alias("rows")))
+
+    totals, most_rows = totals_of(placed), max(CROWDED_STRETCH_ROWS, 4 * stretch_rows)
+    if crowded := totals.where(F.col("rows") > most_rows).collect():
+        pieces = constant({str(row[stretch]): row.rows // most_rows + 1 for row in crowded}, "map<string, bigint>")
+        n_pieces = F.coalesce(F.try_element_at(pieces, F.col(stretch).cast("string")), F.lit(1))
+        placed = materialise(placed.withColumn(stretch, F.col(stretch) + F.pmod(row_salt(), n_pieces)))
+        totals = totals_of(placed)
 
     def sum_before(value: Column, window: Window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
-    in_stream = Window.partitionBy(_floor(F.col(stretch), F.lit(2 * MAX_STRETCHES))).orderBy(stretch)
-    totals = placed.groupBy(stretch).agg(F.sum(size).alias(start))
-    starts = totals.withColumn(start, sum_before(F.col(start), in_stream))
-    inside = placed.withColumn(name, sum_before(size, Window.partitionBy(stretch).orderBy(draw, size)))
+    in_stream = Window.partitionBy(_floor(F.col(stretch), F.lit(base**2))).orderBy(stretch)
+    starts = totals.select(stretch, sum_before(F.col(start), in_stream).alias(start))
+    inside = placed.withColumn(name, sum_before(F.col(own), Window.partitionBy(stretch).orderBy(draw, own))).drop(own)
     return inside.join(F.broadcast(starts), stretch).withColumn(name, F.col(name) + F.col(start)).drop(stretch, start)
 
 
