@@ -51,7 +51,8 @@ def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
 def with_notes(docs: DataFrame, notes: DataFrame, results: Results) -> DataFrame:
     """Add the columns that `results` derives from each document's note, which is null if it has none.
 
-    `notes` has at most one row for each `row_key`.
+    `notes` has at most one row for each `row_key`. Store them first: Spark's skew join splits a row that is
+    repeated very often only if no aggregate feeds the join directly.
     """
     key, note = spare_name(docs, "key"), spare_name(docs, "note")
     packed = notes.select(F.col(ROW_KEY).alias(key), F.struct(*notes.drop(ROW_KEY).columns).alias(note))

@@ -17,6 +17,9 @@ from tillwatch.sources.workspace import materialise
 _KEEPERS = {"first": F.min, "last": F.max}
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# What a document's list of dropped lines takes in a broadcast, besides four bytes for each line.
+_NOTE_BYTES = 160
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -32,7 +35,8 @@ def drop_repeated_lines(
     lines only in the one with the lowest (`first`) or highest (`last`) `doc_id`.
 
     Bloom filters clear the lines that occur once. Only the others are grouped, by the SHA-256 of their
-    key, to count their documents exactly and choose the keeper.
+    key, to count their documents exactly and choose the keeper. The numbers of the dropped lines are
+    broadcast if they fit in `max_broadcast_bytes`, and no text is shuffled; otherwise they are joined.
 
     A null or empty text is one empty line, and stays as it is. Rows that share an id count as one
     document. A row without an id neither counts nor keeps a line, but loses repeated lines like any other.
@@ -49,12 +53,14 @@ def drop_repeated_lines(
         .agg(F.count_distinct("doc_id").alias("n_docs"), _KEEPERS[keep]("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
-    dropped = (
+    dropped = materialise(
         lookup_join(suspects, repeated, ["digest"], "scatter", "inner")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(ROW_KEY)
         .agg(F.collect_set("line").alias("lines"))
     )
+    if (dropped.agg(F.sum(_NOTE_BYTES + 4 * F.size("lines").cast("long"))).first()[0] or 0) <= max_broadcast_bytes:
+        dropped = F.broadcast(dropped)
     return with_notes(docs, dropped, lambda note: _rewritten(note["lines"]))
 
 
