@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import fetch
-from tillwatch.llm import line_dedup, mixing, near_dedup, sharding
+from tillwatch.llm import line_dedup, mixing, near_dedup, secret_scan, sharding
 
 N_ROWS, N_TASKS = 6000, 16
 
@@ -41,6 +41,26 @@ def test_a_header_on_the_first_line_of_every_document(session, monkeypatch):
     assert largest_task(joined[0]) < N_ROWS / 3
 
 
+JOINED_BACK = {
+    "n_dropped = 1": lambda docs: line_dedup.drop_repeated_lines(docs, max_broadcast_bytes=0),
+    "size(secrets) = 1": secret_scan.scan_secrets,
+}
+
+
+@pytest.mark.parametrize("finding", JOINED_BACK)
+def test_findings_are_joined_to_a_repeated_row_by_many_tasks(session, finding):
+    settings = {"enabled": True, "skewJoin.skewedPartitionThresholdInBytes": 1, "advisoryPartitionSizeInBytes": 1}
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+    # The password is made up for the test.
+    docs = session.range(N_ROWS, numPartitions=8).selectExpr(
+        "least(id, 2) AS doc_id", "'my password = k3x9qa' AS text", "'web' AS source"
+    )
+    found = fetch(JOINED_BACK[finding](docs).selectExpr("*", f"{finding} AS found", "spark_partition_id() AS task"))
+    assert len(found) == N_ROWS and found[found.doc_id > 0].found.all()
+    assert found.task.value_counts().max() < N_ROWS / 3
+
+
 def test_repeated_rows_of_two_near_copies_are_compared_once(spark, monkeypatch):
     n_links, connected_components = [], near_dedup.connected_components
 

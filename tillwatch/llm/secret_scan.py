@@ -99,7 +99,7 @@ def scan_secrets(
     judged = _placed(matches).select("*", salt).join(verdicts, ["secret_sha256", "salt"])
     secret = F.struct("kind", "start", "end", "secret_sha256", "n_repositories", "n_owners", verdict.alias("verdict"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", secret.alias("secret"))))
-    notes = judged.groupBy(ROW_KEY).agg(in_order["secret"].alias("secrets"))
+    notes = materialise(judged.groupBy(ROW_KEY).agg(in_order["secret"].alias("secrets")))
     return with_notes(docs, notes, lambda note: {"secrets": F.coalesce(note["secrets"], F.array())})
 
 
