@@ -24,8 +24,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 def _repeat_words(words: Column) -> Column:
     """The number of words inside a phrase of five that the text holds more than once.
 
-    Phrases are first sorted as numbers, with a hash in the upper half and their place in the lower. Only
-    the few that share a hash are then spelt out and sorted as text.
+    In most texts no two phrases share a hash, which settles it. In the others, phrases are sorted as numbers,
+    with a hash in the upper half and their place in the lower. Only the few that share a hash are then
+    spelt out and sorted as text.
     """
 
     def phrase(place: Column) -> list[Column]:
@@ -40,11 +41,15 @@ def _repeat_words(words: Column) -> Column:
         new_words = F.transform(places, lambda place, n: F.least(place - F.get(places, n - 1), F.lit(PHRASE_WORDS)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda hashed, place: F.shiftleft(hashed, 32) + place)
+        suspects = _with_twins(placed, lambda hashed: F.shiftright(hashed, 32))
+        repeated = _with_twins(F.transform(suspects, spelt), lambda entry: entry["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["place"]), covered))
+
     starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
-    hashes = F.transform(starts, lambda place: F.shiftleft(F.xxhash64(*phrase(place)), 32) + place)
-    suspects = _with_twins(hashes, lambda hashed: F.shiftright(hashed, 32))
-    repeated = _with_twins(F.transform(suspects, spelt), lambda entry: entry["text"])
-    n_covered = let(F.sort_array(repeated["place"]), covered)
+    n_covered = let(F.transform(starts, lambda place: F.xxhash64(*phrase(place))), counted)
     return F.when(F.size(words) > PHRASE_WORDS, n_covered).otherwise(0).cast("long")
 
 
@@ -61,6 +66,12 @@ def _n_matches(pattern: str) -> Callable[[], Column]:
     return lambda: F.regexp_count(whole_text(), F.lit(pattern)).cast("long")
 
 
+def _any_of(terms: Sequence[str]) -> str:
+    """A pattern for these words and their plurals, in any case. Most other words fail on their first letters."""
+    beginning = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*terms, strict=False))
+    return rf"(?i)(?<![a-z])(?={beginning})(?:{'|'.join(terms)})s?\b"
+
+
 # The parameters of a measure name the other measures that it is made from.
 MEASURES: Mapping[str, Callable[..., Column]] = {
     "words": lambda: F.regexp_extract_all(whole_text(), F.lit(_WORD), 0),
@@ -72,7 +83,7 @@ MEASURES: Mapping[str, Callable[..., Column]] = {
     "n_repeat_words": _repeat_words,
     "n_symbols": _n_matches(r"[#*$%&|<>]"),
     "n_non_letters": _n_matches(r"[\x21-\x40\x5B-\x60\x7B-\x7E]"),
-    "n_insults": _n_matches(rf"(?i)(?<![a-z])(?:{'|'.join(INSULTS)})s?\b"),
+    "n_insults": _n_matches(_any_of(INSULTS)),
 }
 
 
