@@ -78,11 +78,27 @@ def test_tempered_weights_damp_a_hot_source_and_survive_a_tiny_one(spark):
     assert chosen.total() == pytest.approx(4903 / 1.25, abs=10) and chosen["a"] >= 898 and chosen["b"] >= 398
 
 
-def test_a_source_finer_than_the_period_does_not_end_the_mixture_early(spark):
+def test_a_tiny_source_is_kept_and_does_not_end_the_mixture_early(spark):
     source = "CASE WHEN id < 5 THEN NULL WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 19) END AS source"
     docs = spark.range(100_000).selectExpr("id AS doc_id", source)
-    assert mix_sources(docs, Weights.tempered(docs)).where("selected").count() > 79_500
-    assert Weights({"a": 0.50002, "b": 0.49992}, others=0.00006).quotas == [5000, 4999, 0]
+    chosen = fetch(mix_sources(docs, Weights.tempered(docs)).where("selected"), "slot")
+    assert len(chosen) > 79_500 and chosen.source.isna().sum() == 5
+    assert_fair(chosen.fillna({"source": "none"}))
+
+
+def test_fine_weights_are_followed_as_requested(spark):
+    weights = {"a": Fraction("0.50002"), "b": Fraction("0.499919999999"), "c": Fraction("6e-5"), "d": Fraction("1e-12")}
+    supply = {"a": 1500, "b": 1500, "c": 3, "d": 2}
+    rows = fetch(mix_sources(corpus(spark, supply), Weights({name: float(w) for name, w in weights.items()})), "slot")
+    assert rows.slot.notna().all() and rows.slot.is_unique
+    for row in rows.itertuples():
+        weight = weights[row.source]
+        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
+        assert row.release <= row.slot < row.deadline and row.weight == float(weight)
+    assert rows[rows.selected].source.tolist() == earliest_deadline_first(weights, supply)
+    assert_fair(rows[rows.selected])
+    with pytest.raises(ValueError, match="64 bits"):
+        mix_sources(corpus(spark, {"a": 1, "b": 1}), Weights({"a": 1, "b": 1e-30}))
 
 
 def test_odd_rows(spark):

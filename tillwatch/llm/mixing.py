@@ -6,12 +6,12 @@ released at slot `floor(k / w)` and due before slot `ceil((k + 1) / w)`. Every s
 block that is due first. No deadline is missed that way, so after any `t` slots a source has had `w * t`
 blocks, give or take less than one.
 
-Weights are whole quotas of a period, after which the order repeats. So only one period is worked out
-slot by slot, and every document finds its own slot by arithmetic.
+A weight is a whole quota over the sum of all quotas, so releases and deadlines come from whole-number
+arithmetic, and no rounding adds up along the mixture.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.chance import shuffle_key
 from tillwatch.functions.numbers import constant
-from tillwatch.llm.frames import fields, let, row_salt, spare_name, with_results
+from tillwatch.llm.frames import fields, row_salt, spare_name, with_results
+from tillwatch.llm.scheduling import with_slots
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.sources.workspace import materialise
 
-MAX_PERIOD = 10_000
 MAX_NAMED_SOURCES = 1000
 
+# Of a decimal's 38 digits, quotas take these and block numbers the rest.
+QUOTA_DIGITS = 26
+
 # A source is numbered in stretches of its shuffled order, one task each. This bounds the table of their totals.
 MAX_STRETCHES = 2**17
 LEAST_STRETCH_ROWS = 64
@@ -34,6 +38,8 @@ LEAST_STRETCH_ROWS = 64
 # Rows with one id share a stretch. One that they swell to this many rows, and far beyond its share, is cut into pieces.
 CROWDED_STRETCH_ROWS = 100_000
 
+_RUN_BLOCKS = 4096
+_NULL_KEY = "null"
 _RESULTS = ("epoch", "weight", "block", "release", "deadline", "slot", "position", "selected")
 
 
@@ -77,24 +83,11 @@ class Weights:
         others = shares.pop(None, 0.0)
         return cls(shares, others)
 
-    @property
-    def quotas(self) -> list[int]:
-        """The slots in a period for each named source, by name, and last for the others.
-
-        Weights that need a period above `MAX_PERIOD` are rounded down to whole parts of it, the very smallest
-        to none. Rounding up would use up a tiny source too soon, and end the whole mixture with it.
-        """
-        exact = [Fraction(str(value)) for value in (*(self.named[name] for name in sorted(self.named)), self.others)]
-        total = sum(exact)
-        shares = [value / total for value in exact]
-        period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-        return [math.floor(share * period) for share in shares]
-
-    @property
-    def stream(self) -> Column:
-        """The position of a row's source in `quotas`."""
-        numbers = constant({name: n for n, name in enumerate(sorted(self.named))}, "map<string, int>")
-        return F.coalesce(F.try_element_at(numbers, F.col("source").cast("string")), F.lit(len(self.named)))
+    def quotas(self, spark: SparkSession) -> DataFrame:
+        """The `quota` of each named `source`, and under null that of the others."""
+        quotas = _whole_numbers([*self.named.values(), self.others])
+        rows = [{"source": name, "quota": quota} for name, quota in zip([*self.named, None], quotas, strict=True)]
+        return _table(spark, rows, "source string, quota decimal(38, 0)")
 
 
 def mix_sources(
@@ -106,113 +99,138 @@ def mix_sources(
     then belongs to the block in which it begins. Each document comes out once for each `epoch`, with
     its source's `weight`, its `block` with `release`, `deadline` and `slot`, and its `position`, the size of
     the mixture before it. The mixture ends at the first slot whose source has no block left to begin;
-    the documents before that slot are `selected`. Sort them by `position` to read the mixture.
+    the documents before that slot are `selected`. Sort them by `position` to read the mixture. The blocks
+    left over get later slots by the same rule, with gaps where none is released.
 
     A weighted source without documents is left out, and the other weights grow in proportion. Documents
     of a source without weight are not selected and have no slot. Equal deadlines go to the source whose
     name sorts first. A null size, or one under 1, counts as 1. Rows with the same id, null included, take
-    neighbouring places in their source, in no set order.
+    neighbouring places in their source, in no set order. A weight so small that its positions would not fit
+    in 64 bits is an error.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
     size = _size(size)
-    counted = docs.groupBy(weights.stream.alias("stream")).agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
-    supply = {row.stream: row for row in counted.collect()}
-    quotas = [quota if stream in supply else 0 for stream, quota in enumerate(weights.quotas)]
-    n_rows, sizes = ([supply[n][part] if n in supply else 0 for n in range(len(quotas))] for part in ("rows", "size"))
-    period, turns = sum(quotas), period_slots(docs.sparkSession, quotas)
-
-    def slot_of(stream: int, block: int) -> int:
-        return block // quotas[stream] * period + turns[stream][block % quotas[stream]]
-
-    n_blocks = [-(-epochs * total // block_size) for total in sizes]
-    n_slots = min((slot_of(n, n_blocks[n]) for n, quota in enumerate(quotas) if quota), default=0)
-
-    before, epoch = spare_name(docs, "before"), spare_name(docs, "epoch")
-    stream = weights.stream
-    quota = F.nullif(constant(quotas, "array<bigint>")[stream], F.lit(0))
-    offset = F.col(before) + F.col(epoch) * constant(sizes, "array<bigint>")[stream]
-    block = _floor(offset, F.lit(block_size))
-    slot = _floor(block, quota) * period + F.get(constant(turns, "array<array<int>>")[stream], block % quota)
+    sources = _sources(docs, weights.quotas(docs.sparkSession), size)
+    streams = sources.where("quota > 0").select("stream", "quota", "size").distinct()
+    schedule = _schedule(streams, block_size, epochs)
+    n_slots = schedule.where("is_missing").agg(F.min("slot")).first()[0] or 0
+
+    key, own, before, epoch, turn = (spare_name(docs, stem) for stem in ("key", "own", "before", "epoch", "turn"))
+    lookup = sources.select(F.col("key").alias(key), F.struct("stream", "rows", "size").alias(own))
+    known = docs.withColumn(key, _source_key()).join(broadcast_if_small(lookup), key, "left").drop(key)
+    stream, draw = F.col(own)["stream"], shuffle_key("mixture", seed, "doc_id")
+    placed = _with_size_before(known, before, stream, size, F.col(own)["rows"], docs.count(), draw)
+    repeated = placed.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+
+    offset = F.col(before) + F.col(epoch) * F.col(own)["size"]
+    block, slot = _floor(offset, F.lit(block_size)), F.col(turn)["slot"]
+    turns = schedule.select(
+        F.struct("stream", "block").alias(key), F.struct("weight", "release", "deadline", "slot").alias(turn)
+    )
+    slotted = repeated.withColumn(key, F.struct(stream.alias("stream"), block.alias("block"))).join(turns, key, "left")
     values = (
         F.col(epoch),
-        F.coalesce(quota / max(period, 1), F.lit(0.0)),
+        F.coalesce(F.col(turn)["weight"], F.lit(0.0)),
         block,
-        _release(block, quota, period),
-        _deadline(block, quota, period),
+        F.col(turn)["release"],
+        F.col(turn)["deadline"],
         slot,
         slot * block_size + offset % block_size,
         F.coalesce(slot < n_slots, F.lit(False)),
     )
-    placed = _with_size_before(docs, before, stream, size, n_rows, shuffle_key("mixture", seed, "doc_id"))
-    repeated = placed.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     place = F.struct(*(value.alias(name) for name, value in zip(_RESULTS, values, strict=True)))
-    return with_results(repeated, place, fields(*_RESULTS)).drop(before, epoch)
-
-
-def period_slots(spark: SparkSession, quotas: list[int]) -> list[list[int]]:
-    """The slots of one period that earliest-deadline-first gives to each stream, folded by one SQL expression."""
-    period, owed = sum(quotas), constant(quotas, "array<bigint>")
-    if not period:
-        return [[] for _ in quotas]
-
-    def fill(taken: Column, slot: Column) -> Column:
-        def bid(slots: Column, stream: Column) -> Column:
-            block = F.size(slots).cast("long")
-            offer = F.struct(_deadline(block, owed[stream], period), stream.alias("stream"))
-            return F.when(owed[stream] > 0, F.when(_release(block, owed[stream], period) <= slot, offer))
-
-        def award(winner: Column) -> Column:
-            return F.transform(taken, lambda own, n: F.when(n == winner, F.array_append(own, slot)).otherwise(own))
-
-        return let(F.array_min(F.transform(taken, bid))["stream"], award)
-
-    nothing_taken = constant([[] for _ in quotas], "array<array<int>>")
-    schedule = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_taken, fill)
-    return spark.range(1, numPartitions=1).select(schedule).first()[0]
+    return with_results(slotted, place, fields(*_RESULTS)).drop(key, own, before, epoch, turn)
+
+
+def _sources(docs: DataFrame, quotas: DataFrame, size: Column) -> DataFrame:
+    """Each source's `key` and `stream`, with the stream's `quota`, `rows` and `size`. Unnamed sources go with null."""
+    named = quotas.select(_source_key().alias("stream"), "quota")
+    counted = docs.groupBy(_source_key().alias("key")).agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    sources = materialise(counted.join(named, F.col("key") == F.col("stream"), "left"))
+    is_other = F.coalesce("stream", F.lit(_NULL_KEY)) == _NULL_KEY
+    shared = sources.where(is_other).drop("quota").unionByName(named.where(is_other), allowMissingColumns=True)
+    others = shared.agg(*(F.sum(name).alias(name) for name in ("quota", "rows", "size"))).first().asDict()
+    pooled = {name: F.lit(value) for name, value in (others | {"stream": _NULL_KEY}).items()}
+    return sources.withColumns({name: F.when(is_other, value).otherwise(F.col(name)) for name, value in pooled.items()})
+
+
+def _schedule(streams: DataFrame, block_size: int, epochs: int) -> DataFrame:
+    """The slot of every block, and of the first block that each stream lacks, which `is_missing`."""
+    n_blocks, block, quota = _ceil(epochs * F.col("size"), F.lit(block_size)), F.col("block"), F.col("quota")
+    total, reach = streams.agg(F.sum(quota), F.max((n_blocks + 1) / quota.cast("double"))).first()
+    if total and float(total) * reach * block_size >= 2**62:
+        raise ValueError("a weight is too small for its source's positions to fit in 64 bits")
+    total = F.lit(total).cast("decimal(38, 0)")
+    # Runs of blocks are dealt out before they are listed, so that no task lists a whole source.
+    runs = streams.withColumn("first", F.explode(F.sequence(F.lit(0), n_blocks, F.lit(_RUN_BLOCKS))))
+    runs = runs.repartition(streams.sparkSession.sparkContext.defaultParallelism, "stream", "first")
+    numbers = F.sequence(F.col("first"), F.least(F.col("first") + _RUN_BLOCKS - 1, n_blocks))
+    blocks = runs.withColumn("block", F.explode(numbers)).select(
+        "stream",
+        "block",
+        (quota.cast("double") / total.cast("double")).alias("weight"),
+        _floor(block * total, quota).alias("release"),
+        _ceil((block + 1) * total, quota).alias("deadline"),
+        (block == n_blocks).alias("is_missing"),
+    )
+    return with_slots(materialise(blocks), "stream")
 
 
 def _with_size_before(
-    docs: DataFrame, name: str, stream: Column, size: Column, n_rows: list[int], draw: Column
+    docs: DataFrame, name: str, stream: Column, size: Column, stream_rows: Column, n_rows: int, draw: Column
 ) -> DataFrame:
     """Add the size of the rows that precede each in its stream, which is ordered by stretch and then by `draw`."""
-    stretch_rows = max(LEAST_STRETCH_ROWS, sum(n_rows) // MAX_STRETCHES + 1)
-    n_stretches = constant([n // stretch_rows + 1 for n in n_rows], "array<bigint>")
-    stretch, own, start = (spare_name(docs, stem) for stem in ("stretch", "size", "start"))
-    # The digits of a stretch's number are its stream, its place in the stream and its piece.
-    base = 2 * MAX_STRETCHES
-    number = (stream.cast("long") * base + F.pmod(draw, n_stretches[stream])) * base
-    placed = docs.withColumns({stretch: number, own: size})
+    stretch_rows = max(LEAST_STRETCH_ROWS, n_rows // MAX_STRETCHES + 1)
+    stretch, own, start, pieces = (spare_name(docs, stem) for stem in ("stretch", "size", "start", "pieces"))
+    place = F.pmod(draw, _floor(stream_rows, F.lit(stretch_rows)) + 1)
+    address = F.struct(stream.alias("stream"), place.alias("place"), F.lit(0).cast("long").alias("piece"))
+    placed = docs.withColumns({stretch: address, own: size})
 
     def totals_of(rows: DataFrame) -> DataFrame:
         return materialise(rows.groupBy(stretch).agg(F.sum(own).alias(start), F.count("*").alias("rows")))
 
     totals, most_rows = totals_of(placed), max(CROWDED_STRETCH_ROWS, 4 * stretch_rows)
-    if crowded := totals.where(F.col("rows") > most_rows).collect():
-        pieces = constant({str(row[stretch]): row.rows // most_rows + 1 for row in crowded}, "map<string, bigint>")
-        n_pieces = F.coalesce(F.try_element_at(pieces, F.col(stretch).cast("string")), F.lit(1))
-        placed = materialise(placed.withColumn(stretch, F.col(stretch) + F.pmod(row_salt(), n_pieces)))
+    n_pieces = _floor(F.col("rows"), F.lit(most_rows)) + 1
+    crowded = totals.where(F.col("rows") > most_rows).select(stretch, n_pieces.alias(pieces))
+    if not crowded.isEmpty():
+        cut = F.col(stretch).withField("piece", F.pmod(row_salt(), F.coalesce(pieces, F.lit(1))))
+        placed = materialise(placed.join(F.broadcast(crowded), stretch, "left").withColumn(stretch, cut).drop(pieces))
         totals = totals_of(placed)
 
     def sum_before(value: Column, window: Window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
-    in_stream = Window.partitionBy(_floor(F.col(stretch), F.lit(base**2))).orderBy(stretch)
+    in_stream = Window.partitionBy(F.col(stretch)["stream"]).orderBy(stretch)
     starts = totals.select(stretch, sum_before(F.col(start), in_stream).alias(start))
     inside = placed.withColumn(name, sum_before(F.col(own), Window.partitionBy(stretch).orderBy(draw, own))).drop(own)
-    return inside.join(F.broadcast(starts), stretch).withColumn(name, F.col(name) + F.col(start)).drop(stretch, start)
+    return inside.join(starts, stretch).withColumn(name, F.col(name) + F.col(start)).drop(stretch, start)
 
 
-def _size(size: Column | None) -> Column:
-    return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
+def _whole_numbers(weights: Iterable[float]) -> list[int]:
+    """Whole numbers in the ratios of the weights. Ratios that need more than `QUOTA_DIGITS` digits are rounded up."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    shares = [weight / total for weight in exact]
+    scale = min(math.lcm(*(share.denominator for share in shares)), 10**QUOTA_DIGITS)
+    return [math.ceil(share * scale) for share in shares]
+
 
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return _floor(block * period, quota)
+
+def _source_key() -> Column:
+    """A stand-in for the source that is never null. It sorts like the name, with the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(_NULL_KEY))
+
+
+def _size(size: Column | None) -> Column:
+    return (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long")
 
 
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _floor((block + 1) * period + quota - 1, quota)
+def _ceil(dividend: Column, divisor: Column) -> Column:
+    return _floor(dividend + divisor - 1, divisor)
 
 
 def _floor(dividend: Column, divisor: Column) -> Column:
