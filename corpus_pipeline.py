@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, whatever their names. A null text counts as empty, a
-null source is mixed with the small sources, ids may be null or repeated, and no documents give none.
+null source is mixed as a source of its own, ids may be null or repeated, and no documents give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession

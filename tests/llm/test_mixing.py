@@ -73,7 +73,8 @@ def test_tempered_weights_damp_a_hot_source_and_survive_a_tiny_one(spark):
     free = Weights.tempered(docs, max_boost=1000)
     assert free.named["hot"] == pytest.approx(2 * free.named["a"]) == pytest.approx(3 * free.named["b"])
     capped = Weights.tempered(docs)
-    assert set(capped.named) == {"hot", "a", "b"} and capped.others == pytest.approx(1.25 * 3 / 4903)
+    assert set(capped.named) == {"hot", "a", "b", "tiny", None}
+    assert [capped.named["tiny"], capped.named[None]] == pytest.approx([1.25 * 2 / 4903, 1.25 / 4903])
     chosen = Counter(row.source for row in mix_sources(docs, capped).where("selected").collect())
     assert chosen.total() == pytest.approx(4903 / 1.25, abs=10) and chosen["a"] >= 898 and chosen["b"] >= 398
 
@@ -101,6 +102,22 @@ def test_fine_weights_are_followed_as_requested(spark):
         mix_sources(corpus(spark, {"a": 1, "b": 1}), Weights({"a": 1, "b": 1e-30}))
 
 
+def test_each_of_thousands_of_small_sources_has_its_own_weight_and_turns(spark):
+    docs = corpus(spark, {"hot": 2000} | {f"small{n}": 2 for n in range(2000)})
+    rows = fetch(mix_sources(docs, Weights.tempered(docs)), "slot")
+    hot, small = rows[rows.source == "hot"], rows[rows.source != "hot"]
+    assert np.allclose(hot.weight, 1 / 6) and np.allclose(small.weight, 1.25 * 2 / 6000)
+    assert small.selected.all() and set(small.block) == {0, 1} and hot.selected.sum() == pytest.approx(800, abs=1)
+    assert_fair(rows[rows.selected])
+
+
+def test_any_number_of_sources_can_be_named(spark):
+    supply = {f"source{n}": 1 + n % 3 for n in range(1200)}
+    rows = fetch(mix_sources(corpus(spark, supply), Weights(supply)), "slot")
+    assert len(rows) == 2400 and rows.selected.all()
+    assert_fair(rows)
+
+
 def test_odd_rows(spark):
     texts, ids = [None, "", "x" * 2_000_000, "a", "a", "b", "c"], [0, None, 2, 3, 3, 5, 6]
     docs = with_clashing_columns(documents(spark, texts, ids, ["a", "a", "a", None, None, "unnamed", "unwanted"]))

@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Self
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,12 +26,10 @@ from tillwatch.llm.scheduling import with_slots
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.sources.workspace import materialise
 
-MAX_NAMED_SOURCES = 1000
-
 # Of a decimal's 38 digits, quotas take these and block numbers the rest.
 QUOTA_DIGITS = 26
 
-# A source is numbered in stretches of its shuffled order, one task each. This bounds the table of their totals.
+# A source is numbered in stretches of its shuffled order, one task each. This bounds how many it has.
 MAX_STRETCHES = 2**17
 LEAST_STRETCH_ROWS = 64
 
@@ -43,6 +41,22 @@ _NULL_KEY = "null"
 _RESULTS = ("epoch", "weight", "block", "release", "deadline", "slot", "position", "selected")
 
 
+@dataclass(frozen=True)
+class WeightTable:
+    """A stored table with the `size`, `weight` and `quota` of every `source`, null included, however many there are."""
+
+    rows: DataFrame
+
+    @property
+    def named(self) -> dict[str | None, float]:
+        """All weights by source, fetched for inspection. Mixing reads only the table."""
+        return dict(self.rows.select("source", "weight").collect())
+
+    def quotas(self, spark: SparkSession) -> DataFrame:
+        """The `quota` of each `source`."""
+        return self.rows.select("source", "quota")
+
+
 @dataclass(frozen=True)
 class Weights:
     """Target weights by source, on any scale. All other sources, and null, count as one with the weight `others`."""
@@ -54,34 +68,31 @@ class Weights:
         values = [*self.named.values(), self.others]
         if not (all(0 <= value < math.inf for value in values) and any(values)):
             raise ValueError("weights must be finite and not negative, and one must be positive")
-        if len(self.named) > MAX_NAMED_SOURCES:
-            raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and weigh the rest as others")
 
-    @classmethod
+    @staticmethod
     def tempered(
-        cls, docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, size: Column | None = None
-    ) -> Self:
+        docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, size: Column | None = None
+    ) -> WeightTable:
         """Weights that follow each source's size to a power, which keeps one source from dominating.
 
         No source gets more than `max_boost` times its natural share, so a tiny one can't end the mixture
-        early: about `1 / max_boost` of the corpus or more is selected. Sources under a thousandth of
-        the corpus are weighed together as the others.
+        early: about `1 / max_boost` of the corpus or more is selected. Every source has a weight of its
+        own, however small it is, and so has null.
         """
-        sized = docs.select(F.col("source").cast("string"), _size(size).alias("size"))
-        total = sized.agg(F.sum("size")).first()[0]
-        if not total:
-            return cls({}, 1.0)
-        by_source = sized.dropna().groupBy("source").agg(F.sum("size").alias("size"))
-        sizes = dict(sorted(by_source.where(F.col("size") * MAX_NAMED_SOURCES >= total).collect()))
-        sizes[None] = total - sum(sizes.values())
-        waiting, left, shares = sorted(filter(sizes.get, sizes), key=sizes.get, reverse=exponent < 1), 1.0, {}
-        while waiting:
-            wanted = left * sizes[waiting[-1]] ** exponent / sum(sizes[source] ** exponent for source in waiting)
-            source = waiting.pop()
-            shares[source] = min(wanted, max_boost * sizes[source] / total)
-            left -= shares[source]
-        others = shares.pop(None, 0.0)
-        return cls(shares, others)
+        by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+        sources = materialise(by_source.agg(F.sum(_size(size)).alias("size")))
+        # Sources of one size share a weight, and a corpus of size n has fewer than sqrt(2 * n) different sizes.
+        counts = sorted(sources.groupBy("size").count().collect(), reverse=exponent >= 1)
+        total = sum(own * n for own, n in counts)
+        remaining = list(accumulate(n * own**exponent for own, n in reversed(counts)))
+        left, shares = 1.0, {}
+        for own, n in counts:
+            shares[own] = min(left * own**exponent / remaining.pop(), max_boost * own / total)
+            left -= n * shares[own]
+        quotas = zip(shares, _whole_numbers(shares.values()), strict=True)
+        rows = [{"size": own, "weight": shares[own], "quota": quota} for own, quota in quotas]
+        by_size = _table(docs.sparkSession, rows, "size bigint, weight double, quota decimal(38, 0)")
+        return WeightTable(materialise(sources.join(F.broadcast(by_size), "size")))
 
     def quotas(self, spark: SparkSession) -> DataFrame:
         """The `quota` of each named `source`, and under null that of the others."""
@@ -91,7 +102,12 @@ class Weights:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, size: Column | None = None, block_size: int = 1, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Weights | WeightTable,
+    size: Column | None = None,
+    block_size: int = 1,
+    epochs: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a mixture of the sources. No row is dropped.
 
