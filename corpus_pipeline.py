@@ -12,7 +12,7 @@ from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.jobs import N_SHARDS
 from tillwatch.llm.mixing import Weights, mix_sources
 from tillwatch.llm.near_dedup import drop_near_duplicates
-from tillwatch.llm.quality import Cascade
+from tillwatch.llm.quality import Cascade, corpus_rules
 from tillwatch.llm.sharding import assign_shards
 from tillwatch.llm.tables import read_corpus_table
 from tillwatch.sources.workspace import materialise
@@ -20,7 +20,7 @@ from tillwatch.sources.workspace import materialise
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects. Null and empty texts are too short."""
-    return Cascade.fit(docs).filter(docs)
+    return Cascade.fit(docs, corpus_rules(spark, sf_dir)).filter(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

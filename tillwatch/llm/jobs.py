@@ -13,7 +13,7 @@ from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.minhash import Similarity
 from tillwatch.llm.mixing import Weights, mix_sources
 from tillwatch.llm.near_dedup import near_duplicate_groups
-from tillwatch.llm.quality import BASE_RULES, Cascade
+from tillwatch.llm.quality import BASE_RULES, Cascade, corpus_rules
 from tillwatch.llm.secret_scan import EXAMPLE, GENERIC_DETECTORS, LIVE, scan_secrets
 from tillwatch.llm.sharding import assign_shards, record_size, write_shards
 from tillwatch.llm.tables import read_corpus_table
@@ -146,11 +146,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it.
 
     `base_failed` marks those that are too short or repeat themselves, whatever the other rules say.
+    Further terms of abuse are learnt from the table `labels`, if there is one.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = F.greatest(*(rule(*map(F.col, uses(rule))) for rule in BASE_RULES.values()))
-    return Cascade.fit(docs).judge(docs, measures).select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+    judged = Cascade.fit(docs, corpus_rules(spark, data_dir)).judge(docs, measures)
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
 def token_totals(

@@ -5,11 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import fields, with_results
-from tillwatch.llm.text_measures import Measured, measuring, uses
+from tillwatch.llm.tables import read_corpus_table
+from tillwatch.llm.text_measures import MEASURES, Measured, measuring, uses
+from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.sources import files
+from tillwatch.sources.tables import table_path
 from tillwatch.sources.workspace import materialise
 
 # A rule says whether a text is junk. Its parameters name the measures that it needs (see `text_measures`).
@@ -26,9 +30,12 @@ RULES: Mapping[str, Rule] = {
     "many_symbols": lambda n_symbols, n_chars: 100 * n_symbols > 3 * n_chars,
     "odd_word_length": lambda n_words, word_chars: ~word_chars.between(2 * n_words, 25 * n_words),
     "few_letters": lambda n_non_letters, word_chars: 100 * n_non_letters > 70 * word_chars,
-    "abusive": lambda n_insults, n_chars: (n_insults >= 3) & (2000 * n_insults > n_chars),
+    "abusive": lambda n_insults, n_chars: _is_abusive(n_insults, n_chars),
 }
 
+# Up to this many labels are broadcast. More are joined, which shuffles the texts.
+MAX_BROADCAST_LABELS = 1_000_000
+
 # No rule is taken to cost less than this, so that noise in the timing of a cheap rule doesn't divide by zero.
 _LEAST_SECONDS = 1e-3
 
@@ -76,6 +83,34 @@ class Cascade:
         return docs.where(_first_failure(list(self.rules.items()), {}).isNull())
 
 
+def corpus_rules(spark: SparkSession, data_dir: str) -> Mapping[str, Rule]:
+    """`RULES`, with the terms of abuse learnt from the folder's labelled documents if it has any."""
+    names = ("documents", "labels")
+    if not all(files.exists(spark, table_path(data_dir, name)) for name in names):
+        return RULES
+    learnt = learn_insults(*(read_corpus_table(spark, data_dir, name) for name in names))
+
+    def abusive(terms: Column, n_insults: Column, n_chars: Column) -> Column:
+        return _is_abusive(n_insults + F.size(F.filter(terms, lambda term: term.isin(learnt))), n_chars)
+
+    return {**RULES, "abusive": abusive} if learnt else RULES
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame, min_docs: int = 3, min_share: float = 0.9) -> list[str]:
+    """The unlisted terms, in any language, that mark the documents labelled `toxic`.
+
+    Such a term is in at least `min_docs` toxic documents, and these are at least `min_share` of the
+    labelled documents that hold it. A document with several labels is toxic if one of them says so.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1))
+    verdicts = materialise(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(verdicts, MAX_BROADCAST_LABELS), "doc_id")
+    held = labelled.select("toxic", F.explode(F.array_distinct(MEASURES["terms"]())).alias("text"))
+    counts = held.groupBy("text").agg(F.sum("toxic").alias("n_toxic"), F.avg("toxic").alias("share"))
+    marks = materialise(counts.where((F.col("n_toxic") >= min_docs) & (F.col("share") >= min_share)))
+    return sorted(row.text for row in marks.where(MEASURES["n_insults"]() == 0).collect())
+
+
 def estimate_rules(docs: DataFrame, rules: Mapping[str, Rule], sample_docs: int) -> list[Estimate]:
     """Run each rule alone over a stored sample. Its cost is the time beyond that of just reading the sample."""
     drawn = docs.select("text").sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
@@ -104,6 +139,10 @@ def best_order(estimates: Sequence[Estimate]) -> list[str]:
     return order
 
 
+def _is_abusive(n_insults: Column, n_chars: Column) -> Column:
+    return (n_insults >= 2) & (2000 * n_insults > n_chars)
+
+
 def _first_failure(rules: Sequence[tuple[str, Rule]], known: Measured) -> Column:
     if not rules:
         return F.lit(None).cast("string")

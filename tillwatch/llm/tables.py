@@ -7,6 +7,7 @@ from tillwatch.sources.tables import conform, table_path
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": None,
+    "labels": "doc_id bigint, toxic int",
     "pages": "page_id bigint, url string",
     "url_labels": "url string, blocked int",
 }

@@ -75,6 +75,7 @@ def _any_of(terms: Sequence[str]) -> str:
 # The parameters of a measure name the other measures that it is made from.
 MEASURES: Mapping[str, Callable[..., Column]] = {
     "words": lambda: F.regexp_extract_all(whole_text(), F.lit(_WORD), 0),
+    "terms": lambda: F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0),
     "lines": lambda: F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(_WORD)),
     "n_chars": lambda: F.length(whole_text()).cast("long"),
     "n_words": lambda words: F.size(words).cast("long"),
