@@ -12,7 +12,7 @@ from tests.support import at, write_table
 from tillwatch.models import tree_growth
 from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.learning import Fit, PreparedFolds
-from tillwatch.models.trees import Explainer, base_value
+from tillwatch.models.trees import NODE, Explainer, base_value, reached
 from tillwatch.plans.explanation import boosted_tree_nodes
 from tillwatch.sources.workspace import materialise
 
@@ -65,6 +65,38 @@ def test_many_shards_give_exactly_the_trees_of_one(data, monkeypatch):
         assert [tree.tobytes() for tree in sharded.trees] == [tree.tobytes() for tree in expected.trees]
 
 
+def test_more_shards_than_cores_share_tasks_and_give_the_same_trees(spark, data, monkeypatch):
+    learners = [BoostedTrees(max_rounds=2, balance=balance) for balance in ("weights", "over", "under")]
+    whole, n_tasks, grow_together = grow(data, *learners), [], tree_growth._grow_together
+    cores = spark.sparkContext.defaultParallelism
+
+    def watched(cells, orders):
+        n_tasks.append(cells.rdd.getNumPartitions())
+        return grow_together(cells, orders)
+
+    monkeypatch.setattr(tree_growth, "_grow_together", watched)
+    monkeypatch.setattr(tree_growth, "SHARD_CELLS", (1, 1000 // cores))
+    for sharded, expected in zip(grow(data, *learners), whole, strict=True):
+        assert sharded.losses == expected.losses
+        assert [tree.tobytes() for tree in sharded.trees] == [tree.tobytes() for tree in expected.trees]
+    assert n_tasks == [cores]
+
+
+@pytest.mark.parametrize("value_type", [np.uint8, float])
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_rows_reach_the_leaves_that_a_walk_down_the_tree_finds(depth, value_type):
+    rng, first_leaf = np.random.default_rng(depth), 2**depth
+    inner = [(node, rng.integers(3), rng.integers(255), 2 * node - 1, 0, 0.0) for node in range(1, first_leaf)]
+    tree = np.array(inner + [(node, 0, np.nan, node - 1, 0, 0.0) for node in range(first_leaf, 2 * first_leaf)], NODE)
+    columns = rng.integers(255, size=(3, 500)).astype(value_type)
+
+    def walk(row, index=0):
+        _, feature, split, left, _, _ = tree[index]
+        return index if left == index else walk(row, left + (row[feature] > split))
+
+    assert reached(tree, columns).tolist() == [walk(row) for row in columns.T]
+
+
 @pytest.mark.parametrize(("n_rows", "fraud", "message"), [(10, 0, "too few to hold"), (25, 19, "fit rows lack")])
 def test_the_node_table_needs_both_classes_and_rows_to_hold_out(spark, tmp_path, n_rows, fraud, message):
     write_table(tmp_path, "txns", [(n, n, at(hours=n), 1.0, int(n == fraud), at(hours=n)) for n in range(n_rows)])
