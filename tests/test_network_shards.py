@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
-from tillwatch.models import network
+from tests import by_hand
+from tests.support import fetch
+from tillwatch.models import network, neural
 from tillwatch.models.anomaly import Compressor
 from tillwatch.models.network import Descent, Network
+from tillwatch.operators import ranking
 
 
 @pytest.mark.parametrize("sizes", [(3200, 3190, 3333), (640, 640), (1, 700, 33)])
@@ -25,3 +28,17 @@ def test_the_number_of_shards_in_a_task_changes_no_weight(spark, monkeypatch):
     (alone,) = Compressor(batch_size=4, epochs=1).train(rows, ["a", "b"])
     np.testing.assert_array_equal(in_step.network.weights, alone.network.weights)
     assert in_step[1:] == alone[1:] and alone.n_rows == 6000
+
+
+def test_epochs_are_judged_on_levels_and_not_on_every_row(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("sin(id) AS a", "int(id % 500 = 0) AS is_fraud")
+    n_ranked, confusion_along = [], ranking._confusion_along
+
+    def watched(counted, ordering):
+        n_ranked.append(counted.count())
+        return confusion_along(counted, ordering)
+
+    monkeypatch.setattr(ranking, "_confusion_along", watched)
+    (area,) = neural._validation_areas([Network([1, 1], np.array([1, 0], np.float32))], rows, ["a"])
+    local = fetch(rows)
+    assert area == pytest.approx(by_hand.average_precision(local.is_fraud, local.a)) and max(n_ranked) < 2000
