@@ -10,10 +10,10 @@ from tillwatch.models.boosting import BoostedTrees, TreeClassifier, TreeNode
 from tillwatch.models.learning import Fit, PreparedFolds, fit_one
 from tillwatch.models.logistic import Logistic
 from tillwatch.operators.balancing import count_classes
+from tillwatch.operators.bulk_ranking import bulk_ranking_metrics
 from tillwatch.operators.history import train_fraud_history
 from tillwatch.operators.joins import lookup_join, stacked
 from tillwatch.operators.ordering import Ordering
-from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.splits import FIT, TRAIN, TemporalSplit, first_in_time, labelled, share_of
 from tillwatch.plans.inputs import model_matrix, split_features
 from tillwatch.policy import FEATURES, TRAIN_SHARE
@@ -112,7 +112,7 @@ def evaluation_flaw_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     n_fit, scores = zip(*side_by_side(spark, judged, setups), strict=True)
     stored = outputs.table("log_odds").replace(stacked(dict(zip(setups, scores, strict=True)), "setup"))
-    measured = ranking_metrics(stored.selectExpr("setup", "is_fraud AS label", "log_odds AS score"), ["setup"])
+    measured = bulk_ranking_metrics(stored.selectExpr("setup", "is_fraud AS label", "log_odds AS score"), "setup")
     found = dict.fromkeys(setups, (0, None)) | {row.setup: (row.n, row.pr_auc) for row in measured.collect()}
     honest = found["honest"][1]
     records = [
