@@ -21,3 +21,20 @@ def test_waiting_blocks_are_carried_across_spans(spark, monkeypatch):
         expected[chosen[0]] = slot
     table = small_frame(spark, blocks, "id bigint, release bigint, deadline bigint")
     assert fetch(scheduling.with_slots(table, "id"), "id").slot.tolist() == expected
+
+
+def test_more_blocks_take_no_more_stored_passes(spark, monkeypatch):
+    monkeypatch.setattr(scheduling, "GROUP_BITS", 3)
+    monkeypatch.setattr(scheduling, "SPAN_ROWS", 20)
+    materialise, n_stored = scheduling.materialise, []
+
+    def watched(rows):
+        n_stored[-1] += 1
+        return materialise(rows)
+
+    monkeypatch.setattr(scheduling, "materialise", watched)
+    for n_blocks in (12, 200):
+        n_stored.append(0)
+        blocks = spark.range(n_blocks).selectExpr("id", "0L AS release", "1000 - id AS deadline")
+        assert fetch(scheduling.with_slots(blocks, "id"), "id").slot.tolist() == list(reversed(range(n_blocks)))
+    assert n_stored[0] == n_stored[1]

@@ -3,14 +3,21 @@
 A block never waits for a less urgent one. So the more urgent half of the blocks takes just the slots at
 which one of them is waiting, and a running count of releases and slots tells which those are. The other
 half gets the rest. Each half is halved again among its own slots, until every block has one slot.
+
+While the halves are too large for a task, each span of time is halved by itself. It only needs to know how many
+blocks of each group wait at its start, and that follows from halving all spans once as if none did. So the
+blocks are shuffled and stored a fixed number of times, however many there are.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.sources.workspace import materialise
 
 # A group of up to 2 ** GROUP_BITS blocks is halved within a task. Larger ones are counted in spans of time.
+# Both grow with the square root of a very long schedule, so that pairs of a group and a span never outgrow the blocks.
 GROUP_BITS = 13
 SPAN_ROWS = 2**15
 
@@ -26,14 +33,15 @@ def with_slots(blocks: DataFrame, tie_break: str) -> DataFrame:
     releases = ranked.select(F.col("release").alias("time"), F.lit(False).alias("is_slot"), "rank")
     slots = _busy_slots(ranked, n_blocks).select("time", F.lit(True), F.lit(0))
     # A slot learns the rank of its block bit by bit, from the highest.
-    events = _in_spans(releases.union(slots), 2 * n_blocks, "time", "is_slot", "rank")
-    n_bits = max(n_blocks - 1, 0).bit_length()
-    for bit in reversed(range(GROUP_BITS, n_bits)):
-        events = materialise(_halved_across_spans(events, bit))
-    events = events.withColumn("span", F.shiftright("rank", GROUP_BITS))
-    events = events.repartition((n_blocks >> GROUP_BITS) + 1, "span")
-    for bit in reversed(range(min(GROUP_BITS, n_bits))):
-        events = _halved(_with_balance(events, bit), bit, F.lit(0))
+    events = _in_spans(releases.union(slots), 2 * n_blocks, "time", "is_slot", "rank").withColumn("n", F.lit(1))
+    n_bits, n_spans = max(n_blocks - 1, 0).bit_length(), _span_count(2 * n_blocks)
+    group_bits = min(max(GROUP_BITS, n_bits // 2), n_bits)
+    if high_bits := range(group_bits, n_bits):
+        alone = _halved(events.repartition(n_spans, "span"), high_bits)
+        carried = events.unionByName(materialise(_waiting(alone, high_bits)))
+        events = materialise(_halved(carried.repartition(n_spans, "span"), high_bits).where("time IS NOT NULL"))
+    events = events.withColumn("span", F.shiftright("rank", group_bits))
+    events = _halved(events.repartition((n_blocks >> group_bits) + 1, "span"), range(group_bits))
     return materialise(ranked.join(events.where("is_slot").selectExpr("rank", "time AS slot"), "rank").drop("rank"))
 
 
@@ -47,28 +55,52 @@ def _busy_slots(blocks: DataFrame, n_blocks: int) -> DataFrame:
     return queue.join(carried, "span").select((F.col("rank") + idle).alias("time"))
 
 
-def _with_balance(events: DataFrame, bit: int) -> DataFrame:
-    """Add the running count, within a group and span, of the more urgent half's releases less the slots."""
-    step = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
-    stepped = events.withColumns({"group": F.shiftright("rank", bit + 1), "step": step})
-    return stepped.withColumn("balance", F.sum("step").over(_in_time().rowsBetween(Window.unboundedPreceding, 0)))
-
-
-def _halved(events: DataFrame, bit: int, waiting: Column) -> DataFrame:
-    """Give the less urgent half each slot at which the balance, starting from `waiting`, falls to a new low."""
-    is_spare = F.col("balance") < F.least(-waiting, F.min("balance").over(_before(_in_time())))
-    rank = F.col("rank") + F.shiftleft(is_spare.cast("long"), bit)
-    return events.select("span", "time", "is_slot", rank.alias("rank"))
+def _halved(events: DataFrame, bits: range) -> DataFrame:
+    """Give the slots these bits of their ranks, span by span. A release stands for `n` blocks.
 
-
-def _halved_across_spans(events: DataFrame, bit: int) -> DataFrame:
-    """Halve all spans at once. Their totals and lows tell how many urgent blocks wait at the start of each."""
-    counted, earlier = _with_balance(events, bit), _before(Window.partitionBy("group").orderBy("span"))
-    spans = counted.groupBy("group", "span").agg(F.sum("step").alias("total"), F.min("balance").alias("low"))
+    The balance is the running count of the more urgent half's releases less the slots. The less urgent half
+    gets each slot at which it falls to a new low.
+    """
+    in_time = Window.partitionBy("span", "group").orderBy("time", "is_slot", "rank")
+    balance = F.sum("step").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    is_spare = F.col("balance") < F.least(F.lit(0), F.min("balance").over(_before(in_time)))
+    for bit in reversed(bits):
+        step = F.when(F.col("is_slot"), -1).otherwise(F.col("n") * (1 - F.getbit("rank", F.lit(bit))))
+        stepped = events.withColumns({"group": F.shiftright("rank", bit + 1), "step": step})
+        rank = F.col("rank") + F.shiftleft(is_spare.cast("long"), bit)
+        events = stepped.withColumn("balance", balance).select("span", "time", "is_slot", "n", rank.alias("rank"))
+    return events
+
+
+def _waiting(alone: DataFrame, bits: range) -> DataFrame:
+    """The `n` blocks of each group that wait at the start of each span, as a release whose null time sorts first.
+
+    `alone` was halved as if none waited. Take a group together with all more urgent ones: the slots that they
+    left to the others there are the depth of their balance's lowest point in that span.
+    """
+    grouped = alone.select("span", F.shiftright("rank", bits.start).alias("group"), "is_slot")
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(bits) - 1)))
+    counts = grouped.groupBy("span", "group").agg(
+        F.count_if(~F.col("is_slot")).alias("releases"), F.count_if("is_slot").alias("slots")
+    )
+    counts = materialise(counts)
+    zeros = counts.select("span").distinct().select("span", every_group, F.lit(0), F.lit(0))
+    filled = counts.union(zeros).groupBy("span", "group").agg(*(F.sum(n).alias(n) for n in ("releases", "slots")))
+
+    in_span, earlier = Window.partitionBy("span"), _before(Window.partitionBy("group").orderBy("span"))
+    by_urgency, n_slots = in_span.orderBy("group"), F.sum("slots").over(in_span)
+    total, low = (F.sum(name).over(by_urgency) - n_slots for name in ("releases", "slots"))
+    spans = filled.select("span", "group", total.alias("total"), low.alias("low"))
     spans = spans.withColumn("start", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
     waiting = F.col("start") - F.least(F.lit(0), F.min(F.col("start") + F.col("low")).over(earlier))
-    carried = spans.select("group", "span", waiting.alias("waiting"))
-    return _halved(counted.join(carried, ["group", "span"]), bit, F.col("waiting"))
+    releases = spans.withColumn("waiting", waiting).select(
+        "span",
+        F.lit(None).cast("long").alias("time"),
+        F.lit(False).alias("is_slot"),
+        (F.col("waiting") - F.lag("waiting", default=0).over(by_urgency)).alias("n"),
+        F.shiftleft("group", bits.start).alias("rank"),
+    )
+    return releases.where("n > 0")
 
 
 def _numbered(rows: DataFrame, n_rows: int, *order: str) -> DataFrame:
@@ -82,12 +114,12 @@ def _numbered(rows: DataFrame, n_rows: int, *order: str) -> DataFrame:
 
 def _in_spans(rows: DataFrame, n_rows: int, *order: str) -> DataFrame:
     """Cut the order into numbered spans of near equal size. They are stored, since Spark samples their bounds."""
-    spread = rows.repartitionByRange(n_rows // SPAN_ROWS + 1, *order)
+    spread = rows.repartitionByRange(_span_count(n_rows), *order)
     return materialise(spread.withColumn("span", F.spark_partition_id()))
 
 
-def _in_time() -> WindowSpec:
-    return Window.partitionBy("group", "span").orderBy("time", "is_slot", "rank")
+def _span_count(n_rows: int) -> int:
+    return n_rows // max(SPAN_ROWS, math.isqrt(n_rows)) + 1
 
 
 def _before(window: WindowSpec) -> WindowSpec:
