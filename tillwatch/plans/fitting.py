@@ -11,9 +11,10 @@ from tillwatch.models.bayesian import logistic_posterior
 from tillwatch.models.boosting import BoostedTrees
 from tillwatch.models.learning import PreparedFolds
 from tillwatch.models.logistic import Logistic
+from tillwatch.operators.bulk_ranking import bulk_ranking_metrics
 from tillwatch.operators.features import with_own_features, with_whole_second_velocity
 from tillwatch.operators.joins import stacked
-from tillwatch.operators.ranking import pr_area, ranking_metrics, score_curve
+from tillwatch.operators.ranking import pr_area, score_curve
 from tillwatch.operators.splits import TRAIN, hashed_split
 from tillwatch.operators.velocity import with_velocity
 from tillwatch.plans.inputs import legitimate_train_rows, model_matrix
@@ -113,7 +114,7 @@ def anomaly_detector_report(
     table = Outputs.at(spark, out_dir, "anomaly_detector_report").table("test_scores")
     scores = table.replace(scored.select("detector", "txn_id", "is_fraud", "anomaly_score")).drop("txn_id")
     constant = data.valid.select(F.lit("baseline"), "is_fraud", F.lit(0.0))
-    return ranking_metrics(scores.union(constant).toDF("detector", "label", "score"), ["detector"]).select(
+    return bulk_ranking_metrics(scores.union(constant).toDF("detector", "label", "score"), "detector").select(
         "detector",
         F.lit(data.balancer.counts[0].legitimate).cast("long").alias("n_fit"),
         F.col("n").alias("n_test"),
