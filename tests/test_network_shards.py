@@ -1,5 +1,7 @@
 """Shards that are trained in step end with the weights that each would reach alone."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -42,3 +44,19 @@ def test_epochs_are_judged_on_levels_and_not_on_every_row(spark, monkeypatch):
     (area,) = neural._validation_areas([Network([1, 1], np.array([1, 0], np.float32))], rows, ["a"])
     local = fetch(rows)
     assert area == pytest.approx(by_hand.average_precision(local.is_fraud, local.a)) and max(n_ranked) < 2000
+
+
+def test_shards_in_step_are_not_copied_whole():
+    shards = list(np.random.default_rng(0).normal(size=(16, 32 * 512, 6)).astype(np.float32))
+    tracemalloc.start()
+    Descent(32).descend_all(Network.random([6, 2, 6]), shards, [None] * len(shards))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sum(rows.nbytes for rows in shards) / 2
+
+
+def test_shards_that_share_a_task_keep_their_rows_in_order(spark):
+    examples = spark.range(200_000).selectExpr("xxhash64(id) AS _id", "true AS _is_first", "float(id) AS _0")
+    local = fetch(examples.selectExpr("*", "pmod(hash(_id), 31) AS shard"), "_id")
+    expected = {own["_id"].iloc[0]: own["_0"].to_numpy().tobytes() for _, own in local.groupby("shard")}
+    assert {shard.first_id: shard.examples for shard in network._packed(examples, 31, 32).collect()} == expected
